@@ -43,7 +43,7 @@ def canon(value):
     if isinstance(value, dt.date):
         return ("d", value.isoformat())
     if isinstance(value, dict):
-        return ("m", tuple(sorted((k, canon(v)) for k, v in value.items())))
+        return ("l", tuple(canon(v) for v in value.values()))
     if isinstance(value, (list, tuple)):
         return ("l", tuple(canon(v) for v in value))
     if hasattr(value, "asDict"):
