@@ -38,6 +38,6 @@ def with_file_ordinal(df: DataFrame) -> DataFrame:
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """One row per saved object: ``ordinal`` (from 1, file order) and its JSON ``text``."""
     chunks = spark.read.option("lineSep", OBJECT_END).text(path)
-    objects = chunks.where(F.trim(F.col("value")) != "") \
-                    .withColumn("text", F.concat(F.ltrim(F.col("value")), F.lit("}")))
+    body = F.regexp_replace(F.col("value"), r"^\s+", "")
+    objects = chunks.where(body != "").withColumn("text", F.concat(body, F.lit("}")))
     return with_file_ordinal(objects).select("ordinal", "text")
