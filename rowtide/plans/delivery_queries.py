@@ -276,7 +276,7 @@ FROM f WHERE f.field <> '__deleted'
 def mqtt_messages(topics: DataFrame, routes: dict[str, str] | None = None) -> DataFrame:
     """Every decodable, non-tombstone capture record as a routed schemaless message."""
     routes = routes or mqtt.ROUTES
-    records = distinct_records(include_topics(topics, list(routes)))
+    records = distinct_records(include_topics(topics, list(routes)), ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
     parsed = parse_envelope(records).where(~F.col("is_tombstone") & F.col("is_decodable"))
     route_map = F.create_map(*[x for k, v in sorted(routes.items()) for x in (F.lit(k), F.lit(v))])
     return parsed.select(route_map[F.col("topic")].alias("target"), F.col("msg_key").alias("key"),

@@ -49,12 +49,20 @@ REDUCERS = {
 }
 
 
-def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP") -> dict[str, DataFrame]:
-    """The three flat streams, each over the distinct records of its topic."""
+def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP",
+                 dedup: bool = True) -> dict[str, DataFrame]:
+    """The three flat streams, each over the distinct records of its topic.
+
+    De-duplication also spreads decoding over the cluster: it runs after the
+    shuffle, so a topic landed as a few large files is still parsed in
+    parallel. ``dedup=False`` keeps landed copies; use it only when the
+    consumer is a reduction that copies cannot change and the input is
+    already spread over many files.
+    """
     return {
-        "customers": flatten_customers(topic_records(topics, CUSTOMERS.topic(prefix, schema))),
-        "orders": flatten_orders(topic_records(topics, ORDERS.topic(prefix, schema))),
-        "items": flatten_order_items(topic_records(topics, ORDER_ITEMS.topic(prefix, schema))),
+        "customers": flatten_customers(topic_records(topics, CUSTOMERS.topic(prefix, schema), dedup)),
+        "orders": flatten_orders(topic_records(topics, ORDERS.topic(prefix, schema), dedup)),
+        "items": flatten_order_items(topic_records(topics, ORDER_ITEMS.topic(prefix, schema), dedup)),
     }
 
 

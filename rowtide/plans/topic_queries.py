@@ -105,7 +105,8 @@ def envelope_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_rejects(topics: DataFrame) -> DataFrame:
     """Undecodable records per (topic, reason): count and lowest offset."""
-    records = distinct_records(include_topics(topics, CAPTURE_TOPICS)).where(F.col("msg_value").isNotNull())
+    records = distinct_records(include_topics(topics, CAPTURE_TOPICS).where(F.col("msg_value").isNotNull()),
+                               ["topic", "kafka_partition", "kafka_offset", "msg_value"])
     parsed = parse_envelope(records)
     bad_money = F.lit(False)
     for topic, wire in MONEY_WIRE.items():
@@ -184,7 +185,7 @@ WHERE topic = 'erp.APP.ORDERS' AND (tombstone OR (decodable AND NOT bad_amount))
 
 def decimal_precise(topics: DataFrame) -> DataFrame:
     """Byte-encoded money of ORDERS and ORDER_ITEMS records decoded exactly, invalid text flagged."""
-    records = distinct_records(include_topics(topics, list(MONEY_WIRE)))
+    records = distinct_records(include_topics(topics, list(MONEY_WIRE)), ["topic", "kafka_partition", "kafka_offset", "msg_value"])
     parsed = parse_envelope(records).where(F.col("is_decodable"))
     per_topic = []
     for topic, name in MONEY_WIRE.items():
@@ -280,7 +281,7 @@ def sanitize_field_names(topics: DataFrame) -> DataFrame:
     Fails before returning when two names of one topic sanitize to the same
     identifier; the check aggregates names only, never records.
     """
-    records = distinct_records(topics).where(F.col("msg_value").isNotNull())
+    records = distinct_records(topics.where(F.col("msg_value").isNotNull()), ["topic", "kafka_partition", "kafka_offset", "msg_value"])
     parsed = parse_envelope(records).where(F.col("is_decodable"))
     names = (parsed.select("topic", F.explode(F.json_object_keys(F.to_json(F.col(PAYLOAD)))).alias("original"))
                    .distinct()
@@ -315,7 +316,7 @@ def topic_dump_scan(spark: SparkSession, path: str) -> DataFrame:
 def log_compaction(topics: DataFrame) -> DataFrame:
     """The last record of every (topic, key), tombstones of deleted keys kept."""
     pos = F.struct("kafka_partition", "kafka_offset")
-    last = (distinct_records(include_topics(topics, CAPTURE_TOPICS))
+    last = (distinct_records(include_topics(topics, CAPTURE_TOPICS), ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
             .groupBy("topic", "msg_key")
             .agg(F.max_by(F.struct("kafka_partition", "kafka_offset", "msg_value"), pos).alias("r")))
     return last.select("topic", "msg_key", "r.kafka_partition", "r.kafka_offset", "r.msg_value")
@@ -341,8 +342,7 @@ def dedup_deliveries(topics: DataFrame) -> DataFrame:
     Catches identical landings and runs re-sent after a restart. A later equal
     value after a different one is a new change and stays.
     """
-    records = distinct_records(topics).select("topic", "kafka_partition", "kafka_offset", "msg_key",
-                                              "msg_value")
+    records = distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
     with_prev = previous_in_group(records, ["topic", "kafka_partition", "msg_key"], "kafka_offset",
                                   ["msg_value"])
     repeat = F.col("prev_kafka_offset").isNotNull() & F.col("prev_msg_value").eqNullSafe(F.col("msg_value"))
@@ -368,7 +368,7 @@ WHERE prev_offset IS NULL OR prev_value IS DISTINCT FROM msg_value
 
 def partition_progress(topics: DataFrame) -> DataFrame:
     """Per topic partition: offset range, record count, gaps and latest append time."""
-    return (distinct_records(topics)
+    return (distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_ts"])
             .groupBy("topic", "kafka_partition")
             .agg(F.min("kafka_offset").alias("min_offset"), F.max("kafka_offset").alias("max_offset"),
                  F.count("*").alias("records"), F.max("msg_ts").alias("latest_ts"))
@@ -391,7 +391,7 @@ GROUP BY topic, kafka_partition
 
 def late_records(topics: DataFrame) -> DataFrame:
     """Records appended earlier than some lower offset of their partition, with the lateness."""
-    records = distinct_records(topics).select("topic", "kafka_partition", "kafka_offset", "msg_ts")
+    records = distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_ts"])
     with_max = max_before(records, ["topic", "kafka_partition"], "kafka_offset", "msg_ts", "prior_max")
     return (with_max.where(F.col("msg_ts") < F.col("prior_max"))
                     .select("topic", "kafka_partition", "kafka_offset",
@@ -420,7 +420,8 @@ def top_changed_keys(topics: DataFrame, k: int = 10) -> DataFrame:
     The rank filter lets Spark keep only the top rows per topic in each task
     before the shuffle (window group limit), so no topic is gathered whole.
     """
-    counts = distinct_records(topics).groupBy("topic", "msg_key").agg(F.count("*").alias("records"))
+    counts = (distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_key"])
+              .groupBy("topic", "msg_key").agg(F.count("*").alias("records")))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("msg_key").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
                   .where(F.col("rank") <= k)
@@ -449,7 +450,7 @@ def heavy_keys(topics: DataFrame, threshold: float = 0.0075) -> DataFrame:
     Exact shares meet any error bound, and the threshold sits between the
     must-report (1%) and must-not-report (0.5%) levels.
     """
-    counts = distinct_records(topics).groupBy("topic", "msg_key").agg(F.count("*").alias("n"))
+    counts = distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_key"]).groupBy("topic", "msg_key").agg(F.count("*").alias("n"))
     totals = counts.groupBy("topic").agg(F.sum("n").alias("total"))
     return (counts.join(totals, "topic")
                   .select("topic", "msg_key", (F.col("n") / F.col("total")).alias("share"))

@@ -61,13 +61,18 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Each landed record once.
-
-    Rows with the same (topic, partition, offset) are identical copies, so one
-    is kept. Records re-sent with new offsets are distinct and stay.
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each landed record once, keeping ``columns`` (default: all).
+
+    Rows with the same (topic, partition, offset) are identical copies. Copies
+    are rare, so map-side partial de-duplication of whole records would hash
+    every value for nothing; instead records are hash-partitioned on their id
+    (unique, so the shuffle is balanced whatever the key skew) and copies are
+    dropped after the shuffle, where decoding then runs on every task.
+    Records re-sent with new offsets are distinct and stay.
     """
-    return df.dropDuplicates(RECORD_ID)
+    cols = columns or df.columns
+    return df.select(*cols).repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def include_topics(df: DataFrame, topics: list[str]) -> DataFrame:
@@ -75,6 +80,11 @@ def include_topics(df: DataFrame, topics: list[str]) -> DataFrame:
     return df.where(F.col("topic").isin(list(topics)))
 
 
-def topic_records(df: DataFrame, topic: str) -> DataFrame:
-    """Distinct records of one topic; the topic filter reaches the scan."""
-    return distinct_records(df.where(F.col("topic") == F.lit(topic)))
+def topic_records(df: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
+    """Records of one topic, each once; the topic filter reaches the scan.
+
+    ``dedup=False`` keeps landed copies, for reductions that copies cannot
+    change (latest value by position), saving a shuffle.
+    """
+    records = df.where(F.col("topic") == F.lit(topic)).select(*RECORD_ID, "msg_key", "msg_value")
+    return distinct_records(records) if dedup else records
