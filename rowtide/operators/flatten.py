@@ -59,3 +59,33 @@ def flatten_orders(records: DataFrame) -> DataFrame:
 
 def flatten_order_items(records: DataFrame) -> DataFrame:
     return flatten(records, ORDER_ITEM_FIELDS)
+
+
+def flatten_topics(records: DataFrame, streams: dict[str, tuple[str, list[Field]]]) -> DataFrame:
+    """Flatten records of several topics in one projection.
+
+    ``streams`` maps a topic to (stream name, declared fields). The result has
+    ``stream``, the position columns and the union of all declared columns;
+    a column a stream does not declare is NULL in its rows. Each record is
+    parsed once, whatever its topic, so several streams cost one pass.
+    """
+    parsed = parse_envelope(records).where(F.col("is_decodable"))
+    topic = F.col("topic")
+    valid = F.lit(True)
+    for t, (_, fields) in streams.items():
+        if any(f.kind == "money" for f in fields):
+            valid = valid & ((topic != F.lit(t)) | fields_valid(fields))
+    name = None
+    for t, (stream, _) in streams.items():
+        name = (F.when(topic == F.lit(t), F.lit(stream)) if name is None
+                else name.when(topic == F.lit(t), F.lit(stream)))
+    columns: dict[str, F.Column] = {}
+    for t, (_, fields) in streams.items():
+        for f in fields:
+            expr = field_column(f)
+            prev = columns.get(f.column)
+            columns[f.column] = (F.when(topic == F.lit(t), expr) if prev is None
+                                 else prev.when(topic == F.lit(t), expr))
+    return (parsed.where(valid & topic.isin(list(streams)))
+                  .select(name.alias("stream"), *[F.col(c) for c in POSITION],
+                          *[c.alias(n) for n, c in columns.items()]))

@@ -16,7 +16,7 @@ from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_
     parse_envelope, record_key, spec_fields
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 from rowtide.operators.enrich import ENRICHED_COLUMNS
-from rowtide.plans.enriched_orders import flat_streams, keyed_table, orders_aggregated_view
+from rowtide.plans.enriched_orders import capture_records, flat_streams, keyed_table, orders_aggregated_view
 from rowtide.plans.topic_queries import FIELD_ARRAY
 from rowtide.session import new_run_folder
 from rowtide.sinks import mqtt
@@ -30,14 +30,18 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 
 
-def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | None = None) -> DataFrame:
+def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | None = None,
+                    distinct: bool = False) -> DataFrame:
     """Distinct records of a table's topic, typed: tombstones and fully decodable values.
 
     ``key`` comes from the record key, as a replica matches deletes by record
     key. Values that are not JSON or hold an invalid money encoding are left out.
+    ``distinct=True`` says ``topics`` is already de-duplicated.
     """
     fields = fields or spec_fields(spec)
-    parsed = parse_envelope(topic_records(topics, spec.topic()))
+    records = (topics.where(F.col("topic") == F.lit(spec.topic())) if distinct
+               else topic_records(topics, spec.topic()))
+    parsed = parse_envelope(records)
     usable = F.col("is_tombstone") | (F.col("is_decodable") & fields_valid(fields))
     return parsed.where(usable).select(
         "kafka_partition", "kafka_offset", record_key(spec.key.upper()).alias("key"),
@@ -326,19 +330,23 @@ ITEM_STRUCT = "struct<item_id:bigint,sku:string,qty:int,unit_price:decimal(12,2)
 CUSTOMER_STRUCT = "struct<customer_id:bigint,name:string,email:string>"
 
 
-def current_rows(topics: DataFrame, spec: TableSpec) -> DataFrame:
+def current_rows(topics: DataFrame, spec: TableSpec, distinct: bool = False) -> DataFrame:
     """Whole payload of each key's newest usable record; deleted keys removed."""
-    records = decoded_records(topics, spec)
+    records = decoded_records(topics, spec, distinct=distinct)
     cols = [c for c in spec.column_names]
     keyed = records.withColumn(spec.key, F.coalesce(F.col("key"), F.col(spec.key)))
     return mirror_rows(keyed, spec.key, cols)
 
 
 def order_business_event(topics: DataFrame) -> DataFrame:
-    """Each current order with its current customer and items in one nested row."""
-    orders = current_rows(topics, ORDERS)
-    customers = current_rows(topics, CUSTOMERS)
-    items = current_rows(topics, ORDER_ITEMS)
+    """Each current order with its current customer and items in one nested row.
+
+    The three topics share one de-duplicated frame (one scan, one shuffle).
+    """
+    records = capture_records(topics)
+    orders = current_rows(records, ORDERS, distinct=True)
+    customers = current_rows(records, CUSTOMERS, distinct=True)
+    items = current_rows(records, ORDER_ITEMS, distinct=True)
     per_order = (items.where(F.col("order_id").isNotNull())
                       .groupBy("order_id")
                       .agg(F.sort_array(F.collect_list(F.struct("item_id", "sku", "qty", "unit_price")))
@@ -357,7 +365,7 @@ def order_business_event_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = _topics(spark, data_dir)
-    orders = current_rows(topics, ORDERS)
+    orders = current_rows(capture_records(topics), ORDERS, distinct=True)
     events = order_business_event(topics).select("order_id", "total_amount", F.size("items").alias("n_items"))
     return (orders.select("order_id", "customer_id").join(events, "order_id")
                   .where(F.col("customer_id").isNotNull())

@@ -16,6 +16,7 @@ on any amount of data.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders, join_order_customer, \
     join_order_items
-from rowtide.operators.flatten import flatten_customers, flatten_order_items, flatten_orders
+from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, POSITION, \
+    flatten_customers, flatten_order_items, flatten_orders, flatten_topics
 from rowtide.operators.state import latest_by_offset
 from rowtide.sinks.topics import key_json, read_topic_folder, row_json, write_json_topic, write_typed_topic
 from rowtide.session import new_run_folder
 from rowtide.sources.tables import read_table
-from rowtide.sources.topics import topic_records
+from rowtide.sources.topics import distinct_records, include_topics
 
 STREAM_TOPICS = {"customers": "CUSTOMERS_STREAM", "orders": "ORDERS_STREAM", "items": "ORDER_ITEMS_STREAM"}
 TABLE_TOPICS = {"customers": "CUSTOMERS_TABLE", "orders": "ORDERS_TABLE", "items": "ORDER_ITEMS_TABLE"}
@@ -49,20 +51,41 @@ REDUCERS = {
 }
 
 
-def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP",
-                 dedup: bool = True) -> dict[str, DataFrame]:
-    """The three flat streams, each over the distinct records of its topic.
+def stream_specs(prefix: str = "erp", schema: str = "APP") -> dict[str, tuple[str, list]]:
+    """Capture topic -> (flat stream topic, declared fields)."""
+    return {
+        CUSTOMERS.topic(prefix, schema): (STREAM_TOPICS["customers"], CUSTOMER_FIELDS),
+        ORDERS.topic(prefix, schema): (STREAM_TOPICS["orders"], ORDER_FIELDS),
+        ORDER_ITEMS.topic(prefix, schema): (STREAM_TOPICS["items"], ORDER_ITEM_FIELDS),
+    }
+
+
+STREAM_COLUMNS = {
+    "customers": ["customer_id", "name", "email"],
+    "orders": ["order_id", "customer_id", "order_date", "status"],
+    "items": ["item_id", "order_id", "product", "quantity", "price"],
+}
+
+
+def capture_records(topics: DataFrame, prefix: str = "erp", schema: str = "APP") -> DataFrame:
+    """Distinct records of the three capture topics: one scan and one shuffle for all."""
+    return distinct_records(include_topics(topics, list(stream_specs(prefix, schema))),
+                            ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
+
 
-    De-duplication also spreads decoding over the cluster: it runs after the
-    shuffle, so a topic landed as a few large files is still parsed in
-    parallel. ``dedup=False`` keeps landed copies; use it only when the
-    consumer is a reduction that copies cannot change and the input is
-    already spread over many files.
+def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP") -> dict[str, DataFrame]:
+    """The three flat streams over the distinct records of their topics.
+
+    The three share one de-duplicated frame: within a plan Spark reuses its
+    shuffle, so the topics are scanned and de-duplicated once. Decoding runs
+    after that shuffle, on every task, even when the topics were landed as a
+    few large files.
     """
+    records = capture_records(topics, prefix, schema)
     return {
-        "customers": flatten_customers(topic_records(topics, CUSTOMERS.topic(prefix, schema), dedup)),
-        "orders": flatten_orders(topic_records(topics, ORDERS.topic(prefix, schema), dedup)),
-        "items": flatten_order_items(topic_records(topics, ORDER_ITEMS.topic(prefix, schema), dedup)),
+        "customers": flatten_customers(records.where(F.col("topic") == CUSTOMERS.topic(prefix, schema))),
+        "orders": flatten_orders(records.where(F.col("topic") == ORDERS.topic(prefix, schema))),
+        "items": flatten_order_items(records.where(F.col("topic") == ORDER_ITEMS.topic(prefix, schema))),
     }
 
 
@@ -81,6 +104,32 @@ def orders_aggregated_view(topics: DataFrame) -> DataFrame:
     return enrich_orders(tables["orders"], tables["customers"], tables["items"])
 
 
+def write_flat_streams(spark: SparkSession, topics: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write the three flat streams in one job, one topic folder per stream.
+
+    Records are parsed once, whatever their topic; the folders are partitions
+    ``stream=<TOPIC>`` of one dataset, read back with partition pruning.
+    """
+    flat = flatten_topics(capture_records(topics), stream_specs())
+    path = os.path.join(root, "streams")
+    flat.write.mode("append").partitionBy("stream").parquet(path)
+    written = spark.read.parquet(path)
+    return {n: written.where(F.col("stream") == F.lit(STREAM_TOPICS[n]))
+                      .select(*POSITION, *STREAM_COLUMNS[n]) for n in STREAM_TOPICS}
+
+
+def write_keyed_tables(spark: SparkSession, flats: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Reduce the three streams and write the keyed tables in one job, one folder per table."""
+    parts = [keyed_table(df, n).withColumn("table", F.lit(TABLE_TOPICS[n])) for n, df in flats.items()]
+    unioned = parts[0].unionByName(parts[1], allowMissingColumns=True) \
+                      .unionByName(parts[2], allowMissingColumns=True)
+    path = os.path.join(root, "tables")
+    unioned.write.mode("append").partitionBy("table").parquet(path)
+    written = spark.read.parquet(path)
+    return {n: written.where(F.col("table") == F.lit(TABLE_TOPICS[n]))
+                      .select(REDUCERS[n].key, *REDUCERS[n].columns) for n in TABLE_TOPICS}
+
+
 def write_flat_stream(spark: SparkSession, flat: DataFrame, root: str, name: str) -> DataFrame:
     write_typed_topic(flat, root, STREAM_TOPICS[name], ["kafka_partition", "kafka_offset"])
     return read_topic_folder(spark, root, STREAM_TOPICS[name])
@@ -104,9 +153,13 @@ def read_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, topics: DataFrame, root: str) -> DataFrame:
-    """Run every stage, writing each topic under ``root``; return the result topic typed."""
-    flats = {n: write_flat_stream(spark, df, root, n) for n, df in flat_streams(topics).items()}
-    tables = {n: write_keyed_table(spark, keyed_table(df, n), root, n) for n, df in flats.items()}
+    """Run every stage, writing each topic under ``root``; return the result topic typed.
+
+    Three jobs: flat streams, keyed tables, enriched topic. Each reads the
+    previous stage's written output, so a failure repeats one stage.
+    """
+    flats = write_flat_streams(spark, topics, root)
+    tables = write_keyed_tables(spark, flats, root)
     write_enriched(enrich_orders(tables["orders"], tables["customers"], tables["items"]), root)
     return read_enriched(spark, root)
 

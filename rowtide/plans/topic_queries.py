@@ -80,27 +80,49 @@ def reject_reason(money_wire: list[str]) -> F.Column:
              .when(bad_money, F.lit("bad_amount")))
 
 
-def decode_with_rejects(records: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
-    """Typed rows (tombstones included, flagged) and the rejected records with a reason."""
+def classify_records(records: DataFrame, fields: list[Field]) -> DataFrame:
+    """Every record typed by the declared fields, with ``reason`` set for rejects.
+
+    Tombstones are kept (flagged, fields NULL); a value that is not a JSON
+    object with a payload object, or whose money field is an invalid encoding,
+    gets a reason and NULL fields.
+    """
     money = [f.wire for f in fields if f.kind == "money"]
     parsed = parse_envelope(records).withColumn(
         "reason", F.when(~F.col("is_tombstone"), reject_reason(money)))
-    good = parsed.where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset",
-        *[F.when(~F.col("is_tombstone"), field_column(f)).alias(f.column) for f in fields],
+    usable = ~F.col("is_tombstone") & F.col("reason").isNull()
+    return parsed.select(
+        "topic", "kafka_partition", "kafka_offset",
+        *[F.when(usable, field_column(f)).alias(f.column) for f in fields],
         F.when(F.col("is_tombstone"), F.lit(False)).otherwise(deleted_flag()).alias("deleted"),
-        F.col("is_tombstone").alias("tombstone"))
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
+        F.col("is_tombstone").alias("tombstone"), "reason")
+
+
+def decode_with_rejects(records: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
+    """Typed rows (tombstones included, flagged) and the rejected records with a reason."""
+    classified = classify_records(records, fields)
+    good = classified.where(F.col("reason").isNull()).select(
+        "kafka_partition", "kafka_offset", *[f.column for f in fields], "deleted", "tombstone")
+    rejected = classified.where(F.col("reason").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "reason")
     return good, rejected
 
 
 def envelope_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ORDERS topic typed by its declared envelope; rejects written with a reason."""
+    """The ORDERS topic typed by its declared envelope; rejects written with a reason.
+
+    Records are decoded once: both outcomes are written by one job as
+    ``outcome=decoded`` and ``outcome=rejected`` folders, and the decoded rows
+    are read back from the written output.
+    """
     records = topic_records(_topics(spark, data_dir), ORDERS.topic())
-    good, rejected = decode_with_rejects(records, ENVELOPE_ORDER_FIELDS)
-    rejected.write.mode("append").parquet(os.path.join(new_run_folder(spark, "envelope_decode"), "rejects"))
-    return good
+    classified = classify_records(records, ENVELOPE_ORDER_FIELDS).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected")))
+    path = os.path.join(new_run_folder(spark, "envelope_decode"), "records")
+    classified.write.mode("append").partitionBy("outcome").parquet(path)
+    written = spark.read.parquet(path)
+    return written.where(F.col("outcome") == "decoded").select(
+        "kafka_partition", "kafka_offset", *[f.column for f in ENVELOPE_ORDER_FIELDS], "deleted", "tombstone")
 
 
 def decode_rejects(topics: DataFrame) -> DataFrame:

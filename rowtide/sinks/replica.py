@@ -81,14 +81,17 @@ class FileReplica:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._cache: list[dict] | None = None
 
     def _commits(self) -> list[dict]:
-        path = os.path.join(self.root, "_commits")
-        try:
-            rows = self.spark.read.text(path).collect()
-        except Exception:
-            return []
-        return [json.loads(r[0]) for r in rows]
+        """Commit markers, read once and then kept in memory (one writer per replica)."""
+        if self._cache is None:
+            try:
+                rows = self.spark.read.text(os.path.join(self.root, "_commits")).collect()
+            except Exception:
+                rows = []
+            self._cache = [json.loads(r[0]) for r in rows]
+        return self._cache
 
     def applied(self, batch_id: int) -> bool:
         return any(c["batch"] == batch_id for c in self._commits())
@@ -109,9 +112,10 @@ class FileReplica:
         version = f"v-{uuid.uuid4().hex[:12]}"
         table.write.mode("errorifexists").parquet(os.path.join(self.root, version))
         seq = len(self._commits())
-        marker = json.dumps({"batch": batch_id, "version": version, "seq": seq, "at": time.time()})
-        self.spark.createDataFrame([(marker,)], "value string").coalesce(1) \
+        record = {"batch": batch_id, "version": version, "seq": seq, "at": time.time()}
+        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
             .write.mode("append").text(os.path.join(self.root, "_commits"))
+        self._commits().append(record)
 
     def apply(self, batch_id: int, inserts: DataFrame, delete_keys: DataFrame | None = None,
               key: str | None = None, merge: bool = False) -> bool:

@@ -30,13 +30,21 @@ class BatchState:
         self.spark = spark
         self.root = root
         self._commits_path = os.path.join(root, "_commits")
+        self._commits: list[dict] | None = None
 
     def commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(self._commits_path).collect()
-        except Exception:
-            return []
-        return sorted((json.loads(r[0]) for r in rows), key=lambda c: c["batch"])
+        """Commit markers, read once per handler object and then kept in memory.
+
+        One query owns a state folder at a time, so markers written by this
+        object are appended to the cached list as well.
+        """
+        if self._commits is None:
+            try:
+                rows = self.spark.read.text(self._commits_path).collect()
+            except Exception:
+                rows = []
+            self._commits = sorted((json.loads(r[0]) for r in rows), key=lambda c: c["batch"])
+        return self._commits
 
     def last(self) -> dict | None:
         commits = self.commits()
@@ -66,6 +74,7 @@ class BatchState:
         last = self.last()
         merged = dict(last["tables"]) if last else {}
         merged.update(tables)
-        marker = json.dumps({"batch": batch_id, "tables": merged, "output": output})
-        self.spark.createDataFrame([(marker,)], "value string").coalesce(1) \
+        record = {"batch": batch_id, "tables": merged, "output": output}
+        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
             .write.mode("append").text(self._commits_path)
+        self.commits().append(record)
