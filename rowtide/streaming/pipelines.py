@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders
-from rowtide.operators.flatten import flatten_customers, flatten_order_items, flatten_orders
+from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, flatten_order_items, \
+    flatten_orders, flatten_topics
 from rowtide.sinks.replica import history_rows
-from rowtide.sources.topics import RECORD_ID
+from rowtide.sources.topics import RECORD_ID, distinct_records
 from rowtide.streaming.state import BatchState
 
 POS_TYPE = "struct<kafka_partition:int,kafka_offset:bigint>"
@@ -160,22 +161,32 @@ class EnrichedOrdersView:
         self.root = root
         self.dedup = dedup
 
-    def _flats(self, batch: DataFrame) -> dict[str, DataFrame]:
-        records = batch.dropDuplicates(RECORD_ID) if self.dedup else batch
-        return {
-            "customers": flatten_customers(records.where(F.col("topic") == CUSTOMERS.topic())),
-            "orders": flatten_orders(records.where(F.col("topic") == ORDERS.topic())),
-            "items": flatten_order_items(records.where(F.col("topic") == ORDER_ITEMS.topic())),
-        }
+    def _stage(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """Decode the batch once into a staged folder; return each stream's flat rows."""
+        records = distinct_records(batch) if self.dedup else batch
+        specs = {CUSTOMERS.topic(): ("customers", CUSTOMER_FIELDS), ORDERS.topic(): ("orders", ORDER_FIELDS),
+                 ORDER_ITEMS.topic(): ("items", ORDER_ITEM_FIELDS)}
+        path = self.state.write_partitioned("staged", flatten_topics(records, specs), "stream")
+        staged = self.spark.read.parquet(path)
+        flat_cols = {"customers": ["customer_id", "name", "email"],
+                     "orders": ["order_id", "customer_id", "order_date", "status"],
+                     "items": ["item_id", "order_id", "product", "quantity", "price"]}
+        return {n: staged.where(F.col("stream") == n).select("kafka_partition", "kafka_offset", *cols)
+                for n, cols in flat_cols.items()}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_applied(batch_id):
             return
-        flats = self._flats(batch)
-        old = {n: self.state.table(n, state_schema(n)) for n in STATE_COLUMNS}
+        flats = self._stage(batch)
+        old = {n: self.state.partition("keyed", "table", n, state_schema(n)) for n in STATE_COLUMNS}
         delta = {n: reduce_batch(flats[n], n) for n in STATE_COLUMNS}
-        new_paths = {n: self.state.write(n, merge_state(old[n], delta[n], n)) for n in STATE_COLUMNS}
-        new = {n: self.spark.read.parquet(p) for n, p in new_paths.items()}
+        merged = [merge_state(old[n], delta[n], n).withColumn("table", F.lit(n)) for n in STATE_COLUMNS]
+        keyed = merged[0].unionByName(merged[1], allowMissingColumns=True) \
+                         .unionByName(merged[2], allowMissingColumns=True)
+        keyed_path = self.state.write_partitioned("keyed", keyed, "table")
+        keyed_new = self.spark.read.parquet(keyed_path)
+        new = {n: keyed_new.where(F.col("table") == n).select(*[c.split()[0] for c in state_schema(n).split(", ")])
+               for n in STATE_COLUMNS}
 
         changed_items = delta["items"].select("item_id")
         affected = (delta["orders"].select("order_id")
@@ -205,7 +216,7 @@ class EnrichedOrdersView:
         view_path = self.state.write("view", view)
         out_path = os.path.join(self.root, "orders_aggregated", f"batch={batch_id}", uuid.uuid4().hex[:12])
         changes.write.mode("errorifexists").parquet(out_path)
-        self.state.commit(batch_id, {**new_paths, "view": view_path}, output=out_path)
+        self.state.commit(batch_id, {"keyed": keyed_path, "view": view_path}, output=out_path)
 
     def view(self) -> DataFrame:
         return self.state.table("view", ENRICHED_SCHEMA)
@@ -251,7 +262,7 @@ class ReplicaStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_applied(batch_id):
             return
-        records = self.decode(batch.dropDuplicates(RECORD_ID))
+        records = self.decode(distinct_records(batch))
         records_path = self.state.write("staged", records)
         records = self.spark.read.parquet(records_path)
         table = self.state.table("table", REPLICA_SCHEMA)

@@ -61,6 +61,20 @@ class BatchState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(last["tables"][name])
 
+    def partition(self, name: str, column: str, value: str, schema: str) -> DataFrame:
+        """One partition of a committed partitioned table, or an empty frame with ``schema``."""
+        last = self.last()
+        cols = [c.split()[0] for c in schema.split(", ")]
+        if last is None or name not in last["tables"]:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.parquet(last["tables"][name])
+        return df.where(df[column] == value).select(*cols)
+
+    def write_partitioned(self, name: str, df: DataFrame, column: str) -> str:
+        path = os.path.join(self.root, name, f"v-{uuid.uuid4().hex[:16]}")
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
+
     def outputs(self) -> list[str]:
         """Output folders of every committed batch, in batch order."""
         return [c["output"] for c in self.commits() if c.get("output")]
