@@ -45,20 +45,24 @@ def rewrite_deletes(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def with_tombstones(changes: DataFrame, spec: TableSpec, keep: bool = True) -> DataFrame:
     """Rewritten deletes followed by a tombstone for the key.
 
-    ``order_key`` is ``2*seq`` for the change and ``2*seq+1`` for its tombstone,
-    so a tombstone sorts directly after its delete.
+    Columns are the row image (the after image, or the before image of a
+    delete) with ``__deleted``; a tombstone repeats the delete's key and has
+    every other image column NULL. ``order_key`` is ``2*seq`` for the change
+    and ``2*seq+1`` for its tombstone, so a tombstone sorts directly after its
+    delete. ``__key`` is the log's key column, the record key of the change.
     """
     copies = F.when(F.col("op") == "d", F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))) \
         if keep else F.array(F.lit(0))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     exploded = changes.select("*", image.alias("__img"), F.explode(copies).alias("__copy"))
     tomb = F.col("__copy") == 1
-    cols = [F.col(spec.key) if c == spec.key else F.when(~tomb, F.col(f"__img.{c}")).alias(c)
+    cols = [F.col(f"__img.{c}").alias(c) if c == spec.key else F.when(~tomb, F.col(f"__img.{c}")).alias(c)
             for c in spec.column_names]
     return exploded.select(*cols,
                            F.when(~tomb, F.col("op") == "d").alias("__deleted"),
                            tomb.alias("tombstone"),
-                           (F.col("seq") * 2 + F.col("__copy")).alias("order_key"))
+                           (F.col("seq") * 2 + F.col("__copy")).alias("order_key"),
+                           F.col(spec.key).alias("__key"))
 
 
 def route(table: str, prefix: str = "erp", schema: str = "APP") -> Column:

@@ -150,7 +150,7 @@ def capture_records(snapshots: dict[str, DataFrame], logs: dict[str, DataFrame],
         changes = dedup_log(after_snapshot(logs[spec.name], position))
         tomb = with_tombstones(changes, spec, keep=True)
         img = F.struct(*[F.col(c) for c in cols])
-        change_rec = tomb.select(topic.alias("topic"), F.col(spec.key).alias("key_id"),
+        change_rec = tomb.select(topic.alias("topic"), F.col("__key").alias("key_id"),
                                  F.shiftright(F.col("order_key"), 1).alias("seq"),
                                  F.col("__deleted").alias("deleted"), F.col("tombstone"),
                                  F.when(~F.col("tombstone"), image_json(img, spec)).alias("payload"),
@@ -256,7 +256,7 @@ SELECT CASE WHEN op = 'd' THEN before.item_id ELSE after.item_id END AS item_id,
        op = 'd' AS __deleted, FALSE AS tombstone, 2 * seq AS order_key
 FROM log
 UNION ALL
-SELECT item_id, NULL, NULL, NULL, NULL, NULL, TRUE, 2 * seq + 1 FROM log WHERE op = 'd'
+SELECT before.item_id, NULL, NULL, NULL, NULL, NULL, TRUE, 2 * seq + 1 FROM log WHERE op = 'd'
 """
 
 
