@@ -73,5 +73,10 @@ def first_position_at_or_after(changes: DataFrame, instant: datetime | str, stri
 
 
 def dedup_log(changes: DataFrame, position: str = "seq") -> DataFrame:
-    """Each journal entry once: rows equal in position are copies."""
-    return changes.dropDuplicates([position])
+    """Each journal entry once: rows equal in position are copies.
+
+    Copies are rare, so entries are hash-partitioned on their (unique)
+    position and copies dropped after the shuffle, instead of sorting every
+    entry map-side for a partial de-duplication that removes almost nothing.
+    """
+    return changes.repartition(position).dropDuplicates([position])
