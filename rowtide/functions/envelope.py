@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.decimals import base64_decimal_valid, base64_to_decimal
+from rowtide.functions.decimals import base64_decimal_valid, base64_to_decimal, decimal_to_base64
 from rowtide.model import TableSpec
 
 DOC = "__doc"
@@ -145,3 +145,26 @@ def envelope_json(schema: dict, payload: Column) -> Column:
     """``{"schema": <constant>, "payload": <row>}`` with the schema text built once."""
     prefix = '{"schema":' + json.dumps(schema, separators=(",", ":")) + ',"payload":'
     return F.when(payload.isNotNull(), F.concat(F.lit(prefix), payload, F.lit("}")))
+
+
+def encode_records(df: DataFrame, spec: TableSpec, topic: str, decimals: str = "bytes",
+                   deleted: Column | None = None) -> Column:
+    """A ``{schema, payload}`` value per row of a table, as the capture connector writes it.
+
+    ``decimals="bytes"`` writes money as base64 of the unscaled two's-complement
+    integer with a Decimal logical type in the schema; ``"double"`` writes a JSON
+    number with a ``double`` schema type. ``deleted`` adds the ``__deleted``
+    string flag of rewritten deletes.
+    """
+    cols = [c for c in spec.column_names if c in df.columns]
+    schema = connect_schema(spec, topic, cols, decimals, deleted_field=deleted is not None)
+    members = []
+    for c in cols:
+        value = F.col(c)
+        if spec.type_of(c).startswith("decimal"):
+            scale = int(spec.type_of(c)[:-1].split(",")[1])
+            value = decimal_to_base64(value, scale) if decimals == "bytes" else value.cast("double")
+        members.append((c.upper(), value))
+    if deleted is not None:
+        members.append(("__deleted", F.when(deleted, F.lit("true")).otherwise(F.lit("false"))))
+    return envelope_json(schema, payload_json(members))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ def sanitize_name(name: Column) -> Column:
 
 def sanitize_names(names: list[str]) -> list[str]:
     """The same rule for a schema's column names; a collision is an error."""
-    import re
-
     out = []
     for n in names:
         s = re.sub(UNSAFE_CHARS, "_", n)

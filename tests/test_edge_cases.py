@@ -6,6 +6,9 @@ import json
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from rowtide.functions.envelope import field_column, parse_envelope
 from rowtide.model import ORDER_ITEMS, ORDERS
 from rowtide.operators import tables as tbl
 from rowtide.operators.enrich import enrich_orders
@@ -184,3 +187,29 @@ def test_enrich_orders_keeps_unknown_customers_and_drops_orphan_items(spark):
 def test_null_keys_are_dropped_from_latest_state(spark):
     topics = frame(spark, [record("erp.APP.ORDERS", 0, 1, {"ORDER_ID": None, "STATUS": "X"})])
     assert latest_by_offset(flatten_orders(topics), "order_id", ["status"]).count() == 0
+
+
+def test_encoded_records_decode_back_exactly(spark):
+    from rowtide.functions.envelope import encode_records, spec_fields
+
+    rows = [(1, 2, "CREATED", Decimal("120.50"), None), (2, None, "SHIPPED", Decimal("-0.01"), "2026-03-20"),
+            (3, 4, "X" * 20, Decimal("9999999999.99"), None)]
+    table = spark.createDataFrame(rows, ORDERS.struct_ddl)
+    for mode in ["bytes", "double"]:
+        values = table.select(F.col("order_id").alias("k"),
+                              encode_records(table, ORDERS, ORDERS.topic(), mode, F.lit(False)).alias("v"))
+        decoded = parse_envelope(values, value="v").select(*[field_column(f) for f in spec_fields(ORDERS)])
+        assert sorted(decoded.collect()) == sorted(table.collect())
+        schema_types = {f["field"]: f["type"] for f in json.loads(values.first().v)["schema"]["fields"]}
+        assert schema_types["TOTAL_AMOUNT"] == mode
+
+
+def test_sanitize_columns_renames_and_rejects_collisions(spark):
+    import pytest
+
+    from rowtide.operators.capture import sanitize_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "`ORDER-ID` int, `1st` int, ok_name int")
+    assert sanitize_columns(df).columns == ["ORDER_ID", "_1st", "ok_name"]
+    with pytest.raises(ValueError):
+        sanitize_columns(spark.createDataFrame([(1, 2)], "`a-b` int, a_b int"))
