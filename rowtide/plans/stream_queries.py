@@ -16,8 +16,8 @@ from rowtide.model import ORDERS
 from rowtide.plans.delivery_queries import decoded_records
 from rowtide.session import new_run_folder
 from rowtide.sources.topics import read_topics_stream
-from rowtide.streaming.pipelines import EnrichedOrdersView, KeyedTableSink, ReplicaStream, flatten_stream, \
-    latest_stream, run_foreach_batch, run_to_folder
+from rowtide.streaming.pipelines import EnrichedOrdersView, KeyedTableSink, ReplicaStream, change_rate_stream, \
+    flatten_stream, latest_stream, run_foreach_batch, run_to_folder
 
 TOPIC_FILE = "topic_messages.parquet"
 
@@ -73,3 +73,50 @@ def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 def stream_replica_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_replica(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_replica"))
+
+
+LOG_FILES = {"CUSTOMERS": ("customer_changes.parquet", "customer_id"),
+             "ORDERS": ("order_changes.parquet", "order_id"),
+             "ORDER_ITEMS": ("order_item_changes.parquet", "item_id")}
+
+
+def change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The three journal logs read as one stream of ``seq, entry_ts, source_table, op, key_id``."""
+    parts = []
+    for table, (file_name, key) in LOG_FILES.items():
+        schema = spark.read.parquet(os.path.join(folder, file_name)).schema
+        log = spark.readStream.schema(schema).option("pathGlobFilter", file_name).parquet(folder)
+        parts.append(log.select("seq", "entry_ts", F.lit(table).alias("source_table"), "op",
+                                F.col(key).alias("key_id")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def stream_change_rate(spark: SparkSession, changes: DataFrame, root: str, delay: str = "10 minutes") -> DataFrame:
+    """Run the per-minute change counts as a stream; return the windows the watermark closed.
+
+    Repeated journal entries are dropped while they arrive within the
+    watermark delay of each other. In append mode a window is written once,
+    when the watermark (highest entry time seen minus ``delay``) passes its end.
+    """
+    deduped = changes.withWatermark("entry_ts", delay).dropDuplicatesWithinWatermark(["seq"])
+    out = os.path.join(root, "CHANGE_RATE")
+    run_to_folder(change_rate_stream(deduped, delay, add_watermark=False), out, os.path.join(root, "checkpoint")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_change_rate_per_minute_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_change_rate(spark, change_stream(spark, data_dir), new_run_folder(spark, "stream_change_rate"))
+
+
+# Windows a single micro-batch closes: every distinct entry counted (nothing is
+# late within one batch), windows ending at or before the final watermark.
+STREAM_CHANGE_RATE_CLOSED_WINDOWS_SQL = """
+WITH ch AS (SELECT DISTINCT seq, entry_ts, source_table, op FROM (
+    SELECT seq, entry_ts, 'CUSTOMERS' AS source_table, op FROM customer_changes
+    UNION ALL SELECT seq, entry_ts, 'ORDERS', op FROM order_changes
+    UNION ALL SELECT seq, entry_ts, 'ORDER_ITEMS', op FROM order_item_changes)),
+wm AS (SELECT max(entry_ts) - INTERVAL 10 MINUTE AS w FROM ch)
+SELECT time_bucket(INTERVAL 1 MINUTE, entry_ts) AS window_start, source_table, op, count(*) AS changes
+FROM ch GROUP BY 1, 2, 3
+HAVING time_bucket(INTERVAL 1 MINUTE, entry_ts) + INTERVAL 1 MINUTE <= (SELECT w FROM wm)
+"""

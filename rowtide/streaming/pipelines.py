@@ -292,9 +292,13 @@ REPLICA_SCHEMA_COLUMNS = [c.split()[0] for c in REPLICA_SCHEMA.split(", ")]
 # ---------------------------------------------------------------------------
 # Event-time metrics
 
-def change_rate_stream(changes: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Changes per one-minute window, table and op; windows close by a watermark on entry time."""
-    return (changes.withWatermark("entry_ts", delay)
-                   .groupBy(F.window("entry_ts", "1 minute").alias("w"), "source_table", "op")
-                   .agg(F.count("*").alias("changes"))
-                   .select(F.col("w.start").alias("window_start"), "source_table", "op", "changes"))
+def change_rate_stream(changes: DataFrame, delay: str = "10 minutes", add_watermark: bool = True) -> DataFrame:
+    """Changes per one-minute window, table and op; windows close by a watermark on entry time.
+
+    Pass ``add_watermark=False`` when the input already carries the watermark
+    (for example from a de-duplication step).
+    """
+    timed = changes.withWatermark("entry_ts", delay) if add_watermark else changes
+    return (timed.groupBy(F.window("entry_ts", "1 minute").alias("w"), "source_table", "op")
+                 .agg(F.count("*").alias("changes"))
+                 .select(F.col("w.start").alias("window_start"), "source_table", "op", "changes"))

@@ -61,3 +61,8 @@ def test_single_file_queries(spark, sf_small):
     got = sq.stream_enriched_orders_query(spark, sf_small)
     assert rows_of_spark(got) == rows_of_spark(eo.orders_aggregated_view(
         spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))))
+
+
+def test_stream_change_rate_emits_closed_windows(spark, sf_small):
+    got = sq.stream_change_rate_per_minute_query(spark, sf_small)
+    assert_same_rows(got, duck_over(sf_small), sq.STREAM_CHANGE_RATE_CLOSED_WINDOWS_SQL, ["window_start", "source_table", "op", "changes"])
