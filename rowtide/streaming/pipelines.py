@@ -145,21 +145,69 @@ def state_view(state: DataFrame, name: str) -> DataFrame:
     return state.select(key, *cols)
 
 
+VIEW_KEY = ["order_id", "item_id"]
+CHANGE_SCHEMA = ENRICHED_SCHEMA + ", tombstone boolean, value string, batch_id bigint"
+
+
 class EnrichedOrdersView:
     """Maintains ``orders_aggregated`` incrementally in ``foreachBatch``.
 
-    For each batch: merge the batch into the three keyed states; find the
-    affected orders (changed orders, old and new orders of changed items, and
-    orders of changed customers); rejoin only those; compare with their
-    previous rows; emit upserts and tombstones keyed by (order_id, item_id),
-    compared null-safely; and commit states, view and output together.
+    State is layered. Each keyed state (customers, orders, items) is a
+    compacted base plus one delta per batch holding only that batch's
+    reduction; the merge by position is associative and idempotent, so the
+    current value of any key is the merge of its rows across layers. The view
+    itself is a base plus the changes emitted since, latest per (order, item).
+
+    For each batch: stage the decoded records once; write the three deltas;
+    find the affected orders (changed orders, every order a changed item was
+    ever in, orders that ever named a changed customer); read the current
+    state of only those keys through semi-joins; rejoin them; compare with
+    their previous view rows; emit upserts and tombstones keyed by
+    (order_id, item_id), compared null-safely; and commit. Writes are the size
+    of the batch, and no batch shuffles the whole state. Every
+    ``compact_every`` batches the layers are merged into new bases.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dedup: bool = True):
+    def __init__(self, spark: SparkSession, root: str, dedup: bool = True, compact_every: int = 16):
         self.spark = spark
         self.state = BatchState(spark, root)
         self.root = root
         self.dedup = dedup
+        self.compact_every = compact_every
+
+    # -- layers -------------------------------------------------------------
+
+    def _paths(self, name: str) -> list[str]:
+        last = self.state.last()
+        if last is None:
+            return []
+        tables = last["tables"]
+        base = [tables[f"base:{name}"]] if f"base:{name}" in tables else []
+        return base + list(tables.get(f"delta:{name}", []))
+
+    def _layers(self, name: str, schema: str, extra: list[str] | None = None) -> DataFrame:
+        paths = self._paths(name) + (extra or [])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _current(self, name: str, layers: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Current state of ``keys`` (all keys when None), merged across layers."""
+        key, _ = STATE_COLUMNS[name]
+        rows = layers if keys is None else layers.join(keys.select(key).distinct(), key, "left_semi")
+        empty = self.spark.createDataFrame([], state_schema(name))
+        return merge_state(empty, rows, name)
+
+    def _view_rows(self, changes: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+        """View rows from the view layers: latest change per (order, item), tombstones dropped."""
+        rows = changes if orders is None else changes.join(orders, "order_id", "left_semi")
+        latest = rows.groupBy(*VIEW_KEY).agg(
+            F.max_by(F.struct(*[c for c in ENRICHED_COLUMNS if c not in VIEW_KEY], "tombstone"),
+                     F.col("batch_id")).alias("r"))
+        return latest.where(~F.col("r.tombstone")).select(
+            *[F.col(c) if c in VIEW_KEY else F.col(f"r.{c}").alias(c) for c in ENRICHED_COLUMNS])
+
+    # -- one batch ----------------------------------------------------------
 
     def _stage(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Decode the batch once into a staged folder; return each stream's flat rows."""
@@ -178,56 +226,77 @@ class EnrichedOrdersView:
         if self.state.is_applied(batch_id):
             return
         flats = self._stage(batch)
-        old = {n: self.state.partition("keyed", "table", n, state_schema(n)) for n in STATE_COLUMNS}
-        delta = {n: reduce_batch(flats[n], n) for n in STATE_COLUMNS}
-        merged = [merge_state(old[n], delta[n], n).withColumn("table", F.lit(n)) for n in STATE_COLUMNS]
-        keyed = merged[0].unionByName(merged[1], allowMissingColumns=True) \
-                         .unionByName(merged[2], allowMissingColumns=True)
-        keyed_path = self.state.write_partitioned("keyed", keyed, "table")
-        keyed_new = self.spark.read.parquet(keyed_path)
-        new = {n: keyed_new.where(F.col("table") == n).select(*[c.split()[0] for c in state_schema(n).split(", ")])
-               for n in STATE_COLUMNS}
+        delta_paths = {n: self.state.write(f"delta-{n}", reduce_batch(flats[n], n)) for n in STATE_COLUMNS}
+        delta = {n: self.spark.read.schema(state_schema(n)).parquet(p) for n, p in delta_paths.items()}
+        layers = {n: self._layers(n, state_schema(n), [delta_paths[n]]) for n in STATE_COLUMNS}
 
         changed_items = delta["items"].select("item_id")
+        changed_customers = delta["customers"].select("customer_id")
         affected = (delta["orders"].select("order_id")
-                    .unionByName(old["items"].join(changed_items, "item_id", "left_semi").select("order_id"))
-                    .unionByName(new["items"].join(changed_items, "item_id", "left_semi").select("order_id"))
-                    .unionByName(new["orders"].join(delta["customers"].select("customer_id"), "customer_id",
-                                                    "left_semi").select("order_id"))
+                    .unionByName(layers["items"].join(changed_items, "item_id", "left_semi").select("order_id"))
+                    .unionByName(layers["orders"].join(changed_customers, "customer_id", "left_semi")
+                                 .select("order_id"))
                     .where(F.col("order_id").isNotNull())
                     .distinct())
-        affected_path = self.state.write("affected", affected)
-        affected = self.spark.read.parquet(affected_path)
-
-        rows = enrich_orders(state_view(new["orders"], "orders").join(affected, "order_id", "left_semi"),
-                             state_view(new["customers"], "customers"),
-                             state_view(new["items"], "items").join(affected, "order_id", "left_semi"))
-        old_view = self.state.table("view", ENRICHED_SCHEMA)
-        before = old_view.join(affected, "order_id", "left_semi")
+        affected = self.spark.read.parquet(self.state.write("affected", affected))
+
+        orders_now = self._current("orders", layers["orders"], affected)
+        customers_now = self._current("customers", layers["customers"],
+                                      orders_now.select("customer_id").where(F.col("customer_id").isNotNull()))
+        candidates = layers["items"].join(affected, "order_id", "left_semi").select("item_id")
+        items_now = self._current("items", layers["items"], candidates).join(affected, "order_id", "left_semi")
+        rows = enrich_orders(state_view(orders_now, "orders"), state_view(customers_now, "customers"),
+                             state_view(items_now, "items"))
+
+        before = self._view_rows(self._layers("view", CHANGE_SCHEMA), affected)
         upserts = rows.exceptAll(before)
-        keys = ["order_id", "item_id"]
-        retracted = before.select(*keys).exceptAll(rows.select(*keys))
-        changes = (upserts.select(*keys, F.lit(False).alias("tombstone"),
-                                  F.to_json(F.struct(*ENRICHED_COLUMNS), {"ignoreNullFields": "false"}).alias("value"))
-                   .unionByName(retracted.select(*keys, F.lit(True).alias("tombstone"),
-                                                 F.lit(None).cast("string").alias("value")))
-                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        view = old_view.join(affected, "order_id", "left_anti").unionByName(rows)
-        view_path = self.state.write("view", view)
+        retracted = before.select(*VIEW_KEY).exceptAll(rows.select(*VIEW_KEY))
+        changes = (upserts.withColumn("tombstone", F.lit(False))
+                          .withColumn("value", F.to_json(F.struct(*ENRICHED_COLUMNS), {"ignoreNullFields": "false"}))
+                   .unionByName(retracted.withColumn("tombstone", F.lit(True)), allowMissingColumns=True)
+                   .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                   .select(*[c.split()[0] for c in CHANGE_SCHEMA.split(", ")]))
         out_path = os.path.join(self.root, "orders_aggregated", f"batch={batch_id}", uuid.uuid4().hex[:12])
         changes.write.mode("errorifexists").parquet(out_path)
-        self.state.commit(batch_id, {"keyed": keyed_path, "view": view_path}, output=out_path)
+
+        last = self.state.last()
+        tables = last["tables"] if last else {}
+        update = {f"delta:{n}": list(tables.get(f"delta:{n}", [])) + [delta_paths[n]] for n in STATE_COLUMNS}
+        update["delta:view"] = list(tables.get("delta:view", [])) + [out_path]
+        update["outputs"] = list(tables.get("outputs", [])) + [out_path]
+        if len(update["delta:view"]) >= self.compact_every:
+            update.update(self._compact(layers, out_path))
+        self.state.commit(batch_id, update, output=out_path)
+
+    def _compact(self, layers: dict[str, DataFrame], batch_output: str) -> dict:
+        """Merge every layer, this batch's included, into new bases; the delta lists start empty."""
+        update = {}
+        for n in STATE_COLUMNS:
+            update[f"base:{n}"] = self.state.write(f"base-{n}", self._current(n, layers[n]))
+            update[f"delta:{n}"] = []
+        view = self._view_rows(self._layers("view", CHANGE_SCHEMA, [batch_output]))
+        base_view = view.withColumn("tombstone", F.lit(False)).withColumn("value", F.lit(None).cast("string")) \
+                        .withColumn("batch_id", F.lit(-1).cast("bigint"))
+        update["base:view"] = self.state.write("base-view", base_view.select(
+            *[c.split()[0] for c in CHANGE_SCHEMA.split(", ")]))
+        update["delta:view"] = []
+        return update
+
+    # -- reading ------------------------------------------------------------
 
     def view(self) -> DataFrame:
-        return self.state.table("view", ENRICHED_SCHEMA)
+        """The current enriched view."""
+        return self._view_rows(self._layers("view", CHANGE_SCHEMA))
 
     def emitted(self) -> DataFrame:
         """Every upsert and tombstone emitted by committed batches."""
-        outputs = self.state.outputs()
+        last = self.state.last()
+        outputs = last["tables"].get("outputs", []) if last else []
         schema = "order_id bigint, item_id bigint, tombstone boolean, value string, batch_id bigint"
         if not outputs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*outputs)
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*outputs).select(
+            *[c.split()[0] for c in schema.split(", ")])
 
 
 def run_foreach_batch(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,

@@ -213,3 +213,16 @@ def test_sanitize_columns_renames_and_rejects_collisions(spark):
     assert sanitize_columns(df).columns == ["ORDER_ID", "_1st", "ok_name"]
     with pytest.raises(ValueError):
         sanitize_columns(spark.createDataFrame([(1, 2)], "`a-b` int, a_b int"))
+
+
+def test_maintained_view_compaction_keeps_the_answer(spark, sf_small, scratch_dir):
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    view = EnrichedOrdersView(spark, os.path.join(scratch_dir, "state"), compact_every=2)
+    parts = 5
+    for i in range(parts):
+        view(topics.where(F.pmod(F.col("kafka_offset"), F.lit(parts)) == i), i)
+    got = sorted(tuple(r) for r in view.view().collect())
+    want = sorted(tuple(r) for r in orders_aggregated_view(topics).collect())
+    assert got == want
+    last = view.state.last()["tables"]
+    assert last["delta:view"] == [] or len(last["delta:view"]) < 2
