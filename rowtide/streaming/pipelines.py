@@ -80,24 +80,52 @@ def latest_stream(stream: DataFrame) -> DataFrame:
 
 
 class KeyedTableSink:
-    """``foreachBatch`` sink that upserts a batch's rows into a keyed table, once per batch id."""
+    """``foreachBatch`` sink that upserts a batch's rows into a keyed table, once per batch id.
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str):
+    Each batch appends its rows (the full new values of the keys it touched)
+    as a delta; the table is the newest row per key across the base and the
+    deltas. Writes are the size of the batch; every ``compact_every`` batches
+    the layers are merged into a new base.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, compact_every: int = 16):
+        self.spark = spark
         self.state = BatchState(spark, root)
         self.key = key
         self.schema = schema
+        self.compact_every = compact_every
+
+    def _layer_schema(self) -> str:
+        return self.schema + ", batch_id bigint"
+
+    def _layers(self, extra: list[str] | None = None) -> DataFrame:
+        last = self.state.last()
+        tables = last["tables"] if last else {}
+        paths = ([tables["base"]] if "base" in tables else []) + list(tables.get("deltas", [])) + (extra or [])
+        if not paths:
+            return self.spark.createDataFrame([], self._layer_schema())
+        return self.spark.read.schema(self._layer_schema()).parquet(*paths)
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        cols = [c.split()[0] for c in self.schema.split(", ")]
+        others = [c for c in cols if c != self.key]
+        newest = layers.groupBy(self.key).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("r"))
+        return newest.select(self.key, *[F.col(f"r.{c}").alias(c) for c in others])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_applied(batch_id):
             return
-        current = self.state.table("table", self.schema)
-        updated = current.join(batch.select(self.key), self.key, "left_anti").unionByName(batch)
-        path = self.state.write("table", updated)
-        changes = self.state.write("changes", batch.withColumn("batch_id", F.lit(batch_id)))
-        self.state.commit(batch_id, {"table": path}, output=changes)
+        delta = self.state.write("changes", batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        last = self.state.last()
+        tables = last["tables"] if last else {}
+        update = {"deltas": list(tables.get("deltas", [])) + [delta]}
+        if len(update["deltas"]) >= self.compact_every:
+            base = self._newest(self._layers([delta])).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            update = {"base": self.state.write("base", base), "deltas": []}
+        self.state.commit(batch_id, update, output=delta)
 
     def read(self) -> DataFrame:
-        return self.state.table("table", self.schema)
+        return self._newest(self._layers())
 
 
 # ---------------------------------------------------------------------------
@@ -318,41 +346,67 @@ REPLICA_SCHEMA = ("kafka_partition int, kafka_offset bigint, key bigint, order_i
 class ReplicaStream:
     """Insert-mode replica with deletes, applied per batch and replay-safe.
 
-    The replica keeps each record's position, and the last tombstone position
-    per key is kept as state, so a record re-delivered in a later batch is
-    neither added twice nor revived after its key's tombstone.
+    The replica is layered: per batch, an insert delta (the records that
+    survive the batch's own tombstones and every earlier tombstone of their
+    key, minus records already present) and a tombstone delta (last tombstone
+    position per key). The table is every inserted row whose position is above
+    its key's last tombstone. A record re-delivered later is neither added
+    twice nor revived after its key's tombstone. Lookups are semi-joins on
+    the batch's keys; every ``compact_every`` batches the layers are merged.
     """
 
-    def __init__(self, spark: SparkSession, root: str, decode):
+    def __init__(self, spark: SparkSession, root: str, decode, compact_every: int = 16):
         self.spark = spark
         self.state = BatchState(spark, root)
         self.decode = decode
+        self.compact_every = compact_every
+
+    def _layers(self, kind: str, schema: str, extra: list[str] | None = None) -> DataFrame:
+        last = self.state.last()
+        tables = last["tables"] if last else {}
+        paths = ([tables[f"base:{kind}"]] if f"base:{kind}" in tables else []) + \
+            list(tables.get(f"delta:{kind}", [])) + (extra or [])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    @staticmethod
+    def _table(rows: DataFrame, tombs: DataFrame) -> DataFrame:
+        last = tombs.groupBy("key").agg(F.max("last").alias("last"))
+        return (rows.join(last, "key", "left")
+                    .where(F.col("last").isNull() | (_pos() > F.col("last")))
+                    .select(*REPLICA_SCHEMA_COLUMNS))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_applied(batch_id):
             return
-        records = self.decode(distinct_records(batch))
-        records_path = self.state.write("staged", records)
-        records = self.spark.read.parquet(records_path)
-        table = self.state.table("table", REPLICA_SCHEMA)
-        tombs_old = self.state.table("tombstones", f"key bigint, last {POS_TYPE}")
-        tombs_batch = records.where(F.col("tombstone")).groupBy("key").agg(F.max(_pos()).alias("last"))
-        tombs = tombs_old.unionByName(tombs_batch).groupBy("key").agg(F.max("last").alias("last"))
-        inserts = (history_rows(records, "key")
-                   .join(tombs_old, "key", "left")
-                   .where(F.col("last").isNull() | (_pos() > F.col("last")))
-                   .select(*REPLICA_SCHEMA_COLUMNS))
-        survivors = (table.join(tombs_batch, "key", "left")
-                          .where(F.col("last").isNull() | (_pos() > F.col("last")))
-                          .select(*REPLICA_SCHEMA_COLUMNS))
-        fresh = inserts.join(survivors.select("kafka_partition", "kafka_offset"), ["kafka_partition", "kafka_offset"],
-                             "left_anti")
-        new_table = survivors.unionByName(fresh)
-        self.state.commit(batch_id, {"table": self.state.write("table", new_table),
-                                     "tombstones": self.state.write("tombstones", tombs)})
+        records = self.spark.read.parquet(self.state.write("staged", self.decode(distinct_records(batch))))
+        tomb_schema = f"key bigint, last {POS_TYPE}"
+        batch_tombs = records.where(F.col("tombstone")).groupBy("key").agg(F.max(_pos()).alias("last"))
+        tomb_path = self.state.write("tombstones", batch_tombs)
+        keys = records.select("key").distinct()
+        earlier_tombs = self._layers("tombstones", tomb_schema).join(keys, "key", "left_semi")
+        present = self._layers("rows", REPLICA_SCHEMA).join(keys, "key", "left_semi") \
+            .select("kafka_partition", "kafka_offset")
+        inserts = (self._table(history_rows(records, "key").select(*REPLICA_SCHEMA_COLUMNS), earlier_tombs)
+                   .join(present, ["kafka_partition", "kafka_offset"], "left_anti"))
+        rows_path = self.state.write("rows", inserts)
+        last = self.state.last()
+        tables = last["tables"] if last else {}
+        update = {"delta:rows": list(tables.get("delta:rows", [])) + [rows_path],
+                  "delta:tombstones": list(tables.get("delta:tombstones", [])) + [tomb_path]}
+        if len(update["delta:rows"]) >= self.compact_every:
+            table = self._table(self._layers("rows", REPLICA_SCHEMA, [rows_path]),
+                                self._layers("tombstones", tomb_schema, [tomb_path]))
+            merged = self._layers("tombstones", tomb_schema, [tomb_path]).groupBy("key") \
+                         .agg(F.max("last").alias("last"))
+            update = {"base:rows": self.state.write("rows-base", table), "delta:rows": [],
+                      "base:tombstones": self.state.write("tombstones-base", merged), "delta:tombstones": []}
+        self.state.commit(batch_id, update)
 
     def read(self) -> DataFrame:
-        return self.state.table("table", REPLICA_SCHEMA)
+        return self._table(self._layers("rows", REPLICA_SCHEMA),
+                           self._layers("tombstones", f"key bigint, last {POS_TYPE}"))
 
 
 REPLICA_SCHEMA_COLUMNS = [c.split()[0] for c in REPLICA_SCHEMA.split(", ")]

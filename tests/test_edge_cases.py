@@ -226,3 +226,24 @@ def test_maintained_view_compaction_keeps_the_answer(spark, sf_small, scratch_di
     assert got == want
     last = view.state.last()["tables"]
     assert last["delta:view"] == [] or len(last["delta:view"]) < 2
+
+
+def test_streaming_sinks_compact_without_changing_results(spark, sf_small, scratch_dir):
+    from rowtide.plans.delivery_queries import JDBC_INSERT_SINK_SQL, decoded_records
+    from rowtide.streaming.pipelines import KeyedTableSink, ReplicaStream
+    from support import assert_same_rows, duck_over
+
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    replica = ReplicaStream(spark, os.path.join(scratch_dir, "replica"), lambda b: decoded_records(b, ORDERS),
+                            compact_every=2)
+    sink = KeyedTableSink(spark, os.path.join(scratch_dir, "keyed"), "order_id",
+                          "order_id bigint, status string", compact_every=2)
+    orders = topics.where(F.col("topic") == ORDERS.topic())
+    for i in range(4):
+        part = orders.where(F.pmod(F.col("kafka_offset"), F.lit(4)) == i)
+        replica(part, i)
+        replica(part, i)  # replayed batch
+        sink(flatten_orders(part).groupBy("order_id").agg(F.max("status").alias("status")), i)
+    got = replica.read().select("kafka_offset", "order_id", "customer_id", "status", "total_amount", "order_date")
+    assert_same_rows(got, duck_over(sf_small), JDBC_INSERT_SINK_SQL, got.columns)
+    assert sink.read().count() == flatten_orders(orders).select("order_id").distinct().count()
