@@ -25,7 +25,7 @@ def snapshot_events(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
 def after_snapshot(changes: DataFrame, position: int | None) -> DataFrame:
     """Entries past the snapshot position; the snapshot already reflects the rest."""
     if position is None:
-        return changes.limit(0)
+        return changes.where(F.lit(False))
     return changes.where(F.col("seq") >= F.lit(position))
 
 

@@ -334,7 +334,7 @@ def net_changes(changes: DataFrame, spec: TableSpec, lo: int | None, hi: int | N
     """Per key, the net effect of its changes in ``[lo, hi)``: one of c, u, d, or nothing."""
     log = dedup_log(changes)
     if lo is None:
-        return log.limit(0).select(F.col(spec.key), F.lit("u").alias("net_op"),
+        return log.where(F.lit(False)).select(F.col(spec.key), F.lit("u").alias("net_op"),
                                    *[F.col(f"after.{c}").alias(c) for c in columns],
                                    F.lit(0).cast("bigint").alias("changes"))
     log = log.where(F.col("seq") >= F.lit(lo))

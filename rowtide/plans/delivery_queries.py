@@ -232,7 +232,7 @@ def sink_schema_evolution(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFr
                      .agg(F.min("pos").alias("pos"))
     base = first_seen.agg(F.min("pos")).first()[0]
     if base is None:
-        return fields.limit(0).select(F.col("f.field").alias("field"), F.lit("").alias("action"),
+        return fields.where(F.lit(False)).select(F.col("f.field").alias("field"), F.lit("").alias("action"),
                                       F.lit(0).cast("bigint").alias("first_offset"), F.col("f.type").alias("new_type"))
     base_pos = F.struct(F.lit(base[0]).cast("bigint").alias("kafka_offset"),
                         F.lit(base[1]).cast("int").alias("kafka_partition"))

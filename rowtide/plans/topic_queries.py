@@ -308,8 +308,9 @@ def sanitize_field_names(topics: DataFrame) -> DataFrame:
     names = (parsed.select("topic", F.explode(F.json_object_keys(F.to_json(F.col(PAYLOAD)))).alias("original"))
                    .distinct()
                    .withColumn("sanitized", sanitize_name(F.col("original"))))
+    # Only a few colliding names are fetched, to name them in the error.
     collisions = (names.groupBy("topic", "sanitized").agg(F.count("*").alias("n"))
-                       .where(F.col("n") > 1).limit(5).collect())
+                       .where(F.col("n") > 1).take(5))
     if collisions:
         listed = ", ".join(f"{r['topic']}:{r['sanitized']}" for r in collisions)
         raise ValueError(f"field names collide after sanitizing: {listed}")

@@ -173,7 +173,7 @@ class JdbcReplica:
 
     def create_if_missing(self, df: DataFrame, column_types: str | None = None) -> None:
         """Create the target from a frame's schema when it does not exist yet."""
-        self._write(df.limit(0), self.table, mode="append", column_types=column_types)
+        self._write(df.where(F.lit(False)), self.table, mode="append", column_types=column_types)
 
     def execute(self, statements: list[str]) -> None:
         """Run statements in one transaction on a driver-side connection."""
