@@ -338,11 +338,8 @@ def current_rows(topics: DataFrame, spec: TableSpec, distinct: bool = False) ->
     return mirror_rows(keyed, spec.key, cols)
 
 
-def order_business_event(topics: DataFrame) -> DataFrame:
-    """Each current order with its current customer and items in one nested row.
-
-    The three topics share one de-duplicated frame (one scan, one shuffle).
-    """
+def business_events(topics: DataFrame) -> DataFrame:
+    """Current orders folded with their customer and items, plus the order's own customer id."""
     records = capture_records(topics)
     orders = current_rows(records, ORDERS, distinct=True)
     customers = current_rows(records, CUSTOMERS, distinct=True)
@@ -354,22 +351,111 @@ def order_business_event(topics: DataFrame) -> DataFrame:
     cust = customers.select(F.col("customer_id"), F.struct("customer_id", "name", "email").alias("customer"))
     return (orders.join(cust, "customer_id", "left")
                   .join(per_order, "order_id", "left")
-                  .select("order_id", "status", "order_date", "total_amount",
+                  .select("order_id", "customer_id", "status", "order_date", "total_amount",
                           F.col("customer").cast(CUSTOMER_STRUCT).alias("customer"),
                           F.coalesce(F.col("items"), F.array().cast(f"array<{ITEM_STRUCT}>")).alias("items")))
 
 
+def order_business_event(topics: DataFrame) -> DataFrame:
+    """Each current order with its current customer and items in one nested row.
+
+    The three topics share one de-duplicated frame (one scan, one shuffle).
+    Items are sorted by item id; an order without items has an empty list, and
+    an unknown customer gives a NULL customer.
+    """
+    return business_events(topics).drop("customer_id")
+
+
 def order_business_event_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_business_event(_topics(spark, data_dir))
 
 
+def customer_order_summary(topics: DataFrame) -> DataFrame:
+    """Per customer id of a current order: order count, exact sum of stored totals, items."""
+    return (business_events(topics).where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("orders"),
+                 F.sum("total_amount").cast("decimal(22,2)").alias("total"),
+                 F.sum(F.size("items")).cast("bigint").alias("items")))
+
+
 def customer_order_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    topics = _topics(spark, data_dir)
-    orders = current_rows(capture_records(topics), ORDERS, distinct=True)
-    events = order_business_event(topics).select("order_id", "total_amount", F.size("items").alias("n_items"))
-    return (orders.select("order_id", "customer_id").join(events, "order_id")
-                  .where(F.col("customer_id").isNotNull())
-                  .groupBy("customer_id")
-                  .agg(F.count("*").alias("orders"),
-                       F.sum("total_amount").cast("decimal(22,2)").alias("total"),
-                       F.sum("n_items").cast("bigint").alias("items")))
+    return customer_order_summary(_topics(spark, data_dir))
+
+
+# Reference SQL for the business events: each topic decoded in DuckDB, the
+# newest usable record per key (tombstones and rewritten deletes remove it).
+_CURRENT_ROWS_SQL = """
+WITH rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value FROM topic_messages),
+t AS (
+  SELECT *, msg_value IS NULL AS tombstone,
+         COALESCE((CASE WHEN json_valid(msg_value) THEN json_type(msg_value, '$.payload') END) = 'OBJECT',
+                  FALSE) AS decodable
+  FROM rec
+),
+m AS (
+  SELECT *,
+         CASE WHEN decodable THEN json_type(msg_value, '$.payload.' ||
+              CASE topic WHEN 'erp.APP.ORDERS' THEN 'TOTAL_AMOUNT' ELSE 'UNIT_PRICE' END) END AS mt,
+         CASE WHEN decodable THEN json_extract_string(msg_value, '$.payload.' ||
+              CASE topic WHEN 'erp.APP.ORDERS' THEN 'TOTAL_AMOUNT' ELSE 'UNIT_PRICE' END) END AS ms
+  FROM t
+),
+b AS (SELECT *, CASE WHEN mt = 'VARCHAR' THEN try(from_base64(ms)) END AS mb FROM m),
+r AS (
+  SELECT topic, kafka_partition * 1000000000000 + kafka_offset AS pos, tombstone, msg_key, msg_value,
+         CASE WHEN tombstone OR topic = 'erp.APP.CUSTOMERS' THEN NULL
+              WHEN mt = 'VARCHAR' THEN
+                CAST(CAST((('0x' || hex(mb))::HUGEINT - CASE WHEN substr(hex(mb), 1, 1) >= '8'
+                      THEN (1::HUGEINT << (8 * octet_length(mb))) ELSE 0 END) AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2))
+              ELSE TRY_CAST(ms AS DECIMAL(12,2)) END AS money,
+         CASE WHEN tombstone THEN TRUE
+              ELSE COALESCE(json_extract_string(msg_value, '$.payload.__deleted') = 'true', FALSE) END AS gone
+  FROM b
+  WHERE tombstone OR (decodable AND (topic = 'erp.APP.CUSTOMERS' OR mt IS DISTINCT FROM 'VARCHAR'
+                                     OR (mb IS NOT NULL AND octet_length(mb) BETWEEN 1 AND 8)))
+),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, msg_key ORDER BY pos DESC) AS rn FROM r
+),
+live AS (SELECT * FROM newest WHERE rn = 1 AND NOT gone),
+o AS (
+  SELECT TRY_CAST(json_extract_string(msg_key, '$.ORDER_ID') AS BIGINT) AS order_id,
+         TRY_CAST(json_extract_string(msg_value, '$.payload.CUSTOMER_ID') AS BIGINT) AS customer_id,
+         json_extract_string(msg_value, '$.payload.STATUS') AS status,
+         json_extract_string(msg_value, '$.payload.ORDER_DATE') AS order_date, money AS total_amount
+  FROM live WHERE topic = 'erp.APP.ORDERS'
+),
+c AS (
+  SELECT TRY_CAST(json_extract_string(msg_key, '$.CUSTOMER_ID') AS BIGINT) AS customer_id,
+         json_extract_string(msg_value, '$.payload.NAME') AS name,
+         json_extract_string(msg_value, '$.payload.EMAIL') AS email
+  FROM live WHERE topic = 'erp.APP.CUSTOMERS'
+),
+i AS (
+  SELECT TRY_CAST(json_extract_string(msg_key, '$.ITEM_ID') AS BIGINT) AS item_id,
+         TRY_CAST(json_extract_string(msg_value, '$.payload.ORDER_ID') AS BIGINT) AS order_id,
+         json_extract_string(msg_value, '$.payload.SKU') AS sku,
+         TRY_CAST(json_extract_string(msg_value, '$.payload.QTY') AS INTEGER) AS qty, money AS unit_price
+  FROM live WHERE topic = 'erp.APP.ORDER_ITEMS'
+),
+ev AS (
+  SELECT o.order_id, o.customer_id, o.status, o.order_date, o.total_amount,
+         CASE WHEN c.customer_id IS NULL THEN NULL
+              ELSE {'customer_id': c.customer_id, 'name': c.name, 'email': c.email} END AS customer,
+         coalesce((SELECT list({'item_id': i.item_id, 'sku': i.sku, 'qty': i.qty, 'unit_price': i.unit_price}
+                               ORDER BY i.item_id)
+                   FROM i WHERE i.order_id = o.order_id), []) AS items
+  FROM o LEFT JOIN c ON c.customer_id = o.customer_id
+)
+"""
+
+ORDER_BUSINESS_EVENT_SQL = _CURRENT_ROWS_SQL + """
+SELECT order_id, status, order_date, total_amount, customer, items FROM ev
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = _CURRENT_ROWS_SQL + """
+SELECT customer_id, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total,
+       CAST(sum(len(items)) AS BIGINT) AS items
+FROM ev WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -96,3 +96,11 @@ def test_business_events_agree_with_mirror_tables(spark, sf_medium):
             assert r.customer.customer_id == mirror[r.order_id].customer_id
     summary = dq.customer_order_summary_query(spark, sf_medium).collect()
     assert sum(s.orders for s in summary) == sum(1 for r in rows if mirror[r.order_id].customer_id is not None)
+
+
+@pytest.mark.parametrize("query,sql", [(dq.order_business_event_query, dq.ORDER_BUSINESS_EVENT_SQL),
+                                       (dq.customer_order_summary_query, dq.CUSTOMER_ORDER_SUMMARY_SQL)],
+                         ids=["order_business_event", "customer_order_summary"])
+def test_business_events_match_reference_sql(spark, sf_medium, query, sql):
+    df = query(spark, sf_medium)
+    assert_same_rows(df, duck_over(sf_medium), sql, df.columns)
