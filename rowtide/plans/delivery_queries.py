@@ -274,6 +274,29 @@ FROM f WHERE f.field <> '__deleted'
 """
 
 
+SINK_SCHEMA_EVOLUTION_SQL = """
+WITH rec AS (SELECT DISTINCT kafka_partition, kafka_offset, msg_value FROM topic_messages
+             WHERE topic = 'erp.APP.ORDERS' AND msg_value IS NOT NULL),
+ok AS (SELECT * FROM rec WHERE (CASE WHEN json_valid(msg_value) THEN json_type(msg_value, '$.payload') END) = 'OBJECT'),
+f AS (
+  SELECT {'o': kafka_offset, 'p': kafka_partition} AS pos,
+         unnest(from_json(json_extract(msg_value, '$.schema.fields'), '[{"type":"VARCHAR","field":"VARCHAR"}]')) AS f
+  FROM ok
+),
+ft AS (SELECT f.field AS field, f.type AS type, min(pos) AS pos FROM f WHERE f.field <> '__deleted' GROUP BY ALL),
+pf AS (SELECT field, min(pos) AS field_pos, arg_min(type, pos) AS first_type FROM ft GROUP BY field),
+base AS (SELECT min({'o': kafka_offset, 'p': kafka_partition}) AS b FROM ok),
+acts AS (
+  SELECT ft.field, ft.type, ft.pos,
+         CASE WHEN ft.type <> pf.first_type THEN 'type_change'
+              WHEN pf.field_pos > (SELECT b FROM base) THEN 'add_column' END AS action
+  FROM ft JOIN pf USING (field)
+)
+SELECT field, action, arg_min(pos.o, pos) AS first_offset, arg_min(type, pos) AS new_type
+FROM acts WHERE action IS NOT NULL GROUP BY field, action
+"""
+
+
 # ---------------------------------------------------------------------------
 # MQTT
 

@@ -321,6 +321,19 @@ def sanitize_field_names_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanitize_field_names(_topics(spark, data_dir))
 
 
+SANITIZE_FIELD_NAMES_SQL = """
+WITH rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value FROM topic_messages
+             WHERE msg_value IS NOT NULL),
+ok AS (SELECT * FROM rec WHERE (CASE WHEN json_valid(msg_value) THEN json_type(msg_value, '$.payload') END) = 'OBJECT'),
+names AS (SELECT DISTINCT topic, unnest(json_keys(json_extract(msg_value, '$.payload'))) AS original FROM ok)
+SELECT topic, original,
+       CASE WHEN regexp_matches(regexp_replace(original, '[^A-Za-z0-9_]', '_', 'g'), '^[0-9]')
+            THEN '_' || regexp_replace(original, '[^A-Za-z0-9_]', '_', 'g')
+            ELSE regexp_replace(original, '[^A-Za-z0-9_]', '_', 'g') END AS sanitized
+FROM names
+"""
+
+
 # ---------------------------------------------------------------------------
 # Saved dumps
 

@@ -17,6 +17,7 @@ CASES = [
     (dq.jdbc_delete_sink_query, dq.JDBC_DELETE_SINK_SQL),
     (dq.jdbc_upsert_sink_query, dq.JDBC_UPSERT_SINK_SQL),
     (dq.sink_auto_create_query, dq.SINK_AUTO_CREATE_SQL),
+    (dq.sink_schema_evolution_query, dq.SINK_SCHEMA_EVOLUTION_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (tq.late_records_query, tq.LATE_RECORDS_SQL),
     (tq.top_changed_keys_query, tq.TOP_CHANGED_KEYS_SQL),
     (tq.approx_heavy_keys_query, tq.APPROX_HEAVY_KEYS_SQL),
+    (tq.sanitize_field_names_query, tq.SANITIZE_FIELD_NAMES_SQL),
 ]
 
 
