@@ -82,7 +82,3 @@ LANDED = {
 
 # Number of partitions per capture topic.
 TOPIC_PARTITIONS = 3
-
-
-def spec_for_topic(topic: str) -> TableSpec:
-    return BY_NAME[topic.rsplit(".", 1)[-1]]

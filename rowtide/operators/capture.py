@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.text import sanitize_names
 from rowtide.model import TableSpec
-from rowtide.sinks.topics import key_json, key_partition, row_json
+from rowtide.sinks.topics import key_json, key_partition
 
 
 def snapshot_events(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
@@ -88,10 +88,6 @@ def image_json(image: Column, spec: TableSpec, upper: bool = True) -> Column:
                      {"ignoreNullFields": "false"})
 
 
-def row_as_json(spec: TableSpec, columns: list[str] | None = None) -> Column:
-    return row_json(columns or spec.column_names)
-
-
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Rename every column to a safe identifier; fails before any job if two names collide."""
     return df.toDF(*sanitize_names(df.columns))

@@ -169,8 +169,8 @@ def write_capture_topics(records: DataFrame, root: str) -> str:
     path = os.path.join(root, "topics")
     (records.sortWithinPartitions("topic", "partition", F.col("__order").asc_nulls_first())
             .write.mode("append").partitionBy("topic", "partition").parquet(path))
-    last = records.agg(F.max("seq").alias("last_seq"))
-    last.write.mode("append").json(os.path.join(root, "position"))
+    written = records.sparkSession.read.parquet(path)
+    written.agg(F.max("seq").alias("last_seq")).write.mode("append").json(os.path.join(root, "position"))
     return path
 
 

@@ -20,14 +20,15 @@ from rowtide.plans.enriched_orders import capture_records, flat_streams, keyed_t
 from rowtide.plans.topic_queries import FIELD_ARRAY
 from rowtide.session import new_run_folder
 from rowtide.sinks import mqtt
-from rowtide.sinks.replica import FileReplica, create_table_sql, history_rows, mirror_rows, tombstone_summary
+from rowtide.sinks.replica import FileReplica, add_columns_sql, create_table_sql, history_rows, mirror_rows, \
+    tombstone_summary
 from rowtide.sinks.topics import row_json, write_json_topic
-from rowtide.sources.tables import read_table
-from rowtide.sources.topics import distinct_records, include_topics, topic_records
+from rowtide.sources.tables import table_path
+from rowtide.sources.topics import distinct_records, include_topics, read_topics, topic_records
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+    return read_topics(spark, table_path(data_dir, "topic_messages"))
 
 
 def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | None = None,
@@ -249,7 +250,19 @@ def sink_schema_evolution(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFr
 
 
 def sink_schema_evolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sink_schema_evolution(_topics(spark, data_dir))
+    """Schema changes of the orders topic; the ALTER statements for new columns are written.
+
+    The result has one row per new field or type change (a handful), so it is
+    collected to build the statements; type changes are reported, not applied.
+    """
+    evolution = sink_schema_evolution(_topics(spark, data_dir))
+    adds = [(r.field, SQL_TYPES.get(r.new_type, "VARCHAR")) for r in evolution.collect()
+            if r.action == "add_column"]
+    statements = add_columns_sql("ORDSINK", adds)
+    root = new_run_folder(spark, "sink_schema_evolution")
+    spark.createDataFrame([(s,) for s in statements], "ddl string").write.mode("append") \
+         .text(os.path.join(root, "alter"))
+    return evolution
 
 
 SINK_AUTO_CREATE_SQL = """

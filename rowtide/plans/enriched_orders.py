@@ -30,8 +30,8 @@ from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_
 from rowtide.operators.state import latest_by_offset
 from rowtide.sinks.topics import key_json, read_topic_folder, row_json, write_json_topic, write_typed_topic
 from rowtide.session import new_run_folder
-from rowtide.sources.tables import read_table
-from rowtide.sources.topics import distinct_records, include_topics
+from rowtide.sources.tables import table_path
+from rowtide.sources.topics import distinct_records, include_topics, read_topics
 
 STREAM_TOPICS = {"customers": "CUSTOMERS_STREAM", "orders": "ORDERS_STREAM", "items": "ORDER_ITEMS_STREAM"}
 TABLE_TOPICS = {"customers": "CUSTOMERS_TABLE", "orders": "ORDERS_TABLE", "items": "ORDER_ITEMS_TABLE"}
@@ -169,7 +169,7 @@ def run_pipeline(spark: SparkSession, topics: DataFrame, root: str) -> DataFrame
 # writes the topics its contract names under a fresh run folder.
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+    return read_topics(spark, table_path(data_dir, "topic_messages"))
 
 
 def _flat_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

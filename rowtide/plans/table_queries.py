@@ -8,6 +8,7 @@ table and its change events are written under a fresh run folder. Each
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from rowtide.operators import tables as tbl
 from rowtide.operators.numbering import number_rows
 from rowtide.session import new_run_folder
 from rowtide.sinks.topics import row_json
-from rowtide.sources.polling import list_tables, poll_incrementing, poll_modified, save_cursor
+from rowtide.sources.polling import list_tables, load_cursor, poll_incrementing, poll_modified, save_cursor
 from rowtide.sources.tables import read_table
 
 
@@ -284,16 +285,29 @@ def lower_median(df: DataFrame, column: str) -> int | None:
     return numbered.where(F.col("__k") == k).first()[0]
 
 
+def incrementing_poll(spark: SparkSession, table: DataFrame, id_col: str, root: str,
+                      start: int | None = None) -> DataFrame:
+    """One poll: rows above the saved cursor (or ``start`` on the first run), then save the cursor.
+
+    Each run writes its rows to a new folder under ``root`` and only then
+    records the new cursor, the highest id written; a run that fails before
+    that repeats rather than skips rows.
+    """
+    saved = load_cursor(spark, os.path.join(root, "cursor"))
+    last = saved[id_col] if saved else start
+    out = os.path.join(root, f"rows-{uuid.uuid4().hex[:12]}")
+    poll_incrementing(table, id_col, last).write.mode("errorifexists").parquet(out)
+    written = spark.read.parquet(out)
+    top = written.agg(F.max(id_col)).first()[0]
+    save_cursor(spark, os.path.join(root, "cursor"), {id_col: top if top is not None else last})
+    return written
+
+
 def incrementing_poll_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders above a cursor (the median id); the advanced cursor is saved after the write."""
     orders = _t(spark, data_dir, "order_snapshot")
-    root = new_run_folder(spark, "incrementing_poll")
-    last = lower_median(orders, "order_id")
-    rows = poll_incrementing(orders, "order_id", last)
-    rows.write.mode("append").parquet(os.path.join(root, "rows"))
-    written = spark.read.parquet(os.path.join(root, "rows"))
-    save_cursor(spark, os.path.join(root, "cursor"), {"order_id": written.agg(F.max("order_id")).first()[0] or last})
-    return written
+    return incrementing_poll(spark, orders, "order_id", new_run_folder(spark, "incrementing_poll"),
+                             lower_median(orders, "order_id"))
 
 
 INCREMENTING_POLL_SQL = """

@@ -18,8 +18,8 @@ from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.operators.sequence import max_before, previous_in_group
 from rowtide.session import new_run_folder
 from rowtide.sources.dump import read_dump
-from rowtide.sources.tables import read_table
-from rowtide.sources.topics import distinct_records, include_topics, topic_records
+from rowtide.sources.tables import table_path
+from rowtide.sources.topics import distinct_records, include_topics, read_topics, topic_records
 
 CAPTURE_TOPICS = [t.topic() for t in (CUSTOMERS, ORDERS, ORDER_ITEMS)]
 MONEY_WIRE = {ORDERS.topic(): "TOTAL_AMOUNT", ORDER_ITEMS.topic(): "UNIT_PRICE"}
@@ -34,7 +34,7 @@ ENVELOPE_ORDER_FIELDS = [
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+    return read_topics(spark, table_path(data_dir, "topic_messages"))
 
 
 # ---------------------------------------------------------------------------

@@ -1,10 +1,12 @@
 """Publishing capture records to MQTT routes.
 
-Records are routed by topic through a small route table, hash-partitioned by
-(target, key) so that one key's messages are published by one task, sorted by
-position inside the task, and handed to a client made per partition by a
-factory. Delivery is at least once (QoS 1): a retried task may publish a
-message again, which consumers must tolerate.
+Records are routed by topic through a literal map of routes, hash-partitioned
+by (target, key) so that one key's messages are published by one task, sorted
+by position inside the task, and handed to a client made per partition by a
+factory. Order per key is the contract, so a key's messages cannot be split
+across tasks; a very hot key bounds the time of the task that holds it.
+Delivery is at least once (QoS 1): a retried task may publish a message again,
+which consumers must tolerate.
 
 ``PahoClientFactory`` talks to a broker when the ``paho-mqtt`` package is
 installed. ``RecordingClientFactory`` writes each published message as a JSON
@@ -19,7 +21,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Capture topic -> MQTT route, and the route of the enriched orders view.
 ROUTES = {
@@ -105,9 +106,3 @@ def publish(messages: DataFrame, client_factory, qos: int = 1) -> None:
             client.close()
 
     ordered.foreachPartition(send)
-
-
-def route_table(spark: SparkSession, routes: dict[str, str] | None = None) -> DataFrame:
-    """The route configuration as a DataFrame (a handful of rows, so it is broadcast)."""
-    items = sorted((routes or ROUTES).items())
-    return F.broadcast(spark.createDataFrame(items, "topic string, target string"))

@@ -247,3 +247,15 @@ def test_streaming_sinks_compact_without_changing_results(spark, sf_small, scrat
     got = replica.read().select("kafka_offset", "order_id", "customer_id", "status", "total_amount", "order_date")
     assert_same_rows(got, duck_over(sf_small), JDBC_INSERT_SINK_SQL, got.columns)
     assert sink.read().count() == flatten_orders(orders).select("order_id").distinct().count()
+
+
+def test_incrementing_poll_resumes_from_its_cursor(spark, sf_small, scratch_dir):
+    from rowtide.plans.table_queries import incrementing_poll, lower_median
+
+    orders = spark.read.parquet(os.path.join(sf_small, "order_snapshot.parquet"))
+    root = os.path.join(scratch_dir, "poll")
+    os.makedirs(root)
+    median = lower_median(orders, "order_id")
+    first = incrementing_poll(spark, orders, "order_id", root, median)
+    assert first.count() == orders.where(F.col("order_id") > median).count()
+    assert incrementing_poll(spark, orders, "order_id", root, median).count() == 0
