@@ -56,11 +56,12 @@ def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | No
 
 def replica_history(spark: SparkSession, topics: DataFrame, spec: TableSpec, columns: list[str],
                     replica: FileReplica) -> DataFrame:
-    """Insert-mode replica with deletes by record key: the table is a history."""
+    """Insert-mode replica with deletes by record key: the table is a history.
+
+    The first applied batch creates the replica table from the rows' schema.
+    """
     records = decoded_records(topics, spec)
     rows = history_rows(records, "key").select("kafka_offset", *columns)
-    replica.create_if_missing(", ".join(["kafka_offset bigint"] +
-                                        [f"{c} {spec.type_of(c)}" for c in columns]))
     replica.apply(0, rows)
     return replica.read()
 

@@ -119,7 +119,10 @@ class FileReplica:
 
     def apply(self, batch_id: int, inserts: DataFrame, delete_keys: DataFrame | None = None,
               key: str | None = None, merge: bool = False) -> bool:
-        """Apply one batch: deletes by key, then inserts (or a merge by key). False if replayed."""
+        """Apply one batch: deletes by key, then inserts (or a merge by key). False if replayed.
+
+        The first batch applied to a missing replica creates it with the batch's schema.
+        """
         if self.applied(batch_id):
             return False
         current = self.read()
