@@ -506,3 +506,28 @@ WHERE (e.op IN ('c', 'u') AND s.order_id IS NULL)
         e.a.customer_id IS DISTINCT FROM s.customer_id OR e.a.status IS DISTINCT FROM s.status
         OR e.a.total_amount IS DISTINCT FROM s.total_amount))
 """
+
+
+def order_item_moves(changes: DataFrame) -> DataFrame:
+    """Item updates that move an item to another order: old order, new order, position.
+
+    These are the changes that make a maintained orders view retract a row
+    from one order and add it to another.
+    """
+    log = dedup_log(changes)
+    moved = (F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull() & \
+        ~F.col("before.order_id").eqNullSafe(F.col("after.order_id"))
+    return log.where(moved).select("item_id", F.col("before.order_id").alias("from_order_id"),
+                                   F.col("after.order_id").alias("to_order_id"), "seq", "entry_ts")
+
+
+def order_item_moves_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_item_moves(_log(spark, data_dir, ORDER_ITEMS))
+
+
+ORDER_ITEM_MOVES_SQL = """
+SELECT DISTINCT item_id, before.order_id AS from_order_id, after.order_id AS to_order_id, seq, entry_ts
+FROM order_item_changes
+WHERE op = 'u' AND before IS NOT NULL AND after IS NOT NULL
+  AND before.order_id IS DISTINCT FROM after.order_id
+"""

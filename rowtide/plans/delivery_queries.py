@@ -98,6 +98,34 @@ def jdbc_upsert_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read().select(*cols)
 
 
+def replicate_customers_mirror_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror replica of customers: one row per live customer key, merged by batch id."""
+    cols = ["customer_id", "name", "email"]
+    mirror = current_rows(_topics(spark, data_dir), CUSTOMERS).select(*cols)
+    replica = FileReplica(spark, os.path.join(new_run_folder(spark, "customers_mirror"), "CUSTMIRROR"))
+    replica.apply(0, mirror, key="customer_id", merge=True)
+    return replica.read().select(*cols)
+
+
+REPLICATE_CUSTOMERS_MIRROR_SQL = """
+WITH rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value FROM topic_messages
+             WHERE topic = 'erp.APP.CUSTOMERS'),
+r AS (
+  SELECT kafka_partition * 1000000000000 + kafka_offset AS pos, msg_value,
+         TRY_CAST(json_extract_string(msg_key, '$.CUSTOMER_ID') AS BIGINT) AS key,
+         msg_value IS NULL OR COALESCE(json_extract_string(msg_value, '$.payload.__deleted') = 'true', FALSE)
+           AS gone
+  FROM rec
+  WHERE msg_value IS NULL
+     OR (CASE WHEN json_valid(msg_value) THEN json_type(msg_value, '$.payload') END) = 'OBJECT'
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos DESC) AS rn FROM r WHERE key IS NOT NULL)
+SELECT key AS customer_id, json_extract_string(msg_value, '$.payload.NAME') AS name,
+       json_extract_string(msg_value, '$.payload.EMAIL') AS email
+FROM ranked WHERE rn = 1 AND NOT gone
+"""
+
+
 # Reference SQL for the replica queries: decode each topic in DuckDB.
 _ORDER_RECORDS_SQL = """
 WITH rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value FROM topic_messages

@@ -38,6 +38,7 @@ CASES = [
     (tq.decimal_as_double_query, tq.DECIMAL_AS_DOUBLE_SQL),
     (tq.incrementing_poll_query, tq.INCREMENTING_POLL_SQL),
     (tq.modified_rows_poll_query, tq.MODIFIED_ROWS_POLL_SQL),
+    (cq.order_item_moves_query, cq.ORDER_ITEM_MOVES_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (dq.jdbc_upsert_sink_query, dq.JDBC_UPSERT_SINK_SQL),
     (dq.sink_auto_create_query, dq.SINK_AUTO_CREATE_SQL),
     (dq.sink_schema_evolution_query, dq.SINK_SCHEMA_EVOLUTION_SQL),
+    (dq.replicate_customers_mirror_query, dq.REPLICATE_CUSTOMERS_MIRROR_SQL),
 ]
 
 
