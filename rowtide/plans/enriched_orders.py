@@ -166,7 +166,7 @@ def run_pipeline(spark: SparkSession, topics: DataFrame, root: str) -> DataFrame
 
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed tables. Each reads ``topic_messages`` and
-# writes the topics its contract names under a fresh run folder.
+# writes the topics of its stage under a fresh run folder.
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topics(spark, table_path(data_dir, "topic_messages"))

@@ -3,7 +3,7 @@
 Records are routed by topic through a literal map of routes, hash-partitioned
 by (target, key) so that one key's messages are published by one task, sorted
 by position inside the task, and handed to a client made per partition by a
-factory. Order per key is the contract, so a key's messages cannot be split
+factory. Order per key is guaranteed, so a key's messages cannot be split
 across tasks; a very hot key bounds the time of the task that holds it.
 Delivery is at least once (QoS 1): a retried task may publish a message again,
 which consumers must tolerate.
