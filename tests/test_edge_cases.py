@@ -259,3 +259,17 @@ def test_incrementing_poll_resumes_from_its_cursor(spark, sf_small, scratch_dir)
     first = incrementing_poll(spark, orders, "order_id", root, median)
     assert first.count() == orders.where(F.col("order_id") > median).count()
     assert incrementing_poll(spark, orders, "order_id", root, median).count() == 0
+
+
+def test_maintained_view_recovers_from_a_stop_inside_a_batch(spark, sf_small, scratch_dir):
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    batches = [topics.where(F.pmod(F.col("kafka_offset"), F.lit(3)) == i) for i in range(3)]
+    root = os.path.join(scratch_dir, "state")
+    first = EnrichedOrdersView(spark, root)
+    first(batches[0], 0)
+    first._stage(batches[1])                         # batch 1 starts, writes part of its state, then stops
+    second = EnrichedOrdersView(spark, root)         # a restarted query replays batch 1
+    for i in (1, 2):
+        second(batches[i], i)
+    got = sorted(tuple(r) for r in second.view().collect())
+    assert got == sorted(tuple(r) for r in orders_aggregated_view(topics).collect())
