@@ -65,7 +65,8 @@ def first_position_at_or_after(changes: DataFrame, instant: datetime | str, stri
 
     Journal time and position can disagree (clock skew), so an instant is turned
     into a position once and every later decision compares positions. This is a
-    single-value aggregate, pruned to two columns at the scan.
+    single-value aggregate, pruned to two columns at the scan. Give instants
+    with an explicit zone (``...Z``) so the session time zone does not move them.
     """
     ts = F.lit(instant).cast("timestamp")
     cond = F.col(time) > ts if strict else F.col(time) >= ts

@@ -20,7 +20,7 @@ from rowtide.operators.state import current_state, dedup_log, first_position_at_
 from rowtide.session import new_run_folder
 from rowtide.sources.tables import read_table
 
-SNAPSHOT_INSTANT = "2026-03-02 00:00:00"
+SNAPSHOT_INSTANT = "2026-03-02T00:00:00Z"
 
 
 def _snap(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -90,7 +90,7 @@ def snapshot_then_changes_query(spark: SparkSession, data_dir: str) -> DataFrame
     return apply_changes(_snap(spark, data_dir, ORDERS), changes, ORDERS, snapshot_position(changes))
 
 
-AS_OF_INSTANT = "2026-03-16 00:00:00"
+AS_OF_INSTANT = "2026-03-16T00:00:00Z"
 
 
 def as_of_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,8 +325,8 @@ FROM ch GROUP BY tx_id
 """
 
 
-NET_FROM = "2026-03-09 00:00:00"
-NET_TO = "2026-03-16 00:00:00"
+NET_FROM = "2026-03-09T00:00:00Z"
+NET_TO = "2026-03-16T00:00:00Z"
 
 
 def net_changes(changes: DataFrame, spec: TableSpec, lo: int | None, hi: int | None,

@@ -142,7 +142,9 @@ GROUP BY 1, 2 HAVING count(*) > 20
 def approx_distinct_keys_changed(logs: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Approximate distinct keys changed per table and UTC day (HyperLogLog++)."""
     changes = all_changes(logs)
-    return (changes.groupBy("source_table", F.to_date("entry_ts").alias("day"))
+    # The UTC day from epoch microseconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("entry_ts") / F.lit(86_400_000_000)).cast("int"))
+    return (changes.groupBy("source_table", day.alias("day"))
                    .agg(F.approx_count_distinct("key_id", rsd).alias("keys")))
 
 

@@ -316,7 +316,7 @@ WITH m AS (SELECT order_id AS last FROM order_snapshot ORDER BY order_id
 SELECT order_id, customer_id, status, total_amount FROM order_snapshot WHERE order_id > (SELECT last FROM m)
 """
 
-MODIFIED_SINCE = "2026-03-20 00:00:00"
+MODIFIED_SINCE = "2026-03-20T00:00:00Z"
 
 
 def modified_rows_poll_query(spark: SparkSession, data_dir: str) -> DataFrame:
