@@ -46,3 +46,19 @@ CASES = [
 def test_matches_reference_sql(spark, sf_medium, query, sql):
     df = query(spark, sf_medium)
     assert_same_rows(df, duck_over(sf_medium), sql, df.columns)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_medium):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for query, sql in [(cq.snapshot_then_changes_query, cq.SNAPSHOT_THEN_CHANGES_SQL),
+                           (cq.net_changes_query, cq.NET_CHANGES_SQL),
+                           (tq.modified_rows_poll_query, tq.MODIFIED_ROWS_POLL_SQL)]:
+            df = query(spark, sf_medium)
+            assert_same_rows(df, duck_over(sf_medium), sql, df.columns)
+        days = {r.day for r in jq.approx_distinct_keys_changed_query(spark, sf_medium).collect()}
+        want = {d for _, d, _ in duck_over(sf_medium).execute(jq.EXACT_DISTINCT_KEYS_SQL).fetchall()}
+        assert days == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
