@@ -24,31 +24,37 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.session import list_names
+
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._commits_path = os.path.join(root, "_commits")
-        self._commits: list[dict] | None = None
-
-    def commits(self) -> list[dict]:
-        """Commit markers, read once per handler object and then kept in memory.
+        self._last: dict | None = None
 
-        One query owns a state folder at a time, so markers written by this
-        object are appended to the cached list as well.
-        """
-        if self._commits is None:
-            try:
-                rows = self.spark.read.text(self._commits_path).collect()
-            except Exception:
-                rows = []
-            self._commits = sorted((json.loads(r[0]) for r in rows), key=lambda c: c["batch"])
-        return self._commits
+    def _marker_names(self) -> list[str]:
+        return [n for n in list_names(self.spark, self._commits_path) if n.startswith("batch-")]
 
     def last(self) -> dict | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        """The newest commit marker: names are listed, and only that one marker is read.
+
+        Markers are one folder per batch id, so a long-running stream does not
+        re-read its whole history on restart. The marker is cached in memory;
+        one query owns a state folder at a time.
+        """
+        if self._last is None:
+            # A marker whose write was cut short holds no row; the one before it stands.
+            for name in reversed(self._marker_names()):
+                try:
+                    row = self.spark.read.text(os.path.join(self._commits_path, name)).first()
+                except Exception:
+                    row = None
+                if row is not None:
+                    self._last = json.loads(row[0])
+                    break
+        return self._last
 
     def is_applied(self, batch_id: int) -> bool:
         last = self.last()
@@ -77,7 +83,12 @@ class BatchState:
 
     def outputs(self) -> list[str]:
         """Output folders of every committed batch, in batch order."""
-        return [c["output"] for c in self.commits() if c.get("output")]
+        names = self._marker_names()
+        if not names:
+            return []
+        markers = self.spark.read.text([os.path.join(self._commits_path, n) for n in names]).collect()
+        records = sorted((json.loads(r[0]) for r in markers), key=lambda c: c["batch"])
+        return [c["output"] for c in records if c.get("output")]
 
     def write(self, name: str, df: DataFrame) -> str:
         path = os.path.join(self.root, name, f"v-{uuid.uuid4().hex[:16]}")
@@ -90,5 +101,5 @@ class BatchState:
         merged.update(tables)
         record = {"batch": batch_id, "tables": merged, "output": output}
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-            .write.mode("append").text(self._commits_path)
-        self.commits().append(record)
+            .write.mode("errorifexists").text(os.path.join(self._commits_path, f"batch-{batch_id:015d}"))
+        self._last = record
