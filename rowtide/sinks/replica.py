@@ -20,14 +20,13 @@ database and driver jar.
 
 from __future__ import annotations
 
-import json
-import os
 import time
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.streaming.state import BatchState
+
 POSITION = ["kafka_partition", "kafka_offset"]
 
 
@@ -73,49 +72,30 @@ class FileReplica:
     """A replica table kept as Parquet versions under ``root``.
 
     Each applied batch writes a complete new version and then a commit marker
-    naming the batch id; readers see the newest committed version. A batch id
-    that already has a marker is skipped, so at-least-once delivery of batches
-    leaves the table unchanged. A version folder is never overwritten.
+    naming the batch id (the same protocol as streaming state); readers see the
+    newest committed version. A batch id at or below the last committed one is
+    skipped, so at-least-once delivery of batches leaves the table unchanged.
+    A version folder is never overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._cache: list[dict] | None = None
-
-    def _commits(self) -> list[dict]:
-        """Commit markers, read once and then kept in memory (one writer per replica)."""
-        if self._cache is None:
-            try:
-                rows = self.spark.read.text(os.path.join(self.root, "_commits")).collect()
-            except Exception:
-                rows = []
-            self._cache = [json.loads(r[0]) for r in rows]
-        return self._cache
+        self.state = BatchState(spark, root)
 
     def applied(self, batch_id: int) -> bool:
-        return any(c["batch"] == batch_id for c in self._commits())
-
-    def current_version(self) -> str | None:
-        commits = self._commits()
-        return max(commits, key=lambda c: c["seq"])["version"] if commits else None
+        return self.state.is_applied(batch_id)
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(os.path.join(self.root, version))
+        last = self.state.last()
+        return None if last is None else self.spark.read.parquet(last["tables"]["table"])
 
     def create_if_missing(self, schema: str) -> None:
-        if self.current_version() is None:
+        if self.state.last() is None:
             self.commit(self.spark.createDataFrame([], schema), batch_id=-1)
 
     def commit(self, table: DataFrame, batch_id: int) -> None:
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        table.write.mode("errorifexists").parquet(os.path.join(self.root, version))
-        seq = len(self._commits())
-        record = {"batch": batch_id, "version": version, "seq": seq, "at": time.time()}
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-            .write.mode("append").text(os.path.join(self.root, "_commits"))
-        self._commits().append(record)
+        self.state.commit(batch_id, {"table": self.state.write("table", table)})
 
     def apply(self, batch_id: int, inserts: DataFrame, delete_keys: DataFrame | None = None,
               key: str | None = None, merge: bool = False) -> bool:
