@@ -273,3 +273,25 @@ def test_maintained_view_recovers_from_a_stop_inside_a_batch(spark, sf_small, sc
         second(batches[i], i)
     got = sorted(tuple(r) for r in second.view().collect())
     assert got == sorted(tuple(r) for r in orders_aggregated_view(topics).collect())
+
+
+def test_dump_reader_numbers_objects_across_file_splits(spark, scratch_dir):
+    from rowtide.sources.dump import read_dump
+
+    # Made-up pretty-printed records, written back to back into one file.
+    objects = [{"schema": {"type": "struct"}, "payload": {"CUSTOMER_ID": i, "NAME": f"n{i} }}", "EMAIL": None}}
+               for i in range(1, 3001)]
+    path = os.path.join(scratch_dir, "dump.json")
+    with open(path, "w", encoding="utf-8") as f:
+        for obj in objects:
+            f.write(json.dumps(obj, indent=4) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        splits = spark.read.option("lineSep", "\n}").text(path).rdd.getNumPartitions()
+        assert splits > 1
+        dump = read_dump(spark, path)
+        rows = sorted((r.ordinal, json.loads(r.text)["payload"]["CUSTOMER_ID"]) for r in dump.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(i, i) for i in range(1, 3001)]
