@@ -35,15 +35,66 @@ def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
                   .select("order_id", "status", "item_id", "product", "quantity", "price"))
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, partitions: int) -> list[tuple[int, int]]:
+    """Keys holding more rows than an average shuffle partition, with a salt count each.
+
+    A key is hot when it has more than ``total / partitions`` rows; there can be
+    at most ``partitions`` such keys, so the list is small by construction. Each
+    hot key gets ``ceil(rows / (total / partitions))`` salts, i.e. pieces about
+    the size of an average partition. Counts are aggregated map-side.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    share = max(1, total // max(1, partitions))
+    rows = counts.where(F.col("n") > share).select(key, "n").collect()
+    return [(r[0], int(-(-r[1] // share))) for r in rows]
+
+
+def salted_many_to_one_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[str],
+                            hot: list[tuple[int, int]]) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``key`` (one right row per key), with hot keys split.
+
+    Left rows of a hot key are spread over its salts by a hash of ``salt_by``
+    (deterministic, so a retried task makes the same choice); the right row of
+    a hot key is repeated once per salt. Other keys use salt 0 and are not
+    repeated. Every left row meets exactly one copy of its right row, so the
+    result equals the plain join. The hot-key table has at most one row per
+    shuffle partition, which bounds what is broadcast.
+    """
+    if not hot:
+        return left.join(right, key, "left")
+    spark = left.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(hot, f"{key} bigint, __salts int"))
+    salted_left = (left.join(hot_df, key, "left")
+                       .withColumn("__salt", F.when(F.col("__salts").isNotNull(),
+                                                    F.pmod(F.xxhash64(*salt_by), F.col("__salts")).cast("int"))
+                                              .otherwise(F.lit(0)))
+                       .drop("__salts"))
+    copies = F.when(F.col("__salts").isNotNull(), F.sequence(F.lit(0), F.col("__salts") - 1)) \
+              .otherwise(F.array(F.lit(0)))
+    salted_right = (right.join(hot_df, key, "left")
+                         .withColumn("__salt", F.explode(copies))
+                         .drop("__salts"))
+    return salted_left.join(salted_right, [key, "__salt"], "left").drop("__salt")
+
+
+def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                  skew_partitions: int | None = None) -> DataFrame:
     """Each order with its customer and items: one row per (order, item).
 
     Orders are joined to their items first, on the key the orders state is
     already partitioned by, and the wider result then meets the customers.
     Items of unknown orders do not appear; unknown customers give NULLs.
+
+    A customer can own a large share of all orders (a walk-in account), so the
+    customer join splits hot customers over salts (``salted_many_to_one_join``)
+    when ``skew_partitions`` is given; hot keys are found from the orders alone.
     """
     i = items.select("item_id", "order_id", "product", "quantity", "price")
     c = customers.select("customer_id", F.col("name").alias("customer_name"),
                          F.col("email").alias("customer_email"))
-    with_items = orders.select("order_id", "customer_id", "order_date", "status").join(i, "order_id", "left")
-    return with_items.join(c, "customer_id", "left").select(*ENRICHED_COLUMNS)
+    orders = orders.select("order_id", "customer_id", "order_date", "status")
+    with_items = orders.join(i, "order_id", "left")
+    hot = hot_keys(orders, "customer_id", skew_partitions) if skew_partitions else []
+    return salted_many_to_one_join(with_items, c, "customer_id", ["order_id", "item_id"], hot) \
+        .select(*ENRICHED_COLUMNS)

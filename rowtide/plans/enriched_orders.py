@@ -160,7 +160,10 @@ def run_pipeline(spark: SparkSession, topics: DataFrame, root: str) -> DataFrame
     """
     flats = write_flat_streams(spark, topics, root)
     tables = write_keyed_tables(spark, flats, root)
-    write_enriched(enrich_orders(tables["orders"], tables["customers"], tables["items"]), root)
+    # Customers owning more orders than an average shuffle partition are split over salts.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_enriched(enrich_orders(tables["orders"], tables["customers"], tables["items"],
+                                 skew_partitions=partitions), root)
     return read_enriched(spark, root)
 
 

@@ -295,3 +295,16 @@ def test_dump_reader_numbers_objects_across_file_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == [(i, i) for i in range(1, 3001)]
+
+
+def test_salted_customer_join_equals_the_plain_join(spark, sf_small):
+    from rowtide.operators.enrich import hot_keys
+
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    tables = keyed_tables(flat_streams(topics))
+    plain = enrich_orders(tables["orders"], tables["customers"], tables["items"])
+    # With many partitions the walk-in customer's orders exceed an average partition.
+    hot = hot_keys(tables["orders"], "customer_id", 40)
+    assert hot and all(salts >= 2 for _, salts in hot)
+    salted = enrich_orders(tables["orders"], tables["customers"], tables["items"], skew_partitions=40)
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
