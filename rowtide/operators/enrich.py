@@ -51,18 +51,21 @@ def hot_keys(df: DataFrame, key: str, partitions: int) -> list[tuple[int, int]]:
 
 
 def salted_many_to_one_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[str],
-                            hot: list[tuple[int, int]]) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` on ``key`` (one right row per key), with hot keys split.
+                            hot: list[tuple[int, int]], how: str = "left") -> DataFrame:
+    """``left`` joined to ``right`` on ``key`` (one right row per key), with hot keys split.
 
     Left rows of a hot key are spread over its salts by a hash of ``salt_by``
     (deterministic, so a retried task makes the same choice); the right row of
     a hot key is repeated once per salt. Other keys use salt 0 and are not
-    repeated. Every left row meets exactly one copy of its right row, so the
-    result equals the plain join. The hot-key table has at most one row per
-    shuffle partition, which bounds what is broadcast.
+    repeated. Every left row meets exactly one copy of its right row, so for
+    ``how`` in left, inner, left_semi and left_anti the result equals the plain
+    join. The hot-key table has at most one row per shuffle partition, which
+    bounds what is broadcast.
     """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
     if not hot:
-        return left.join(right, key, "left")
+        return left.join(right, key, how)
     spark = left.sparkSession
     hot_df = F.broadcast(spark.createDataFrame(hot, f"{key} bigint, __salts int"))
     salted_left = (left.join(hot_df, key, "left")
@@ -75,7 +78,19 @@ def salted_many_to_one_join(left: DataFrame, right: DataFrame, key: str, salt_by
     salted_right = (right.join(hot_df, key, "left")
                          .withColumn("__salt", F.explode(copies))
                          .drop("__salts"))
-    return salted_left.join(salted_right, [key, "__salt"], "left").drop("__salt")
+    return salted_left.join(salted_right, [key, "__salt"], how).drop("__salt")
+
+
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[str], how: str = "left",
+                   partitions: int | None = None) -> DataFrame:
+    """Many-to-one join that finds the hot keys of ``left`` and splits them.
+
+    ``partitions`` defaults to the session's shuffle partitions; finding hot
+    keys costs one map-side partially aggregated count of ``left`` by key.
+    """
+    if partitions is None:
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_many_to_one_join(left, right, key, salt_by, hot_keys(left, key, partitions), how)
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,

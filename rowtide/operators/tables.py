@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import TableSpec
+from rowtide.operators.enrich import skew_safe_join
 from rowtide.operators.numbering import number_rows
 from rowtide.operators.sequence import previous_in_group
 
@@ -48,7 +49,8 @@ def update_by_key(table: DataFrame, statements: DataFrame, spec: TableSpec, colu
     by many statements is not gathered into one task.
     """
     key = spec.key
-    matched = statements.join(table.select(key), key, "left_semi")
+    # One key (a busy order) can be the target of a large share of the statements.
+    matched = skew_safe_join(statements, table.select(key), key, [stmt], "left_semi")
     last = matched.groupBy(key).agg(F.max_by(F.struct(F.col(value).alias("v")), F.col(stmt)).alias("__last"))
     updated = (table.join(last, key, "left")
                     .withColumn("changed", F.col("__last").isNotNull())
@@ -56,7 +58,7 @@ def update_by_key(table: DataFrame, statements: DataFrame, spec: TableSpec, colu
                     .drop("__last"))
 
     chained = previous_in_group(matched.select(key, stmt, value), [key], stmt, [value])
-    with_row = chained.join(table, key)
+    with_row = skew_safe_join(chained, table, key, [stmt], "inner")
     cols = spec.column_names
     before_val = F.when(F.col(f"prev_{stmt}").isNull(), F.col(column)).otherwise(F.col(f"prev_{value}"))
     events = with_row.select(
@@ -90,7 +92,7 @@ def constraint_violations(rows: DataFrame, existing: DataFrame, spec: TableSpec,
 def foreign_key_violations(child: DataFrame, parent: DataFrame, fk: str, parent_key: str, child_name: str,
                            child_id: str) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row."""
-    parents = parent.select(F.col(parent_key).alias(fk))
-    return (child.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    parents = parent.select(F.col(parent_key).alias(fk)).distinct()
+    return (skew_safe_join(child.where(F.col(fk).isNotNull()), parents, fk, [child_id], "left_anti")
                  .select(F.lit(child_name).alias("child"), F.col(child_id).alias("child_id"),
                          F.col(fk).alias("missing_key")))

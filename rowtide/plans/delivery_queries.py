@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_column, fields_valid, \
     parse_envelope, record_key, spec_fields
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
-from rowtide.operators.enrich import ENRICHED_COLUMNS
+from rowtide.operators.enrich import ENRICHED_COLUMNS, skew_safe_join
 from rowtide.plans.enriched_orders import capture_records, flat_streams, keyed_table, orders_aggregated_view
 from rowtide.plans.topic_queries import FIELD_ARRAY
 from rowtide.session import new_run_folder
@@ -414,7 +414,8 @@ def business_events(topics: DataFrame) -> DataFrame:
                       .agg(F.sort_array(F.collect_list(F.struct("item_id", "sku", "qty", "unit_price")))
                            .alias("items")))
     cust = customers.select(F.col("customer_id"), F.struct("customer_id", "name", "email").alias("customer"))
-    return (orders.join(cust, "customer_id", "left")
+    # A customer may own a large share of the orders: split hot customers over salts.
+    return (skew_safe_join(orders, cust, "customer_id", ["order_id"])
                   .join(per_order, "order_id", "left")
                   .select("order_id", "customer_id", "status", "order_date", "total_amount",
                           F.col("customer").cast(CUSTOMER_STRUCT).alias("customer"),

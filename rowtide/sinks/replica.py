@@ -25,6 +25,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.enrich import skew_safe_join
 from rowtide.streaming.state import BatchState
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -42,7 +43,8 @@ def history_rows(records: DataFrame, key: str) -> DataFrame:
     """
     last_tomb = (records.where(F.col("tombstone"))
                         .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
-    rows = records.where(~F.col("tombstone")).join(last_tomb, key, "left")
+    # One key (a constantly updated order) can carry a large share of the records.
+    rows = skew_safe_join(records.where(~F.col("tombstone")), last_tomb, key, POSITION)
     return rows.where(F.col("__last_tomb").isNull() | (_pos() > F.col("__last_tomb"))).drop("__last_tomb")
 
 
@@ -50,7 +52,8 @@ def tombstone_summary(records: DataFrame, key: str) -> DataFrame:
     """Keys with a tombstone: offset of the last one and records after it."""
     last_tomb = (records.where(F.col("tombstone"))
                         .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
-    after = records.where(~F.col("tombstone")).join(last_tomb, key).where(_pos() > F.col("__last_tomb"))
+    after = skew_safe_join(records.where(~F.col("tombstone")), last_tomb, key, POSITION, "inner") \
+        .where(_pos() > F.col("__last_tomb"))
     counts = after.groupBy(key).agg(F.count("*").alias("rows_after"))
     return (last_tomb.join(counts, key, "left")
                      .select(key, F.col("__last_tomb.kafka_offset").alias("last_tombstone_offset"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
-from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders
+from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders, skew_safe_join
 from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, flatten_order_items, \
     flatten_orders, flatten_topics
 from rowtide.sinks.replica import history_rows
@@ -371,7 +371,7 @@ class ReplicaStream:
     @staticmethod
     def _table(rows: DataFrame, tombs: DataFrame) -> DataFrame:
         last = tombs.groupBy("key").agg(F.max("last").alias("last"))
-        return (rows.join(last, "key", "left")
+        return (skew_safe_join(rows, last, "key", ["kafka_partition", "kafka_offset"])
                     .where(F.col("last").isNull() | (_pos() > F.col("last")))
                     .select(*REPLICA_SCHEMA_COLUMNS))
 

@@ -308,3 +308,15 @@ def test_salted_customer_join_equals_the_plain_join(spark, sf_small):
     assert hot and all(salts >= 2 for _, salts in hot)
     salted = enrich_orders(tables["orders"], tables["customers"], tables["items"], skew_partitions=40)
     assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+
+
+def test_salted_joins_keep_semi_anti_and_inner_results(spark):
+    from rowtide.operators.enrich import salted_many_to_one_join
+
+    # Made-up rows: key 1 is hot on the left side.
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 100), (3, 101), (None, 102)], "k bigint, id bigint")
+    right = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    for how in ["left", "inner", "left_semi", "left_anti"]:
+        plain = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
+        salted = sorted(map(tuple, salted_many_to_one_join(left, right, "k", ["id"], [(1, 7)], how).collect()), key=str)
+        assert salted == plain, how
