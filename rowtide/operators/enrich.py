@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import checkpoint_root
+
 ENRICHED_COLUMNS = ["order_id", "customer_id", "customer_name", "customer_email", "order_date",
                     "status", "item_id", "product", "quantity", "price"]
 
@@ -43,7 +45,9 @@ def hot_keys(df: DataFrame, key: str, partitions: int) -> list[tuple[int, int]]:
     hot key gets ``ceil(rows / (total / partitions))`` salts, i.e. pieces about
     the size of an average partition. Counts are aggregated map-side.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    checkpoint_root(df.sparkSession)
+    # The per-key counts are checkpointed so that ``df`` is evaluated once.
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     share = max(1, total // max(1, partitions))
     rows = counts.where(F.col("n") > share).select(key, "n").collect()
@@ -82,15 +86,19 @@ def salted_many_to_one_join(left: DataFrame, right: DataFrame, key: str, salt_by
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[str], how: str = "left",
-                   partitions: int | None = None) -> DataFrame:
-    """Many-to-one join that finds the hot keys of ``left`` and splits them.
+                   partitions: int | None = None, hot: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Many-to-one join that splits the hot keys of ``left``.
 
-    ``partitions`` defaults to the session's shuffle partitions; finding hot
-    keys costs one map-side partially aggregated count of ``left`` by key.
+    ``hot`` may be given when a cheaper input tells the key counts (for
+    example raw record keys instead of decoded records); otherwise it is
+    found from ``left`` with one map-side partially aggregated count by key.
+    ``partitions`` defaults to the session's shuffle partitions.
     """
-    if partitions is None:
-        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted_many_to_one_join(left, right, key, salt_by, hot_keys(left, key, partitions), how)
+    if hot is None:
+        if partitions is None:
+            partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = hot_keys(left, key, partitions)
+    return salted_many_to_one_join(left, right, key, salt_by, hot, how)
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_column, fields_valid, \
     parse_envelope, record_key, spec_fields
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
-from rowtide.operators.enrich import ENRICHED_COLUMNS, skew_safe_join
+from rowtide.operators.enrich import ENRICHED_COLUMNS, hot_keys, skew_safe_join
 from rowtide.plans.enriched_orders import capture_records, flat_streams, keyed_table, orders_aggregated_view
 from rowtide.plans.topic_queries import FIELD_ARRAY
-from rowtide.session import new_run_folder
+from rowtide.session import checkpoint_root, new_run_folder
 from rowtide.sinks import mqtt
 from rowtide.sinks.replica import FileReplica, add_columns_sql, create_table_sql, history_rows, mirror_rows, \
     tombstone_summary
@@ -61,7 +61,11 @@ def replica_history(spark: SparkSession, topics: DataFrame, spec: TableSpec, col
     The first applied batch creates the replica table from the rows' schema.
     """
     records = decoded_records(topics, spec)
-    rows = history_rows(records, "key").select("kafka_offset", *columns)
+    # Hot keys come from the raw record keys: no payload has to be decoded for them.
+    raw_keys = topics.where(F.col("topic") == F.lit(spec.topic())) \
+                     .select(record_key(spec.key.upper()).alias("key"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = history_rows(records, "key", hot=hot_keys(raw_keys, "key", partitions)).select("kafka_offset", *columns)
     replica.apply(0, rows)
     return replica.read()
 
@@ -406,7 +410,9 @@ def current_rows(topics: DataFrame, spec: TableSpec, distinct: bool = False) ->
 def business_events(topics: DataFrame) -> DataFrame:
     """Current orders folded with their customer and items, plus the order's own customer id."""
     records = capture_records(topics)
-    orders = current_rows(records, ORDERS, distinct=True)
+    checkpoint_root(topics.sparkSession)
+    # One row per order; checkpointed because the hot-customer count and the join both read it.
+    orders = current_rows(records, ORDERS, distinct=True).checkpoint()
     customers = current_rows(records, CUSTOMERS, distinct=True)
     items = current_rows(records, ORDER_ITEMS, distinct=True)
     per_order = (items.where(F.col("order_id").isNotNull())

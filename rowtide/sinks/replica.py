@@ -35,16 +35,17 @@ def _pos() -> Column:
     return F.struct(*[F.col(c) for c in POSITION])
 
 
-def history_rows(records: DataFrame, key: str) -> DataFrame:
+def history_rows(records: DataFrame, key: str, hot: list[tuple[int, int]] | None = None) -> DataFrame:
     """Records that survive in an insert-mode replica with deletes.
 
     ``records`` has ``key`` (from the record key), ``tombstone`` and position
     columns. Returns the non-tombstone records after their key's last tombstone.
+    ``hot`` lists keys to split over salts (found from ``records`` when absent).
     """
     last_tomb = (records.where(F.col("tombstone"))
                         .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
     # One key (a constantly updated order) can carry a large share of the records.
-    rows = skew_safe_join(records.where(~F.col("tombstone")), last_tomb, key, POSITION)
+    rows = skew_safe_join(records.where(~F.col("tombstone")), last_tomb, key, POSITION, hot=hot)
     return rows.where(F.col("__last_tomb").isNull() | (_pos() > F.col("__last_tomb"))).drop("__last_tomb")
 
 
