@@ -37,17 +37,20 @@ def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
                   .select("order_id", "status", "item_id", "product", "quantity", "price"))
 
 
-def hot_keys(df: DataFrame, key: str, partitions: int) -> list[tuple[int, int]]:
+def hot_keys(df: DataFrame, key: str, partitions: int, checkpoint: bool = True) -> list[tuple[int, int]]:
     """Keys holding more rows than an average shuffle partition, with a salt count each.
 
     A key is hot when it has more than ``total / partitions`` rows; there can be
     at most ``partitions`` such keys, so the list is small by construction. Each
     hot key gets ``ceil(rows / (total / partitions))`` salts, i.e. pieces about
-    the size of an average partition. Counts are aggregated map-side.
+    the size of an average partition. Counts are aggregated map-side. With
+    ``checkpoint`` the counts are saved so that an expensive ``df`` is evaluated
+    once; a plain scan of a written table does not need it.
     """
-    checkpoint_root(df.sparkSession)
-    # The per-key counts are checkpointed so that ``df`` is evaluated once.
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).checkpoint()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    if checkpoint:
+        checkpoint_root(df.sparkSession)
+        counts = counts.checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     share = max(1, total // max(1, partitions))
     rows = counts.where(F.col("n") > share).select(key, "n").collect()
@@ -118,6 +121,6 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
                          F.col("email").alias("customer_email"))
     orders = orders.select("order_id", "customer_id", "order_date", "status")
     with_items = orders.join(i, "order_id", "left")
-    hot = hot_keys(orders, "customer_id", skew_partitions) if skew_partitions else []
+    hot = hot_keys(orders, "customer_id", skew_partitions, checkpoint=False) if skew_partitions else []
     return salted_many_to_one_join(with_items, c, "customer_id", ["order_id", "item_id"], hot) \
         .select(*ENRICHED_COLUMNS)

@@ -65,7 +65,7 @@ def replica_history(spark: SparkSession, topics: DataFrame, spec: TableSpec, col
     raw_keys = topics.where(F.col("topic") == F.lit(spec.topic())) \
                      .select(record_key(spec.key.upper()).alias("key"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = history_rows(records, "key", hot=hot_keys(raw_keys, "key", partitions)).select("kafka_offset", *columns)
+    rows = history_rows(records, "key", hot=hot_keys(raw_keys, "key", partitions, checkpoint=False)).select("kafka_offset", *columns)
     replica.apply(0, rows)
     return replica.read()
 
