@@ -89,18 +89,20 @@ def salted_many_to_one_join(left: DataFrame, right: DataFrame, key: str, salt_by
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, salt_by: list[str], how: str = "left",
-                   partitions: int | None = None, hot: list[tuple[int, int]] | None = None) -> DataFrame:
+                   partitions: int | None = None, hot: list[tuple[int, int]] | None = None,
+                   checkpoint: bool = True) -> DataFrame:
     """Many-to-one join that splits the hot keys of ``left``.
 
     ``hot`` may be given when a cheaper input tells the key counts (for
     example raw record keys instead of decoded records); otherwise it is
     found from ``left`` with one map-side partially aggregated count by key.
-    ``partitions`` defaults to the session's shuffle partitions.
+    ``partitions`` defaults to the session's shuffle partitions; ``checkpoint``
+    is passed to :func:`hot_keys` (off when ``left`` is a plain scan).
     """
     if hot is None:
         if partitions is None:
             partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = hot_keys(left, key, partitions)
+        hot = hot_keys(left, key, partitions, checkpoint)
     return salted_many_to_one_join(left, right, key, salt_by, hot, how)
 
 

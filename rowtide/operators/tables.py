@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import TableSpec
-from rowtide.operators.enrich import skew_safe_join
+from rowtide.operators.enrich import hot_keys, skew_safe_join
 from rowtide.operators.numbering import number_rows
 from rowtide.operators.sequence import previous_in_group
 
@@ -49,8 +49,11 @@ def update_by_key(table: DataFrame, statements: DataFrame, spec: TableSpec, colu
     by many statements is not gathered into one task.
     """
     key = spec.key
-    # One key (a busy order) can be the target of a large share of the statements.
-    matched = skew_safe_join(statements, table.select(key), key, [stmt], "left_semi")
+    # One key (a busy order) can be the target of a large share of the statements;
+    # its statements are split over salts in both joins below.
+    partitions = int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(statements, key, partitions, checkpoint=False)
+    matched = skew_safe_join(statements, table.select(key), key, [stmt], "left_semi", hot=hot)
     last = matched.groupBy(key).agg(F.max_by(F.struct(F.col(value).alias("v")), F.col(stmt)).alias("__last"))
     updated = (table.join(last, key, "left")
                     .withColumn("changed", F.col("__last").isNotNull())
@@ -58,7 +61,7 @@ def update_by_key(table: DataFrame, statements: DataFrame, spec: TableSpec, colu
                     .drop("__last"))
 
     chained = previous_in_group(matched.select(key, stmt, value), [key], stmt, [value])
-    with_row = skew_safe_join(chained, table, key, [stmt], "inner")
+    with_row = skew_safe_join(chained, table, key, [stmt], "inner", hot=hot)
     cols = spec.column_names
     before_val = F.when(F.col(f"prev_{stmt}").isNull(), F.col(column)).otherwise(F.col(f"prev_{value}"))
     events = with_row.select(
@@ -93,6 +96,7 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, fk: str, parent_
                            child_id: str) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row."""
     parents = parent.select(F.col(parent_key).alias(fk)).distinct()
-    return (skew_safe_join(child.where(F.col(fk).isNotNull()), parents, fk, [child_id], "left_anti")
+    return (skew_safe_join(child.where(F.col(fk).isNotNull()), parents, fk, [child_id], "left_anti",
+                           checkpoint=False)
                  .select(F.lit(child_name).alias("child"), F.col(child_id).alias("child_id"),
                          F.col(fk).alias("missing_key")))

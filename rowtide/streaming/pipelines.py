@@ -371,7 +371,7 @@ class ReplicaStream:
     @staticmethod
     def _table(rows: DataFrame, tombs: DataFrame) -> DataFrame:
         last = tombs.groupBy("key").agg(F.max("last").alias("last"))
-        return (skew_safe_join(rows, last, "key", ["kafka_partition", "kafka_offset"])
+        return (skew_safe_join(rows, last, "key", ["kafka_partition", "kafka_offset"], checkpoint=False)
                     .where(F.col("last").isNull() | (_pos() > F.col("last")))
                     .select(*REPLICA_SCHEMA_COLUMNS))
 
