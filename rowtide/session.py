@@ -9,6 +9,7 @@ Only a local session without that setting gets a fresh temporary folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -84,3 +85,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(path))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this process wrote (callers guarantee that), on any file system."""
+    if "://" not in folder:
+        shutil.rmtree(folder, ignore_errors=True)
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

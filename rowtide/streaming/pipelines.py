@@ -202,6 +202,7 @@ class EnrichedOrdersView:
         self.root = root
         self.dedup = dedup
         self.compact_every = compact_every
+        self._scratch: list[str] = []
 
     # -- layers -------------------------------------------------------------
 
@@ -243,6 +244,7 @@ class EnrichedOrdersView:
         specs = {CUSTOMERS.topic(): ("customers", CUSTOMER_FIELDS), ORDERS.topic(): ("orders", ORDER_FIELDS),
                  ORDER_ITEMS.topic(): ("items", ORDER_ITEM_FIELDS)}
         path = self.state.write_partitioned("staged", flatten_topics(records, specs), "stream")
+        self._scratch.append(path)
         staged = self.spark.read.parquet(path)
         flat_cols = {"customers": ["customer_id", "name", "email"],
                      "orders": ["order_id", "customer_id", "order_date", "status"],
@@ -266,7 +268,9 @@ class EnrichedOrdersView:
                                  .select("order_id"))
                     .where(F.col("order_id").isNotNull())
                     .distinct())
-        affected = self.spark.read.parquet(self.state.write("affected", affected))
+        affected_path = self.state.write("affected", affected)
+        self._scratch.append(affected_path)
+        affected = self.spark.read.parquet(affected_path)
 
         orders_now = self._current("orders", layers["orders"], affected)
         customers_now = self._current("customers", layers["customers"],
@@ -291,9 +295,16 @@ class EnrichedOrdersView:
         tables = last["tables"] if last else {}
         update = {f"delta:{n}": list(tables.get(f"delta:{n}", [])) + [delta_paths[n]] for n in STATE_COLUMNS}
         update["delta:view"] = list(tables.get("delta:view", [])) + [out_path]
+        superseded = []
         if len(update["delta:view"]) >= self.compact_every:
+            superseded = [p for n in STATE_COLUMNS for p in update[f"delta:{n}"]] + \
+                [tables[f"base:{n}"] for n in list(STATE_COLUMNS) + ["view"] if f"base:{n}" in tables]
             update.update(self._compact(layers, out_path))
         self.state.commit(batch_id, update, output=out_path)
+        # Inputs staged for this batch and layers folded into new bases are no longer needed.
+        # Emitted changes are the output topic and are kept.
+        self.state.release(self._scratch + superseded)
+        self._scratch = []
 
     def _compact(self, layers: dict[str, DataFrame], batch_output: str) -> dict:
         """Merge every layer, this batch's included, into new bases; the delta lists start empty."""

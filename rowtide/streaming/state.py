@@ -24,7 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.session import list_names
+from rowtide.session import list_names, remove_folder
 
 
 class BatchState:
@@ -33,6 +33,7 @@ class BatchState:
         self.root = root
         self._commits_path = os.path.join(root, "_commits")
         self._last: dict | None = None
+        self._written: set[str] = set()
 
     def _marker_names(self) -> list[str]:
         return [n for n in list_names(self.spark, self._commits_path) if n.startswith("batch-")]
@@ -79,8 +80,20 @@ class BatchState:
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> str:
         path = os.path.join(self.root, name, f"v-{uuid.uuid4().hex[:16]}")
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        self._written.add(path)
         return path
 
+    def release(self, paths: list[str]) -> None:
+        """Remove folders no committed state needs any more, if this object wrote them.
+
+        Folders written by an earlier run are left alone, so only what this
+        process created in this run is ever removed.
+        """
+        for path in paths:
+            if path in self._written:
+                remove_folder(self.spark, path)
+                self._written.discard(path)
+
     def outputs(self) -> list[str]:
         """Output folders of every committed batch, in batch order."""
         names = self._marker_names()
@@ -93,6 +106,7 @@ class BatchState:
     def write(self, name: str, df: DataFrame) -> str:
         path = os.path.join(self.root, name, f"v-{uuid.uuid4().hex[:16]}")
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
     def commit(self, batch_id: int, tables: dict[str, str], output: str | None = None) -> None:

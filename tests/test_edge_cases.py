@@ -320,3 +320,19 @@ def test_salted_joins_keep_semi_anti_and_inner_results(spark):
         plain = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
         salted = sorted(map(tuple, salted_many_to_one_join(left, right, "k", ["id"], [(1, 7)], how).collect()), key=str)
         assert salted == plain, how
+
+
+def test_view_releases_scratch_and_superseded_layers(spark, sf_small, scratch_dir):
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    root = os.path.join(scratch_dir, "state")
+    view = EnrichedOrdersView(spark, root, compact_every=2)
+    for i in range(4):
+        view(topics.where(F.pmod(F.col("kafka_offset"), F.lit(4)) == i), i)
+    assert os.listdir(os.path.join(root, "staged")) == []
+    assert os.listdir(os.path.join(root, "affected")) == []
+    tables = view.state.last()["tables"]
+    for n in ["customers", "orders", "items"]:
+        assert os.listdir(os.path.join(root, f"delta-{n}")) == [os.path.basename(p) for p in tables[f"delta:{n}"]]
+    assert len(view.emitted().select("batch_id").distinct().collect()) == 4
+    got = sorted(tuple(r) for r in view.view().collect())
+    assert got == sorted(tuple(r) for r in orders_aggregated_view(topics).collect())
