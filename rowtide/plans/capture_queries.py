@@ -57,6 +57,7 @@ def snapshot_scan(snapshots: dict[str, DataFrame]) -> DataFrame:
 
 
 def snapshot_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the three snapshot tables as a read event with its row as JSON."""
     return snapshot_scan({s.name: _snap(spark, data_dir, s) for s in (CUSTOMERS, ORDERS, ORDER_ITEMS)})
 
 
@@ -216,6 +217,7 @@ def key_partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unwrap_new_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order inserts and updates replaced by their new row image and position."""
     return unwrap_new_state(dedup_log(_log(spark, data_dir, ORDERS)), ORDERS)
 
 
@@ -227,6 +229,7 @@ FROM order_changes WHERE op IN ('c', 'u')
 
 
 def delete_rewrite_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order item changes as row images; deletes become the old row flagged deleted."""
     return rewrite_deletes(dedup_log(_log(spark, data_dir, ORDER_ITEMS)), ORDER_ITEMS)
 
 
@@ -242,6 +245,7 @@ FROM order_item_changes
 
 
 def tombstone_handling_query(spark: SparkSession, data_dir: str, keep_tombstones: bool = True) -> DataFrame:
+    """Rewritten order item changes, each delete followed by a tombstone for its key."""
     return with_tombstones(dedup_log(_log(spark, data_dir, ORDER_ITEMS)), ORDER_ITEMS, keep=keep_tombstones) \
         .select("item_id", "order_id", "sku", "qty", "unit_price", "__deleted", "tombstone", "order_key")
 
@@ -306,6 +310,7 @@ def outbox_events(logs: dict[str, DataFrame]) -> DataFrame:
 
 
 def outbox_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event per source transaction listing its changes across the three logs."""
     return outbox_events(_logs(spark, data_dir))
 
 
@@ -361,6 +366,7 @@ def net_changes(changes: DataFrame, spec: TableSpec, lo: int | None, hi: int | N
 
 
 def net_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net effect per order between the positions of two instants."""
     changes = _log(spark, data_dir, ORDERS)
     lo = first_position_at_or_after(changes, NET_FROM)
     hi = first_position_at_or_after(changes, NET_TO)
@@ -405,6 +411,7 @@ def customer_history_scd2(snapshot: DataFrame, changes: DataFrame, position: int
 
 
 def customer_history_scd2_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer versions with validity intervals by journal position."""
     changes = _log(spark, data_dir, CUSTOMERS)
     return customer_history_scd2(_snap(spark, data_dir, CUSTOMERS), changes, snapshot_position(changes))
 
@@ -445,6 +452,7 @@ def resync_diff(state: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataF
 
 
 def resync_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that turn the kept customer state into the fresh customer snapshot."""
     log = _log(spark, data_dir, CUSTOMERS)
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     rows = log.select("customer_id", "seq", (F.col("op") == "d").alias("__del"),
@@ -484,6 +492,7 @@ def snapshot_log_consistency(snapshot: DataFrame, changes: DataFrame, position:
 
 
 def snapshot_log_consistency_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose newest pre-snapshot journal entry disagrees with the snapshot."""
     changes = _log(spark, data_dir, ORDERS)
     return snapshot_log_consistency(_snap(spark, data_dir, ORDERS), changes, snapshot_position(changes))
 
@@ -522,6 +531,7 @@ def order_item_moves(changes: DataFrame) -> DataFrame:
 
 
 def order_item_moves_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journal updates that move an order item to another order."""
     return order_item_moves(_log(spark, data_dir, ORDER_ITEMS))
 
 

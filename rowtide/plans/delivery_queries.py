@@ -78,6 +78,7 @@ def jdbc_insert_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_customers_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers replica after every record: each key's rows after its last tombstone."""
     replica = FileReplica(spark, os.path.join(new_run_folder(spark, "customers_replica"), "CUSTSINK"))
     return replica_history(spark, _topics(spark, data_dir), CUSTOMERS, ["customer_id", "name", "email"], replica)
 
@@ -439,6 +440,7 @@ def order_business_event(topics: DataFrame) -> DataFrame:
 
 
 def order_business_event_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order folded with its customer and items into one nested row."""
     return order_business_event(_topics(spark, data_dir))
 
 
@@ -452,6 +454,7 @@ def customer_order_summary(topics: DataFrame) -> DataFrame:
 
 
 def customer_order_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: current orders, sum of their stored totals, and their items."""
     return customer_order_summary(_topics(spark, data_dir))
 
 

@@ -176,6 +176,7 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One flat stream written to its topic folder and read back."""
     root = new_run_folder(spark, STREAM_TOPICS[name].lower())
     return write_flat_stream(spark, flat_streams(_topics(spark, data_dir))[name], root, name)
 
@@ -196,6 +197,7 @@ def flatten_order_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One keyed table written to its topic folder and read back."""
     root = new_run_folder(spark, TABLE_TOPICS[name].lower())
     flat = flat_streams(_topics(spark, data_dir))[name]
     return write_keyed_table(spark, keyed_table(flat, name), root, name)
@@ -217,11 +219,13 @@ def latest_order_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_order_customer_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest orders left-joined to latest customers."""
     tables = keyed_tables(flat_streams(_topics(spark, data_dir)))
     return join_order_customer(tables["orders"], tables["customers"])
 
 
 def join_order_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest orders left-joined to their latest items."""
     tables = keyed_tables(flat_streams(_topics(spark, data_dir)))
     return join_order_items(tables["orders"], tables["items"])
 

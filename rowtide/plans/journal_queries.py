@@ -24,6 +24,7 @@ def order_status_transitions(changes: DataFrame) -> DataFrame:
 
 
 def order_status_transitions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of order status transitions from the journal."""
     return order_status_transitions(_log(spark, data_dir, ORDERS))
 
 
@@ -55,6 +56,7 @@ def order_fulfilment_times(changes: DataFrame) -> DataFrame:
 
 
 def order_fulfilment_times_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation, shipment and delivery times per created order, with the hours between."""
     return order_fulfilment_times(_log(spark, data_dir, ORDERS))
 
 
@@ -105,6 +107,7 @@ def change_rate_per_minute(logs: dict[str, DataFrame]) -> DataFrame:
 
 
 def change_rate_per_minute_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journal changes per minute, table and op, late entries dropped by watermark."""
     return change_rate_per_minute(_logs(spark, data_dir))
 
 
@@ -129,6 +132,7 @@ def update_storm_alerts(changes: DataFrame, key: str = "order_id", threshold: in
 
 
 def update_storm_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders updated more than twenty times in a ten-minute window."""
     return update_storm_alerts(_log(spark, data_dir, ORDERS))
 
 
@@ -149,6 +153,7 @@ def approx_distinct_keys_changed(logs: dict[str, DataFrame], rsd: float = 0.01)
 
 
 def approx_distinct_keys_changed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct keys changed per table and UTC day."""
     return approx_distinct_keys_changed(_logs(spark, data_dir))
 
 

@@ -38,6 +38,7 @@ def stream_flatten(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 
 def stream_flatten_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order item records flattened by a stream into the ORDER_ITEMS_STREAM topic folder."""
     return stream_flatten(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_flatten"))
 
 
@@ -49,6 +50,7 @@ def stream_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 
 def stream_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest values per order kept by a streaming aggregation and written per batch."""
     return stream_latest(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_latest"))
 
 
@@ -60,6 +62,7 @@ def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str) ->
 
 
 def stream_enriched_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched orders view maintained by a stream over the capture topics."""
     root = new_run_folder(spark, "stream_enriched_orders")
     return stream_enriched_orders(spark, topic_stream(spark, data_dir), root).view()
 
@@ -72,6 +75,7 @@ def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 
 def stream_replica_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders replica fed by a stream, batch by batch and replay-safe."""
     return stream_replica(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_replica"))
 
 
@@ -105,6 +109,7 @@ def stream_change_rate(spark: SparkSession, changes: DataFrame, root: str, delay
 
 
 def stream_change_rate_per_minute_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute change counts from the journal logs read as a stream."""
     return stream_change_rate(spark, change_stream(spark, data_dir), new_run_folder(spark, "stream_change_rate"))
 
 

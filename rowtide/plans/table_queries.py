@@ -81,6 +81,7 @@ FROM order_snapshot o LEFT JOIN last l ON l.order_id = o.order_id
 
 
 def apply_quantity_updates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity updates applied in statement order; one update event per matched statement."""
     root = new_run_folder(spark, "apply_quantity_updates")
     table, events = tbl.update_by_key(_t(spark, data_dir, "order_item_snapshot"),
                                       _t(spark, data_dir, "quantity_updates"), ORDER_ITEMS, "qty", "new_qty")
@@ -114,6 +115,7 @@ WHERE item_id IN (SELECT item_id FROM item_deletes)
 
 
 def constraint_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NOT NULL, length and key rules broken by the orders a batch would insert."""
     inserted, _ = inserted_orders(spark, data_dir)
     return tbl.constraint_violations(inserted, _t(spark, data_dir, "order_snapshot"), ORDERS, "request_id",
                                      ["customer_id", "status", "total_amount"])
@@ -133,6 +135,7 @@ UNION ALL SELECT request_id, 'primary_key' FROM ins WHERE order_id IN (SELECT or
 
 
 def foreign_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New orders without a customer, and status updates or items without an order."""
     customers = _t(spark, data_dir, "customer_snapshot")
     orders = _t(spark, data_dir, "order_snapshot")
     a = tbl.foreign_key_violations(_t(spark, data_dir, "new_orders"), customers, "customer_id", "customer_id",
@@ -171,6 +174,7 @@ def order_total_mismatch(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_total_mismatch_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored total differs from the exact sum of their items."""
     return order_total_mismatch(_t(spark, data_dir, "order_snapshot"), _t(spark, data_dir, "order_item_snapshot"))
 
 
@@ -194,6 +198,7 @@ def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
 
 
 def duplicate_customer_emails_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers sharing an email once case and outer white space are ignored."""
     return duplicate_customer_emails(_t(spark, data_dir, "customer_snapshot"))
 
 
@@ -214,6 +219,7 @@ def sku_sales(items: DataFrame) -> DataFrame:
 
 
 def sku_sales_current_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and lines per SKU text over the order items."""
     return sku_sales(_t(spark, data_dir, "order_item_snapshot"))
 
 
@@ -232,6 +238,7 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def approx_order_value_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of stored order totals by status."""
     return order_value_quantiles(_t(spark, data_dir, "order_snapshot"))
 
 
@@ -246,6 +253,7 @@ def envelope_encode(customers: DataFrame, topic: str = CUSTOMERS.topic()) -> Dat
 
 
 def envelope_encode_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers snapshot as schema-plus-payload JSON records."""
     return envelope_encode(_t(spark, data_dir, "customer_snapshot"))
 
 
@@ -256,6 +264,7 @@ def decimal_as_double(df: DataFrame) -> DataFrame:
 
 
 def decimal_as_double_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order items snapshot with every decimal column as a double."""
     return decimal_as_double(_t(spark, data_dir, "order_item_snapshot"))
 
 
@@ -369,4 +378,5 @@ def bulk_table_copy(spark: SparkSession, folder: str, out_root: str, prefix: str
 
 
 def bulk_table_copy_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot table present copied to its own topic folder."""
     return bulk_table_copy(spark, data_dir, new_run_folder(spark, "bulk_table_copy"))

@@ -47,6 +47,7 @@ def topic_scan(topics: DataFrame) -> DataFrame:
 
 
 def topic_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed capture record once, unchanged."""
     return topic_scan(_topics(spark, data_dir))
 
 
@@ -140,6 +141,7 @@ def decode_rejects(topics: DataFrame) -> DataFrame:
 
 
 def decode_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable capture records counted by topic and reason."""
     return decode_rejects(_topics(spark, data_dir))
 
 
@@ -222,6 +224,7 @@ def decimal_precise(topics: DataFrame) -> DataFrame:
 
 
 def decimal_precise_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-encoded money fields decoded exactly, invalid encodings flagged."""
     return decimal_precise(_topics(spark, data_dir))
 
 
@@ -260,6 +263,7 @@ def embedded_schema_decode(topics: DataFrame, topic: str = ORDERS.topic()) -> Da
 
 
 def embedded_schema_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The union of the schema versions carried by the ORDERS records."""
     return embedded_schema_decode(_topics(spark, data_dir))
 
 
@@ -294,6 +298,7 @@ def schemaless_json(topics: DataFrame, topic: str = CUSTOMERS.topic()) -> DataFr
 
 
 def schemaless_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers records as bare JSON payloads with string keys."""
     return schemaless_json(_topics(spark, data_dir))
 
 
@@ -318,6 +323,7 @@ def sanitize_field_names(topics: DataFrame) -> DataFrame:
 
 
 def sanitize_field_names_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload field names per topic with their safe identifiers."""
     return sanitize_field_names(_topics(spark, data_dir))
 
 
@@ -359,6 +365,7 @@ def log_compaction(topics: DataFrame) -> DataFrame:
 
 
 def log_compaction_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last record of every topic key, tombstones kept."""
     return log_compaction(_topics(spark, data_dir))
 
 
@@ -386,6 +393,7 @@ def dedup_deliveries(topics: DataFrame) -> DataFrame:
 
 
 def dedup_deliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture records without their repeated deliveries."""
     return dedup_deliveries(_topics(spark, data_dir))
 
 
@@ -413,6 +421,7 @@ def partition_progress(topics: DataFrame) -> DataFrame:
 
 
 def partition_progress_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset range, record count, gaps and latest append time per topic partition."""
     return partition_progress(_topics(spark, data_dir))
 
 
@@ -435,6 +444,7 @@ def late_records(topics: DataFrame) -> DataFrame:
 
 
 def late_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records appended earlier than a lower offset of their partition, with the lateness."""
     return late_records(_topics(spark, data_dir))
 
 
@@ -465,6 +475,7 @@ def top_changed_keys(topics: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_changed_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten keys with the most records per topic."""
     return top_changed_keys(_topics(spark, data_dir))
 
 
@@ -494,6 +505,7 @@ def heavy_keys(topics: DataFrame, threshold: float = 0.0075) -> DataFrame:
 
 
 def approx_heavy_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys carrying at least one percent of their topic's records."""
     return heavy_keys(_topics(spark, data_dir))
 
 
