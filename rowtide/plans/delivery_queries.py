@@ -65,7 +65,8 @@ def replica_history(spark: SparkSession, topics: DataFrame, spec: TableSpec, col
     raw_keys = topics.where(F.col("topic") == F.lit(spec.topic())) \
                      .select(record_key(spec.key.upper()).alias("key"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = history_rows(records, "key", hot=hot_keys(raw_keys, "key", partitions, checkpoint=False)).select("kafka_offset", *columns)
+    hot = hot_keys(raw_keys, "key", partitions, checkpoint=False)
+    rows = history_rows(records, "key", hot=hot).select("kafka_offset", *columns)
     replica.apply(0, rows)
     return replica.read()
 
@@ -350,7 +351,8 @@ FROM acts WHERE action IS NOT NULL GROUP BY field, action
 def mqtt_messages(topics: DataFrame, routes: dict[str, str] | None = None) -> DataFrame:
     """Every decodable, non-tombstone capture record as a routed schemaless message."""
     routes = routes or mqtt.ROUTES
-    records = distinct_records(include_topics(topics, list(routes)), ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
+    records = distinct_records(include_topics(topics, list(routes)),
+                               ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
     parsed = parse_envelope(records).where(~F.col("is_tombstone") & F.col("is_decodable"))
     route_map = F.create_map(*[x for k, v in sorted(routes.items()) for x in (F.lit(k), F.lit(v))])
     return parsed.select(route_map[F.col("topic")].alias("target"), F.col("msg_key").alias("key"),

@@ -104,7 +104,9 @@ def stream_change_rate(spark: SparkSession, changes: DataFrame, root: str, delay
     """
     deduped = changes.withWatermark("entry_ts", delay).dropDuplicatesWithinWatermark(["seq"])
     out = os.path.join(root, "CHANGE_RATE")
-    run_to_folder(change_rate_stream(deduped, delay, add_watermark=False), out, os.path.join(root, "checkpoint")).awaitTermination()
+    query = run_to_folder(change_rate_stream(deduped, delay, add_watermark=False), out,
+                          os.path.join(root, "checkpoint"))
+    query.awaitTermination()
     return spark.read.parquet(out)
 
 

@@ -209,7 +209,8 @@ WHERE topic = 'erp.APP.ORDERS' AND (tombstone OR (decodable AND NOT bad_amount))
 
 def decimal_precise(topics: DataFrame) -> DataFrame:
     """Byte-encoded money of ORDERS and ORDER_ITEMS records decoded exactly, invalid text flagged."""
-    records = distinct_records(include_topics(topics, list(MONEY_WIRE)), ["topic", "kafka_partition", "kafka_offset", "msg_value"])
+    records = distinct_records(include_topics(topics, list(MONEY_WIRE)),
+                               ["topic", "kafka_partition", "kafka_offset", "msg_value"])
     parsed = parse_envelope(records).where(F.col("is_decodable"))
     per_topic = []
     for topic, name in MONEY_WIRE.items():
@@ -308,7 +309,8 @@ def sanitize_field_names(topics: DataFrame) -> DataFrame:
     Fails before returning when two names of one topic sanitize to the same
     identifier; the check aggregates names only, never records.
     """
-    records = distinct_records(topics.where(F.col("msg_value").isNotNull()), ["topic", "kafka_partition", "kafka_offset", "msg_value"])
+    records = distinct_records(topics.where(F.col("msg_value").isNotNull()),
+                               ["topic", "kafka_partition", "kafka_offset", "msg_value"])
     parsed = parse_envelope(records).where(F.col("is_decodable"))
     names = (parsed.select("topic", F.explode(F.json_object_keys(F.to_json(F.col(PAYLOAD)))).alias("original"))
                    .distinct()
@@ -358,7 +360,8 @@ def topic_dump_scan(spark: SparkSession, path: str) -> DataFrame:
 def log_compaction(topics: DataFrame) -> DataFrame:
     """The last record of every (topic, key), tombstones of deleted keys kept."""
     pos = F.struct("kafka_partition", "kafka_offset")
-    last = (distinct_records(include_topics(topics, CAPTURE_TOPICS), ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
+    last = (distinct_records(include_topics(topics, CAPTURE_TOPICS),
+                             ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
             .groupBy("topic", "msg_key")
             .agg(F.max_by(F.struct("kafka_partition", "kafka_offset", "msg_value"), pos).alias("r")))
     return last.select("topic", "msg_key", "r.kafka_partition", "r.kafka_offset", "r.msg_value")
@@ -497,7 +500,8 @@ def heavy_keys(topics: DataFrame, threshold: float = 0.0075) -> DataFrame:
     Exact shares meet any error bound, and the threshold sits between the
     must-report (1%) and must-not-report (0.5%) levels.
     """
-    counts = distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_key"]).groupBy("topic", "msg_key").agg(F.count("*").alias("n"))
+    counts = (distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_key"])
+              .groupBy("topic", "msg_key").agg(F.count("*").alias("n")))
     totals = counts.groupBy("topic").agg(F.sum("n").alias("total"))
     return (counts.join(totals, "topic")
                   .select("topic", "msg_key", (F.col("n") / F.col("total")).alias("share"))
