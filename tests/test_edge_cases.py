@@ -336,3 +336,21 @@ def test_view_releases_scratch_and_superseded_layers(spark, sf_small, scratch_di
     assert len(view.emitted().select("batch_id").distinct().collect()) == 4
     got = sorted(tuple(r) for r in view.view().collect())
     assert got == sorted(tuple(r) for r in orders_aggregated_view(topics).collect())
+
+
+def test_batch_state_releases_only_what_it_wrote(spark, scratch_dir):
+    from rowtide.session import list_names
+    from rowtide.streaming.state import BatchState
+
+    root = os.path.join(scratch_dir, "state")
+    state = BatchState(spark, root)
+    mine = state.write("scratch", spark.createDataFrame([(1,)], "x int"))
+    foreign = os.path.join(scratch_dir, "not-mine")
+    os.makedirs(foreign)
+    state.release([mine, foreign])
+    assert not os.path.exists(mine) and os.path.exists(foreign)
+    state.commit(0, {"t": "a"})
+    state.commit(1, {"t": "b"})
+    assert list_names(spark, os.path.join(root, "_commits")) == ["batch-000000000000000", "batch-000000000000001"]
+    assert BatchState(spark, root).last()["tables"]["t"] == "b"
+    assert BatchState(spark, root).is_applied(1) and not BatchState(spark, root).is_applied(2)
