@@ -57,10 +57,12 @@ def exact_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text") -
         F.when(place > 0, F.lit(ABOVE_IDS) - place).cast("long").alias("keep_id"))
     members = rows.select("row_id", F.sha2(without_spaces(F.col("whole")), 256).alias("text_sha256"),
                           _priority(F.char_length("whole"), F.col("row_id")).alias("own"))
-    found = members.join(winners, "text_sha256")
-    copy = F.row_number().over(Window.partitionBy("text_sha256", "row_id").orderBy(F.desc("own")))
-    return found.select(F.col("row_id").alias(id_column), "keep_id", "group_size",
-                        ((F.col("own") == F.col("best")) & (copy == 1)).alias("kept"), "text_sha256")
+    # Repeated rows are numbered before the join: behind it, the window would keep Spark from splitting a hot text.
+    repeats = Window.partitionBy("text_sha256", "row_id").orderBy(F.desc("own"))
+    members = members.withColumn("copy", F.row_number().over(repeats))
+    return members.join(winners, "text_sha256").select(
+        F.col("row_id").alias(id_column), "keep_id", "group_size",
+        ((F.col("own") == F.col("best")) & (F.col("copy") == 1)).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
