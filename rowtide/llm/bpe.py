@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from rowtide.llm.batches import append_columns
 
 END = "Ā"  # stands for the end of a word in the automaton's alphabet; bytes are U+0000 to U+00FF
-TABLE_LIMIT = 1_000_000  # transitions and words that a process keeps before it starts afresh
+TABLE_LIMIT = 400_000    # transitions, and words, that a process keeps before it starts afresh
 
 
 def byte_letters() -> dict[str, str]:
@@ -57,7 +57,7 @@ class MergeAutomaton:
         self.right: dict[int, int] = {}
         self.rank: dict[int, int] = {}
         self.removed: dict[tuple[int, int], int] = {}   # (token, next token) -> rank of the merge that cut the arc
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}     # known transitions, by (token << 32 | next token)
         ids, live = dict(symbols), set(symbols.values())    # live: tokens that merging can reach
         for text, token in symbols.items():
             self.rank[token] = -1
@@ -93,11 +93,11 @@ class MergeAutomaton:
                 moment, y = min(moment, made_y + 1), self.left[y]
 
     def follows(self, x: int, y: int) -> bool:
-        known = self.table.get((x, y))
+        known = self.table.get(x << 32 | y)
         if known is None:
             if len(self.table) >= TABLE_LIMIT:
                 self.table.clear()
-            known = self.table[x, y] = self._follows(x, y)
+            known = self.table[x << 32 | y] = self._follows(x, y)
         return known
 
     def _spelled(self, word: str, at: int) -> list[tuple[int, int]]:
@@ -120,7 +120,7 @@ class MergeAutomaton:
                 end, token = options.pop()
                 if end in dead:
                     continue
-                allowed = True if last is None else table.get((last, token))
+                allowed = True if last is None else table.get(last << 32 | token)
                 if allowed or allowed is None and self.follows(last, token):
                     path.append(token)
                     starts.append(at)
@@ -152,7 +152,7 @@ class _Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= TABLE_LIMIT // 2:
+        if len(self) >= TABLE_LIMIT:
             self.clear()
         ids = self.encode(word)
         if len(word) > 100:     # such words hardly come again
@@ -231,17 +231,17 @@ def word_bpe_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _id_lists(parts: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(p) // 4 for p in parts]).astype("i4")
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+
+
 def encode_column(df: DataFrame, text: str = "text", ids: str = "token_ids", path: str | None = None,
                   keep: list[str] | None = None) -> DataFrame:
     """Add the token ids of a text column; null and empty texts get an empty list."""
     def start():
-        bpe = load_bpe(word_bpe_path(path))
-
-        def run(texts):
-            parts = [bpe.encode_bytes(t) if t else b"" for t in texts.to_pylist()]
-            ends = np.cumsum([0] + [len(p) // 4 for p in parts]).astype("i4")
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))]
-        return run
+        encode = load_bpe(word_bpe_path(path)).encode_bytes
+        return lambda texts: [_id_lists([encode(t) if t else b"" for t in texts.to_pylist()])]
 
     return append_columns(df, [text], start, [StructField(ids, ArrayType(IntegerType()))], keep)
 
@@ -254,3 +254,18 @@ def decode_column(df: DataFrame, ids: str = "token_ids", text: str = "decoded",
         return lambda lists: [[bpe.decode(x.values.to_pylist() if x.is_valid else ()) for x in lists]]
 
     return append_columns(df, [ids], start, [StructField(text, StringType())], keep)
+
+
+def round_trip_columns(df: DataFrame, text: str = "text", ids: str = "token_ids", decoded: str = "decoded",
+                       path: str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Add both the token ids of a text column and the text that they decode to, in one pass."""
+    def start():
+        bpe = load_bpe(word_bpe_path(path))
+
+        def run(texts):
+            parts = [bpe.encode_bytes(t) if t else b"" for t in texts.to_pylist()]
+            return [_id_lists(parts), [bpe.decode(np.frombuffer(p, "<i4").tolist()) for p in parts]]
+        return run
+
+    return append_columns(df, [text], start, [StructField(ids, ArrayType(IntegerType())),
+                                              StructField(decoded, StringType())], keep)

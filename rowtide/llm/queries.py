@@ -16,8 +16,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token ids and back: their number, and SHA-256 digests of the ids and the decoded text."""
-    ids = bpe.encode_column(read(spark, data_dir, "documents"), keep=["doc_id"])
-    both = bpe.decode_column(ids)
+    both = bpe.round_trip_columns(read(spark, data_dir, "documents"), keep=["doc_id"])
     return both.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -88,8 +88,9 @@ def near_duplicate_components(df: DataFrame, id_column: str = "doc_id", text: st
     placed = classes.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint")
     reached = placed.groupBy("component").agg(F.min("first_id").alias("reached"))
     linked = placed.join(reached, "component").select("fingerprint", "reached")
-    classes = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "first_id").alias("component_id"))
+    # Written, so that the last join reads plain exchanges, whose hot fingerprints Spark can split.
+    classes = written(classes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("reached", "first_id").alias("component_id")), "fingerprint_groups")
     return rows.join(classes, "fingerprint").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")

@@ -118,7 +118,8 @@ def learn_lexicon(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     weights = {r["term"]: r["weight"] for r in best}
     found = _matched(sample, Lexicon(weights, ())).where("size(terms) > 0").collect()
     learned = choose_terms(weights, [(r["toxic"], r["terms"]) for r in found])
-    lexicon = Lexicon(SEED_TERMS | learned)
+    seeds = {t: w for t, w in SEED_TERMS.items() if not any(alike(t, term) for term in learned)}
+    lexicon = Lexicon(seeds | learned)
     words = _matched(sample, lexicon).select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.max("toxic").alias("ever"), F.count(F.lit(1)).alias("n"))
     harmless = [r["word"] for r in words.where("ever = 0 and n >= 2").orderBy(F.desc("n"), "word").limit(CANDIDATES).collect()]
@@ -161,13 +162,13 @@ def _matched(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
         "words", ArrayType(StringType())), StructField("rate", DoubleType())], ["toxic"])
 
 
-def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]], least: float = 2.0) -> dict[str, float]:
+def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]], least: float = 3.0) -> dict[str, float]:
     """The terms that explain the toxic texts, one after the other.
 
     Each text that a chosen term explains counts half as much for every further
     term, so chance companions of toxic terms stay out; a clean text counts
-    against a term. Of terms that do equally well the longest wins, and terms
-    that begin alike are taken once.
+    against a term. Of terms that do equally well the longest word beginning wins,
+    and terms that begin alike are taken once.
     """
     texts: dict[str, list[int]] = defaultdict(list)
     for i, (_, terms) in enumerate(found):
@@ -176,16 +177,21 @@ def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]],
     worth = [1.0 if toxic else -2.0 for toxic, _ in found]
     chosen: dict[str, float] = {}
     while texts:
-        gain, _, term = max((round(sum(worth[i] for i in at), 6), len(t.rstrip()), t) for t, at in texts.items())
+        gain, _, _, term = max((round(sum(worth[i] for i in at), 6), -t.endswith(" "), len(t), t) for t, at in texts.items())
         if gain < least:
             break
         chosen[term] = weights[term]
         for i in texts[term]:
             worth[i] *= 0.5 if worth[i] > 0 else 1
-        texts = {t: at for t, at in texts.items() if not t.startswith(term.rstrip()) and not term.startswith(t.rstrip())}
+        texts = {t: at for t, at in texts.items() if not alike(t, term)}
     return chosen
 
 
+def alike(a: str, b: str) -> bool:
+    """Whether one term is a beginning of the other."""
+    return a.startswith(b.rstrip()) or b.startswith(a.rstrip())
+
+
 def best_cut(rates: list[tuple[float, int, int]]) -> float:
     """The rate that parts (rate, toxic, rows) best, with both classes weighing the same."""
     total = [sum(n for _, t, n in rates if t == k) or 1 for k in (0, 1)]

@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from rowtide.llm.bpe import MergeAutomaton, decode_column, encode_column, load_bpe, word_bpe_path
+from rowtide.llm.bpe import MergeAutomaton, decode_column, encode_column, load_bpe, round_trip_columns, word_bpe_path
 
 
 @pytest.fixture(scope="module")
@@ -60,4 +60,6 @@ def test_columns(spark, pair):
         ids = pair[1].encode(r["text"] or "", add_special_tokens=False).ids
         assert r["token_ids"] == ids
         assert r["decoded"] == pair[1].decode(ids, skip_special_tokens=False)
+    both = round_trip_columns(df, keep=["doc_id"])
+    assert sorted(map(tuple, both.collect())) == sorted((r["doc_id"], r["token_ids"], r["decoded"]) for r in got)
     assert encode_column(df.limit(0)).count() == 0
