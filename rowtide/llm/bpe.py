@@ -34,7 +34,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from rowtide.llm.batches import append_columns
 
 END = "Ā"  # stands for the end of a word in the automaton's alphabet; bytes are U+0000 to U+00FF
-TABLE_LIMIT = 400_000    # transitions, and words, that a process keeps before it starts afresh
+TABLE_LIMIT = 300_000    # transitions, and words, that a process keeps before it starts afresh
 
 
 def byte_letters() -> dict[str, str]:
@@ -57,7 +57,7 @@ class MergeAutomaton:
         self.right: dict[int, int] = {}
         self.rank: dict[int, int] = {}
         self.removed: dict[tuple[int, int], int] = {}   # (token, next token) -> rank of the merge that cut the arc
-        self.table: dict[int, bool] = {}     # known transitions, by (token << 32 | next token)
+        self.table: dict[int, bool] = {}     # known transitions, by token << 20 | next token
         ids, live = dict(symbols), set(symbols.values())    # live: tokens that merging can reach
         for text, token in symbols.items():
             self.rank[token] = -1
@@ -70,6 +70,8 @@ class MergeAutomaton:
             ids[a + b] = token
             self.left[token], self.right[token], self.rank[token] = x, y, rank
             self.removed[x, y] = rank
+        self._list_arcs(self.arcs)
+        self.longest = max(map(len, ids))
 
     def _add_arc(self, text: str, token: int) -> None:
         node = self.arcs
@@ -77,6 +79,15 @@ class MergeAutomaton:
             node = node.setdefault(letter, {})
         node[""] = token
 
+    def _list_arcs(self, node: dict, above: tuple = (), depth: int = 0) -> None:
+        """Let every place in ``arcs`` name all arcs on the way there as (length, token), the longest first."""
+        token = node.get("")
+        own = above if token is None else ((depth, token), *above)
+        for letter, below in node.items():
+            if letter:
+                self._list_arcs(below, own, depth + 1)
+        node[""] = own
+
     def _follows(self, x: int, y: int) -> bool:
         """Whether the state after token ``x`` has an arc for token ``y``."""
         moment = len(self.removed) + 1
@@ -93,48 +104,41 @@ class MergeAutomaton:
                 moment, y = min(moment, made_y + 1), self.left[y]
 
     def follows(self, x: int, y: int) -> bool:
-        known = self.table.get(x << 32 | y)
+        known = self.table.get(x << 20 | y)
         if known is None:
             if len(self.table) >= TABLE_LIMIT:
                 self.table.clear()
-            known = self.table[x << 32 | y] = self._follows(x, y)
+            known = self.table[x << 20 | y] = self._follows(x, y)
         return known
 
-    def _spelled(self, word: str, at: int) -> list[tuple[int, int]]:
-        """(end, token) of the arcs that spell the word from a position, shortest first."""
-        found, node, length = [], self.arcs, len(word)
-        while at < length and (node := node.get(word[at])) is not None:
-            at += 1
-            if "" in node:
-                found.append((at, node[""]))
-        return found
+    def _spelled(self, word: str, at: int) -> tuple[tuple[int, int], ...]:
+        """(length, token) of the arcs that spell the word from a position, longest first."""
+        node = self.arcs
+        for letter in word[at:at + self.longest]:
+            below = node.get(letter)
+            if below is None:
+                break
+            node = below
+        return node[""]
 
     def encode(self, word: str) -> list[int]:
-        """The tokens of the word's only path. Each position is left for good once all its arcs have failed."""
-        path, starts, choices = [], [], [self._spelled(word, 0)]
-        dead: set[int] = set()
-        table, length, at, last = self.table, len(word), 0, None
-        while at < length:
-            options = choices[-1]
-            while options:
-                end, token = options.pop()
-                if end in dead:
-                    continue
-                allowed = True if last is None else table.get(last << 32 | token)
-                if allowed or allowed is None and self.follows(last, token):
+        """The tokens of the word's only path; each position is left for good once all its arcs have failed."""
+        path, choices = [], [iter(self._spelled(word, 0))]
+        ends, dead = [0], set()
+        while ends[-1] < len(word):
+            for length, token in choices[-1]:
+                end = ends[-1] + length
+                if end not in dead and (not path or self.follows(path[-1], token)):
                     path.append(token)
-                    starts.append(at)
-                    at, last = end, token
-                    choices.append(self._spelled(word, at))
+                    ends.append(end)
+                    choices.append(iter(self._spelled(word, end)))
                     break
             else:
                 if not path:
                     raise ValueError("the vocabulary lacks a symbol of this word")
-                dead.add(at)
+                dead.add(ends.pop())
                 choices.pop()
-                at = starts.pop()
                 path.pop()
-                last = path[-1] if path else None
         return path
 
 
@@ -165,10 +169,12 @@ class WordBpe:
     """Encoder and decoder for a word-level BPE file in the ``tokenizers`` JSON format.
 
     The file must describe lower-cased text, split into words whose last symbol
-    carries an end-of-word suffix, with byte-level symbols.
+    carries an end-of-word suffix, with byte-level symbols. Jobs that only count
+    tokens or need them on the way can do without the ``automaton``; the library
+    then encodes new words, to the same ids and in less time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, automaton: bool = True):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -180,20 +186,28 @@ class WordBpe:
             inner = token.removesuffix(suffix)
             return inner.translate(letters) + END * (inner != token)
 
-        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        made = {a + b for a, b in merges}
-        self.automaton = MergeAutomaton({plain(t): i for t, i in vocab.items() if t not in made},
-                                        ((plain(a), plain(b), vocab[a + b]) for a, b in merges))
+        if automaton:
+            merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+            made = {a + b for a, b in merges}
+            self.automaton = MergeAutomaton({plain(t): i for t, i in vocab.items() if t not in made},
+                                            ((plain(a), plain(b), vocab[a + b]) for a, b in merges))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words = _Words(self._encode_word)
+        self.words = _Words(self._encode_word if automaton else self._encode_word_by_library)
         self.letters = letters
+        self.printed = str.maketrans({b: a for a, b in byte_letters().items()})
         self.library = Tokenizer.from_file(path)
+        self.model = self.library.model
 
     def _encode_word(self, word: str) -> bytes:
         return array("i", self.automaton.encode(word.encode().decode("latin-1") + END)).tobytes()
 
+    def _encode_word_by_library(self, word: str) -> bytes:
+        if not (word.isascii() and word.isalnum()):
+            word = word.encode().decode("latin-1").translate(self.printed)
+        return array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
+
     def split(self, text: str) -> list[str]:
         """Normalised words of a text without special tokens."""
         if OTHER_SCRIPTS.search(text):
@@ -221,9 +235,9 @@ class WordBpe:
 
 
 @functools.lru_cache(maxsize=2)
-def load_bpe(path: str) -> WordBpe:
-    """One compiled encoder for each file and process."""
-    return WordBpe(path)
+def load_bpe(path: str, automaton: bool = True) -> WordBpe:
+    """One encoder for each file and process."""
+    return WordBpe(path, automaton)
 
 
 def word_bpe_path(path: str | None = None) -> str:

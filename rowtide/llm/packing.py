@@ -42,7 +42,7 @@ def token_pieces(df: DataFrame, id_column: str = "doc_id", text: str = "text", c
     end, step = END_OF_DOCUMENT.to_bytes(4, "little"), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_bpe(word_bpe_path(path)).encode_bytes
+        encode = load_bpe(word_bpe_path(path), automaton=False).encode_bytes
         for batch in batches:
             rows, made = [], []
             for row, text in enumerate(batch.column(1)):

@@ -19,11 +19,12 @@ ODD = ["", " ", "a", "Don't STOP", "it's we'll they'd", "déjà vu İstanbul Σ
 
 def test_same_ids_and_text_as_the_library(pair):
     own, library = pair
+    quick = load_bpe(word_bpe_path(), automaton=False)
     rng = random.Random(5)
     texts = ODD + ["".join(rng.choice("aabcdeehilnorsttu' éß12.,!?\n") for _ in range(rng.randint(0, 80))) for _ in range(3000)]
     texts += ["".join(chr(rng.randrange(0x20, 0x3000)) for _ in range(40)) for _ in range(500)]
     for text, wanted in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        assert own.encode(text) == wanted.ids, text
+        assert own.encode(text) == quick.encode(text) == wanted.ids, text
         assert own.decode(wanted.ids) == library.decode(wanted.ids, skip_special_tokens=False)
 
 
