@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
                                                    "omit to process what is available and stop")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.command == "query":
         df = query_functions()[args.name](spark, args.data)
         df.write.mode("errorifexists").parquet(args.out)

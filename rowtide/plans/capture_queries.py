@@ -168,9 +168,11 @@ def write_capture_topics(records: DataFrame, root: str) -> str:
     Also records the last journal position written, so a restart resumes after it.
     """
     path = os.path.join(root, "topics")
-    (records.sortWithinPartitions("topic", "partition", F.col("__order").asc_nulls_first())
+    # Ranges of the journal order go to one task each, so a key's records stand in order over all files.
+    order = ["topic", "partition", F.col("__order").asc_nulls_first()]
+    (records.repartitionByRange(*order).sortWithinPartitions(*order)
             .write.mode("append").partitionBy("topic", "partition").parquet(path))
-    written = records.sparkSession.read.parquet(path)
+    written = records.sparkSession.read.schema(records.schema).parquet(path)
     written.agg(F.max("seq").alias("last_seq")).write.mode("append").json(os.path.join(root, "position"))
     return path
 

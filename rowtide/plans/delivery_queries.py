@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_column, fields_valid, \
     parse_envelope, record_key, spec_fields
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
-from rowtide.operators.enrich import ENRICHED_COLUMNS, hot_keys, skew_safe_join
+from rowtide.operators.enrich import ENRICHED_COLUMNS
 from rowtide.plans.enriched_orders import capture_records, flat_streams, keyed_table, orders_aggregated_view
 from rowtide.plans.topic_queries import FIELD_ARRAY
-from rowtide.session import checkpoint_root, new_run_folder
+from rowtide.session import new_run_folder
 from rowtide.sinks import mqtt
-from rowtide.sinks.replica import FileReplica, add_columns_sql, create_table_sql, history_rows, mirror_rows, \
-    tombstone_summary
+from rowtide.sinks.replica import FileReplica, MirrorReplica, add_columns_sql, create_table_sql, history_rows, \
+    newest_rows, tombstone_summary
 from rowtide.sinks.topics import row_json, write_json_topic
 from rowtide.sources.tables import table_path
 from rowtide.sources.topics import distinct_records, include_topics, read_topics, topic_records
@@ -61,12 +61,7 @@ def replica_history(spark: SparkSession, topics: DataFrame, spec: TableSpec, col
     The first applied batch creates the replica table from the rows' schema.
     """
     records = decoded_records(topics, spec)
-    # Hot keys come from the raw record keys: no payload has to be decoded for them.
-    raw_keys = topics.where(F.col("topic") == F.lit(spec.topic())) \
-                     .select(record_key(spec.key.upper()).alias("key"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(raw_keys, "key", partitions, checkpoint=False)
-    rows = history_rows(records, "key", hot=hot).select("kafka_offset", *columns)
+    rows = history_rows(records, "key").select("kafka_offset", *columns)
     replica.apply(0, rows)
     return replica.read()
 
@@ -98,18 +93,16 @@ def jdbc_delete_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_upsert_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror replica of orders: one row per live key, merged idempotently by batch id."""
     cols = ["order_id", "customer_id", "status", "total_amount", "order_date"]
-    mirror = current_rows(_topics(spark, data_dir), ORDERS).select(*cols)
-    replica = FileReplica(spark, os.path.join(new_run_folder(spark, "orders_mirror"), "ORDMIRROR"))
-    replica.apply(0, mirror, key="order_id", merge=True)
+    replica = MirrorReplica(spark, os.path.join(new_run_folder(spark, "orders_mirror"), "ORDMIRROR"), "order_id")
+    replica.apply(0, newest_records(_topics(spark, data_dir), ORDERS))
     return replica.read().select(*cols)
 
 
 def replicate_customers_mirror_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror replica of customers: one row per live customer key, merged by batch id."""
     cols = ["customer_id", "name", "email"]
-    mirror = current_rows(_topics(spark, data_dir), CUSTOMERS).select(*cols)
-    replica = FileReplica(spark, os.path.join(new_run_folder(spark, "customers_mirror"), "CUSTMIRROR"))
-    replica.apply(0, mirror, key="customer_id", merge=True)
+    replica = MirrorReplica(spark, os.path.join(new_run_folder(spark, "customers_mirror"), "CUSTMIRROR"), "customer_id")
+    replica.apply(0, newest_records(_topics(spark, data_dir), CUSTOMERS))
     return replica.read().select(*cols)
 
 
@@ -388,12 +381,12 @@ def mqtt_publish_aggregates_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def topic_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-orders table written as the keyed JSON topic ORDERS_TABLE."""
-    table = keyed_table(flat_streams(_topics(spark, data_dir))["orders"], "orders")
+    table = keyed_table(flat_streams(_topics(spark, data_dir), distinct=False)["orders"], "orders")
     root = new_run_folder(spark, "topic_sink")
     value = row_json(["order_id", "customer_id", "order_date", "status"],
                      ["ORDER_ID", "CUSTOMER_ID", "ORDER_DATE", "STATUS"])
     path = write_json_topic(table, root, "ORDERS_TABLE", F.col("order_id").cast("string"), value)
-    return spark.read.parquet(path).select(F.lit("ORDERS_TABLE").alias("topic"),
+    return spark.read.schema("msg_key string, msg_value string").parquet(path).select(F.lit("ORDERS_TABLE").alias("topic"),
                                            F.col("msg_key").cast("bigint").alias("key"),
                                            F.col("msg_value").alias("value"))
 
@@ -402,20 +395,22 @@ ITEM_STRUCT = "struct<item_id:bigint,sku:string,qty:int,unit_price:decimal(12,2)
 CUSTOMER_STRUCT = "struct<customer_id:bigint,name:string,email:string>"
 
 
-def current_rows(topics: DataFrame, spec: TableSpec, distinct: bool = False) -> DataFrame:
-    """Whole payload of each key's newest usable record; deleted keys removed."""
+def newest_records(topics: DataFrame, spec: TableSpec, distinct: bool = False) -> DataFrame:
+    """Each key's newest usable record with its position, deletes included."""
     records = decoded_records(topics, spec, distinct=distinct)
-    cols = [c for c in spec.column_names]
     keyed = records.withColumn(spec.key, F.coalesce(F.col("key"), F.col(spec.key)))
-    return mirror_rows(keyed, spec.key, cols)
+    return newest_rows(keyed, spec.key, list(spec.column_names))
+
+
+def current_rows(topics: DataFrame, spec: TableSpec, distinct: bool = False) -> DataFrame:
+    """Whole payload of each key's newest usable record; deleted keys removed."""
+    return newest_records(topics, spec, distinct).where(~F.col("gone")).drop("position", "gone")
 
 
 def business_events(topics: DataFrame) -> DataFrame:
     """Current orders folded with their customer and items, plus the order's own customer id."""
     records = capture_records(topics)
-    checkpoint_root(topics.sparkSession)
-    # One row per order; checkpointed because the hot-customer count and the join both read it.
-    orders = current_rows(records, ORDERS, distinct=True).checkpoint()
+    orders = current_rows(records, ORDERS, distinct=True)
     customers = current_rows(records, CUSTOMERS, distinct=True)
     items = current_rows(records, ORDER_ITEMS, distinct=True)
     per_order = (items.where(F.col("order_id").isNotNull())
@@ -423,8 +418,7 @@ def business_events(topics: DataFrame) -> DataFrame:
                       .agg(F.sort_array(F.collect_list(F.struct("item_id", "sku", "qty", "unit_price")))
                            .alias("items")))
     cust = customers.select(F.col("customer_id"), F.struct("customer_id", "name", "email").alias("customer"))
-    # A customer may own a large share of the orders: split hot customers over salts.
-    return (skew_safe_join(orders, cust, "customer_id", ["order_id"])
+    return (orders.join(cust, "customer_id", "left")
                   .join(per_order, "order_id", "left")
                   .select("order_id", "customer_id", "status", "order_date", "total_amount",
                           F.col("customer").cast(CUSTOMER_STRUCT).alias("customer"),

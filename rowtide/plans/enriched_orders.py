@@ -28,10 +28,10 @@ from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_o
 from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, POSITION, \
     flatten_customers, flatten_order_items, flatten_orders, flatten_topics
 from rowtide.operators.state import latest_by_offset
-from rowtide.sinks.topics import key_json, read_topic_folder, row_json, write_json_topic, write_typed_topic
+from rowtide.sinks.topics import key_json, read_topic_folder, row_json, topic_path, write_json_topic, write_typed_topic
 from rowtide.session import new_run_folder
 from rowtide.sources.tables import table_path
-from rowtide.sources.topics import distinct_records, include_topics, read_topics
+from rowtide.sources.topics import distinct_positions, distinct_records, include_topics, read_topics
 
 STREAM_TOPICS = {"customers": "CUSTOMERS_STREAM", "orders": "ORDERS_STREAM", "items": "ORDER_ITEMS_STREAM"}
 TABLE_TOPICS = {"customers": "CUSTOMERS_TABLE", "orders": "ORDERS_TABLE", "items": "ORDER_ITEMS_TABLE"}
@@ -73,20 +73,21 @@ def capture_records(topics: DataFrame, prefix: str = "erp", schema: str = "APP")
                             ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
 
 
-def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP") -> dict[str, DataFrame]:
-    """The three flat streams over the distinct records of their topics.
+def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP", distinct: bool = True) -> dict[str, DataFrame]:
+    """The three flat streams, each landed record once.
 
-    The three share one de-duplicated frame: within a plan Spark reuses its
-    shuffle, so the topics are scanned and de-duplicated once. Decoding runs
-    after that shuffle, on every task, even when the topics were landed as a
-    few large files.
+    Records are decoded where they are read, so only the narrow typed rows are
+    shuffled to drop copies, never the raw JSON with its embedded schema.
+    Reductions to the latest row can do without that step (``distinct=False``).
     """
-    records = capture_records(topics, prefix, schema)
-    return {
+    records = include_topics(topics, list(stream_specs(prefix, schema))).select(
+        "topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value")
+    flats = {
         "customers": flatten_customers(records.where(F.col("topic") == CUSTOMERS.topic(prefix, schema))),
         "orders": flatten_orders(records.where(F.col("topic") == ORDERS.topic(prefix, schema))),
         "items": flatten_order_items(records.where(F.col("topic") == ORDER_ITEMS.topic(prefix, schema))),
     }
+    return {n: distinct_positions(f, POSITION) if distinct else f for n, f in flats.items()}
 
 
 def keyed_table(flat: DataFrame, name: str) -> DataFrame:
@@ -100,7 +101,7 @@ def keyed_tables(flats: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def orders_aggregated_view(topics: DataFrame) -> DataFrame:
     """The enriched view computed in one plan, without intermediate topics."""
-    tables = keyed_tables(flat_streams(topics))
+    tables = keyed_tables(flat_streams(topics, distinct=False))
     return enrich_orders(tables["orders"], tables["customers"], tables["items"])
 
 
@@ -110,10 +111,10 @@ def write_flat_streams(spark: SparkSession, topics: DataFrame, root: str) -> dic
     Records are parsed once, whatever their topic; the folders are partitions
     ``stream=<TOPIC>`` of one dataset, read back with partition pruning.
     """
-    flat = flatten_topics(capture_records(topics), stream_specs())
+    flat = distinct_positions(flatten_topics(topics, stream_specs()), ["stream", *POSITION])
     path = os.path.join(root, "streams")
     flat.write.mode("append").partitionBy("stream").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(flat.schema).parquet(path)     # an empty topic leaves no files to take it from
     return {n: written.where(F.col("stream") == F.lit(STREAM_TOPICS[n]))
                       .select(*POSITION, *STREAM_COLUMNS[n]) for n in STREAM_TOPICS}
 
@@ -125,7 +126,7 @@ def write_keyed_tables(spark: SparkSession, flats: dict[str, DataFrame], root: s
                       .unionByName(parts[2], allowMissingColumns=True)
     path = os.path.join(root, "tables")
     unioned.write.mode("append").partitionBy("table").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(unioned.schema).parquet(path)
     return {n: written.where(F.col("table") == F.lit(TABLE_TOPICS[n]))
                       .select(REDUCERS[n].key, *REDUCERS[n].columns) for n in TABLE_TOPICS}
 
@@ -148,7 +149,7 @@ def write_enriched(enriched: DataFrame, root: str) -> str:
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The typed rows of the ``orders_aggregated`` topic folder."""
-    raw = read_topic_folder(spark, root, RESULT_TOPIC)
+    raw = spark.read.schema("msg_key string, msg_value string").parquet(topic_path(root, RESULT_TOPIC))
     return raw.select(F.from_json("msg_value", ENRICHED_SCHEMA).alias("v")).select("v.*")
 
 
@@ -160,10 +161,7 @@ def run_pipeline(spark: SparkSession, topics: DataFrame, root: str) -> DataFrame
     """
     flats = write_flat_streams(spark, topics, root)
     tables = write_keyed_tables(spark, flats, root)
-    # Customers owning more orders than an average shuffle partition are split over salts.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_enriched(enrich_orders(tables["orders"], tables["customers"], tables["items"],
-                                 skew_partitions=partitions), root)
+    write_enriched(enrich_orders(tables["orders"], tables["customers"], tables["items"]), root)
     return read_enriched(spark, root)
 
 
@@ -199,7 +197,7 @@ def flatten_order_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def _latest_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One keyed table written to its topic folder and read back."""
     root = new_run_folder(spark, TABLE_TOPICS[name].lower())
-    flat = flat_streams(_topics(spark, data_dir))[name]
+    flat = flat_streams(_topics(spark, data_dir), distinct=False)[name]
     return write_keyed_table(spark, keyed_table(flat, name), root, name)
 
 
@@ -220,13 +218,13 @@ def latest_order_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_order_customer_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest orders left-joined to latest customers."""
-    tables = keyed_tables(flat_streams(_topics(spark, data_dir)))
+    tables = keyed_tables(flat_streams(_topics(spark, data_dir), distinct=False))
     return join_order_customer(tables["orders"], tables["customers"])
 
 
 def join_order_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest orders left-joined to their latest items."""
-    tables = keyed_tables(flat_streams(_topics(spark, data_dir)))
+    tables = keyed_tables(flat_streams(_topics(spark, data_dir), distinct=False))
     return join_order_items(tables["orders"], tables["items"])
 
 

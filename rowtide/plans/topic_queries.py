@@ -121,7 +121,7 @@ def envelope_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome", F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected")))
     path = os.path.join(new_run_folder(spark, "envelope_decode"), "records")
     classified.write.mode("append").partitionBy("outcome").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(classified.schema).parquet(path)
     return written.where(F.col("outcome") == "decoded").select(
         "kafka_partition", "kafka_offset", *[f.column for f in ENVELOPE_ORDER_FIELDS], "deleted", "tombstone")
 
@@ -257,7 +257,7 @@ def embedded_fields(records: DataFrame) -> DataFrame:
 
 def embedded_schema_decode(topics: DataFrame, topic: str = ORDERS.topic()) -> DataFrame:
     """The union of a topic's schema versions: (field, type), optional flag, version count."""
-    fields = embedded_fields(topic_records(topics, topic))
+    fields = embedded_fields(topic_records(topics, topic, dedup=False))
     return (fields.groupBy("field", "type")
                   .agg(F.bool_or("optional").alias("optional"),
                        F.count_distinct("schema_text").alias("versions")))

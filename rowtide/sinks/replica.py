@@ -25,7 +25,6 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.enrich import skew_safe_join
 from rowtide.streaming.state import BatchState
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -35,17 +34,15 @@ def _pos() -> Column:
     return F.struct(*[F.col(c) for c in POSITION])
 
 
-def history_rows(records: DataFrame, key: str, hot: list[tuple[int, int]] | None = None) -> DataFrame:
+def history_rows(records: DataFrame, key: str) -> DataFrame:
     """Records that survive in an insert-mode replica with deletes.
 
     ``records`` has ``key`` (from the record key), ``tombstone`` and position
     columns. Returns the non-tombstone records after their key's last tombstone.
-    ``hot`` lists keys to split over salts (found from ``records`` when absent).
     """
     last_tomb = (records.where(F.col("tombstone"))
                         .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
-    # One key (a constantly updated order) can carry a large share of the records.
-    rows = skew_safe_join(records.where(~F.col("tombstone")), last_tomb, key, POSITION, hot=hot)
+    rows = records.where(~F.col("tombstone")).join(last_tomb, key, "left")
     return rows.where(F.col("__last_tomb").isNull() | (_pos() > F.col("__last_tomb"))).drop("__last_tomb")
 
 
@@ -53,7 +50,7 @@ def tombstone_summary(records: DataFrame, key: str) -> DataFrame:
     """Keys with a tombstone: offset of the last one and records after it."""
     last_tomb = (records.where(F.col("tombstone"))
                         .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
-    after = skew_safe_join(records.where(~F.col("tombstone")), last_tomb, key, POSITION, "inner") \
+    after = records.where(~F.col("tombstone")).join(last_tomb, key) \
         .where(_pos() > F.col("__last_tomb"))
     counts = after.groupBy(key).agg(F.count("*").alias("rows_after"))
     return (last_tomb.join(counts, key, "left")
@@ -61,12 +58,18 @@ def tombstone_summary(records: DataFrame, key: str) -> DataFrame:
                              F.coalesce(F.col("rows_after"), F.lit(0)).alias("rows_after")))
 
 
-def mirror_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Newest record per key; keys whose newest record deletes them are absent."""
+def newest_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Newest record per key with its ``position`` and whether it deletes the key (``gone``)."""
     gone = F.col("tombstone") | F.coalesce(F.col("deleted"), F.lit(False))
+    others = [c for c in columns if c != key]
     newest = records.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns if c != key], gone.alias("__gone")), _pos()).alias("__r"))
-    return newest.where(~F.col("__r.__gone")).select(key, *[F.col(f"__r.{c}").alias(c) for c in columns if c != key])
+        F.max_by(F.struct(*others, gone.alias("gone")), _pos()).alias("__r"), F.max(_pos()).alias("position"))
+    return newest.select(key, *[F.col(f"__r.{c}").alias(c) for c in others], "position", F.col("__r.gone").alias("gone"))
+
+
+def mirror_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Newest record per key; keys whose newest record deletes them are absent."""
+    return newest_rows(records, key, columns).where(~F.col("gone")).drop("position", "gone")
 
 
 # ---------------------------------------------------------------------------
@@ -122,6 +125,35 @@ class FileReplica:
         return True
 
 
+class MirrorReplica:
+    """A file-backed replica with one row per live key, whatever the batches' order.
+
+    The table keeps the position of each key's newest record, and keys that it
+    deletes stay as markers. So an older row in a later batch changes nothing,
+    and a delete in a later batch removes its row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.table = FileReplica(spark, root)
+        self.key = key
+
+    def apply(self, batch_id: int, newest: DataFrame) -> bool:
+        """Merge the :func:`newest_rows` of one batch. False if the batch was applied before."""
+        if self.table.applied(batch_id):
+            return False
+        before = self.table.read()
+        if before is not None:
+            both = before.unionByName(newest, allowMissingColumns=True)
+            others = [c for c in both.columns if c not in (self.key, "position")]
+            newest = both.groupBy(self.key).agg(F.max_by(F.struct(*others), "position").alias("__r"), F.max("position").alias("position")) \
+                         .select(self.key, *[F.col(f"__r.{c}").alias(c) for c in others], "position")
+        self.table.commit(newest, batch_id)
+        return True
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("not gone").drop("position", "gone")
+
+
 # ---------------------------------------------------------------------------
 # JDBC replica (needs a reachable database)
 

@@ -75,6 +75,11 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.select(*cols).repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
 
 
+def distinct_positions(rows: DataFrame, position: list[str]) -> DataFrame:
+    """Decoded rows once per position; positions are unique, so the shuffle is even."""
+    return rows.repartition(*position).dropDuplicates(position)
+
+
 def include_topics(df: DataFrame, topics: list[str]) -> DataFrame:
     """Keep records of the listed topics, exact and case-sensitive."""
     return df.where(F.col("topic").isin(list(topics)))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
-from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders, skew_safe_join
+from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders
 from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, flatten_order_items, \
     flatten_orders, flatten_topics
 from rowtide.sinks.replica import history_rows
@@ -243,9 +243,10 @@ class EnrichedOrdersView:
         records = distinct_records(batch) if self.dedup else batch
         specs = {CUSTOMERS.topic(): ("customers", CUSTOMER_FIELDS), ORDERS.topic(): ("orders", ORDER_FIELDS),
                  ORDER_ITEMS.topic(): ("items", ORDER_ITEM_FIELDS)}
-        path = self.state.write_partitioned("staged", flatten_topics(records, specs), "stream")
+        flat = flatten_topics(records, specs)
+        path = self.state.write_partitioned("staged", flat, "stream")
         self._scratch.append(path)
-        staged = self.spark.read.parquet(path)
+        staged = self.spark.read.schema(flat.schema).parquet(path)     # a batch of tombstones alone leaves no files
         flat_cols = {"customers": ["customer_id", "name", "email"],
                      "orders": ["order_id", "customer_id", "order_date", "status"],
                      "items": ["item_id", "order_id", "product", "quantity", "price"]}
@@ -382,7 +383,7 @@ class ReplicaStream:
     @staticmethod
     def _table(rows: DataFrame, tombs: DataFrame) -> DataFrame:
         last = tombs.groupBy("key").agg(F.max("last").alias("last"))
-        return (skew_safe_join(rows, last, "key", ["kafka_partition", "kafka_offset"], checkpoint=False)
+        return (rows.join(last, "key", "left")
                     .where(F.col("last").isNull() | (_pos() > F.col("last")))
                     .select(*REPLICA_SCHEMA_COLUMNS))
 

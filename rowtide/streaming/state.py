@@ -24,7 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.session import list_names, remove_folder
+from rowtide.session import list_names, read_note, remove_folder, write_note
 
 
 class BatchState:
@@ -41,20 +41,12 @@ class BatchState:
     def last(self) -> dict | None:
         """The newest commit marker: names are listed, and only that one marker is read.
 
-        Markers are one folder per batch id, so a long-running stream does not
+        A marker appears in one step, so it is whole or absent. There is one file per batch id, so a long-running stream does not
         re-read its whole history on restart. The marker is cached in memory;
         one query owns a state folder at a time.
         """
-        if self._last is None:
-            # A marker whose write was cut short holds no row; the one before it stands.
-            for name in reversed(self._marker_names()):
-                try:
-                    row = self.spark.read.text(os.path.join(self._commits_path, name)).first()
-                except Exception:
-                    row = None
-                if row is not None:
-                    self._last = json.loads(row[0])
-                    break
+        if self._last is None and (names := self._marker_names()):
+            self._last = json.loads(read_note(self.spark, os.path.join(self._commits_path, names[-1])))
         return self._last
 
     def is_applied(self, batch_id: int) -> bool:
@@ -114,6 +106,5 @@ class BatchState:
         merged = dict(last["tables"]) if last else {}
         merged.update(tables)
         record = {"batch": batch_id, "tables": merged, "output": output}
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1) \
-            .write.mode("errorifexists").text(os.path.join(self._commits_path, f"batch-{batch_id:015d}"))
+        write_note(self.spark, os.path.join(self._commits_path, f"batch-{batch_id:015d}"), json.dumps(record))
         self._last = record

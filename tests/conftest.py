@@ -12,10 +12,7 @@ import tempfile
 import pytest
 
 from rowtide.session import build_session
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,11 @@ from decimal import Decimal
 import duckdb
 
 
+def data_root() -> str:
+    """The folder that holds the landed test tables, one folder per size."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per landed table of a folder."""
     con = duckdb.connect()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 from rowtide.functions.envelope import field_column, parse_envelope
 from rowtide.model import ORDER_ITEMS, ORDERS
 from rowtide.operators import tables as tbl
-from rowtide.operators.enrich import enrich_orders
+from rowtide.operators.enrich import enrich_orders, join_order_customer
 from rowtide.operators.flatten import flatten_orders
 from rowtide.operators.state import latest_by_offset
-from rowtide.plans.delivery_queries import current_rows, decoded_records, sink_schema_evolution
-from rowtide.plans.enriched_orders import keyed_tables, flat_streams, orders_aggregated_view
+from rowtide.plans.delivery_queries import current_rows, decoded_records, newest_records, sink_schema_evolution
+from rowtide.plans.enriched_orders import flat_streams, keyed_tables, orders_aggregated_view, run_pipeline
 from rowtide.plans.topic_queries import ENVELOPE_ORDER_FIELDS, decode_with_rejects, embedded_schema_decode
-from rowtide.sinks.replica import history_rows
+from rowtide.plans.table_queries import incrementing_poll
+from rowtide.sinks.replica import MirrorReplica, history_rows
 from rowtide.streaming.pipelines import EnrichedOrdersView
 
 TOPIC_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, msg_key string, msg_value string, "
@@ -297,29 +300,61 @@ def test_dump_reader_numbers_objects_across_file_splits(spark, scratch_dir):
     assert rows == [(i, i) for i in range(1, 3001)]
 
 
-def test_salted_customer_join_equals_the_plain_join(spark, sf_small):
-    from rowtide.operators.enrich import hot_keys
+def test_hot_keys_are_split_by_adaptive_execution(spark):
+    """With rows from several map tasks, a customer join splits the hot customer's partition."""
+    thresholds = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                  "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                  "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in thresholds}
+    orders = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS order_id", "IF(id % 3 = 0, 1, id % 900) AS customer_id", "'2026-01-01' AS order_date", "'CREATED' AS status")
+    customers = spark.range(900).selectExpr("id AS customer_id", "'n' AS name", "'e' AS email")
+    try:
+        for k, v in thresholds.items():
+            spark.conf.set(k, v)
+        joined = join_order_customer(orders, customers)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
 
+def test_session_keeps_the_settings_of_the_submit_command():
+    code = ("from rowtide.session import build_session; s = build_session(); "
+            "print(s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'))")
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.sql.shuffle.partitions=2000 pyspark-shell",
+                        "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+    said = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=120).stdout
+    assert said.split() == ["local[2]", "2000"]
+
+
+def test_view_takes_batches_of_tombstones_and_empty_topics(spark, sf_small, scratch_dir):
     topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
-    tables = keyed_tables(flat_streams(topics))
-    plain = enrich_orders(tables["orders"], tables["customers"], tables["items"])
-    # With many partitions the walk-in customer's orders exceed an average partition.
-    hot = hot_keys(tables["orders"], "customer_id", 40)
-    assert hot and all(salts >= 2 for _, salts in hot)
-    salted = enrich_orders(tables["orders"], tables["customers"], tables["items"], skew_partitions=40)
-    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
-
-
-def test_salted_joins_keep_semi_anti_and_inner_results(spark):
-    from rowtide.operators.enrich import salted_many_to_one_join
-
-    # Made-up rows: key 1 is hot on the left side.
-    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 100), (3, 101), (None, 102)], "k bigint, id bigint")
-    right = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    for how in ["left", "inner", "left_semi", "left_anti"]:
-        plain = sorted(map(tuple, left.join(right, "k", how).collect()), key=str)
-        salted = sorted(map(tuple, salted_many_to_one_join(left, right, "k", ["id"], [(1, 7)], how).collect()), key=str)
-        assert salted == plain, how
+    view = EnrichedOrdersView(spark, os.path.join(scratch_dir, "state"))
+    view(topics.where("msg_value is null"), 0)
+    assert view.view().count() == 0
+    view(topics.where("msg_value is not null"), 1)
+    assert sorted(map(tuple, view.view().collect())) == sorted(map(tuple, orders_aggregated_view(topics).collect()))
+    assert run_pipeline(spark, topics.limit(0), os.path.join(scratch_dir, "empty")).count() == 0
+
+
+def test_polls_return_each_row_once(spark, scratch_dir):
+    seen = []
+    for top in (5, 100, 2000, 30000):
+        table = spark.range(1, top + 1).withColumnRenamed("id", "order_id")
+        seen += [r[0] for r in incrementing_poll(spark, table, "order_id", scratch_dir).collect()]
+    assert sorted(seen) == list(range(1, 30001))
+
+
+def test_mirror_replica_applies_later_deletes_and_ignores_older_rows(spark, sf_small, scratch_dir):
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    replica = MirrorReplica(spark, os.path.join(scratch_dir, "mirror"), "order_id")
+    for batch, part in enumerate((2, 0, 0, 1)):     # out of order, one part twice
+        assert replica.apply(batch, newest_records(topics.where(F.pmod("kafka_offset", F.lit(3)) == part), ORDERS))
+    assert not replica.apply(3, newest_records(topics, ORDERS))
+    wanted = current_rows(topics, ORDERS)
+    assert sorted(map(str, replica.read().select(*wanted.columns).collect())) == sorted(map(str, wanted.collect()))
 
 
 def test_view_releases_scratch_and_superseded_layers(spark, sf_small, scratch_dir):

@@ -13,8 +13,7 @@ from rowtide.functions.text import transcode
 from rowtide.plans import capture_queries as cq
 from rowtide.plans import journal_queries as jq
 from rowtide.plans import table_queries as tq
-from conftest import data_root
-from support import duck_over
+from support import data_root, duck_over
 
 
 def parsed(text):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import pytest
 
@@ -67,3 +68,13 @@ def test_latest_state_is_partially_aggregated(spark, sf_small):
 def test_journal_position_filter_reaches_the_scan(spark, sf_small):
     plan = plan_of(spark, cq.snapshot_then_changes_query(spark, sf_small))
     assert "GreaterThanOrEqual(seq," in plan
+
+
+def test_raw_records_are_decoded_before_any_shuffle(spark, sf_small):
+    topics = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    for distinct in (True, False):
+        for flat in eo.flat_streams(topics, distinct=distinct).values():
+            plan = flat._jdf.queryExecution().executedPlan().toString()
+            assert ("Exchange" in plan) == distinct
+            for shuffled in plan.split("Exchange")[:-1]:
+                assert "msg_value" not in shuffled      # printed above the scan: what reads the shuffle
