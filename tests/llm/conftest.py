@@ -1,14 +1,6 @@
-"""Helpers for the operators' tests: rows built in the test, with odd ones among them."""
-
-from __future__ import annotations
+"""Let Spark's Python workers import the library, from whatever folder the tests are started."""
 
 import os
 
-import pytest
-
-
-@pytest.fixture(scope="session", autouse=True)
-def workers_find_the_library():
-    """Spark's Python workers import the library from the repository."""
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    os.environ["PYTHONPATH"] = os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])
+ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
