@@ -64,18 +64,17 @@ def _gram(mark: str, text: Column, n: int):
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | str:
     """A model from a table of ``url`` and ``verdict`` (allow or block).
 
-    Of a table with more than ``rows`` addresses, about that many are used,
+    About ``rows`` different addresses are used at most, half of them for each verdict,
     chosen by a hash of the address. A table with one verdict gives that
     verdict, an empty one ``allow``.
     """
-    counts = dict(labelled.where("url is not null and verdict in ('allow', 'block')").groupBy("verdict").count().collect())
+    known = labelled.where("url is not null and verdict in ('allow', 'block')").select("url", "verdict").distinct()
+    counts = dict(known.groupBy("verdict").count().collect())
     if len(counts) < 2:
         return next(iter(counts), "allow")
-    share = min(1.0, rows / sum(counts.values()))
-    chosen = labelled.where("url is not null and verdict in ('allow', 'block')").where(
-        F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000))
-    if chosen.select("verdict").distinct().count() < 2:
-        chosen = labelled
+    share = {v: min(1_000_000, rows * 500_000 // n) for v, n in counts.items()}
+    chosen = known.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < F.when(
+        F.col("verdict") == "allow", share["allow"]).otherwise(share["block"]))
     features = chosen.select(_grams(host_of(F.col("url")), path_of(F.col("url"))).alias("grams"),
                              (F.col("verdict") == "block").cast("double").alias("label"))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
