@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.envelope import Field, field_column, fields_valid, parse_envelope
+from rowtide.functions.envelope import Field, deleted_flag, field_column, fields_valid, parse_envelope, record_key, \
+    spec_fields
+from rowtide.model import TableSpec
+from rowtide.sources.topics import topic_records
 
 CUSTOMER_FIELDS = [
     Field("customer_id", "CUSTOMER_ID", "bigint"),
@@ -61,11 +64,12 @@ def flatten_order_items(records: DataFrame) -> DataFrame:
     return flatten(records, ORDER_ITEM_FIELDS)
 
 
-def flatten_topics(records: DataFrame, streams: dict[str, tuple[str, list[Field]]]) -> DataFrame:
+def flatten_topics(records: DataFrame, streams: dict[str, tuple[str, list[Field]]],
+                   keep: list[str] | None = None) -> DataFrame:
     """Flatten records of several topics in one projection.
 
     ``streams`` maps a topic to (stream name, declared fields). The result has
-    ``stream``, the position columns and the union of all declared columns;
+    ``stream``, the columns ``keep`` (default: the position) and the union of all declared columns;
     a column a stream does not declare is NULL in its rows. Each record is
     parsed once, whatever its topic, so several streams cost one pass.
     """
@@ -87,5 +91,26 @@ def flatten_topics(records: DataFrame, streams: dict[str, tuple[str, list[Field]
             columns[f.column] = (F.when(topic == F.lit(t), expr) if prev is None
                                  else prev.when(topic == F.lit(t), expr))
     return (parsed.where(valid & topic.isin(list(streams)))
-                  .select(name.alias("stream"), *[F.col(c) for c in POSITION],
+                  .select(name.alias("stream"), *[F.col(c) for c in keep or POSITION],
                           *[c.alias(n) for n, c in columns.items()]))
+
+
+def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | None = None,
+                    distinct: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct records of a table's topic, typed: tombstones and fully decodable values.
+
+    ``key`` comes from the record key, as a replica matches deletes by record
+    key. Values that are not JSON or hold an invalid money encoding are left out.
+    ``distinct=True`` says ``topics`` is already de-duplicated, or that copies do
+    no harm; its columns ``keep`` can then stay.
+    """
+    fields = fields or spec_fields(spec)
+    records = (topics.where(F.col("topic") == F.lit(spec.topic())) if distinct
+               else topic_records(topics, spec.topic()))
+    parsed = parse_envelope(records)
+    usable = F.col("is_tombstone") | (F.col("is_decodable") & fields_valid(fields))
+    return parsed.where(usable).select(
+        "kafka_partition", "kafka_offset", record_key(spec.key.upper()).alias("key"),
+        *[F.when(~F.col("is_tombstone"), field_column(f)).alias(f.column) for f in fields],
+        F.when(~F.col("is_tombstone"), deleted_flag()).alias("deleted"),
+        F.col("is_tombstone").alias("tombstone"), *keep)

@@ -2,14 +2,13 @@
 
 ``row_number()`` over an unpartitioned window (or over a few huge groups, such
 as three topic partitions) pulls everything into one task. Here the sort key is
-cut into slices at approximate quantiles (a bounded list of boundaries, like
-the sample a range partitioner takes); rows are numbered inside their
-(group, slice) by an ordinary window, slice sizes are counted and turned into
-start numbers over that small table, and each row adds its slice's start.
+cut into buckets of fixed width; rows are numbered inside their (group, bucket)
+by an ordinary window, bucket sizes are counted and turned into start numbers
+over that small table, and each row adds its bucket's start.
 
-Slices come from the data, not from task ids, so the numbering is the same on
+Buckets come from the values, not from task ids, so the numbering is the same on
 every retry. The sort key must be unique within a group for the numbering to
-be deterministic.
+be deterministic; a bucket then holds ``width`` rows at most.
 """
 
 from __future__ import annotations
@@ -17,33 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def slice_of(column: str, bounds: list[float]):
-    """Index of the slice holding each value: the number of boundaries at or below it."""
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(column)))
-
-
-def quantile_bounds(df: DataFrame, column: str, slices: int, rel_error: float = 0.001) -> list[float]:
-    probs = [i / slices for i in range(1, slices)]
-    return sorted(set(df.approxQuantile(column, probs, rel_error))) if probs else []
+from rowtide.operators.sequence import DEFAULT_WIDTH, bucket_of
 
 
 def number_rows(df: DataFrame, order: str, group: list[str] | None = None, out: str = "row_num",
-                start: int = 1, slices: int | None = None) -> DataFrame:
-    """Add ``out``: the position of each row by ``order`` within ``group``, from ``start``."""
+                start: int = 1, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out``: the position of each row by the whole number ``order`` within ``group``, from ``start``."""
     group = group or []
-    if slices is None:
-        slices = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    staged = df.withColumn("__slice", slice_of(order, quantile_bounds(df, order, slices)))
-    counts = staged.groupBy(*group, "__slice").agg(F.count("*").alias("__n"))
-    earlier = (Window.partitionBy(*group) if group else Window).orderBy("__slice") \
+    staged = df.withColumn("__bucket", bucket_of(order, width))
+    counts = staged.groupBy(*group, "__bucket").agg(F.count("*").alias("__n"))
+    earlier = (Window.partitionBy(*group) if group else Window).orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select(*group, "__slice",
+    bases = counts.select(*group, "__bucket",
                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__base"))
-    inside = Window.partitionBy(*group, "__slice").orderBy(order)
+    inside = Window.partitionBy(*group, "__bucket").orderBy(order)
     return (staged.withColumn("__in", F.row_number().over(inside))
-                  .join(bases, [*group, "__slice"])
+                  .join(bases, [*group, "__bucket"])
                   .withColumn(out, F.col("__base") + F.col("__in") + F.lit(start - 1))
-                  .drop("__slice", "__in", "__base"))
+                  .drop("__bucket", "__in", "__base"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 DEFAULT_WIDTH = 1 << 16
 
 
-def _bucket(order: str, width: int):
+def bucket_of(order: str, width: int):
     # Integer division: positions such as journal sequence numbers exceed the
     # exact range of a double. Buckets stay contiguous ranges of positions.
     return F.expr(f"`{order}` div {int(width)}")
@@ -50,7 +50,7 @@ def _neighbour(df: DataFrame, group: list[str], order: str, values: list[str], w
     carried = [order] + [v for v in values if v != order]
     ordering = F.col(order).desc() if forward else F.col(order).asc()
     in_bucket = Window.partitionBy(*group, "__b").orderBy(ordering)
-    staged = df.withColumn("__b", _bucket(order, width))
+    staged = df.withColumn("__b", bucket_of(order, width))
     for c in carried:
         staged = staged.withColumn(f"__lag_{c}", F.lag(F.col(c)).over(in_bucket))
 
@@ -74,7 +74,7 @@ def _neighbour(df: DataFrame, group: list[str], order: str, values: list[str], w
 def max_before(df: DataFrame, group: list[str], order: str, value: str, out: str,
                width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows of the group with a lower ``order``."""
-    staged = df.withColumn("__b", _bucket(order, width))
+    staged = df.withColumn("__b", bucket_of(order, width))
     in_bucket = (Window.partitionBy(*group, "__b").orderBy(order)
                  .rowsBetween(Window.unboundedPreceding, -1))
     staged = staged.withColumn("__within", F.max(value).over(in_bucket))

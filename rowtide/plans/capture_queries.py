@@ -6,12 +6,12 @@ tables it names from ``data_dir``.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.model import CUSTOMERS, LANDED, ORDER_ITEMS, ORDERS, TOPIC_PARTITIONS, TableSpec
+from rowtide.model import CUSTOMERS, LANDED, ORDER_ITEMS, ORDERS, SOURCE_TABLES, TOPIC_PARTITIONS, TableSpec
 from rowtide.operators.capture import after_snapshot, image_json, keyed, rewrite_deletes, route, \
     snapshot_events, unwrap_new_state, with_tombstones
 from rowtide.operators.numbering import number_rows
@@ -19,6 +19,7 @@ from rowtide.operators.sequence import next_in_group
 from rowtide.operators.state import current_state, dedup_log, first_position_at_or_after
 from rowtide.session import new_run_folder
 from rowtide.sources.tables import read_table
+from rowtide.streaming.state import BatchState
 
 SNAPSHOT_INSTANT = "2026-03-02T00:00:00Z"
 
@@ -31,6 +32,14 @@ def _log(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return read_table(spark, data_dir, LANDED[spec.name][1])
 
 
+def _snaps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {s.name: _snap(spark, data_dir, s) for s in SOURCE_TABLES}
+
+
+def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {s.name: _log(spark, data_dir, s) for s in SOURCE_TABLES}
+
+
 def snapshot_position(changes: DataFrame, instant: str = SNAPSHOT_INSTANT) -> int | None:
     """The journal position of the snapshot: the first entry made after the instant.
 
@@ -58,7 +67,7 @@ def snapshot_scan(snapshots: dict[str, DataFrame]) -> DataFrame:
 
 def snapshot_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the three snapshot tables as a read event with its row as JSON."""
-    return snapshot_scan({s.name: _snap(spark, data_dir, s) for s in (CUSTOMERS, ORDERS, ORDER_ITEMS)})
+    return snapshot_scan(_snaps(spark, data_dir))
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, spec: TableSpec, from_position: int | None,
@@ -126,66 +135,80 @@ SNAPSHOT_THEN_CHANGES_SQL = _STATE_SQL.replace("{upto}", "NULL::BIGINT")
 AS_OF_STATE_SQL = _STATE_SQL.replace("{upto}", "min(seq)")
 
 
-def capture_records(snapshots: dict[str, DataFrame], logs: dict[str, DataFrame], prefix: str = "erp.APP.",
-                    partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def shared_position(logs: dict[str, DataFrame], instant: str = SNAPSHOT_INSTANT, strict: bool = True) -> int | None:
+    """The first journal position after (or at) an instant over all logs, which share one journal."""
+    times = [log.select("seq", "entry_ts") for log in logs.values()]
+    return first_position_at_or_after(reduce(DataFrame.unionByName, times), instant, strict=strict)
+
+
+def capture_records(snapshots: dict[str, DataFrame] | None, logs: dict[str, DataFrame], prefix: str = "erp.APP.",
+                    partitions: int = TOPIC_PARTITIONS, after: int | None = None) -> DataFrame:
     """Snapshot rows then distinct changes past the snapshot as unwrapped topic records.
 
-    A delete becomes its old row flagged deleted, followed by a tombstone. The
-    snapshot position is taken over all three logs, which share one journal.
+    A delete becomes its old row flagged deleted, followed by a tombstone. A later
+    run passes no snapshots, and in ``after`` the last position already captured.
     """
-    position = snapshot_position(
-        logs["CUSTOMERS"].select("seq", "entry_ts")
-        .unionByName(logs["ORDERS"].select("seq", "entry_ts"))
-        .unionByName(logs["ORDER_ITEMS"].select("seq", "entry_ts")))
+    position = shared_position(logs) if after is None else after + 1
     parts = []
     for spec in (CUSTOMERS, ORDERS, ORDER_ITEMS):
         topic = F.lit(prefix + spec.name)
-        snap = snapshots[spec.name]
         cols = spec.column_names
-        snap_img = F.struct(*[(F.col(c) if c in snap.columns else F.lit(None).cast(spec.type_of(c))).alias(c)
-                              for c in cols])
-        snap_rec = snap.select(topic.alias("topic"), F.col(spec.key).alias("key_id"),
-                               F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias("deleted"),
-                               F.lit(False).alias("tombstone"), image_json(snap_img, spec).alias("payload"),
-                               F.lit(None).cast("bigint").alias("__order"))
         changes = dedup_log(after_snapshot(logs[spec.name], position))
         tomb = with_tombstones(changes, spec, keep=True)
         img = F.struct(*[F.col(c) for c in cols])
-        change_rec = tomb.select(topic.alias("topic"), F.col("__key").alias("key_id"),
+        parts.append(tomb.select(topic.alias("topic"), F.col("__key").alias("key_id"),
                                  F.shiftright(F.col("order_key"), 1).alias("seq"),
                                  F.col("__deleted").alias("deleted"), F.col("tombstone"),
                                  F.when(~F.col("tombstone"), image_json(img, spec)).alias("payload"),
-                                 F.col("order_key").alias("__order"))
-        parts.append(snap_rec.unionByName(change_rec))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+                                 F.col("order_key").alias("__order")))
+        if snapshots is None:
+            continue
+        snap = snapshots[spec.name]
+        snap_img = F.struct(*[(F.col(c) if c in snap.columns else F.lit(None).cast(spec.type_of(c))).alias(c)
+                              for c in cols])
+        parts.append(snap.select(topic.alias("topic"), F.col(spec.key).alias("key_id"),
+                                 F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias("deleted"),
+                                 F.lit(False).alias("tombstone"), image_json(snap_img, spec).alias("payload"),
+                                 F.lit(None).cast("bigint").alias("__order")))
+    out = reduce(DataFrame.unionByName, parts)
     rk = F.to_json(F.struct(F.col("key_id").alias("K")))
     return out.withColumn("partition", F.pmod(F.xxhash64(F.col("topic"), rk), F.lit(partitions)).cast("int"))
 
 
-def write_capture_topics(records: DataFrame, root: str) -> str:
-    """One topic folder per table, partitioned, each key's records in journal order.
+CAPTURE_SCHEMA = ("run int, key_id bigint, seq bigint, deleted boolean, tombstone boolean, payload string, "
+                  "__order bigint, topic string, partition int")
+
+
+def capture_run(spark: SparkSession, snapshots: dict[str, DataFrame], logs: dict[str, DataFrame], root: str) -> None:
+    """One run of the capture job, appended to the topics under ``root``.
 
-    Also records the last journal position written, so a restart resumes after it.
+    The first run writes the snapshots and the changes after them; each later one
+    continues behind the last journal position written. A run counts once its
+    marker, which holds that position, is in place, so a run that was cut short
+    is done again without doubles.
     """
-    path = os.path.join(root, "topics")
+    state = BatchState(spark, root)
+    last = state.last()
+    run, position = (last["batch"] + 1, last["tables"]["position"]) if last else (1, None)
+    records = capture_records(None if last else snapshots, logs, after=position).withColumn("run", F.lit(run))
     # Ranges of the journal order go to one task each, so a key's records stand in order over all files.
     order = ["topic", "partition", F.col("__order").asc_nulls_first()]
-    (records.repartitionByRange(*order).sortWithinPartitions(*order)
-            .write.mode("append").partitionBy("topic", "partition").parquet(path))
-    written = records.sparkSession.read.schema(records.schema).parquet(path)
-    written.agg(F.max("seq").alias("last_seq")).write.mode("append").json(os.path.join(root, "position"))
-    return path
+    path = state.write_partitioned("topics", records.repartitionByRange(*order).sortWithinPartitions(*order),
+                                   "topic", "partition")
+    top = spark.read.schema(CAPTURE_SCHEMA).parquet(path).agg(F.max("seq")).first()[0]
+    state.commit(run, {"position": position if top is None else top}, output=path)
+
+
+def captured_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all capture runs; ``run`` and ``__order`` give each key's order."""
+    return spark.read.schema(CAPTURE_SCHEMA).option("basePath", f"{root}/topics").parquet(*BatchState(spark, root).outputs())
 
 
 def capture_to_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole capture job: snapshot plus changes as records on one topic per table."""
-    specs = (CUSTOMERS, ORDERS, ORDER_ITEMS)
-    records = capture_records({s.name: _snap(spark, data_dir, s) for s in specs},
-                              {s.name: _log(spark, data_dir, s) for s in specs})
     root = new_run_folder(spark, "capture")
-    path = write_capture_topics(records, root)
-    return spark.read.parquet(path).select("topic", "key_id", "seq", "partition", "deleted", "tombstone",
-                                           "payload")
+    capture_run(spark, _snaps(spark, data_dir), _logs(spark, data_dir), root)
+    return captured_topics(spark, root).select("topic", "key_id", "seq", "partition", "deleted", "tombstone", "payload")
 
 
 # ---------------------------------------------------------------------------
@@ -297,10 +320,6 @@ def all_changes(logs: dict[str, DataFrame]) -> DataFrame:
     return dedup_log(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
 
-def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {s.name: _log(spark, data_dir, s) for s in (CUSTOMERS, ORDERS, ORDER_ITEMS)}
-
-
 def outbox_events(logs: dict[str, DataFrame]) -> DataFrame:
     """One event per source transaction listing its changes across the three tables in order."""
     changes = all_changes(logs)

@@ -16,12 +16,13 @@ from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_
     parse_envelope, record_key, spec_fields
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 from rowtide.operators.enrich import ENRICHED_COLUMNS
-from rowtide.plans.enriched_orders import capture_records, flat_streams, keyed_table, orders_aggregated_view
+from rowtide.operators.flatten import decoded_records
+from rowtide.plans.enriched_orders import flat_streams, keyed_table, orders_aggregated_view
 from rowtide.plans.topic_queries import FIELD_ARRAY
 from rowtide.session import new_run_folder
 from rowtide.sinks import mqtt
 from rowtide.sinks.replica import FileReplica, MirrorReplica, add_columns_sql, create_table_sql, history_rows, \
-    newest_rows, tombstone_summary
+    last_tombstones, newest_rows
 from rowtide.sinks.topics import row_json, write_json_topic
 from rowtide.sources.tables import table_path
 from rowtide.sources.topics import distinct_records, include_topics, read_topics, topic_records
@@ -31,26 +32,6 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topics(spark, table_path(data_dir, "topic_messages"))
 
 
-def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | None = None,
-                    distinct: bool = False) -> DataFrame:
-    """Distinct records of a table's topic, typed: tombstones and fully decodable values.
-
-    ``key`` comes from the record key, as a replica matches deletes by record
-    key. Values that are not JSON or hold an invalid money encoding are left out.
-    ``distinct=True`` says ``topics`` is already de-duplicated.
-    """
-    fields = fields or spec_fields(spec)
-    records = (topics.where(F.col("topic") == F.lit(spec.topic())) if distinct
-               else topic_records(topics, spec.topic()))
-    parsed = parse_envelope(records)
-    usable = F.col("is_tombstone") | (F.col("is_decodable") & fields_valid(fields))
-    return parsed.where(usable).select(
-        "kafka_partition", "kafka_offset", record_key(spec.key.upper()).alias("key"),
-        *[F.when(~F.col("is_tombstone"), field_column(f)).alias(f.column) for f in fields],
-        F.when(~F.col("is_tombstone"), deleted_flag()).alias("deleted"),
-        F.col("is_tombstone").alias("tombstone"))
-
-
 # ---------------------------------------------------------------------------
 # Replicas
 
@@ -80,14 +61,15 @@ def replicate_customers_history_query(spark: SparkSession, data_dir: str) -> Dat
 
 
 def jdbc_delete_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item keys a tombstone deletes from the replica, with the last tombstone's offset."""
-    records = topic_records(_topics(spark, data_dir), ORDER_ITEMS.topic()).select(
-        "kafka_partition", "kafka_offset", record_key("ITEM_ID").alias("item_id"),
-        F.col("msg_value").isNull().alias("tombstone"))
-    summary = tombstone_summary(records, "item_id")
-    root = new_run_folder(spark, "item_deletes")
-    summary.select("item_id").write.mode("append").parquet(os.path.join(root, "delete_keys"))
-    return summary
+    """Item keys that a tombstone deletes from the items replica, and the rows each key has left there."""
+    topics = _topics(spark, data_dir)
+    replica = FileReplica(spark, os.path.join(new_run_folder(spark, "items_replica"), "ITEMSINK"))
+    replica.apply(0, history_rows(decoded_records(topics, ORDER_ITEMS), "key").drop("deleted", "tombstone"))
+    left = replica.read().groupBy("key").agg(F.count("*").alias("rows_after"))
+    return last_tombstones(decoded_records(topics.where(F.col("msg_value").isNull()), ORDER_ITEMS, distinct=True), "key") \
+        .join(left, "key", "left") \
+        .select(F.col("key").alias("item_id"), F.col("__last_tomb.kafka_offset").alias("last_tombstone_offset"),
+                F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
 
 
 def jdbc_upsert_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,12 +180,16 @@ WHERE NOT r.tombstone AND (lt.last IS NULL OR r.kafka_partition * 1000000000000
 JDBC_DELETE_SINK_SQL = """
 WITH rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, msg_value FROM topic_messages
              WHERE topic = 'erp.APP.ORDER_ITEMS'),
-r AS (SELECT kafka_partition * 1000000000000 + kafka_offset AS pos, kafka_offset, msg_value IS NULL AS tombstone,
+t AS (SELECT *, kafka_partition * 1000000000000 + kafka_offset AS pos, msg_value IS NULL AS tombstone,
+             CASE WHEN json_valid(msg_value) THEN json_extract(msg_value, '$.payload') END AS payload,
              TRY_CAST(json_extract_string(msg_key, '$.ITEM_ID') AS BIGINT) AS item_id FROM rec),
+r AS (SELECT *, json_type(payload) = 'OBJECT' AND (json_type(payload, '$.UNIT_PRICE') IS DISTINCT FROM 'VARCHAR'
+               OR coalesce(octet_length(try(from_base64(json_extract_string(payload, '$.UNIT_PRICE')))), 0)
+                  BETWEEN 1 AND 8) AS readable FROM t),
 lt AS (SELECT item_id, max(pos) AS last, arg_max(kafka_offset, pos) AS last_offset FROM r WHERE tombstone
        GROUP BY item_id)
 SELECT lt.item_id, lt.last_offset AS last_tombstone_offset,
-       (SELECT count(*) FROM r WHERE r.item_id = lt.item_id AND NOT r.tombstone AND r.pos > lt.last) AS rows_after
+       (SELECT count(*) FROM r WHERE r.item_id = lt.item_id AND r.readable AND r.pos > lt.last) AS rows_after
 FROM lt
 """
 
@@ -249,48 +235,50 @@ def sink_auto_create_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cols
 
 
-def sink_schema_evolution(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
-    """Columns to add as new record fields appear, and type changes to reject."""
-    parsed = parse_envelope(topic_records(topics, spec.topic())).where(F.col("is_decodable"))
-    schemas = parsed.select(F.to_json(F.try_variant_get(F.col(DOC), "$.schema", "variant")).alias("s"),
-                            F.struct("kafka_offset", "kafka_partition").alias("pos"))
-    first_seen = schemas.groupBy("s").agg(F.min("pos").alias("pos"))
-    fields = first_seen.select("pos", F.explode(F.try_variant_get(F.try_parse_json("s"), "$.fields", FIELD_ARRAY))
-                               .alias("f")).where(F.col("f.field") != "__deleted")
-    per_type = fields.groupBy(F.col("f.field").alias("field"), F.col("f.type").alias("type")) \
-                     .agg(F.min("pos").alias("pos"))
-    base = first_seen.agg(F.min("pos")).first()[0]
-    if base is None:
-        return fields.where(F.lit(False)).select(F.col("f.field").alias("field"), F.lit("").alias("action"),
-                                      F.lit(0).cast("bigint").alias("first_offset"), F.col("f.type").alias("new_type"))
-    base_pos = F.struct(F.lit(base[0]).cast("bigint").alias("kafka_offset"),
-                        F.lit(base[1]).cast("int").alias("kafka_partition"))
-    per_field = per_type.groupBy("field").agg(F.min("pos").alias("field_pos"),
-                                              F.min_by("type", F.col("pos")).alias("first_type"))
-    j = per_type.join(per_field, "field")
-    action = (F.when(F.col("type") != F.col("first_type"), F.lit("type_change"))
-               .when(F.col("field_pos") > base_pos, F.lit("add_column")))
-    out = j.withColumn("action", action).where(F.col("action").isNotNull())
-    return (out.groupBy("field", "action")
-               .agg(F.min_by(F.struct(F.col("pos.kafka_offset").alias("o"), F.col("type").alias("t")), F.col("pos"))
-                    .alias("first"))
-               .select("field", "action", F.col("first.o").alias("first_offset"), F.col("first.t").alias("new_type")))
+def schema_versions(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
+    """Every schema of a topic's decodable records with its first position; a few rows."""
+    parsed = parse_envelope(topic_records(topics, spec.topic(), dedup=False)).where(F.col("is_decodable"))
+    return parsed.groupBy(F.to_json(F.try_variant_get(F.col(DOC), "$.schema", "variant")).alias("schema")).agg(
+        F.min(F.struct("kafka_offset", "kafka_partition")).alias("pos"))
+
+
+def sink_schema_evolution(versions: DataFrame) -> DataFrame:
+    """Columns to add as new record fields appear, and type changes to reject.
+
+    ``versions`` are the :func:`schema_versions` of a topic. ``sql_type`` is the
+    replica's type for the field.
+    """
+    fields = versions.select("pos", F.min("pos").over(Window.partitionBy(F.lit(0))).alias("base"), F.explode(
+        F.try_variant_get(F.try_parse_json("schema"), "$.fields", FIELD_ARRAY)).alias("f")).where("f.field <> '__deleted'")
+    typed = fields.select("pos", "base", F.col("f.field").alias("field"), F.col("f.type").alias("new_type"),
+                          sql_type(F.col("f.type"), F.col("f.name"), F.col("f.parameters")).alias("sql_type"))
+    seen = Window.partitionBy("field")
+    first_type = F.min_by("new_type", "pos").over(seen)
+    action = F.when(F.col("new_type") != first_type, "type_change").when(F.min("pos").over(seen) > F.col("base"), "add_column")
+    first = F.min_by(F.struct(F.col("pos.kafka_offset").alias("first_offset"), "new_type", "sql_type"), "pos")
+    return typed.withColumn("action", action).where("action is not null").groupBy("field", "action").agg(
+        first.alias("r")).select("field", "action", "r.*")
 
 
 def sink_schema_evolution_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema changes of the orders topic; the ALTER statements for new columns are written.
+    """Schema changes of the orders topic; a replica gains the new columns before the records are written to it.
 
-    The result has one row per new field or type change (a handful), so it is
-    collected to build the statements; type changes are reported, not applied.
+    There is one row per new field or type change, so they are collected to build
+    the statements; type changes are reported, not applied.
     """
-    evolution = sink_schema_evolution(_topics(spark, data_dir))
-    adds = [(r.field, SQL_TYPES.get(r.new_type, "VARCHAR")) for r in evolution.collect()
-            if r.action == "add_column"]
-    statements = add_columns_sql("ORDSINK", adds)
     root = new_run_folder(spark, "sink_schema_evolution")
-    spark.createDataFrame([(s,) for s in statements], "ddl string").write.mode("append") \
-         .text(os.path.join(root, "alter"))
-    return evolution
+    topics = _topics(spark, data_dir)
+    path = os.path.join(root, "versions")
+    schema_versions(topics).write.parquet(path)
+    evolution = sink_schema_evolution(spark.read.parquet(path))
+    added = {r.field.lower(): r.sql_type for r in evolution.where("action = 'add_column'").collect()}
+    spark.createDataFrame([(s,) for s in add_columns_sql("ORDSINK", list(added.items()))], "ddl string").write.text(
+        os.path.join(root, "alter"))
+    replica = FileReplica(spark, os.path.join(root, "ORDSINK"))
+    replica.create_if_missing(", ".join(f"{c} {t}" for c, t in ORDERS.columns if c not in added))
+    replica.add_columns([(c, ORDERS.type_of(c)) for c in added if c in ORDERS.column_names])
+    replica.apply(0, history_rows(decoded_records(topics, ORDERS), "key").select(*ORDERS.column_names))
+    return evolution.drop("sql_type")
 
 
 SINK_AUTO_CREATE_SQL = """
@@ -354,9 +342,7 @@ def mqtt_messages(topics: DataFrame, routes: dict[str, str] | None = None) -> Da
 
 def mqtt_publish_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every capture record to its route (QoS 1, per-key order) and read back what was sent."""
-    factory = mqtt.RecordingClientFactory(os.path.join(new_run_folder(spark, "mqtt"), "published"))
-    mqtt.publish(mqtt_messages(_topics(spark, data_dir)), factory, qos=1)
-    sent = factory.read(spark).dropDuplicates(["target", "kafka_partition", "kafka_offset"])
+    sent = mqtt.publish(mqtt_messages(_topics(spark, data_dir)), os.path.join(new_run_folder(spark, "mqtt"), "receipts"))
     return sent.select("target", "kafka_partition", "kafka_offset", F.col("key").alias("msg_key"), "payload")
 
 
@@ -367,13 +353,10 @@ def mqtt_publish_aggregates_query(spark: SparkSession, data_dir: str) -> DataFra
                            F.to_json(F.struct("order_id", "item_id")).alias("key"),
                            row_json(ENRICHED_COLUMNS).alias("payload"),
                            F.lit(0).alias("kafka_partition"), F.lit(0).cast("bigint").alias("kafka_offset"))
-    factory = mqtt.RecordingClientFactory(os.path.join(new_run_folder(spark, "mqtt_aggregates"), "published"))
-    mqtt.publish(messages, factory, qos=1)
-    sent = factory.read(spark)
+    sent = mqtt.publish(messages, os.path.join(new_run_folder(spark, "mqtt_aggregates"), "receipts"))
     ids = F.from_json("payload", "order_id bigint, item_id bigint")
     return (sent.select("target", ids.alias("i"), F.col("payload").alias("message"))
-                .select("target", "i.order_id", "i.item_id", "message")
-                .dropDuplicates(["target", "order_id", "item_id", "message"]))
+                .select("target", "i.order_id", "i.item_id", "message"))
 
 
 # ---------------------------------------------------------------------------
@@ -395,24 +378,25 @@ ITEM_STRUCT = "struct<item_id:bigint,sku:string,qty:int,unit_price:decimal(12,2)
 CUSTOMER_STRUCT = "struct<customer_id:bigint,name:string,email:string>"
 
 
-def newest_records(topics: DataFrame, spec: TableSpec, distinct: bool = False) -> DataFrame:
-    """Each key's newest usable record with its position, deletes included."""
-    records = decoded_records(topics, spec, distinct=distinct)
+def newest_records(topics: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's newest usable record with its position, deletes included; copies change nothing."""
+    records = decoded_records(topics, spec, distinct=True)
     keyed = records.withColumn(spec.key, F.coalesce(F.col("key"), F.col(spec.key)))
     return newest_rows(keyed, spec.key, list(spec.column_names))
 
 
-def current_rows(topics: DataFrame, spec: TableSpec, distinct: bool = False) -> DataFrame:
+def current_rows(topics: DataFrame, spec: TableSpec) -> DataFrame:
     """Whole payload of each key's newest usable record; deleted keys removed."""
-    return newest_records(topics, spec, distinct).where(~F.col("gone")).drop("position", "gone")
+    return newest_records(topics, spec).where(~F.col("gone")).drop("position", "gone")
 
 
-def business_events(topics: DataFrame) -> DataFrame:
-    """Current orders folded with their customer and items, plus the order's own customer id."""
-    records = capture_records(topics)
-    orders = current_rows(records, ORDERS, distinct=True)
-    customers = current_rows(records, CUSTOMERS, distinct=True)
-    items = current_rows(records, ORDER_ITEMS, distinct=True)
+def order_business_event(topics: DataFrame) -> DataFrame:
+    """Each current order with its current customer and items in one nested row.
+
+    Items are sorted by item id; an order without items has an empty list, and
+    an unknown customer gives a NULL customer.
+    """
+    orders, customers, items = (current_rows(topics, spec) for spec in (ORDERS, CUSTOMERS, ORDER_ITEMS))
     per_order = (items.where(F.col("order_id").isNotNull())
                       .groupBy("order_id")
                       .agg(F.sort_array(F.collect_list(F.struct("item_id", "sku", "qty", "unit_price")))
@@ -420,33 +404,25 @@ def business_events(topics: DataFrame) -> DataFrame:
     cust = customers.select(F.col("customer_id"), F.struct("customer_id", "name", "email").alias("customer"))
     return (orders.join(cust, "customer_id", "left")
                   .join(per_order, "order_id", "left")
-                  .select("order_id", "customer_id", "status", "order_date", "total_amount",
-                          F.col("customer").cast(CUSTOMER_STRUCT).alias("customer"),
+                  .select("order_id", "status", "order_date", "total_amount", F.col("customer").cast(CUSTOMER_STRUCT).alias("customer"),
                           F.coalesce(F.col("items"), F.array().cast(f"array<{ITEM_STRUCT}>")).alias("items")))
 
 
-def order_business_event(topics: DataFrame) -> DataFrame:
-    """Each current order with its current customer and items in one nested row.
-
-    The three topics share one de-duplicated frame (one scan, one shuffle).
-    Items are sorted by item id; an order without items has an empty list, and
-    an unknown customer gives a NULL customer.
-    """
-    return business_events(topics).drop("customer_id")
-
-
 def order_business_event_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current order folded with its customer and items into one nested row."""
     return order_business_event(_topics(spark, data_dir))
 
 
 def customer_order_summary(topics: DataFrame) -> DataFrame:
-    """Per customer id of a current order: order count, exact sum of stored totals, items."""
-    return (business_events(topics).where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("orders"),
-                 F.sum("total_amount").cast("decimal(22,2)").alias("total"),
-                 F.sum(F.size("items")).cast("bigint").alias("items")))
+    """Per customer id of a current order: order count, exact sum of stored totals, items.
+
+    Items are counted per order first, so one number per order meets the orders.
+    """
+    items = current_rows(topics, ORDER_ITEMS).groupBy("order_id").agg(F.count("*").alias("n"))
+    orders = current_rows(topics, ORDERS).where(F.col("customer_id").isNotNull())
+    return orders.join(items, "order_id", "left").groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(22,2)").alias("total"),
+        F.sum(F.coalesce("n", F.lit(0))).alias("items"))
 
 
 def customer_order_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +452,7 @@ b AS (SELECT *, CASE WHEN mt = 'VARCHAR' THEN try(from_base64(ms)) END AS mb FRO
 r AS (
   SELECT topic, kafka_partition * 1000000000000 + kafka_offset AS pos, tombstone, msg_key, msg_value,
          CASE WHEN tombstone OR topic = 'erp.APP.CUSTOMERS' THEN NULL
-              WHEN mt = 'VARCHAR' THEN
+              WHEN mt = 'VARCHAR' AND octet_length(mb) BETWEEN 1 AND 8 THEN
                 CAST(CAST((('0x' || hex(mb))::HUGEINT - CASE WHEN substr(hex(mb), 1, 1) >= '8'
                       THEN (1::HUGEINT << (8 * octet_length(mb))) ELSE 0 END) AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2))
               ELSE TRY_CAST(ms AS DECIMAL(12,2)) END AS money,
@@ -530,3 +506,11 @@ SELECT customer_id, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2))
        CAST(sum(len(items)) AS BIGINT) AS items
 FROM ev WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+# Here an order's stored total plays no part, so a broken one does not make its record unreadable.
+CURRENT_ORDERS_VIEW_SQL = _CURRENT_ROWS_SQL.replace(
+    "(decodable AND (topic = 'erp.APP.CUSTOMERS' OR", "(decodable AND (topic <> 'erp.APP.ORDER_ITEMS' OR") + """
+SELECT o.order_id, o.customer_id, c.name AS customer_name, c.email AS customer_email, o.order_date, o.status,
+       i.item_id, i.sku AS product, i.qty AS quantity, CAST(i.unit_price AS DOUBLE) AS price
+FROM o LEFT JOIN c ON c.customer_id = o.customer_id LEFT JOIN i ON i.order_id = o.order_id
+"""

@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
@@ -28,10 +29,10 @@ from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_o
 from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, POSITION, \
     flatten_customers, flatten_order_items, flatten_orders, flatten_topics
 from rowtide.operators.state import latest_by_offset
-from rowtide.sinks.topics import key_json, read_topic_folder, row_json, topic_path, write_json_topic, write_typed_topic
+from rowtide.sinks.topics import key_json, publish_topics, read_topic_folder, row_json, topic_path, write_json_topic, write_typed_topic
 from rowtide.session import new_run_folder
 from rowtide.sources.tables import table_path
-from rowtide.sources.topics import distinct_positions, distinct_records, include_topics, read_topics
+from rowtide.sources.topics import distinct_positions, include_topics, read_topics
 
 STREAM_TOPICS = {"customers": "CUSTOMERS_STREAM", "orders": "ORDERS_STREAM", "items": "ORDER_ITEMS_STREAM"}
 TABLE_TOPICS = {"customers": "CUSTOMERS_TABLE", "orders": "ORDERS_TABLE", "items": "ORDER_ITEMS_TABLE"}
@@ -67,12 +68,6 @@ STREAM_COLUMNS = {
 }
 
 
-def capture_records(topics: DataFrame, prefix: str = "erp", schema: str = "APP") -> DataFrame:
-    """Distinct records of the three capture topics: one scan and one shuffle for all."""
-    return distinct_records(include_topics(topics, list(stream_specs(prefix, schema))),
-                            ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
-
-
 def flat_streams(topics: DataFrame, prefix: str = "erp", schema: str = "APP", distinct: bool = True) -> dict[str, DataFrame]:
     """The three flat streams, each landed record once.
 
@@ -165,6 +160,40 @@ def run_pipeline(spark: SparkSession, topics: DataFrame, root: str) -> DataFrame
     return read_enriched(spark, root)
 
 
+def publish_derived_topics(spark: SparkSession, topics: DataFrame, root: str, brokers: str | None = None) -> DataFrame:
+    """All seven derived streams and tables as keyed records of their topics.
+
+    The flat streams are written once and everything else is derived from them.
+    A stream's records keep the key of their source record.
+    """
+    keep = [*POSITION, "msg_key"]
+    flat = distinct_positions(flatten_topics(topics, stream_specs(), keep), ["stream", *POSITION])
+    path = os.path.join(root, "streams")
+    flat.write.mode("errorifexists").partitionBy("stream").parquet(path)
+    written = spark.read.schema(flat.schema).parquet(path)
+    flats = {n: written.where(F.col("stream") == t).select(*keep, *STREAM_COLUMNS[n]) for n, t in STREAM_TOPICS.items()}
+    tables = keyed_tables(flats)
+    enriched = enrich_orders(tables["orders"], tables["customers"], tables["items"])
+
+    def records(rows: DataFrame, topic: str, key: Column, columns: list[str], position: tuple = (0, 0)) -> DataFrame:
+        place = [p if isinstance(p, Column) else F.lit(p) for p in position]
+        return rows.select(F.lit(topic).alias("topic"), key.alias("record_key"), row_json(columns).alias("value"),
+                           place[0].cast("int").alias("kafka_partition"), place[1].cast("bigint").alias("kafka_offset"))
+
+    parts = [records(flats[n], t, F.col("msg_key"), STREAM_COLUMNS[n], tuple(F.col(c) for c in POSITION))
+             for n, t in STREAM_TOPICS.items()]
+    parts += [records(tables[n], t, F.col(REDUCERS[n].key).cast("string"), [REDUCERS[n].key, *REDUCERS[n].columns])
+              for n, t in TABLE_TOPICS.items()]
+    parts.append(records(enriched, RESULT_TOPIC, row_json(["order_id", "item_id"]), ENRICHED_COLUMNS))
+    everything = reduce(DataFrame.unionByName, parts)
+    if brokers:
+        publish_topics(everything, POSITION, brokers=brokers)
+        return everything
+    out = os.path.join(root, "topics")
+    publish_topics(everything, POSITION, out)
+    return spark.read.schema(everything.withColumn("partition", F.lit(0)).schema).parquet(out)
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed tables. Each reads ``topic_messages`` and
 # writes the topics of its stage under a fresh run folder.
@@ -173,6 +202,12 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topics(spark, table_path(data_dir, "topic_messages"))
 
 
+def publish_derived_topics_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment job's seven derived topics, published record by record."""
+    root = new_run_folder(spark, "derived_topics")
+    return publish_derived_topics(spark, _topics(spark, data_dir), root).select("topic", "record_key", "value")
+
+
 def _flat_query(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One flat stream written to its topic folder and read back."""
     root = new_run_folder(spark, STREAM_TOPICS[name].lower())

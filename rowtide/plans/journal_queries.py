@@ -80,14 +80,6 @@ FROM k WHERE created
 WATERMARK_DELAY_US = 10 * 60 * 1_000_000
 
 
-def position_width(changes: DataFrame, buckets: int = 4096, position: str = "seq") -> int:
-    """A bucket width that cuts the journal's position range into about ``buckets`` pieces."""
-    lo, hi = changes.agg(F.min(position), F.max(position)).first()
-    if lo is None:
-        return 1
-    return max(1, -(-(hi - lo + 1) // buckets))
-
-
 def change_rate_per_minute(logs: dict[str, DataFrame]) -> DataFrame:
     """Changes per one-minute event-time window, table and op, late rows dropped by watermark.
 
@@ -97,9 +89,7 @@ def change_rate_per_minute(logs: dict[str, DataFrame]) -> DataFrame:
     position buckets, so no single task sees the whole journal.
     """
     changes = all_changes(logs)
-    width = position_width(changes)
-    seen = max_before(changes.withColumn("__all", F.lit(0)), ["__all"], "seq", "entry_ts", "__seen",
-                      width=width)
+    seen = max_before(changes.withColumn("__all", F.lit(0)), ["__all"], "seq", "entry_ts", "__seen")
     on_time = seen.where(F.col("__seen").isNull() |
                          (F.unix_micros("entry_ts") >= F.unix_micros("__seen") - F.lit(WATERMARK_DELAY_US)))
     return (on_time.groupBy(F.window("entry_ts", "1 minute").start.alias("window_start"), "source_table", "op")

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.model import ORDERS
-from rowtide.plans.delivery_queries import decoded_records
+from rowtide.operators.flatten import decoded_records
+from rowtide.plans.delivery_queries import newest_records
 from rowtide.session import new_run_folder
+from rowtide.sinks.replica import MirrorReplica
 from rowtide.sources.topics import read_topics_stream
-from rowtide.streaming.pipelines import EnrichedOrdersView, KeyedTableSink, ReplicaStream, change_rate_stream, \
-    flatten_stream, latest_stream, run_foreach_batch, run_to_folder
+from rowtide.streaming.pipelines import CurrentOrdersView, EnrichedOrdersView, KeyedTableSink, ReplicaStream, \
+    change_rate_stream, flatten_stream, latest_stream, run_foreach_batch, run_to_folder
 
 TOPIC_FILE = "topic_messages.parquet"
 
@@ -54,9 +56,10 @@ def stream_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_latest(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_latest"))
 
 
-def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str) -> EnrichedOrdersView:
-    """Run (or resume) the maintained view; state and checkpoint live under ``root``."""
-    view = EnrichedOrdersView(spark, os.path.join(root, "state"))
+def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str,
+                           kind: type[EnrichedOrdersView] = EnrichedOrdersView) -> EnrichedOrdersView:
+    """Run (or resume) a maintained view; state and checkpoint live under ``root``."""
+    view = kind(spark, os.path.join(root, "state"))
     run_foreach_batch(stream, view, os.path.join(root, "checkpoint")).awaitTermination()
     return view
 
@@ -67,6 +70,26 @@ def stream_enriched_orders_query(spark: SparkSession, data_dir: str) -> DataFram
     return stream_enriched_orders(spark, topic_stream(spark, data_dir), root).view()
 
 
+def stream_current_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched view of the orders that exist now: deleted orders, items and customers leave it."""
+    root = new_run_folder(spark, "stream_current_orders")
+    return stream_enriched_orders(spark, topic_stream(spark, data_dir), root, CurrentOrdersView).view()
+
+
+def stream_mirror(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """The orders mirror replica after a stream's records, written batch by batch."""
+    replica = MirrorReplica(spark, os.path.join(root, "ORDMIRROR"), "order_id")
+    run_foreach_batch(stream.where(F.col("topic") == ORDERS.topic()),
+                      lambda batch, batch_id: replica.apply(batch_id, newest_records(batch, ORDERS)) and None,
+                      os.path.join(root, "checkpoint")).awaitTermination()
+    return replica.read().select(*ORDERS.column_names)
+
+
+def stream_mirror_replica_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per live order, kept up to date by a stream; deletes and replayed batches are honoured."""
+    return stream_mirror(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_mirror"))
+
+
 def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     sink = ReplicaStream(spark, os.path.join(root, "ORDSINK"), lambda b: decoded_records(b, ORDERS))
     run_foreach_batch(stream.where(F.col("topic") == ORDERS.topic()), sink,

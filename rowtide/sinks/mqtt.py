@@ -8,19 +8,22 @@ across tasks; a very hot key bounds the time of the task that holds it.
 Delivery is at least once (QoS 1): a retried task may publish a message again,
 which consumers must tolerate.
 
+Every message that the broker has acknowledged becomes a receipt, which Spark
+writes to a shared folder: a lost task's receipts are written again by its
+successor and counted once.
+
 ``PahoClientFactory`` talks to a broker when the ``paho-mqtt`` package is
-installed. ``RecordingClientFactory`` writes each published message as a JSON
-line to a folder (one file per task attempt), so a job's deliveries can be
-read back and checked with Spark.
+installed. ``DryRunClient`` sends nothing and acknowledges everything, so a job
+can be checked by its receipts.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # Capture topic -> MQTT route, and the route of the enriched orders view.
 ROUTES = {
@@ -30,46 +33,41 @@ ROUTES = {
 }
 AGGREGATES_ROUTE = "orders/aggregates"
 
-MESSAGE_SCHEMA = "target string, key string, payload string, kafka_partition int, kafka_offset bigint"
-
-
-class RecordingClient:
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self._file = open(os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
+RECEIPT_SCHEMA = ("target string, key string, payload string, kafka_partition int, kafka_offset bigint, "
+                  "sent_no bigint")
 
-    def publish(self, target: str, payload: str, key: str | None, qos: int, meta: dict) -> None:
-        self._file.write(json.dumps({"target": target, "key": key, "payload": payload, **meta},
-                                    ensure_ascii=False) + "\n")
-
-    def close(self) -> None:
-        self._file.flush()
-        self._file.close()
 
+class DryRunClient:
+    """Takes messages without sending them."""
 
-class RecordingClientFactory:
-    """Clients that append published messages to JSON-lines files in ``folder``."""
+    def publish(self, target: str, payload: str, qos: int) -> None:
+        pass
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def wait(self) -> None:
+        """Return once every message published so far is acknowledged."""
 
-    def __call__(self) -> RecordingClient:
-        return RecordingClient(self.folder)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).json(self.folder)
+    def close(self) -> None:
+        pass
 
 
 class PahoClient:
-    def __init__(self, host: str, port: int, client_id: str | None):
+    """A broker connection; messages stay in flight together until :meth:`wait`."""
+
+    def __init__(self, host: str, port: int):
         import paho.mqtt.client as mqtt
 
-        self._client = mqtt.Client(client_id=client_id or f"rowtide-{uuid.uuid4().hex[:8]}")
+        self._client = mqtt.Client(client_id=f"rowtide-{uuid.uuid4().hex[:8]}")
         self._client.connect(host, port)
         self._client.loop_start()
+        self._in_flight: list = []
+
+    def publish(self, target: str, payload: str, qos: int) -> None:
+        self._in_flight.append(self._client.publish(target, payload, qos=qos))
 
-    def publish(self, target: str, payload: str, key: str | None, qos: int, meta: dict) -> None:
-        self._client.publish(target, payload, qos=qos).wait_for_publish()
+    def wait(self) -> None:
+        for message in self._in_flight:
+            message.wait_for_publish()
+        self._in_flight.clear()
 
     def close(self) -> None:
         self._client.loop_stop()
@@ -84,25 +82,33 @@ class PahoClientFactory:
         self.port = port
 
     def __call__(self) -> PahoClient:
-        return PahoClient(self.host, self.port, None)
+        return PahoClient(self.host, self.port)
 
 
-def publish(messages: DataFrame, client_factory, qos: int = 1) -> None:
+def publish(messages: DataFrame, receipts: str, client_factory: Callable = DryRunClient, qos: int = 1) -> DataFrame:
     """Publish ``target, key, payload`` rows, keeping each key's order by position.
 
     ``messages`` also carries ``kafka_partition`` and ``kafka_offset``; rows of
-    one (target, key) are published by a single task in that order.
+    one (target, key) are published by a single task in that order. Returns the
+    receipts written to the folder ``receipts``; ``sent_no`` counts a task's
+    messages in the order sent.
     """
-    ordered = (messages.repartition("target", "key")
+    columns = ["target", "key", "payload", "kafka_partition", "kafka_offset"]
+    ordered = (messages.select(*columns).repartition("target", "key")
                        .sortWithinPartitions("target", "key", "kafka_partition", "kafka_offset"))
 
-    def send(rows):
-        client = client_factory()
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client, sent = client_factory(), 0
         try:
-            for r in rows:
-                client.publish(r["target"], r["payload"], r["key"], qos,
-                               {"kafka_partition": r["kafka_partition"], "kafka_offset": r["kafka_offset"]})
+            for batch in batches:
+                for target, payload in zip(batch.column("target").to_pylist(), batch.column("payload").to_pylist()):
+                    client.publish(target, payload, qos)
+                client.wait()
+                numbers = pa.array(range(sent, sent + batch.num_rows), "int64")
+                sent += batch.num_rows
+                yield pa.RecordBatch.from_arrays([*batch.columns, numbers], names=[*columns, "sent_no"])
         finally:
             client.close()
 
-    ordered.foreachPartition(send)
+    ordered.mapInArrow(send, RECEIPT_SCHEMA).write.mode("errorifexists").parquet(receipts)
+    return messages.sparkSession.read.schema(RECEIPT_SCHEMA).parquet(receipts)

@@ -34,30 +34,21 @@ def _pos() -> Column:
     return F.struct(*[F.col(c) for c in POSITION])
 
 
+def last_tombstones(records: DataFrame, key: str) -> DataFrame:
+    """Position of the last tombstone of every key that has one."""
+    return records.where(F.col("tombstone")).groupBy(key).agg(F.max(_pos()).alias("__last_tomb"))
+
+
 def history_rows(records: DataFrame, key: str) -> DataFrame:
     """Records that survive in an insert-mode replica with deletes.
 
     ``records`` has ``key`` (from the record key), ``tombstone`` and position
     columns. Returns the non-tombstone records after their key's last tombstone.
     """
-    last_tomb = (records.where(F.col("tombstone"))
-                        .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
-    rows = records.where(~F.col("tombstone")).join(last_tomb, key, "left")
+    rows = records.where(~F.col("tombstone")).join(last_tombstones(records, key), key, "left")
     return rows.where(F.col("__last_tomb").isNull() | (_pos() > F.col("__last_tomb"))).drop("__last_tomb")
 
 
-def tombstone_summary(records: DataFrame, key: str) -> DataFrame:
-    """Keys with a tombstone: offset of the last one and records after it."""
-    last_tomb = (records.where(F.col("tombstone"))
-                        .groupBy(key).agg(F.max(_pos()).alias("__last_tomb")))
-    after = records.where(~F.col("tombstone")).join(last_tomb, key) \
-        .where(_pos() > F.col("__last_tomb"))
-    counts = after.groupBy(key).agg(F.count("*").alias("rows_after"))
-    return (last_tomb.join(counts, key, "left")
-                     .select(key, F.col("__last_tomb.kafka_offset").alias("last_tombstone_offset"),
-                             F.coalesce(F.col("rows_after"), F.lit(0)).alias("rows_after")))
-
-
 def newest_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Newest record per key with its ``position`` and whether it deletes the key (``gone``)."""
     gone = F.col("tombstone") | F.coalesce(F.col("deleted"), F.lit(False))
@@ -67,6 +58,13 @@ def newest_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return newest.select(key, *[F.col(f"__r.{c}").alias(c) for c in others], "position", F.col("__r.gone").alias("gone"))
 
 
+def merge_newest(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`newest_rows` of several batches reduced to the newest row per key."""
+    others = [c for c in rows.columns if c not in (key, "position")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*others), "position").alias("__r"), F.max("position").alias("position"))
+    return newest.select(key, *[F.col(f"__r.{c}").alias(c) for c in others], "position")
+
+
 def mirror_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Newest record per key; keys whose newest record deletes them are absent."""
     return newest_rows(records, key, columns).where(~F.col("gone")).drop("position", "gone")
@@ -101,6 +99,13 @@ class FileReplica:
         if self.state.last() is None:
             self.commit(self.spark.createDataFrame([], schema), batch_id=-1)
 
+    def add_columns(self, columns: list[tuple[str, str]]) -> None:
+        """Add nullable (name, type) columns that the table lacks, between two batches."""
+        table = self.read()
+        new = [F.lit(None).cast(t).alias(c) for c, t in columns if c not in table.columns]
+        if new:
+            self.commit(table.select("*", *new), self.state.last()["batch"])
+
     def commit(self, table: DataFrame, batch_id: int) -> None:
         self.state.commit(batch_id, {"table": self.state.write("table", table)})
 
@@ -128,30 +133,39 @@ class FileReplica:
 class MirrorReplica:
     """A file-backed replica with one row per live key, whatever the batches' order.
 
-    The table keeps the position of each key's newest record, and keys that it
-    deletes stay as markers. So an older row in a later batch changes nothing,
-    and a delete in a later batch removes its row.
+    Every batch adds its :func:`newest_rows` as a layer, so a batch writes no more
+    than its own size; the table is each key's newest row over all layers. Keys
+    that a record deletes stay as markers. So an older row in a later batch changes
+    nothing, and a delete in a later batch removes its row. Every
+    ``compact_every`` batches the layers are merged into one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        self.table = FileReplica(spark, root)
+    def __init__(self, spark: SparkSession, root: str, key: str, compact_every: int = 16):
+        self.spark = spark
+        self.state = BatchState(spark, root)
         self.key = key
+        self.compact_every = compact_every
 
     def apply(self, batch_id: int, newest: DataFrame) -> bool:
-        """Merge the :func:`newest_rows` of one batch. False if the batch was applied before."""
-        if self.table.applied(batch_id):
+        """Add the :func:`newest_rows` of one batch. False if the batch was applied before."""
+        if self.state.is_applied(batch_id):
             return False
-        before = self.table.read()
-        if before is not None:
-            both = before.unionByName(newest, allowMissingColumns=True)
-            others = [c for c in both.columns if c not in (self.key, "position")]
-            newest = both.groupBy(self.key).agg(F.max_by(F.struct(*others), "position").alias("__r"), F.max("position").alias("position")) \
-                         .select(self.key, *[F.col(f"__r.{c}").alias(c) for c in others], "position")
-        self.table.commit(newest, batch_id)
+        last = self.state.last()
+        layers = [*(last["tables"]["layers"] if last else []), self.state.write("layer", newest)]
+        if len(layers) >= self.compact_every:
+            merged = self.state.write("layer", self._merged(layers))
+            self.state.commit(batch_id, {"layers": [merged]})
+            self.state.release(layers)
+        else:
+            self.state.commit(batch_id, {"layers": layers})
         return True
 
+    def _merged(self, layers: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*layers)
+        return merge_newest(rows, self.key)
+
     def read(self) -> DataFrame:
-        return self.table.read().where("not gone").drop("position", "gone")
+        return self._merged(self.state.last()["tables"]["layers"]).where("not gone").drop("position", "gone")
 
 
 # ---------------------------------------------------------------------------

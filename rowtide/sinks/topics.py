@@ -75,3 +75,20 @@ def read_topic_folder(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """A typed topic folder without its partition column, or a JSON topic as written."""
     df = spark.read.parquet(topic_path(root, topic))
     return df.drop("__partition")
+
+
+def publish_topics(records: DataFrame, order: list[str], root: str | None = None, brokers: str | None = None) -> None:
+    """Append ``topic, record_key, value`` records of several topics, each key in ``order``.
+
+    With ``brokers`` they go to Kafka (Spark's Kafka module is needed): a key's
+    records pass through one task, which sends them in order. Else they go to
+    folders under ``root``, with the order's columns beside each record.
+    """
+    if brokers:
+        records.repartition("topic", "record_key").sortWithinPartitions("topic", "record_key", *order).select(
+            "topic", F.col("record_key").alias("key"), "value").write.format("kafka").option(
+            "kafka.bootstrap.servers", brokers).save()
+        return
+    placed = records.withColumn("partition", key_partition(F.col("topic"), F.col("record_key")))
+    placed.sortWithinPartitions("topic", "partition", *order).write.mode("append").partitionBy(
+        "topic", "partition").parquet(root)

@@ -6,7 +6,7 @@
   provider at scale); each batch emits only the keys it touched.
 * ``EnrichedOrdersView``: the orders + customers + items view maintained in
   ``foreachBatch`` with set-based joins over the affected orders only,
-  emitting upserts and tombstones.
+  emitting upserts and tombstones. ``CurrentOrdersView`` also honours deletes.
 * ``ReplicaStream``: the insert-mode replica fed batch by batch, replay-safe.
 * ``change_rate_stream``: changes per minute with a ten-minute watermark.
 
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders
-from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, flatten_order_items, \
-    flatten_orders, flatten_topics
-from rowtide.sinks.replica import history_rows
+from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, decoded_records, \
+    flatten_order_items, flatten_orders, flatten_topics
+from rowtide.sinks.replica import history_rows, merge_newest, newest_rows
 from rowtide.sources.topics import RECORD_ID, distinct_records
 from rowtide.streaming.state import BatchState
 
@@ -159,13 +159,13 @@ def reduce_batch(flat: DataFrame, name: str) -> DataFrame:
     return flat.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-def merge_state(old: DataFrame, delta: DataFrame, name: str) -> DataFrame:
-    """Old state and a batch's reduction merged column by column by position."""
+def merge_state(rows: DataFrame, name: str) -> DataFrame:
+    """State rows of several batches merged column by column by position."""
     key, cols = STATE_COLUMNS[name]
     aggs = []
     for c in cols:
         aggs += [F.max_by(F.col(c), F.col(f"__pos_{c}")).alias(c), F.max(f"__pos_{c}").alias(f"__pos_{c}")]
-    return old.unionByName(delta).groupBy(key).agg(*aggs)
+    return rows.groupBy(key).agg(*aggs)
 
 
 def state_view(state: DataFrame, name: str) -> DataFrame:
@@ -204,6 +204,23 @@ class EnrichedOrdersView:
         self.compact_every = compact_every
         self._scratch: list[str] = []
 
+    # -- what a keyed state holds --------------------------------------------
+
+    def _state_schema(self, name: str) -> str:
+        return state_schema(name)
+
+    def _reduced(self, flat: DataFrame, name: str) -> DataFrame:
+        """A batch's rows reduced to one state row per key."""
+        return reduce_batch(flat, name)
+
+    def _merged(self, rows: DataFrame, name: str) -> DataFrame:
+        """State rows of several layers reduced to one per key."""
+        return merge_state(rows, name)
+
+    def _live(self, state: DataFrame, name: str) -> DataFrame:
+        """The table rows that a state stands for."""
+        return state_view(state, name)
+
     # -- layers -------------------------------------------------------------
 
     def _paths(self, name: str) -> list[str]:
@@ -224,8 +241,7 @@ class EnrichedOrdersView:
         """Current state of ``keys`` (all keys when None), merged across layers."""
         key, _ = STATE_COLUMNS[name]
         rows = layers if keys is None else layers.join(keys.select(key).distinct(), key, "left_semi")
-        empty = self.spark.createDataFrame([], state_schema(name))
-        return merge_state(empty, rows, name)
+        return self._merged(rows, name)
 
     def _view_rows(self, changes: DataFrame, orders: DataFrame | None = None) -> DataFrame:
         """View rows from the view layers: latest change per (order, item), tombstones dropped."""
@@ -257,9 +273,9 @@ class EnrichedOrdersView:
         if self.state.is_applied(batch_id):
             return
         flats = self._stage(batch)
-        delta_paths = {n: self.state.write(f"delta-{n}", reduce_batch(flats[n], n)) for n in STATE_COLUMNS}
-        delta = {n: self.spark.read.schema(state_schema(n)).parquet(p) for n, p in delta_paths.items()}
-        layers = {n: self._layers(n, state_schema(n), [delta_paths[n]]) for n in STATE_COLUMNS}
+        delta_paths = {n: self.state.write(f"delta-{n}", self._reduced(flats[n], n)) for n in STATE_COLUMNS}
+        delta = {n: self.spark.read.schema(self._state_schema(n)).parquet(p) for n, p in delta_paths.items()}
+        layers = {n: self._layers(n, self._state_schema(n), [delta_paths[n]]) for n in STATE_COLUMNS}
 
         changed_items = delta["items"].select("item_id")
         changed_customers = delta["customers"].select("customer_id")
@@ -278,8 +294,8 @@ class EnrichedOrdersView:
                                       orders_now.select("customer_id").where(F.col("customer_id").isNotNull()))
         candidates = layers["items"].join(affected, "order_id", "left_semi").select("item_id")
         items_now = self._current("items", layers["items"], candidates).join(affected, "order_id", "left_semi")
-        rows = enrich_orders(state_view(orders_now, "orders"), state_view(customers_now, "customers"),
-                             state_view(items_now, "items"))
+        rows = enrich_orders(self._live(orders_now, "orders"), self._live(customers_now, "customers"),
+                             self._live(items_now, "items"))
 
         before = self._view_rows(self._layers("view", CHANGE_SCHEMA), affected)
         upserts = rows.exceptAll(before)
@@ -337,6 +353,39 @@ class EnrichedOrdersView:
             *[c.split()[0] for c in schema.split(", ")])
 
 
+class CurrentOrdersView(EnrichedOrdersView):
+    """The enriched view of what exists now: deletes are honoured.
+
+    A key's state is the whole payload of its newest record, NULLs included. A
+    tombstone or a rewritten delete takes the key out of the view, and stays in
+    the state as a marker so that an older record cannot bring the key back.
+    """
+
+    FIELDS = {"customers": (CUSTOMERS, CUSTOMER_FIELDS), "orders": (ORDERS, ORDER_FIELDS),
+              "items": (ORDER_ITEMS, ORDER_ITEM_FIELDS)}
+
+    def _stage(self, batch: DataFrame) -> dict[str, DataFrame]:
+        flats = {}
+        for name, (spec, fields) in self.FIELDS.items():
+            records = decoded_records(batch, spec, fields, distinct=True)   # copies cannot change the newest row
+            flats[name] = records.withColumn(spec.key, F.col("key")).where(F.col("key").isNotNull())
+        return flats
+
+    def _state_schema(self, name: str) -> str:
+        key, cols = STATE_COLUMNS[name]
+        return ", ".join([f"{key} bigint"] + [f"{c} {STATE_TYPES[c]}" for c in cols] + [f"position {POS_TYPE}", "gone boolean"])
+
+    def _reduced(self, flat: DataFrame, name: str) -> DataFrame:
+        key, cols = STATE_COLUMNS[name]
+        return newest_rows(flat, key, cols)
+
+    def _merged(self, rows: DataFrame, name: str) -> DataFrame:
+        return merge_newest(rows, STATE_COLUMNS[name][0])
+
+    def _live(self, state: DataFrame, name: str) -> DataFrame:
+        return state_view(state.where("not gone"), name)
+
+
 def run_foreach_batch(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None, output_mode: str = "append"):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \

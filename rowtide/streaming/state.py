@@ -69,9 +69,10 @@ class BatchState:
         df = self.spark.read.parquet(last["tables"][name])
         return df.where(df[column] == value).select(*cols)
 
-    def write_partitioned(self, name: str, df: DataFrame, column: str) -> str:
-        path = os.path.join(self.root, name, f"v-{uuid.uuid4().hex[:16]}")
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    def write_partitioned(self, name: str, df: DataFrame, *columns: str) -> str:
+        # Named like a partition, so that several of these folders can be read as one table.
+        path = os.path.join(self.root, name, f"version={uuid.uuid4().hex[:16]}")
+        df.write.mode("errorifexists").partitionBy(*columns).parquet(path)
         self._written.add(path)
         return path
 

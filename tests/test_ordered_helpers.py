@@ -56,10 +56,10 @@ def test_max_before_matches_brute_force(spark, rows, width):
 
 
 @SETTINGS
-@given(rows=rows_strategy, slices=st.sampled_from([1, 2, 5]))
-def test_number_rows_is_dense_rank_by_position(spark, rows, slices):
+@given(rows=rows_strategy, width=st.sampled_from([1, 2, 5]))
+def test_number_rows_is_dense_rank_by_position(spark, rows, width):
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.k, r.p): r.n for r in number_rows(df, "p", group=["k"], out="n", slices=slices).collect()}
+    got = {(r.k, r.p): r.n for r in number_rows(df, "p", group=["k"], out="n", width=width).collect()}
     want = {}
     for k in {k for k, _, _ in rows}:
         for i, p in enumerate(sorted(p for k2, p, _ in rows if k2 == k), start=1):
