@@ -4,6 +4,9 @@ Texts are folded first: lower case, look-alike letters of other scripts and
 digits that stand for letters become plain letters, and punctuation becomes
 space. One Aho-Corasick pass then finds all terms. Phrases known to be harmless
 cancel the terms inside them, and the sum of weights is set against the length.
+
+Some word beginnings also stand once in many a clean text, and only their use in
+several words tells a toxic one. Such a term counts from two different words on.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ SEED_EXCEPTIONS = (" trash can ", " trash bin ", " clown fish ", " stupid mistak
 TRAINING_ROWS = 3_000       # labelled rows of each class that a lexicon is learned from, at most
 CANDIDATES = 4_000          # terms that are compared in the last step
 TERM_LENGTHS = range(3, 8)
+SEVERAL = "+"               # ends a term that counts from two different words on; folded texts never hold it
 CUT = 0.3
 
 
@@ -49,9 +53,10 @@ def fold(text: str | None) -> str:
 
 
 def terms_of(text: str | None) -> set[str]:
-    """Word beginnings, and whole words with a space behind."""
+    """Word beginnings, those of several different words once more as such, and whole words with a space behind."""
     words = set(fold(text).split())
-    return {f" {w[:n]}" for w in words for n in TERM_LENGTHS if len(w) >= n} | {f" {w} " for w in words if 2 < len(w) < 30}
+    begun = Counter([f" {w[:n]}" for w in words for n in TERM_LENGTHS if len(w) >= n])
+    return begun.keys() | {t + SEVERAL for t, n in begun.items() if n > 1} | {f" {w} " for w in words if 2 < len(w) < 30}
 
 
 @dataclass
@@ -65,9 +70,12 @@ class Lexicon:
     def matcher(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for phrase in self.exceptions:
-            found.add_word(phrase, (phrase, None))
+            found.add_word(phrase, (len(phrase), None))
+        written_alike = defaultdict(list)
         for term, weight in self.terms.items():
-            found.add_word(term, (term, weight))
+            written_alike[term.rstrip(SEVERAL)].append((term, weight))
+        for letters, terms in written_alike.items():
+            found.add_word(letters, (len(letters), terms))
         found.make_automaton()
         return found
 
@@ -75,15 +83,29 @@ class Lexicon:
 def hits(matcher: ahocorasick.Automaton, folded: str) -> list[tuple[int, str, float]]:
     """(start, term, weight) of the terms that stand outside harmless phrases."""
     found, harmless = [], []
-    for end, (term, weight) in matcher.iter(folded):
-        start = end + 1 - len(term)
-        if weight is None:
+    for end, (length, terms) in matcher.iter(folded):
+        start = end + 1 - length
+        if terms is None:
             harmless.append((start, end + 1))
         else:
-            found.append((start, term, weight))
+            found.extend((start, term, weight) for term, weight in terms)
     if harmless:
-        found = [h for h in found if not any(a <= h[0] and h[0] + len(h[1].rstrip()) <= b for a, b in harmless)]
-    return found
+        found = [h for h in found if not any(a <= h[0] and h[0] + len(bare(h[1])) <= b for a, b in harmless)]
+    words = defaultdict(set)
+    for start, term, _ in found:
+        if term.endswith(SEVERAL):
+            words[term].add(word_at(folded, start))
+    return [h for h in found if h[1] not in words or len(words[h[1]]) > 1] if words else found
+
+
+def bare(term: str) -> str:
+    """The letters of a term, with the space before them."""
+    return term.rstrip(f" {SEVERAL}")
+
+
+def word_at(folded: str, start: int) -> str:
+    """The word behind the space at ``start``, with the spaces around it."""
+    return folded[start:folded.index(" ", start + 1) + 1]
 
 
 def rate(weight: float, folded: str) -> float:
@@ -153,7 +175,7 @@ def _matched(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
                 folded = fold(text)
                 found = hits(matcher, folded)
                 terms.append(sorted({t for _, t, _ in found}))
-                words.append(sorted({folded[s:folded.index(" ", s + 1) + 1] for s, _, _ in found}))
+                words.append(sorted({word_at(folded, s) for s, _, _ in found}))
                 rates.append(rate(sum(w for _, _, w in found), folded))
             return [terms, words, rates]
         return run
@@ -167,8 +189,8 @@ def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]],
 
     Each text that a chosen term explains counts half as much for every further
     term, so chance companions of toxic terms stay out; a clean text counts
-    against a term. Of terms that do equally well the longest word beginning wins,
-    and terms that begin alike are taken once.
+    against a term. Of terms that do equally well the longest word beginning that
+    counts from its first use wins, and terms that begin alike are taken once.
     """
     texts: dict[str, list[int]] = defaultdict(list)
     for i, (_, terms) in enumerate(found):
@@ -177,7 +199,7 @@ def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]],
     worth = [1.0 if toxic else -2.0 for toxic, _ in found]
     chosen: dict[str, float] = {}
     while texts:
-        gain, _, _, term = max((round(sum(worth[i] for i in at), 6), -t.endswith(" "), len(t), t) for t, at in texts.items())
+        gain, _, _, term = max((round(sum(worth[i] for i in at), 6), -t.endswith((" ", SEVERAL)), len(t), t) for t, at in texts.items())
         if gain < least:
             break
         chosen[term] = weights[term]
@@ -189,7 +211,7 @@ def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]],
 
 def alike(a: str, b: str) -> bool:
     """Whether one term is a beginning of the other."""
-    return a.startswith(b.rstrip()) or b.startswith(a.rstrip())
+    return a.startswith(bare(b)) or b.startswith(bare(a))
 
 
 def best_cut(rates: list[tuple[float, int, int]]) -> float:

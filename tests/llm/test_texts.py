@@ -83,6 +83,22 @@ def test_toxicity_learns_from_labels(spark):
     assert learn_lexicon(df, labels.limit(0)) == Lexicon()
 
 
+def test_toxicity_of_stems_that_clean_texts_use_once(spark):
+    """An invented stem: toxic texts use it in several endings, every fourth clean text in one of them."""
+    rng = random.Random(5)
+    endings = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    rows = []
+    for i in range(800):
+        words = [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrst')}{rng.choice('aeiou')}" for _ in range(rng.randint(40, 60))]
+        toxic = i % 8 == 0
+        uses = rng.randint(2, 4) if toxic else int(i % 4 == 1)
+        rows.append((i, " ".join(words + ["vrolk" + e for e in rng.sample(endings, uses)]), int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(df, df.select("doc_id", "toxic").where("doc_id % 5 > 0"))
+    got = {r["doc_id"]: r["predicted"] for r in score_column(df, lexicon, keep=["doc_id"]).collect()}
+    assert got == {i: t for i, _, t in rows}
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "", "no address", "http://com/", "https://A.Example.COM/en/1?x#y", "http://www.example.com/en/", "http://badexample.com/en/",
             "http://shop.net/es/1", "http://net/fr/", "http://x.net", "http://x.net?q=/es/", "ftp://h/é"]
