@@ -36,11 +36,19 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 # Elements without text of their own to show; their content is skipped as it stands.
-SILENT = {"script", "style", "template", "noscript", "title", "iframe", "svg", "math", "object", "textarea"}
+SILENT = {"script", "style", "template", "noscript", "title", "iframe", "svg", "object", "textarea"}
+# Elements of a formula; annotations repeat it in another notation that is not shown.
+ANNOTATION = {"annotation", "annotation-xml"}
+MATH = {"math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mlabeledtr", "mmultiscripts", "mn", "mo", "mover",
+        "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
+        "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics"} | ANNOTATION
+# Elements that a slash at the end of their start tag closes, unless it belongs to a value without quotes.
+CLOSED_BY_SLASH = {"svg"} | MATH
+VALUE_WITH_SLASH = re.compile(r"""=\s*[^\s"']*/\Z""")
 # Elements inside a line of text. All others end a block.
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-          "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
-          "u", "var", "wbr"}
+INLINE = MATH | {
+    "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
+    "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that a new one of the same kind closes.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -60,6 +68,7 @@ def blocks_of(page: str | None) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
     linked = [0, 0]
+    endless: set[str] = set()       # annotations that nothing ends from here on, so their text stays
     page = page or ""
 
     def close_block() -> None:
@@ -90,6 +99,15 @@ def blocks_of(page: str | None) -> list[Block]:
                     del stack[depth:]
                     break
             continue
+        if tag in CLOSED_BY_SLASH and found[3].endswith("/") and not VALUE_WITH_SLASH.search(found[3]):
+            continue
+        if tag in ANNOTATION - endless and any(t == "math" for t, _ in stack):
+            end = re.compile(rf"</{tag}\s*>|(?=</math\s*>)", re.IGNORECASE).search(page, at)
+            if end:
+                at = end.end()
+            else:
+                endless.add(tag)
+            continue
         if tag in SILENT:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)

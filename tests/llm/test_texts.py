@@ -35,6 +35,16 @@ def test_page_text(spark):
     assert main_text_column(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("inner, texts", [
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", ["so x=2 holds"]),
+    ("a <math><semantics><mi>x</mi><annotation encoding='TeX'>\\x</annotation></semantics></math> b", ["a x b"]),
+    ("a <math><mi>x</mi><annotation>\\x</math> b", ["a x b"]),
+    ("a <math/> b", ["a b"]), ("a <svg class='i' /> b <p>c", ["a", "b", "c"]), ("a <svg/> b <svg><text>t</text></svg> c", ["a", "b", "c"]),
+    ("a <svg width=1/><text>t</text></svg> c", ["a", "c"])])
+def test_formulas_and_drawings(inner, texts):
+    assert [b.text for b in blocks_of(f"<article>{inner}</article>")] == texts
+
+
 @pytest.mark.parametrize("text, labels, permissive", [
     ("MIT", {"mit"}, True), ("GPL-2.0-only OR MIT", {"gpl", "mit"}, True), ("GPL-2.0 AND MIT", {"gpl", "mit"}, False),
     ("MIT AND (GPL-3.0 OR Apache-2.0)", {"mit", "gpl", "apache"}, True), ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}, True),
