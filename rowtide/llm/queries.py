@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, chat, embedding_dedup, exact_dedup, html_text, licenses, packing, simhash, toxicity, url_filter
+from rowtide.llm import bpe, chat, embedding_dedup, exact_dedup, html_text, licenses, manifest, packing, quality, \
+    simhash, spelling, toxicity, url_filter
+from rowtide.llm.staging import written
 
 HELD_OUT = 2    # of the four parts that crc32(doc_id) deals labelled rows to, the one kept for testing
 
@@ -83,3 +85,40 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles in legal order, rendered turn by turn."""
     return chat.format_conversations(read(spark, data_dir, "conversations"))
+
+GOOD = 0.7      # probability from which a document counts as good
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a quarter of the labels is held out for testing."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    described = written(quality.add_statistics(docs, keep=["doc_id"]), "statistics")
+    labels = read(spark, data_dir, "labels").where(~_in_test_part("doc_id")).select("doc_id", F.col("quality").alias("label"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    labelled = written(described.join(labels, "doc_id").select("statistics", "label", part.alias("part")), "labelled")
+    scored = quality.score(described, quality.train(labelled), ["doc_id"])
+    return scored.select("doc_id", _in_test_part("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, rare spellings with the common form they stand for."""
+    return spelling.spelling_variants(spelling.vocabulary(read(spark, data_dir, "documents")))
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, with every document checked against its root.
+
+    To show what a check finds, documents whose id has a CRC-32 divisible by 7
+    are checked with a character count that is one too high.
+    """
+    docs = read(spark, data_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False)) & F.col("n_chars").isNotNull()
+    values = {c: F.col(c) for c in MANIFEST_COLUMNS}
+    leaf = manifest.row_digest(list(values.values()))
+    altered = manifest.row_digest(list((values | {"n_chars": F.col("n_chars") + 1}).values()))
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, altered).alias("altered"))
+    return manifest.verify_rows(rows.withColumn("claimed", F.coalesce("altered", "leaf")), "lang", "doc_id", keep=["doc_id"])
