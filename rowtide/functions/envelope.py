@@ -23,6 +23,10 @@ from rowtide.model import TableSpec
 DOC = "__doc"
 PAYLOAD = "__payload"
 
+# The field list of a schema that a record carries.
+FIELD_ARRAY = ("array<struct<type:string,optional:boolean,field:string,name:string,"
+               "parameters:map<string,string>>>")
+
 
 @dataclass(frozen=True)
 class Field:

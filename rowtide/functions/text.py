@@ -51,3 +51,36 @@ def transcode(text: Column, stored_as: str = "ISO-8859-1", meant_as: str = "UTF-
     raw = F.when(encodable, F.encode(text, stored_as))
     as_utf8 = raw.cast("string")
     return F.when(encodable & F.is_valid_utf8(as_utf8), as_utf8).otherwise(text)
+
+
+class CodePage:
+    """A single-byte code page, as column expressions.
+
+    Its 256 characters come from Python's codec of that name. A text's characters
+    are swapped for those that have the wanted byte in Latin-1, whose codes are
+    bytes already.
+    """
+
+    SUBSTITUTE = 0x3F       # byte for a character that the page lacks
+
+    def __init__(self, name: str):
+        self.letters = bytes(range(256)).decode(name)
+        latin = bytes(range(256)).decode("latin-1")
+        moved = [(own, plain) for own, plain in zip(self.letters, latin) if own != plain]
+        if any("\0" in pair for pair in moved):
+            raise ValueError(f"code page {name} moves the null character")
+        self._own, self._plain = ("".join(side) for side in zip(*moved))
+        self._missing = "[^" + "".join(f"\\x{{{ord(c):X}}}" for c in self.letters) + "]"
+
+    def missing(self, text: Column) -> Column:
+        """How many characters of a text the page lacks."""
+        return F.regexp_count(text, F.lit(self._missing))
+
+    def encode(self, text: Column) -> Column:
+        """The text as bytes of this page, one for each character."""
+        known = F.regexp_replace(text, F.lit(self._missing), F.lit(self.letters[self.SUBSTITUTE]))
+        return F.encode(F.translate(known, self._own, self._plain), "ISO-8859-1")
+
+    def decode(self, stored: Column) -> Column:
+        """The text of bytes of this page."""
+        return F.translate(F.decode(stored, "ISO-8859-1"), self._plain, self._own)

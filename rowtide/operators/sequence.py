@@ -29,6 +29,16 @@ def bucket_of(order: str, width: int):
     return F.expr(f"`{order}` div {int(width)}")
 
 
+def width_for(df: DataFrame, order: str, rows: int = DEFAULT_WIDTH) -> int:
+    """The width of a range of positions that holds about ``rows`` rows, for positions with gaps between them.
+
+    Journal positions can lie millions apart; ranges of the default width would
+    then hold a row each, and the summary would be as large as the table.
+    """
+    low, high, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    return max(DEFAULT_WIDTH, (high - low + 1) * rows // n) if n else DEFAULT_WIDTH
+
+
 def previous_in_group(df: DataFrame, group: list[str], order: str, values: list[str],
                       width: int = DEFAULT_WIDTH, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<order>`` and ``prev_<value>``: the row before, by ``order``, in the group.

@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import utc_day
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 from rowtide.operators.capture import after_snapshot
 from rowtide.operators.sequence import max_before, next_in_group
 from rowtide.operators.state import dedup_log
-from rowtide.plans.capture_queries import _log, _logs, _snap, _snaps, shared_position, snapshot_position
+from rowtide.plans.capture_queries import _log, _logs, _snap, _snaps, apply_changes, shared_position, snapshot_position
 from rowtide.session import new_run_folder
 from rowtide.sinks import mqtt
 from rowtide.sinks.topics import row_json
@@ -24,11 +25,6 @@ INVOICE_ROUTE = "orders/invoices"
 INVOICE_COLUMNS = ["order_id", "seq", "shipped_ts", "customer_id", "customer_name", "customer_email", "total_amount", "items"]
 
 
-def utc_day(time: Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
-
-
 def row_versions(snapshot: DataFrame, changes: DataFrame, spec: TableSpec, position: int | None) -> DataFrame:
     """Snapshot rows and later images: key, columns, ``gone`` and the position ``since`` which they hold."""
     others = [(c, t) for c, t in spec.columns if c != spec.key]
@@ -83,6 +79,33 @@ def shipping_invoices_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices
 
 
+def invoice_corrections(invoices: DataFrame, snapshots: dict[str, DataFrame], logs: dict[str, DataFrame]) -> DataFrame:
+    """What was billed and what stands now, for every item of an invoiced order where the two differ.
+
+    An item that moved to another order is credited to the first one; an order that
+    no longer exists has no items.
+    """
+    position = shared_position(logs)
+    orders, items = (apply_changes(snapshots[s.name], logs[s.name], s, position) for s in (ORDERS, ORDER_ITEMS))
+    line = F.struct("sku", "qty", "unit_price")
+    key = ["order_id", "item_id"]
+    billed = invoices.select("order_id", F.explode("items").alias("i")).select("order_id", "i.*").select(*key, line.alias("billed"))
+    invoiced = invoices.select("order_id").join(orders.select("order_id"), "order_id", "left_semi")
+    current = items.select(*key, line.alias("current")).join(invoiced, "order_id", "left_semi")
+
+    def amount(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}.qty") * F.col(f"{side}.unit_price"), F.lit(0))
+
+    both = billed.join(current, key, "full_outer").where(~F.col("billed").eqNullSafe(F.col("current")))
+    return both.select(*key, "billed", "current", (amount("current") - amount("billed")).cast("decimal(23,2)").alias("difference"))
+
+
+def invoice_corrections_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoiced order and item: what was billed, what stands now, and the amount to charge or credit."""
+    snapshots, logs = _snaps(spark, data_dir), _logs(spark, data_dir)
+    return invoice_corrections(shipping_invoices(snapshots, logs), snapshots, logs)
+
+
 SHIPPING_INVOICES_SQL = """
 WITH pos AS (SELECT min(seq) AS p FROM (
     SELECT seq, entry_ts FROM customer_changes UNION ALL SELECT seq, entry_ts FROM order_changes
@@ -109,6 +132,27 @@ SELECT inv.order_id, inv.seq, inv.entry_ts AS shipped_ts, inv.after.customer_id
 FROM inv LEFT JOIN named USING (order_id) LEFT JOIN listed USING (order_id)
 """
 
+INVOICE_CORRECTIONS_SQL = f"""
+WITH invoices AS ({SHIPPING_INVOICES_SQL}),
+pos AS (SELECT min(seq) AS p FROM (
+    SELECT seq, entry_ts FROM customer_changes UNION ALL SELECT seq, entry_ts FROM order_changes
+    UNION ALL SELECT seq, entry_ts FROM order_item_changes) WHERE entry_ts > TIMESTAMPTZ '2026-03-02 00:00:00+00'),
+o AS (SELECT order_id, arg_max(op, seq) AS op FROM (
+      SELECT order_id, -1 AS seq, 'r' AS op FROM order_snapshot
+      UNION ALL SELECT order_id, seq, op FROM order_changes WHERE seq >= (SELECT p FROM pos)) GROUP BY order_id),
+i AS (SELECT item_id, arg_max({{'op': op, 'o': order_id, 'l': {{'sku': sku, 'qty': qty, 'unit_price': unit_price}}}}, seq) AS r FROM (
+      SELECT item_id, -1 AS seq, 'r' AS op, order_id, sku, qty, unit_price FROM order_item_snapshot
+      UNION ALL SELECT item_id, seq, op, after.order_id, after.sku, after.qty, after.unit_price
+      FROM order_item_changes WHERE seq >= (SELECT p FROM pos)) GROUP BY item_id),
+c AS (SELECT r.o AS order_id, item_id, r.l AS current FROM i WHERE r.op <> 'd' AND r.o IN (SELECT order_id FROM o WHERE op <> 'd')
+      AND r.o IN (SELECT order_id FROM invoices)),
+b AS (SELECT order_id, x.item_id AS item_id, {{'sku': x.sku, 'qty': x.qty, 'unit_price': x.unit_price}} AS billed
+      FROM (SELECT order_id, unnest(items) AS x FROM invoices))
+SELECT order_id, item_id, billed, current, CAST(coalesce(current.qty * current.unit_price, 0)
+       - coalesce(billed.qty * billed.unit_price, 0) AS DECIMAL(23,2)) AS difference
+FROM b FULL JOIN c USING (order_id, item_id) WHERE billed IS DISTINCT FROM current
+"""
+
 
 def sku_sales_ledger(snapshot: DataFrame, changes: DataFrame, position: int | None) -> DataFrame:
     """Ordered units and revenue per day and SKU, and the balance at the end of each day.

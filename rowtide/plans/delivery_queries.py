@@ -8,17 +8,18 @@ under a fresh run folder, returning what was delivered.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_column, fields_valid, \
+from rowtide.functions.envelope import DOC, FIELD_ARRAY, PAYLOAD, Field, deleted_flag, field_column, fields_valid, \
     parse_envelope, record_key, spec_fields
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 from rowtide.operators.enrich import ENRICHED_COLUMNS
 from rowtide.operators.flatten import decoded_records
+from rowtide.operators.record_schema import RecordColumn, merged_columns, record_schemas, typed_records
 from rowtide.plans.enriched_orders import flat_streams, keyed_table, orders_aggregated_view
-from rowtide.plans.topic_queries import FIELD_ARRAY
 from rowtide.session import new_run_folder
 from rowtide.sinks import mqtt
 from rowtide.sinks.replica import FileReplica, MirrorReplica, add_columns_sql, create_table_sql, history_rows, \
@@ -61,15 +62,20 @@ def replicate_customers_history_query(spark: SparkSession, data_dir: str) -> Dat
 
 
 def jdbc_delete_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item keys that a tombstone deletes from the items replica, and the rows each key has left there."""
+    """Item keys that a tombstone deletes from the items replica, and the rows each key has left there.
+
+    The records are loaded first; the deletes are a batch of their own, which only
+    marks the rows that go.
+    """
     topics = _topics(spark, data_dir)
     replica = FileReplica(spark, os.path.join(new_run_folder(spark, "items_replica"), "ITEMSINK"))
-    replica.apply(0, history_rows(decoded_records(topics, ORDER_ITEMS), "key").drop("deleted", "tombstone"))
+    replica.apply(0, decoded_records(topics, ORDER_ITEMS).where("not tombstone").drop("deleted", "tombstone"))
+    tombstones = last_tombstones(decoded_records(topics.where(F.col("msg_value").isNull()), ORDER_ITEMS, distinct=True), "key")
+    replica.apply(1, deletes=tombstones, key="key")
     left = replica.read().groupBy("key").agg(F.count("*").alias("rows_after"))
-    return last_tombstones(decoded_records(topics.where(F.col("msg_value").isNull()), ORDER_ITEMS, distinct=True), "key") \
-        .join(left, "key", "left") \
-        .select(F.col("key").alias("item_id"), F.col("__last_tomb.kafka_offset").alias("last_tombstone_offset"),
-                F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
+    return tombstones.join(left, "key", "left").select(
+        F.col("key").alias("item_id"), F.col("__last_tomb.kafka_offset").alias("last_tombstone_offset"),
+        F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
 
 
 def jdbc_upsert_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,22 +236,15 @@ def sink_auto_create_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ddl = create_table_sql("ORDSINK", [(r.column_name, r.sql_type, bool(r.nullable)) for r in rows])
     spark.createDataFrame([(ddl,)], "ddl string").write.mode("append").text(os.path.join(root, "ddl"))
     spark_types = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double"}
-    schema = ", ".join(f"{r.column_name} {spark_types.get(r.sql_type, r.sql_type.lower())}" for r in rows)
-    FileReplica(spark, os.path.join(root, "ORDSINK")).create_if_missing(schema)
+    FileReplica(spark, os.path.join(root, "ORDSINK")).create_if_missing(
+        {r.column_name: spark_types.get(r.sql_type, r.sql_type.lower()) for r in rows})
     return cols
 
 
-def schema_versions(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
-    """Every schema of a topic's decodable records with its first position; a few rows."""
-    parsed = parse_envelope(topic_records(topics, spec.topic(), dedup=False)).where(F.col("is_decodable"))
-    return parsed.groupBy(F.to_json(F.try_variant_get(F.col(DOC), "$.schema", "variant")).alias("schema")).agg(
-        F.min(F.struct("kafka_offset", "kafka_partition")).alias("pos"))
-
-
 def sink_schema_evolution(versions: DataFrame) -> DataFrame:
     """Columns to add as new record fields appear, and type changes to reject.
 
-    ``versions`` are the :func:`schema_versions` of a topic. ``sql_type`` is the
+    ``versions`` are the :func:`record_schemas` of one topic. ``sql_type`` is the
     replica's type for the field.
     """
     fields = versions.select("pos", F.min("pos").over(Window.partitionBy(F.lit(0))).alias("base"), F.explode(
@@ -267,20 +266,61 @@ def sink_schema_evolution_query(spark: SparkSession, data_dir: str) -> DataFrame
     the statements; type changes are reported, not applied.
     """
     root = new_run_folder(spark, "sink_schema_evolution")
-    topics = _topics(spark, data_dir)
+    topics = include_topics(_topics(spark, data_dir), [ORDERS.topic()])
     path = os.path.join(root, "versions")
-    schema_versions(topics).write.parquet(path)
-    evolution = sink_schema_evolution(spark.read.parquet(path))
-    added = {r.field.lower(): r.sql_type for r in evolution.where("action = 'add_column'").collect()}
+    record_schemas(topics).write.parquet(path)
+    versions = spark.read.parquet(path)
+    evolution = sink_schema_evolution(versions)
+    added = {r.field: r.sql_type for r in evolution.where("action = 'add_column'").collect()}
     spark.createDataFrame([(s,) for s in add_columns_sql("ORDSINK", list(added.items()))], "ddl string").write.text(
         os.path.join(root, "alter"))
-    replica = FileReplica(spark, os.path.join(root, "ORDSINK"))
-    replica.create_if_missing(", ".join(f"{c} {t}" for c, t in ORDERS.columns if c not in added))
-    replica.add_columns([(c, ORDERS.type_of(c)) for c in added if c in ORDERS.column_names])
-    replica.apply(0, history_rows(decoded_records(topics, ORDERS), "key").select(*ORDERS.column_names))
+    replicate_records(topics, versions, os.path.join(root, "replicas"), 0)
     return evolution.drop("sql_type")
 
 
+def replicate_records(topics: DataFrame, schemas: DataFrame, root: str, batch_id: int) -> dict[str, FileReplica]:
+    """Add a batch of records to one replica per topic, typed by the schemas that the records carry.
+
+    ``schemas`` are the :func:`record_schemas` of the batch. A missing replica is
+    created, and one that exists gains the new fields as nullable columns before
+    the rows are written. A tombstone deletes the earlier rows of its record key.
+    Records that cannot be read are written with the reason. Replicas have the
+    record's ``kafka_partition``, ``kafka_offset`` and ``msg_key`` beside its fields.
+    """
+    replicas = {}
+    for topic, columns in merged_columns(schemas).items():
+        replica = replicas[topic] = FileReplica(topics.sparkSession, os.path.join(root, topic))
+        if replica.applied(batch_id):
+            continue
+        known = {c: RecordColumn(c, t) for c, t in replica.columns().items()}
+        columns = [known[c.name].merged(c) if c.name in known else c for c in columns]
+        replica.create_if_missing(RECORD_PLACE)
+        replica.add_columns({c.name: c.sql_type for c in columns})
+        typed = typed_records(distinct_records(topics.where(F.col("topic") == topic)), columns, list(RECORD_PLACE))
+        path = replica.state.write("decoded", typed)
+        decoded = topics.sparkSession.read.schema(typed.schema).parquet(path)
+        usable = decoded.where("reason is null").drop("reason")
+        replica.apply(batch_id, history_rows(usable, "msg_key").drop("tombstone"), last_tombstones(usable, "msg_key"), "msg_key")
+        decoded.where("reason is not null").select(*RECORD_PLACE, "reason").write.parquet(
+            os.path.join(root, "unreadable", f"topic={topic}", f"batch={batch_id}"))
+        replica.state.release([path])
+    return replicas
+
+
+RECORD_PLACE = {"kafka_partition": "int", "kafka_offset": "bigint", "msg_key": "string"}
+
+
+def replicate_by_record_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every capture topic replicated into its own table, whose columns come from the schemas of its records."""
+    topics = _topics(spark, data_dir)
+    replicas = replicate_records(topics, record_schemas(topics), new_run_folder(spark, "record_replicas"), 0)
+    tables = [r.read().select(F.lit(topic).alias("topic"), "kafka_partition", "kafka_offset",
+                              row_json([c for c in r.columns() if c not in RECORD_PLACE]).alias("content"))
+              for topic, r in replicas.items()]
+    return reduce(DataFrame.union, tables) if tables else spark.createDataFrame(
+        [], "topic string, kafka_partition int, kafka_offset long, content string")
+
+
 SINK_AUTO_CREATE_SQL = """
 WITH rec AS (SELECT DISTINCT kafka_partition, kafka_offset, msg_value FROM topic_messages
              WHERE topic = 'erp.APP.ORDERS' AND msg_value IS NOT NULL),

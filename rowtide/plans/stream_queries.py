@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from rowtide.model import ORDERS
 from rowtide.operators.flatten import decoded_records
+from rowtide.plans.capture_queries import SNAPSHOT_INSTANT, _snaps
 from rowtide.plans.delivery_queries import newest_records
 from rowtide.session import new_run_folder
 from rowtide.sinks.replica import MirrorReplica
 from rowtide.sources.topics import read_topics_stream
+from rowtide.streaming.journal import SourceTables, TransactionEvents, journal_stream
 from rowtide.streaming.pipelines import CurrentOrdersView, EnrichedOrdersView, KeyedTableSink, ReplicaStream, \
     change_rate_stream, flatten_stream, latest_stream, run_foreach_batch, run_to_folder
 
@@ -102,6 +104,34 @@ def stream_replica_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_replica(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_replica"))
 
 
+def stream_source_tables(spark: SparkSession, snapshots: dict[str, DataFrame], changes: DataFrame, root: str) -> SourceTables:
+    """Run (or resume) live copies of the source tables; state and checkpoint live under ``root``."""
+    tables = SourceTables(spark, os.path.join(root, "tables"), SNAPSHOT_INSTANT)
+    tables.load(snapshots)
+    run_foreach_batch(changes, tables, os.path.join(root, "checkpoint")).awaitTermination()
+    return tables
+
+
+def stream_source_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three source tables kept live: loaded from their snapshots, then fed by the journal as a stream."""
+    return stream_source_tables(spark, _snaps(spark, data_dir), journal_stream(spark, data_dir),
+                                new_run_folder(spark, "source_tables")).read()
+
+
+def stream_transaction_events(spark: SparkSession, changes: DataFrame, root: str) -> TransactionEvents:
+    """Run (or resume) the transaction events over the journal logs; what is not complete yet waits under ``root``."""
+    events = TransactionEvents(spark, os.path.join(root, "events"))
+    run_foreach_batch(changes, events, os.path.join(root, "checkpoint")).awaitTermination()
+    return events
+
+
+def stream_transaction_events_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One event per source transaction with the rows it changed, from the journal logs read to their end."""
+    events = stream_transaction_events(spark, journal_stream(spark, data_dir), new_run_folder(spark, "transaction_events"))
+    events.finish()
+    return events.read()
+
+
 LOG_FILES = {"CUSTOMERS": ("customer_changes.parquet", "customer_id"),
              "ORDERS": ("order_changes.parquet", "order_id"),
              "ORDER_ITEMS": ("order_item_changes.parquet", "item_id")}

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.envelope import connect_schema, envelope_json
-from rowtide.functions.text import transcode
-from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
+from rowtide.functions.text import CodePage, transcode
+from rowtide.functions.times import utc_day
+from rowtide.model import CUSTOMERS, LANDED, ORDER_ITEMS, ORDERS
 from rowtide.operators import tables as tbl
 from rowtide.operators.numbering import number_rows
 from rowtide.session import new_run_folder
@@ -281,6 +284,28 @@ def ccsid_transcode_query(spark: SparkSession, data_dir: str) -> DataFrame:
                             (repaired != F.col("name")).alias("changed"))
 
 
+def code_page_replica(table: DataFrame, key: str, columns: list[str], page: CodePage) -> DataFrame:
+    """A table with its text ``columns`` as bytes of a code page, and how many characters of each were lost."""
+    return table.select(key, *[page.encode(F.col(c)).alias(c) for c in columns], *[page.missing(F.col(c)).alias(f"{c}_lost") for c in columns])
+
+
+# Text columns of the source tables that the remote replica keeps.
+REPLICATED_TEXT = ((CUSTOMERS, ["name", "email"]), (ORDERS, ["status"]), (ORDER_ITEMS, ["sku"]))
+
+
+def ccsid37_replica_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source tables' text stored in code page 37, and what reads back from it."""
+    root, page, parts = new_run_folder(spark, "code_page_replica"), CodePage("cp037"), []
+    for spec, columns in REPLICATED_TEXT:
+        path = os.path.join(root, spec.name)
+        code_page_replica(_t(spark, data_dir, LANDED[spec.name][0]), spec.key, columns, page).write.parquet(path)
+        stored = spark.read.parquet(path)
+        parts += [stored.select(F.lit(spec.name).alias("source_table"), F.col(spec.key).alias("key_id"), F.lit(c).alias("column_name"),
+                                F.hex(c).alias("stored"), page.decode(F.col(c)).alias("read_back"), F.col(f"{c}_lost").alias("lost"))
+                  for c in columns]
+    return reduce(DataFrame.union, parts)
+
+
 # ---------------------------------------------------------------------------
 # Polling sources
 
@@ -328,20 +353,31 @@ SELECT order_id, customer_id, status, total_amount FROM order_snapshot WHERE ord
 MODIFIED_SINCE = "2026-03-20T00:00:00Z"
 
 
+def modified_rows_poll(spark: SparkSession, images: DataFrame, root: str, start: tuple[str, int] = (MODIFIED_SINCE, 0)) -> DataFrame:
+    """One poll: rows modified after the saved (time, id) cursor, or ``start`` on the first run; then save the cursor.
+
+    The cursor's time is a number of microseconds since 1970 in UTC, so it means the
+    same in every time zone.
+    """
+    saved = load_cursor(spark, os.path.join(root, "cursor"))
+    since = F.timestamp_micros(F.lit(saved["time_us"])) if saved else F.lit(start[0]).cast("timestamp")
+    out = os.path.join(root, f"rows-{uuid.uuid4().hex[:12]}")
+    poll_modified(images, "entry_ts", "order_id", (since, saved["id"] if saved else start[1]), "seq",
+                  ["status", "total_amount"]).write.mode("errorifexists").parquet(out)
+    written = spark.read.parquet(out)
+    top = written.agg(F.max(F.struct(F.unix_micros("entry_ts").alias("time_us"), F.col("order_id").alias("id")))).first()[0]
+    if top is not None:
+        save_cursor(spark, os.path.join(root, "cursor"), top.asDict())
+    return written
+
+
 def modified_rows_poll_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order images modified after a (time, id) cursor; the new cursor is saved after the write."""
     changes = _t(spark, data_dir, "order_changes").dropDuplicates(["seq"])
     images = changes.where(F.col("op").isin("c", "u")).select(
         "seq", "entry_ts", F.col("after.order_id").alias("order_id"), "after.status", "after.total_amount")
-    rows = poll_modified(images, "entry_ts", "order_id", (MODIFIED_SINCE, 0), "seq",
-                         ["status", "total_amount"])
-    root = new_run_folder(spark, "modified_rows_poll")
-    rows.write.mode("append").parquet(os.path.join(root, "rows"))
-    written = spark.read.parquet(os.path.join(root, "rows"))
-    top = written.agg(F.max_by(F.struct("entry_ts", "order_id"), F.struct("entry_ts", "order_id"))).first()[0]
-    if top is not None:
-        save_cursor(spark, os.path.join(root, "cursor"), {"time": str(top[0]), "id": top[1]})
-    return written.select("order_id", "entry_ts", "status", "total_amount")
+    return modified_rows_poll(spark, images, new_run_folder(spark, "modified_rows_poll")).select(
+        "order_id", "entry_ts", "status", "total_amount")
 
 
 MODIFIED_ROWS_POLL_SQL = """
@@ -380,3 +416,53 @@ def bulk_table_copy(spark: SparkSession, folder: str, out_root: str, prefix: str
 def bulk_table_copy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot table present copied to its own topic folder."""
     return bulk_table_copy(spark, data_dir, new_run_folder(spark, "bulk_table_copy"))
+
+
+def daily_polls(spark: SparkSession, log: DataFrame, root: str, until: date | None = None) -> DataFrame:
+    """The polls that are due: each day's new or modified rows, once, up to the day ``until`` (default: the last).
+
+    ``log`` stands in for the polled table: a row becomes visible at its position
+    ``seq``, and a day's poll sees what is visible before the first row of a later
+    day. So a change with an old modification time that becomes visible late is
+    loaded by the next poll. The saved cursor holds the last day polled and the
+    position seen; polls that were missed are made up for in one pass. Returns the
+    rows written, with their ``poll_day``.
+    """
+    place = os.path.join(root, "cursor")
+    saved = load_cursor(spark, place) or {"day": "", "position": None}
+    new = log if saved["position"] is None else log.where(F.col("seq") >= saved["position"])
+    days = new.groupBy(utc_day(F.col("entry_ts")).alias("day")).agg(F.min("seq").alias("first")).where("day is not null").collect()
+    polls, later = [], None     # (day, first position it does not see), from the last day back
+    for day, first in sorted(days, reverse=True):
+        polls.append((day, later))
+        later = first if later is None else min(first, later)
+    due = [(d, p) for d, p in reversed(polls) if d.isoformat() > saved["day"] and (until is None or d <= until)]
+    out = os.path.join(root, f"rows-{uuid.uuid4().hex[:12]}")
+    seen_by = F.coalesce(*[F.when(F.lit(True) if p is None else F.col("seq") < p, F.lit(d)) for d, p in due], F.lit(None).cast("date"))
+    newest = new.withColumn("poll_day", seen_by).where("poll_day is not null").groupBy("poll_day", "order_id").agg(
+        F.max_by(F.struct("op", "entry_ts", "after"), "seq").alias("r"))
+    newest.where("r.op in ('c', 'u')").select(
+        "poll_day", "order_id", F.col("r.entry_ts").alias("modified_ts"), "r.after.customer_id", "r.after.status",
+        "r.after.total_amount").write.mode("errorifexists").parquet(out)
+    if due:
+        day, position = due[-1]
+        end = position if position is not None else new.agg(F.max("seq")).first()[0] + 1
+        save_cursor(spark, place, {"day": day.isoformat(), "position": end})
+    return spark.read.parquet(out)
+
+
+def poll_orders_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table polled once a day; the second run goes on from the cursor that the first one saved."""
+    log, root = _t(spark, data_dir, "order_changes"), new_run_folder(spark, "daily_polls")
+    return daily_polls(spark, log, root, date(2026, 3, 15)).union(daily_polls(spark, log, root))
+
+
+POLL_ORDERS_DAILY_SQL = """
+WITH log AS (SELECT DISTINCT *, CAST(entry_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM order_changes),
+polls AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS poll_day FROM log),
+seen AS (SELECT poll_day, (SELECT min(seq) FROM log WHERE day > poll_day) AS upto FROM polls),
+first AS (SELECT log.*, (SELECT min(poll_day) FROM seen WHERE upto IS NULL OR log.seq < upto) AS poll_day FROM log)
+SELECT poll_day, order_id, entry_ts AS modified_ts, after.customer_id AS customer_id, after.status AS status,
+       after.total_amount AS total_amount
+FROM first QUALIFY row_number() OVER (PARTITION BY poll_day, order_id ORDER BY seq DESC) = 1 AND op <> 'd'
+"""

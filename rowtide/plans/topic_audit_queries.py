@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.envelope import encode_records
+from rowtide.functions.times import utc_day
 from rowtide.model import SOURCE_TABLES, TableSpec
 from rowtide.operators.capture import after_snapshot, image_json, record_key
 from rowtide.operators.flatten import decoded_records
-from rowtide.plans.billing_queries import utc_day
+from rowtide.operators.sequence import previous_in_group
 from rowtide.plans.capture_queries import _logs, _snaps, apply_changes, resync_diff, shared_position
 from rowtide.plans.delivery_queries import current_rows
 from rowtide.session import new_run_folder
 from rowtide.sinks.topics import publish_topics
 from rowtide.sources.tables import table_path
 from rowtide.sources.topics import read_topics
+from rowtide.streaming.journal import row_text
 
 PROBLEMS = {"c": "missing", "d": "extra", "u": "stale"}
 
@@ -103,3 +105,26 @@ def capture_delay_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long changes take from the journal to their topic, per table and day."""
     return capture_delay(_snaps(spark, data_dir), _logs(spark, data_dir),
                          read_topics(spark, table_path(data_dir, "topic_messages")))
+
+
+def topic_change_log(topics: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes behind one topic's records: operation, old row and new row.
+
+    A record tells only its key's new state, so the state before is that of the
+    key's previous record. Records that leave the state as it was are no changes.
+    """
+    records = decoded_records(topics, spec)
+    gone = F.col("tombstone") | F.coalesce(F.col("deleted"), F.lit(False))
+    states = records.select(F.lit(spec.topic()).alias("topic"), F.col("key").alias("key_id"), "kafka_offset",
+                            F.when(~gone, row_text(spec, F.col)).alias("after"))
+    chained = previous_in_group(states, ["topic", "key_id"], "kafka_offset", ["after"])
+    before, after = F.col("prev_after"), F.col("after")
+    op = F.when(before.isNull() & after.isNotNull(), "c").when(before.isNotNull() & after.isNull(), "d").when(before != after, "u")
+    return chained.withColumn("op", op).where("op is not null").select(
+        "topic", "key_id", "kafka_offset", "op", before.alias("before"), "after")
+
+
+def topic_change_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A change log with operations and old rows, recovered from the capture topics."""
+    topics = read_topics(spark, table_path(data_dir, "topic_messages"))
+    return reduce(DataFrame.unionByName, [topic_change_log(topics, spec) for spec in SOURCE_TABLES])

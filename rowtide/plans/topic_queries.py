@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.decimals import base64_decimal_valid, base64_to_decimal
-from rowtide.functions.envelope import DOC, PAYLOAD, Field, deleted_flag, field_column, money_bad, \
+from rowtide.functions.envelope import DOC, FIELD_ARRAY, PAYLOAD, Field, deleted_flag, field_column, money_bad, \
     money_is_text, parse_envelope, wire_value
 from rowtide.functions.text import sanitize_name
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
@@ -240,10 +240,6 @@ WHERE topic IN ('erp.APP.ORDERS', 'erp.APP.ORDER_ITEMS') AND decodable AND mt =
 # ---------------------------------------------------------------------------
 # Schemas carried by the records
 
-FIELD_ARRAY = ("array<struct<type:string,optional:boolean,field:string,name:string,"
-               "parameters:map<string,string>>>")
-
-
 def embedded_fields(records: DataFrame) -> DataFrame:
     """One row per field of each distinct embedded schema: (schema_text, pos, field...)."""
     parsed = parse_envelope(records).where(F.col("is_decodable"))

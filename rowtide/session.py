@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job in this library assumes: UTC time, adaptive query
 # execution with skew-join splitting, and no web UI.
@@ -83,6 +83,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back, so that several readers do not repeat its work."""
+    path = os.path.join(new_run_folder(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _located(spark: SparkSession, path: str):
     """The file system that Spark resolves a path to, and the path there."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

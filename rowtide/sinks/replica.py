@@ -11,8 +11,8 @@ Two replica semantics:
 Both are computed set-based: the last tombstone per key is a grouped aggregate
 (map-side partial, so hot keys are cheap) joined back on the key.
 
-Targets: ``FileReplica`` keeps a versioned Parquet table under one folder and
-records applied batch ids, so replaying a batch is a no-op. ``JdbcReplica``
+Targets: ``FileReplica`` keeps a Parquet table under one folder, adds to it batch by
+batch and records applied batch ids, so replaying a batch is a no-op. ``JdbcReplica``
 writes to a database through Spark's JDBC writer in batches of 300 rows and
 runs deletes and merges as one transaction per batch; it needs a reachable
 database and driver jar.
@@ -21,6 +21,7 @@ database and driver jar.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,62 +74,115 @@ def mirror_rows(records: DataFrame, key: str, columns: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # File-backed replica
 
+PLACE = ["__file", "__row"]       # where a row stands in the replica's files
+
+
 class FileReplica:
-    """A replica table kept as Parquet versions under ``root``.
+    """A replica table kept as Parquet files under ``root``.
 
-    Each applied batch writes a complete new version and then a commit marker
-    naming the batch id (the same protocol as streaming state); readers see the
-    newest committed version. A batch id at or below the last committed one is
-    skipped, so at-least-once delivery of batches leaves the table unchanged.
-    A version folder is never overwritten.
+    A batch writes no more than its own size: its rows as a new layer, and for
+    every earlier row that it deletes the file and row number. The newest commit
+    marker names the layers, the deleted places and the table's columns. Each layer
+    also keeps the columns it was written with, so that old files are read as what
+    they are and then cast to the columns of today. Every ``compact_every`` batches
+    the layers become one.
+
+    A batch id at or below the last committed one is skipped, so at-least-once
+    delivery of batches leaves the table unchanged. No folder is overwritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root
         self.state = BatchState(spark, root)
+        self.compact_every = compact_every
 
     def applied(self, batch_id: int) -> bool:
         return self.state.is_applied(batch_id)
 
-    def read(self) -> DataFrame | None:
+    def _tables(self) -> dict:
         last = self.state.last()
-        return None if last is None else self.spark.read.parquet(last["tables"]["table"])
+        return last["tables"] if last else {"columns": {}, "layers": [], "deleted": []}
+
+    def columns(self) -> dict[str, str]:
+        """The table's columns with their types; empty before it is created."""
+        return dict(self._tables()["columns"])
+
+    def _rows(self) -> DataFrame:
+        """The rows that are not deleted, each with its place."""
+        tables = self._tables()
+        written: dict[str, list[str]] = {}
+        for layer in tables["layers"]:
+            written.setdefault(_ddl(layer["columns"]), []).append(layer["path"])
+        parts = [self.spark.read.schema(ddl).parquet(*paths).select(
+            "*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+            for ddl, paths in written.items()]
+        if not parts:
+            parts = [self.spark.createDataFrame([], "__file string, __row long")]
+        columns = tables["columns"].items()
+        rows = reduce(DataFrame.union, [p.select(*[(_named(c) if c in p.columns else F.lit(None)).cast(t).alias(c) for c, t in columns],
+                                                 *PLACE) for p in parts])
+        if tables["deleted"]:
+            rows = rows.join(self.spark.read.schema("__file string, __row long").parquet(*tables["deleted"]), PLACE, "left_anti")
+        return rows
 
-    def create_if_missing(self, schema: str) -> None:
-        if self.state.last() is None:
-            self.commit(self.spark.createDataFrame([], schema), batch_id=-1)
+    def read(self) -> DataFrame | None:
+        """The table as of the last batch, or None before it is created."""
+        return None if self.state.last() is None else self._rows().drop(*PLACE)
 
-    def add_columns(self, columns: list[tuple[str, str]]) -> None:
-        """Add nullable (name, type) columns that the table lacks, between two batches."""
-        table = self.read()
-        new = [F.lit(None).cast(t).alias(c) for c, t in columns if c not in table.columns]
-        if new:
-            self.commit(table.select("*", *new), self.state.last()["batch"])
+    def create_if_missing(self, columns: dict[str, str]) -> None:
+        """An empty table with these columns (name: type), unless it exists."""
+        if self.state.last() is None:
+            self.state.commit(-1, {"columns": columns, "layers": [], "deleted": []})
 
-    def commit(self, table: DataFrame, batch_id: int) -> None:
-        self.state.commit(batch_id, {"table": self.state.write("table", table)})
+    def add_columns(self, columns: dict[str, str]) -> None:
+        """Add columns, null in earlier rows, or give existing ones a wider type; no file is touched."""
+        now = self.columns() | columns
+        if now != self.columns():
+            self.state.commit(self.state.last()["batch"], {"columns": now})
 
-    def apply(self, batch_id: int, inserts: DataFrame, delete_keys: DataFrame | None = None,
-              key: str | None = None, merge: bool = False) -> bool:
-        """Apply one batch: deletes by key, then inserts (or a merge by key). False if replayed.
+    def apply(self, batch_id: int, inserts: DataFrame | None = None, deletes: DataFrame | None = None, key: str | None = None,
+              merge: bool = False) -> bool:
+        """Apply one batch: deletes, then inserts. False if it was applied before.
 
-        The first batch applied to a missing replica creates it with the batch's schema.
+        Earlier rows whose ``key`` is in ``deletes`` go; with ``merge`` also those that
+        the inserts replace. If ``deletes`` comes from :func:`last_tombstones`, rows behind
+        their key's tombstone stay. A missing table is created from the inserts.
         """
         if self.applied(batch_id):
             return False
-        current = self.read()
-        if current is None:
-            new = inserts
-        else:
-            if delete_keys is not None and key:
-                current = current.join(delete_keys.select(key).distinct(), key, "left_anti")
-            if merge and key:
-                current = current.join(inserts.select(key), key, "left_anti")
-            new = current.unionByName(inserts, allowMissingColumns=True)
-        self.commit(new, batch_id)
+        tables = self._tables()
+        layers, deleted = list(tables["layers"]), list(tables["deleted"])
+        if layers and (deletes is not None or merge):
+            keys = [k for k in (deletes, inserts.select(key) if merge else None) if k is not None]
+            places = [self._matching(k, key).select(*PLACE) for k in keys]
+            deleted.append(self.state.write("deleted", reduce(DataFrame.union, places).distinct()))
+        columns = dict(tables["columns"])
+        if inserts is not None:
+            own = {f.name: f.dataType.simpleString() for f in inserts.schema.fields}
+            layers.append({"path": self.state.write("layer", inserts), "columns": own})
+            columns = own | columns
+        self.state.commit(batch_id, {"columns": columns, "layers": layers, "deleted": deleted})
+        if len(layers) + len(deleted) >= self.compact_every:
+            whole = self.state.write("layer", self.read())
+            self.state.commit(batch_id, {"layers": [{"path": whole, "columns": columns}], "deleted": []})
+            self.state.release([layer["path"] for layer in layers] + deleted)
         return True
 
+    def _matching(self, keys: DataFrame, key: str) -> DataFrame:
+        """The table's rows that ``keys`` names."""
+        if "__last_tomb" not in keys.columns:
+            return self._rows().join(keys.select(key), key, "left_semi")
+        return self._rows().join(keys, key).where(_pos() <= F.col("__last_tomb"))
+
+
+def _named(column: str) -> Column:
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join("`" + c.replace("`", "``") + "` " + t for c, t in columns.items())
+
 
 class MirrorReplica:
     """A file-backed replica with one row per live key, whatever the batches' order.
