@@ -109,25 +109,26 @@ def _grown(rows: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             return stages, reduce(DataFrame.union, finished)
 
 
-# ``siblings`` gathers the digests beside the way as bytes; ``folded`` is the digest the claimed row leads to.
+# ``siblings`` gathers the digests beside the way and ``folded`` is the digest that the claimed row leads to, as bytes.
 CLIMB = """
-WITH RECURSIVE climb (item, folded, siblings, subroot, root, parent) AS (
-  SELECT item, {fold_leaf}, {join_leaf}, CAST(NULL AS STRING), CAST(NULL AS STRING), parent FROM {leaves}
+WITH RECURSIVE climb (item, leaf, folded, siblings, subroot, root, parent) AS (
+  SELECT item, unhex(digest), {fold_leaf}, {join_leaf}, CAST(NULL AS BINARY), CAST(NULL AS BINARY), parent FROM {leaves}
   UNION ALL
-  SELECT c.item, {fold_node}, concat(c.siblings, {join_node}), CASE WHEN n.subroot THEN n.digest ELSE c.subroot END,
-         n.digest, n.parent
+  SELECT c.item, c.leaf, {fold_node}, concat(c.siblings, {join_node}),
+         CASE WHEN n.subroot THEN unhex(n.digest) ELSE c.subroot END,
+         CASE WHEN n.parent IS NULL THEN unhex(n.digest) END, n.parent
   FROM climb c JOIN {nodes} n ON c.parent = n.node
 )
-SELECT item.*, subroot, root, sha2(lower(hex(siblings)), 256) AS proof_sha256, folded AS folded_root,
-       folded = root AS verified
+SELECT item.*, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(root)) AS root,
+       sha2(lower(hex(siblings)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, folded = root AS verified
 FROM climb WHERE parent IS NULL
 """
-FOLD = "aggregate({path}, {start}, (d, s) -> sha2(concat(s.before, d, s.after), 256))"
+FOLD = "unhex(aggregate({path}, {start}, (d, s) -> sha2(concat(s.before, d, s.after), 256)))"
 JOIN = "unhex(array_join(transform({path}, s -> concat(s.before, s.after)), ''))"
 
 
 def verify_rows(rows: DataFrame, group: str, order: str, digest: str = "leaf", claimed: str = "claimed",
-                keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Build the manifest of ``rows`` and take every row's claimed digest up to the root.
 
     ``rows`` has each row's ``digest`` and the digest ``claimed`` for it now, both
@@ -138,9 +139,10 @@ def verify_rows(rows: DataFrame, group: str, order: str, digest: str = "leaf", c
     ``folded_root`` (what the claimed digest leads to) and ``verified`` (whether
     that is the root). An empty table gives an empty result.
     """
-    item = F.struct(*[column(c).alias(c) for c in keep], column(digest).alias("leaf"))
+    changed = F.when(column(claimed) != column(digest), column(claimed))       # most rows have just one digest to carry
+    item = F.struct(F.struct(*[column(c).alias(c) for c in keep]).alias("row"), changed.alias("claimed"))
     leaves = rows.select(column(group).alias("grouped"), column(order).alias("ordered"), column(digest).alias("digest"),
-                         F.struct(item.alias("row"), column(claimed).alias("claimed")).alias("item"))
+                         item.alias("item"))
     # Equal rows may fill a large part of a table; their number in the input lets ranges part them.
     leaves = leaves.withColumn("seen", F.monotonically_increasing_id())
     leaves = _placed(leaves, "grouped", [F.col("ordered").asc_nulls_first(), F.col("digest"), F.col("seen")], "leaves")
@@ -155,9 +157,10 @@ def verify_rows(rows: DataFrame, group: str, order: str, digest: str = "leaf", c
     nodes.append(root.select(F.col("item").alias("node"), "digest", F.array().cast(PATH).alias("path"),
                              no_parent.alias("parent"), F.lit(False).alias("subroot")))
     nodes = written(reduce(DataFrame.union, nodes), "nodes")
-    bottom = stages[0].select(F.col("item.row").alias("item"), F.col("item.claimed").alias("claimed"), "path", "parent")
+    bottom = stages[0].select(F.col("item.row").alias("item"), "digest", F.coalesce("item.claimed", "digest").alias("claimed"),
+                              "path", "parent")
     query = CLIMB.format(
-        fold_leaf=FOLD.format(path="path", start="claimed"), fold_node=FOLD.format(path="n.path", start="c.folded"),
+        fold_leaf=FOLD.format(path="path", start="claimed"), fold_node=FOLD.format(path="n.path", start="lower(hex(c.folded))"),
         join_leaf=JOIN.format(path="path"), join_node=JOIN.format(path="n.path"), leaves="{leaves}", nodes="{nodes}")
     return _whole(query, leaves=bottom, nodes=nodes)
 
