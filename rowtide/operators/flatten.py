@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.envelope import Field, deleted_flag, field_column, fields_valid, parse_envelope, record_key, \
     spec_fields
 from rowtide.model import TableSpec
-from rowtide.sources.topics import topic_records
+from rowtide.sources.topics import distinct_positions
 
 CUSTOMER_FIELDS = [
     Field("customer_id", "CUSTOMER_ID", "bigint"),
@@ -105,12 +105,11 @@ def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | No
     no harm; its columns ``keep`` can then stay.
     """
     fields = fields or spec_fields(spec)
-    records = (topics.where(F.col("topic") == F.lit(spec.topic())) if distinct
-               else topic_records(topics, spec.topic()))
-    parsed = parse_envelope(records)
+    parsed = parse_envelope(topics.where(F.col("topic") == F.lit(spec.topic())))
     usable = F.col("is_tombstone") | (F.col("is_decodable") & fields_valid(fields))
-    return parsed.where(usable).select(
+    rows = parsed.where(usable).select(
         "kafka_partition", "kafka_offset", record_key(spec.key.upper()).alias("key"),
         *[F.when(~F.col("is_tombstone"), field_column(f)).alias(f.column) for f in fields],
         F.when(~F.col("is_tombstone"), deleted_flag()).alias("deleted"),
         F.col("is_tombstone").alias("tombstone"), *keep)
+    return rows if distinct else distinct_positions(rows, POSITION)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.model import TableSpec
 from rowtide.operators.numbering import number_rows
-from rowtide.operators.sequence import previous_in_group
+from rowtide.operators.sequence import previous_in_group, width_for
 
 
 def insert_with_identity(table: DataFrame, rows: DataFrame, spec: TableSpec, order: str,
@@ -23,7 +23,7 @@ def insert_with_identity(table: DataFrame, rows: DataFrame, spec: TableSpec, ord
     window), and the current maximum is one aggregate.
     """
     top = table.agg(F.max(spec.key)).first()[0] or 0
-    numbered = number_rows(rows, order, out="__n")
+    numbered = number_rows(rows, order, out="__n", width=width_for(rows, order))
     inserted = numbered.withColumn(spec.key, F.col("__n") + F.lit(top)).drop("__n")
     cols = [c for c in spec.column_names if c in inserted.columns]
     events = inserted.select(F.col(order).alias("seq"), F.lit("c").alias("op"), F.col(spec.key),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import utc_day
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TableSpec
 from rowtide.operators.capture import after_snapshot
-from rowtide.operators.sequence import max_before, next_in_group
+from rowtide.operators.sequence import max_before, next_in_group, width_for
 from rowtide.operators.state import dedup_log
 from rowtide.plans.capture_queries import _log, _logs, _snap, _snaps, apply_changes, shared_position, snapshot_position
 from rowtide.session import new_run_folder
@@ -42,7 +42,7 @@ def shipping_invoices(snapshots: dict[str, DataFrame], logs: dict[str, DataFrame
     journal, so that a customer with many orders is spread over tasks. An order
     has one invoice, so its item versions meet one row each.
     """
-    position = shared_position(logs)
+    position, width = shared_position(logs), width_for(logs["ORDERS"], "seq")
     log = after_snapshot(logs["ORDERS"], position)
     ships = (F.col("after.status") == "SHIPPED") & ~F.coalesce(F.col("before.status") == "SHIPPED", F.lit(False))
     first = log.where(ships).groupBy("order_id").agg(F.min_by(F.struct(
@@ -52,11 +52,11 @@ def shipping_invoices(snapshots: dict[str, DataFrame], logs: dict[str, DataFrame
     customers = row_versions(snapshots["CUSTOMERS"], logs["CUSTOMERS"], CUSTOMERS, position).select(
         "customer_id", F.col("since").alias("seq"), F.struct("since", "gone", "name", "email").alias("version"))
     events = customers.unionByName(invoices, allowMissingColumns=True)
-    known = max_before(events, ["customer_id"], "seq", "version", "customer").where("order_id is not null")
+    known = max_before(events, ["customer_id"], "seq", "version", "customer", width).where("order_id is not null")
     present = ~F.col("customer.gone")
 
     items = next_in_group(row_versions(snapshots["ORDER_ITEMS"], logs["ORDER_ITEMS"], ORDER_ITEMS, position),
-                          ["item_id"], "since", [])
+                          ["item_id"], "since", [], width)
     shipped = items.where(~F.col("gone")).join(invoices.select("order_id", "seq"), "order_id").where(
         (F.col("since") <= F.col("seq")) & (F.col("next_since").isNull() | (F.col("next_since") > F.col("seq"))))
     lists = shipped.groupBy("order_id").agg(

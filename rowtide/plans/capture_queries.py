@@ -15,9 +15,9 @@ from rowtide.model import CUSTOMERS, LANDED, ORDER_ITEMS, ORDERS, SOURCE_TABLES,
 from rowtide.operators.capture import after_snapshot, image_json, keyed, rewrite_deletes, route, \
     snapshot_events, unwrap_new_state, with_tombstones
 from rowtide.operators.numbering import number_rows
-from rowtide.operators.sequence import next_in_group
+from rowtide.operators.sequence import next_in_group, width_for
 from rowtide.operators.state import current_state, dedup_log, first_position_at_or_after
-from rowtide.session import new_run_folder
+from rowtide.session import new_run_folder, staged
 from rowtide.sources.tables import read_table
 from rowtide.streaming.state import BatchState
 
@@ -237,7 +237,8 @@ def key_partition_query(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(keyed(log, s, route(s.name), TOPIC_PARTITIONS)
                      .select("seq", "record_key", "partition", F.lit(s.name).alias("__table")))
     keyed_all = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    numbered = number_rows(keyed_all, "seq", group=["__table", "partition"], out="position", start=0)
+    numbered = number_rows(keyed_all, "seq", group=["__table", "partition"], out="position", start=0,
+                           width=width_for(_log(spark, data_dir, ORDERS), "seq"))
     return numbered.select("seq", "record_key", "partition", "position")
 
 
@@ -424,7 +425,7 @@ def customer_history_scd2(snapshot: DataFrame, changes: DataFrame, position: int
     events = log.select("customer_id", F.col("after.name").alias("name"), F.col("after.email").alias("email"),
                         "seq", "op")
     unioned = base.unionByName(events).withColumn("__pos", F.coalesce(F.col("seq"), F.lit(-1).cast("bigint")))
-    linked = next_in_group(unioned, [spec.key], "__pos", ["seq"])
+    linked = next_in_group(unioned, [spec.key], "__pos", ["seq"], width_for(changes, "seq"))
     return (linked.where(F.col("op").isin("r", "c", "u"))
                   .select("customer_id", "name", "email", F.col("seq").alias("valid_from_seq"),
                           F.col("next_seq").alias("valid_to_seq"),
@@ -456,8 +457,32 @@ FROM linked WHERE op IN ('r', 'c', 'u')
 """
 
 
-def resync_diff(state: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Changes that turn kept state into a fresh snapshot: c, u or d per differing key."""
+def range_checksums(table: DataFrame, spec: TableSpec, width: int) -> DataFrame:
+    """One checksum for each range of ``width`` keys: equal for equal rows, in any order."""
+    text = F.to_json(F.struct(*spec.column_names), {"ignoreNullFields": "false"})
+    return table.groupBy(F.expr(f"`{spec.key}` div {int(width)}").alias("range")).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(text).cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64(F.lit(1), text)).alias("mix"))
+
+
+def resync_diff(state: DataFrame, snapshot: DataFrame, spec: TableSpec, width: int = 1 << 10) -> DataFrame:
+    """Changes that turn kept state into a fresh snapshot: c, u or d per differing key.
+
+    Checksums over ranges of keys are compared first, and then only the rows of
+    ranges that differ, so two nearly equal tables exchange few rows.
+    """
+    state, snapshot = (t.select(*[F.col(c) if c in t.columns else F.lit(None).cast(spec.type_of(c)).alias(c) for c in spec.column_names])
+                       for t in (state, snapshot))
+    old, new = (range_checksums(t, spec, width) for t in (state, snapshot))
+    same_range = reduce(lambda a, b: a & b, [old[c].eqNullSafe(new[c]) for c in ("range", "n", "sum", "mix")])
+    differing = staged(old.join(new, same_range, "left_anti").select("range").union(
+        new.join(old, same_range, "left_anti").select("range")).distinct(), "differing_ranges")
+    in_range = F.expr(f"`{spec.key}` div {int(width)}")
+    state, snapshot = (t.withColumn("range", in_range).join(differing, "range", "left_semi").drop("range") for t in (state, snapshot))
+    return row_diff(state, snapshot, spec)
+
+
+def row_diff(state: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`resync_diff` by comparing every row."""
     cols = [c for c in spec.column_names if c != spec.key]
     s = state.select(F.col(spec.key), *[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__in_s"))
     n = snapshot.select(F.col(spec.key), *[F.col(c).alias(f"__n_{c}") for c in cols], F.lit(True).alias("__in_n"))

@@ -20,13 +20,13 @@ from rowtide.operators.enrich import ENRICHED_COLUMNS
 from rowtide.operators.flatten import decoded_records
 from rowtide.operators.record_schema import RecordColumn, merged_columns, record_schemas, typed_records
 from rowtide.plans.enriched_orders import flat_streams, keyed_table, orders_aggregated_view
-from rowtide.session import new_run_folder
+from rowtide.session import new_run_folder, staged
 from rowtide.sinks import mqtt
 from rowtide.sinks.replica import FileReplica, MirrorReplica, add_columns_sql, create_table_sql, history_rows, \
     last_tombstones, newest_rows
 from rowtide.sinks.topics import row_json, write_json_topic
 from rowtide.sources.tables import table_path
-from rowtide.sources.topics import distinct_records, include_topics, read_topics, topic_records
+from rowtide.sources.topics import distinct_positions, include_topics, read_topics, topic_records
 
 
 def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def sql_type(field_type: Column, name: Column, params: Column) -> Column:
 
 def sink_auto_create(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
     """Replica columns from the schema of a topic's first decodable record."""
-    parsed = parse_envelope(topic_records(topics, spec.topic())).where(F.col("is_decodable"))
+    parsed = parse_envelope(topic_records(topics, spec.topic(), dedup=False)).where(F.col("is_decodable"))
     first = parsed.agg(F.min_by(F.to_json(F.try_variant_get(F.col(DOC), "$.schema", "variant")),
                                 F.struct("kafka_partition", "kafka_offset")).alias("schema_text"))
     fields = F.try_variant_get(F.try_parse_json(F.col("schema_text")), "$.fields", FIELD_ARRAY)
@@ -230,7 +230,7 @@ def sink_auto_create(topics: DataFrame, spec: TableSpec = ORDERS) -> DataFrame:
 
 def sink_auto_create_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replica definition from the record schema; the table is created only when missing."""
-    cols = sink_auto_create(_topics(spark, data_dir))
+    cols = staged(sink_auto_create(_topics(spark, data_dir)), "table_definition")
     rows = cols.orderBy("position").collect()
     root = new_run_folder(spark, "sink_auto_create")
     ddl = create_table_sql("ORDSINK", [(r.column_name, r.sql_type, bool(r.nullable)) for r in rows])
@@ -296,7 +296,8 @@ def replicate_records(topics: DataFrame, schemas: DataFrame, root: str, batch_id
         columns = [known[c.name].merged(c) if c.name in known else c for c in columns]
         replica.create_if_missing(RECORD_PLACE)
         replica.add_columns({c.name: c.sql_type for c in columns})
-        typed = typed_records(distinct_records(topics.where(F.col("topic") == topic)), columns, list(RECORD_PLACE))
+        typed = distinct_positions(typed_records(topics.where(F.col("topic") == topic), columns, list(RECORD_PLACE)),
+                                   ["kafka_partition", "kafka_offset"])
         path = replica.state.write("decoded", typed)
         decoded = topics.sparkSession.read.schema(typed.schema).parquet(path)
         usable = decoded.where("reason is null").drop("reason")
@@ -372,12 +373,11 @@ FROM acts WHERE action IS NOT NULL GROUP BY field, action
 def mqtt_messages(topics: DataFrame, routes: dict[str, str] | None = None) -> DataFrame:
     """Every decodable, non-tombstone capture record as a routed schemaless message."""
     routes = routes or mqtt.ROUTES
-    records = distinct_records(include_topics(topics, list(routes)),
-                               ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
-    parsed = parse_envelope(records).where(~F.col("is_tombstone") & F.col("is_decodable"))
+    parsed = parse_envelope(include_topics(topics, list(routes))).where(~F.col("is_tombstone") & F.col("is_decodable"))
     route_map = F.create_map(*[x for k, v in sorted(routes.items()) for x in (F.lit(k), F.lit(v))])
-    return parsed.select(route_map[F.col("topic")].alias("target"), F.col("msg_key").alias("key"),
-                         F.to_json(F.col(PAYLOAD)).alias("payload"), "kafka_partition", "kafka_offset")
+    messages = parsed.select(route_map[F.col("topic")].alias("target"), F.col("msg_key").alias("key"),
+                             F.to_json(F.col(PAYLOAD)).alias("payload"), "kafka_partition", "kafka_offset")
+    return distinct_positions(messages, ["target", "kafka_partition", "kafka_offset"])
 
 
 def mqtt_publish_query(spark: SparkSession, data_dir: str) -> DataFrame:

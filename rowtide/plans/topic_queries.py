@@ -16,10 +16,10 @@ from rowtide.functions.envelope import DOC, FIELD_ARRAY, PAYLOAD, Field, deleted
 from rowtide.functions.text import sanitize_name
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.operators.sequence import max_before, previous_in_group
-from rowtide.session import new_run_folder
+from rowtide.session import new_run_folder, staged
 from rowtide.sources.dump import read_dump
 from rowtide.sources.tables import table_path
-from rowtide.sources.topics import distinct_records, include_topics, read_topics, topic_records
+from rowtide.sources.topics import RECORD_ID, distinct_positions, distinct_records, include_topics, read_topics, topic_records
 
 CAPTURE_TOPICS = [t.topic() for t in (CUSTOMERS, ORDERS, ORDER_ITEMS)]
 MONEY_WIRE = {ORDERS.topic(): "TOTAL_AMOUNT", ORDER_ITEMS.topic(): "UNIT_PRICE"}
@@ -116,8 +116,8 @@ def envelope_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outcome=decoded`` and ``outcome=rejected`` folders, and the decoded rows
     are read back from the written output.
     """
-    records = topic_records(_topics(spark, data_dir), ORDERS.topic())
-    classified = classify_records(records, ENVELOPE_ORDER_FIELDS).withColumn(
+    records = topic_records(_topics(spark, data_dir), ORDERS.topic(), dedup=False)
+    classified = distinct_positions(classify_records(records, ENVELOPE_ORDER_FIELDS), RECORD_ID).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected")))
     path = os.path.join(new_run_folder(spark, "envelope_decode"), "records")
     classified.write.mode("append").partitionBy("outcome").parquet(path)
@@ -128,14 +128,13 @@ def envelope_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_rejects(topics: DataFrame) -> DataFrame:
     """Undecodable records per (topic, reason): count and lowest offset."""
-    records = distinct_records(include_topics(topics, CAPTURE_TOPICS).where(F.col("msg_value").isNotNull()),
-                               ["topic", "kafka_partition", "kafka_offset", "msg_value"])
-    parsed = parse_envelope(records)
+    parsed = parse_envelope(include_topics(topics, CAPTURE_TOPICS).where(F.col("msg_value").isNotNull()))
     bad_money = F.lit(False)
     for topic, wire in MONEY_WIRE.items():
         bad_money = bad_money | ((F.col("topic") == topic) & money_bad(wire))
     reason = F.when(~F.col("is_decodable"), F.lit("not_json")).when(bad_money, F.lit("bad_amount"))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rejected = parsed.select(*RECORD_ID, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (distinct_positions(rejected, RECORD_ID)
                   .groupBy("topic", "reason")
                   .agg(F.count("*").alias("records"), F.min("kafka_offset").alias("first_offset")))
 
@@ -209,16 +208,10 @@ WHERE topic = 'erp.APP.ORDERS' AND (tombstone OR (decodable AND NOT bad_amount))
 
 def decimal_precise(topics: DataFrame) -> DataFrame:
     """Byte-encoded money of ORDERS and ORDER_ITEMS records decoded exactly, invalid text flagged."""
-    records = distinct_records(include_topics(topics, list(MONEY_WIRE)),
-                               ["topic", "kafka_partition", "kafka_offset", "msg_value"])
-    parsed = parse_envelope(records).where(F.col("is_decodable"))
-    per_topic = []
-    for topic, name in MONEY_WIRE.items():
-        per_topic.append(
-            parsed.where((F.col("topic") == topic) & money_is_text(name))
-                  .select("topic", "kafka_partition", "kafka_offset",
-                          wire_value(name, "string").alias("encoded")))
-    text = per_topic[0].unionByName(per_topic[1])
+    parsed = parse_envelope(include_topics(topics, list(MONEY_WIRE))).where(F.col("is_decodable"))
+    encoded = F.coalesce(*[F.when((F.col("topic") == topic) & money_is_text(name), wire_value(name, "string"))
+                           for topic, name in MONEY_WIRE.items()])
+    text = distinct_positions(parsed.select(*RECORD_ID, encoded.alias("encoded")).where("encoded is not null"), RECORD_ID)
     return text.select("topic", "kafka_partition", "kafka_offset", "encoded",
                        base64_to_decimal(F.col("encoded")).alias("amount"),
                        base64_decimal_valid(F.col("encoded")).alias("valid"))
@@ -288,10 +281,10 @@ FROM fields GROUP BY f.field, f.type
 
 def schemaless_json(topics: DataFrame, topic: str = CUSTOMERS.topic()) -> DataFrame:
     """Records as bare JSON payloads with string keys; tombstones keep a NULL value."""
-    parsed = parse_envelope(topic_records(topics, topic))
-    return (parsed.where(F.col("is_tombstone") | F.col("is_decodable"))
-                  .select("kafka_partition", "kafka_offset", F.col("msg_key").alias("key"),
-                          F.to_json(F.col(PAYLOAD)).alias("value")))
+    parsed = parse_envelope(topic_records(topics, topic, dedup=False))
+    rows = parsed.where(F.col("is_tombstone") | F.col("is_decodable")).select(
+        "kafka_partition", "kafka_offset", F.col("msg_key").alias("key"), F.to_json(F.col(PAYLOAD)).alias("value"))
+    return distinct_positions(rows, ["kafka_partition", "kafka_offset"])
 
 
 def schemaless_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,15 +298,12 @@ def sanitize_field_names(topics: DataFrame) -> DataFrame:
     Fails before returning when two names of one topic sanitize to the same
     identifier; the check aggregates names only, never records.
     """
-    records = distinct_records(topics.where(F.col("msg_value").isNotNull()),
-                               ["topic", "kafka_partition", "kafka_offset", "msg_value"])
-    parsed = parse_envelope(records).where(F.col("is_decodable"))
+    parsed = parse_envelope(topics.where(F.col("msg_value").isNotNull())).where(F.col("is_decodable"))
     names = (parsed.select("topic", F.explode(F.json_object_keys(F.to_json(F.col(PAYLOAD)))).alias("original"))
                    .distinct()
                    .withColumn("sanitized", sanitize_name(F.col("original"))))
-    # Only a few colliding names are fetched, to name them in the error.
-    collisions = (names.groupBy("topic", "sanitized").agg(F.count("*").alias("n"))
-                       .where(F.col("n") > 1).take(5))
+    names = staged(names, "field_names")        # a few names for each topic
+    collisions = names.groupBy("topic", "sanitized").agg(F.count("*").alias("n")).where(F.col("n") > 1).collect()
     if collisions:
         listed = ", ".join(f"{r['topic']}:{r['sanitized']}" for r in collisions)
         raise ValueError(f"field names collide after sanitizing: {listed}")
@@ -356,8 +346,7 @@ def topic_dump_scan(spark: SparkSession, path: str) -> DataFrame:
 def log_compaction(topics: DataFrame) -> DataFrame:
     """The last record of every (topic, key), tombstones of deleted keys kept."""
     pos = F.struct("kafka_partition", "kafka_offset")
-    last = (distinct_records(include_topics(topics, CAPTURE_TOPICS),
-                             ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
+    last = (include_topics(topics, CAPTURE_TOPICS)       # copies of a record cannot change which one is the last
             .groupBy("topic", "msg_key")
             .agg(F.max_by(F.struct("kafka_partition", "kafka_offset", "msg_value"), pos).alias("r")))
     return last.select("topic", "msg_key", "r.kafka_partition", "r.kafka_offset", "r.msg_value")

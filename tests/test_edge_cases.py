@@ -16,7 +16,7 @@ from rowtide.operators import tables as tbl
 from rowtide.operators.enrich import enrich_orders, join_order_customer
 from rowtide.operators.flatten import flatten_orders
 from rowtide.operators.state import latest_by_offset
-from rowtide.plans.delivery_queries import current_rows, decoded_records, newest_records, schema_versions, sink_schema_evolution
+from rowtide.plans.delivery_queries import current_rows, decoded_records, newest_records, record_schemas, sink_schema_evolution
 from rowtide.plans.enriched_orders import flat_streams, keyed_tables, orders_aggregated_view, run_pipeline
 from rowtide.plans.topic_queries import ENVELOPE_ORDER_FIELDS, decode_with_rejects, embedded_schema_decode
 from rowtide.plans.table_queries import incrementing_poll
@@ -106,14 +106,14 @@ def test_bad_amounts_are_rejected_with_a_reason(spark):
     assert [str(r.total_amount) for r in good.collect()] == ["-0.01"]
 
 
-def test_two_schema_versions(spark):
+def test_two_record_schemas(spark):
     topics = frame(spark, [order(0, 1), order(1, 2, schema=V2, amount=12.5, extra={"ORDER_DATE": "2026-03-20"})])
     versions = {(r.field, r.type): r.versions for r in embedded_schema_decode(topics).collect()}
     assert versions[("ORDER_DATE", "string")] == 1
     assert versions[("TOTAL_AMOUNT", "bytes")] == 1 and versions[("TOTAL_AMOUNT", "double")] == 1
     assert versions[("ORDER_ID", "int64")] == 2
     evolution = {(r.field, r.action): (r.first_offset, r.new_type) for r in
-                 sink_schema_evolution(schema_versions(topics)).collect()}
+                 sink_schema_evolution(record_schemas(topics)).collect()}
     assert evolution == {("ORDER_DATE", "add_column"): (1, "string"), ("TOTAL_AMOUNT", "type_change"): (1, "double")}
     decoded = {r.order_id: (r.order_date, str(r.total_amount)) for r in decoded_records(topics, ORDERS).collect()}
     assert decoded == {1: (None, "120.50"), 2: ("2026-03-20", "12.50")}

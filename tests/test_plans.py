@@ -78,3 +78,23 @@ def test_raw_records_are_decoded_before_any_shuffle(spark, sf_small):
             assert ("Exchange" in plan) == distinct
             for shuffled in plan.split("Exchange")[:-1]:
                 assert "msg_value" not in shuffled      # printed above the scan: what reads the shuffle
+
+
+DECODERS = [lambda t: tq.decode_rejects(t), lambda t: tq.decimal_precise(t), lambda t: tq.schemaless_json(t),
+            lambda t: dq.mqtt_messages(t), lambda t: dq.sink_auto_create(t), lambda t: dq.order_business_event(t),
+            lambda t: tq.distinct_positions(tq.classify_records(t, tq.ENVELOPE_ORDER_FIELDS), tq.RECORD_ID)]
+
+
+@pytest.mark.parametrize("decoder", DECODERS, ids=["rejects", "decimals", "schemaless", "mqtt", "auto_create", "business_event", "envelope"])
+def test_no_shuffle_holds_a_raw_record(spark, sf_small, decoder):
+    df = decoder(spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet")))
+    shuffled = list(exchanged(df._jdf.queryExecution().executedPlan().initialPlan()))
+    assert shuffled and not [columns for columns in shuffled if "msg_value" in columns]
+
+
+def exchanged(node):
+    """The columns that each exchange below a plan node moves."""
+    if "Exchange" in node.nodeName():
+        yield node.output().mkString(",")
+    for i in range(node.children().size()):
+        yield from exchanged(node.children().apply(i))
