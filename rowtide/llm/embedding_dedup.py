@@ -160,7 +160,7 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector: str
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
     classes = written(_with_keys(classes.withColumn("node", F.monotonically_increasing_id())), "vectors")
 
-    members = classes.select("node", "copies", "vector", "keys", F.xxhash64("label").alias("label_key"),
+    members = classes.select("node", "copies", "vector", "keys", F.xxhash64("label", F.size("vector")).alias("label_key"),
                              F.posexplode("keys").alias("table", "key"))
     bucket = ["label_key", "table", "key"]
     blocks = members.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),

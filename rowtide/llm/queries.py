@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import bpe, chat, embedding_dedup, exact_dedup, html_text, licenses, manifest, packing, quality, \
     simhash, spelling, toxicity, url_filter
+from rowtide.llm.addresses import labelled_addresses
 from rowtide.llm.staging import written
 
 HELD_OUT = 2    # of the four parts that crc32(doc_id) deals labelled rows to, the one kept for testing
@@ -57,14 +58,8 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its address.
-
-    The addresses that a rule decides are the labelled table from which the
-    model learns to judge the others.
-    """
-    pages = read(spark, data_dir, "pages").select("page_id", "url")
-    ruled = url_filter.judge(pages, "allow", keep=["url"]).where("rule is not null").select("url", "verdict")
-    return url_filter.judge(pages, url_filter.train(ruled))
+    """Allow or block every page by its address; where no rule fits, by a model of labelled addresses."""
+    return url_filter.judge(read(spark, data_dir, "pages"), url_filter.train(labelled_addresses(spark)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

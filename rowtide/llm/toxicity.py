@@ -41,7 +41,7 @@ SEED_TERMS = {" idiot": 3.0, " moron": 3.0, " scum": 3.0, " stupid": 2.0, " wort
 SEED_EXCEPTIONS = (" trash can ", " trash bin ", " clown fish ", " stupid mistake of mine ")
 
 TRAINING_ROWS = 3_000       # labelled rows of each class that a lexicon is learned from, at most
-CANDIDATES = 4_000          # terms that are compared in the last step
+LEAST_GAIN = 3.0            # toxic texts that a term must explain, less those that it wrongly finds
 TERM_LENGTHS = range(3, 8)
 SEVERAL = "+"               # ends a term that counts from two different words on; folded texts never hold it
 CUT = 0.3
@@ -56,7 +56,7 @@ def terms_of(text: str | None) -> set[str]:
     """Word beginnings, those of several different words once more as such, and whole words with a space behind."""
     words = set(fold(text).split())
     begun = Counter([f" {w[:n]}" for w in words for n in TERM_LENGTHS if len(w) >= n])
-    return begun.keys() | {t + SEVERAL for t, n in begun.items() if n > 1} | {f" {w} " for w in words if 2 < len(w) < 30}
+    return begun.keys() | {t + SEVERAL for t, n in begun.items() if n > 1} | {f" {w} " for w in words if len(w) > 2}
 
 
 @dataclass
@@ -118,10 +118,10 @@ def learn_lexicon(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     """A lexicon from texts labelled 1 (toxic) or 0, joined by id.
 
     About ``rows`` labelled texts of each class are used at most, chosen by a
-    hash of the id. Without both classes the lexicon is the built-in one.
+    hash of the id, which also bounds the terms that are weighed. Without both classes the lexicon is the built-in one.
     """
     known = labels.select(column(id_column).alias("__id"), column(label).cast("int").alias("toxic")).where(
-        "toxic in (0, 1) and __id is not null")
+        "toxic in (0, 1) and __id is not null").distinct()
     counts = dict(known.groupBy("toxic").count().collect())
     if not counts.get(1) or not counts.get(0):
         return Lexicon()
@@ -134,9 +134,8 @@ def learn_lexicon(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     used = {k: max(1.0, counts[k] * share[k]) for k in (0, 1)}
     contrast = F.log((F.col("in_toxic") + 0.5) / used[1]) - F.log((F.col("in_clean") + 0.5) / used[0])
     best = sample.mapInArrow(_count_terms, "term string, in_clean long, in_toxic long").groupBy("term").agg(
-        F.sum("in_clean").alias("in_clean"), F.sum("in_toxic").alias("in_toxic")).where("in_toxic >= 2").select(
-        "term", "in_toxic", contrast.alias("weight")).where("weight > 2").orderBy(
-        F.desc(F.col("in_toxic") * F.col("weight")), F.desc(F.length("term")), "term").limit(CANDIDATES).collect()
+        F.sum("in_clean").alias("in_clean"), F.sum("in_toxic").alias("in_toxic")).where(F.col("in_toxic") >= LEAST_GAIN).select(
+        "term", contrast.alias("weight")).where("weight > 2").collect()
     weights = {r["term"]: r["weight"] for r in best}
     found = _matched(sample, Lexicon(weights, ())).where("size(terms) > 0").collect()
     learned = choose_terms(weights, [(r["toxic"], r["terms"]) for r in found])
@@ -144,7 +143,7 @@ def learn_lexicon(df: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     lexicon = Lexicon(seeds | learned)
     words = _matched(sample, lexicon).select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.max("toxic").alias("ever"), F.count(F.lit(1)).alias("n"))
-    harmless = [r["word"] for r in words.where("ever = 0 and n >= 2").orderBy(F.desc("n"), "word").limit(CANDIDATES).collect()]
+    harmless = [r["word"] for r in words.where("ever = 0 and n >= 2").orderBy(F.desc("n"), "word").collect()]
     lexicon.exceptions = (*SEED_EXCEPTIONS, *harmless)
     rates = _matched(sample, lexicon).groupBy("toxic", "rate").count().collect()
     lexicon.half = best_cut([(r["rate"], r["toxic"], r["count"]) for r in rates]) * (1 - CUT) / CUT
@@ -184,7 +183,7 @@ def _matched(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
         "words", ArrayType(StringType())), StructField("rate", DoubleType())], ["toxic"])
 
 
-def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]], least: float = 3.0) -> dict[str, float]:
+def choose_terms(weights: dict[str, float], found: list[tuple[int, list[str]]], least: float = LEAST_GAIN) -> dict[str, float]:
     """The terms that explain the toxic texts, one after the other.
 
     Each text that a chosen term explains counts half as much for every further

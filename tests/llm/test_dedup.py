@@ -122,3 +122,13 @@ def test_near_duplicate_vectors(spark):
     assert {i: x[1] for i, x in got.items()} == wanted
     assert all(x[2] == (i == x[1]) for i, x in got.items())
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_two_sizes_in_one_label(spark):
+    """Made-up vectors: half have 8 components and half 16; each has one near copy of its own size."""
+    rng = np.random.default_rng(3)
+    base = [rng.normal(size=8 if i % 2 else 16) for i in range(60)]
+    rows = [(i, (v * 3).tolist(), 1) for i, v in enumerate(base)] + [(100 + i, (v + 1e-4).tolist(), 1) for i, v in enumerate(base)]
+    got = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {i: i % 100 for i, _, _ in rows}

@@ -5,8 +5,10 @@ import re
 from itertools import groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import chat, url_filter
+from rowtide.llm.addresses import labelled_addresses
 from rowtide.llm.html_text import blocks_of, features, invented_page, main_text_column, trained_labeller
 from rowtide.llm.licenses import BASE_PHRASES, evaluate, license_columns, parse_expression
 from rowtide.llm.toxicity import Lexicon, learn_lexicon, score_column
@@ -132,6 +134,21 @@ def test_url_rules_and_model(spark):
     assert url_filter.train(known.limit(0)) == "allow" and url_filter.judge(df.limit(0), "block").count() == 0
 
 
+def test_address_model_on_unseen_words(spark):
+    """A fifth of the labelled words is held out; addresses of invented names and numbers are ordinary."""
+    known = labelled_addresses(spark)
+    held = F.pmod(F.xxhash64("word"), F.lit(5)) == 0
+    model = url_filter.train(known.where(~held))
+    judged = url_filter.judge(known.where(held).withColumnRenamed("verdict", "label"), model, (), keep=["url", "label"])
+    right = judged.groupBy("label").agg(F.avg((F.col("label") == F.col("verdict")).cast("int"))).collect()
+    assert dict(right)["allow"] > 0.9
+    plain = spark.createDataFrame([(i, f"https://{a}{b}.{t}/en/{i}") for i, (a, b, t) in enumerate(
+        product(("tion", "ther", "lamo", "rin"), ("ble", "sh", "gar"), ("net", "example.net", "org")))], "page_id long, url string")
+    assert url_filter.judge(plain, url_filter.train(known), ()).where("verdict = 'block'").count() == 0
+    spoiled = spark.createDataFrame([(1, "http://casino-jackpot.net/en/1"), (2, "http://m.pokerbonus.org/")], "page_id long, url string")
+    assert url_filter.judge(spoiled, url_filter.train(known), ()).where("verdict = 'allow'").count() == 0
+
+
 def cheapest(roles):
     """The least cost of a repair, by trying every sequence of states."""
     best = float("inf")
