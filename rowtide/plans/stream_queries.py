@@ -12,16 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.model import ORDERS
-from rowtide.operators.flatten import decoded_records
+from rowtide.model import ORDER_ITEMS, ORDERS
+from rowtide.operators.flatten import decoded_records, flatten_order_items
 from rowtide.plans.capture_queries import SNAPSHOT_INSTANT, _snaps
 from rowtide.plans.delivery_queries import newest_records
 from rowtide.session import new_run_folder
 from rowtide.sinks.replica import MirrorReplica
 from rowtide.sources.topics import read_topics_stream
 from rowtide.streaming.journal import SourceTables, TransactionEvents, journal_stream
-from rowtide.streaming.pipelines import CurrentOrdersView, EnrichedOrdersView, KeyedTableSink, ReplicaStream, \
-    change_rate_stream, flatten_stream, latest_stream, run_foreach_batch, run_to_folder
+from rowtide.streaming.pipelines import CurrentOrdersView, EnrichedOrdersView, FlattenSink, KeyedTableSink, ReplicaStream, \
+    change_rate_stream, latest_stream, run_foreach_batch, run_to_folder
 
 TOPIC_FILE = "topic_messages.parquet"
 
@@ -36,9 +36,9 @@ def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = TOPIC
 
 
 def stream_flatten(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    out = os.path.join(root, "ORDER_ITEMS_STREAM")
-    run_to_folder(flatten_stream(stream), out, os.path.join(root, "checkpoint")).awaitTermination()
-    return spark.read.parquet(out)
+    sink = FlattenSink(spark, os.path.join(root, "ORDER_ITEMS_STREAM"), ORDER_ITEMS.topic(), flatten_order_items)
+    run_foreach_batch(stream, sink, os.path.join(root, "checkpoint")).awaitTermination()
+    return sink.read()
 
 
 def stream_flatten_query(spark: SparkSession, data_dir: str) -> DataFrame:

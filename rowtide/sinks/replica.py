@@ -281,8 +281,17 @@ class JdbcReplica:
         finally:
             conn.close()
 
-    def apply(self, batch_id: int, inserts: DataFrame, delete_keys: DataFrame | None, key: str) -> None:
-        """Stage the batch, then delete and insert in one transaction recording ``batch_id``."""
+    def applied(self, batch_id: int) -> bool:
+        """Whether the table of applied batches names this one; the table is created if it is missing."""
+        batches = f"{self.table}_batches"
+        self._write(self.spark.createDataFrame([], "batch_id long"), batches)
+        reader = self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
+        return not reader.option("dbtable", batches).load().where(F.col("batch_id") == batch_id).isEmpty()
+
+    def apply(self, batch_id: int, inserts: DataFrame, delete_keys: DataFrame | None, key: str) -> bool:
+        """Stage the batch, then delete and insert in one transaction recording ``batch_id``. False if applied before."""
+        if self.applied(batch_id):
+            return False
         stage = f"{self.table}_stage_{batch_id}"
         self._write(inserts, stage, mode="overwrite")
         statements = []
@@ -291,8 +300,9 @@ class JdbcReplica:
             self._write(delete_keys.select(key).distinct(), kstage, mode="overwrite")
             statements.append(f"DELETE FROM {self.table} WHERE {key} IN (SELECT {key} FROM {kstage})")
         statements.append(f"INSERT INTO {self.table} SELECT * FROM {stage}")
-        statements.append(f"INSERT INTO {self.table}_batches (batch_id) VALUES ({int(batch_id)})")
+        statements.append(f"INSERT INTO {self.table}_batches VALUES ({int(batch_id)})")
         self.execute(statements)
+        return True
 
 
 def create_table_sql(table: str, columns: list[tuple[str, str, bool]]) -> str:

@@ -1,6 +1,6 @@
 """Continuous forms of the capture pipelines (Structured Streaming).
 
-* ``flatten_stream``: one flat row per record, append only.
+* ``FlattenSink``: one flat row per record, append only.
 * ``latest_stream``: per-column latest values per key as a streaming
   aggregation in update mode (state in the state store; use the RocksDB
   provider at scale); each batch emits only the keys it touched.
@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
@@ -27,7 +27,7 @@ from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_o
 from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, decoded_records, \
     flatten_order_items, flatten_orders, flatten_topics
 from rowtide.sinks.replica import history_rows, merge_newest, newest_rows
-from rowtide.sources.topics import RECORD_ID, distinct_records
+from rowtide.sources.topics import distinct_positions, distinct_records
 from rowtide.streaming.state import BatchState
 
 POS_TYPE = "struct<kafka_partition:int,kafka_offset:bigint>"
@@ -37,22 +37,54 @@ def _pos() -> Column:
     return F.struct(F.col("kafka_partition"), F.col("kafka_offset"))
 
 
-def _records(stream: DataFrame, topic: str, dedup_delay: str | None) -> DataFrame:
-    """Records of one topic, each landed record once across batches.
+SEEN_SCHEMA = "kafka_partition int, chunk bigint, low bigint, high bigint"
+CHUNK = 1 << 16         # offsets whose intervals are merged together
 
-    Exact de-duplication keeps every record id in state. With ``dedup_delay``
-    the state is bounded instead: copies are dropped only while they arrive
-    within that delay of each other (event time ``msg_ts``).
+
+class FlattenSink:
+    """``foreachBatch`` sink that writes one flat row per distinct record, however often a record is delivered.
+
+    Which records were seen is kept as intervals of offsets in each partition. As
+    offsets follow one another, a long stream leaves one interval for every
+    ``CHUNK`` records, where single ids would leave one for each. Each batch adds
+    its rows and commits them with the intervals.
     """
-    records = stream.where(F.col("topic") == F.lit(topic))
-    if dedup_delay:
-        return records.withWatermark("msg_ts", dedup_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    return records.dropDuplicates(RECORD_ID)
+
+    def __init__(self, spark: SparkSession, root: str, topic: str, flatten):
+        self.spark = spark
+        self.state = BatchState(spark, root)
+        self.topic = topic
+        self.flatten = flatten
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.state.is_applied(batch_id):
+            return
+        records = batch.where(F.col("topic") == self.topic)
+        seen, chunk = self.state.table("seen", SEEN_SCHEMA), F.expr(f"kafka_offset div {CHUNK}")
+        rows = distinct_positions(self.flatten(records), ["kafka_partition", "kafka_offset"])
+        known = (rows["kafka_partition"] == seen["kafka_partition"]) & (F.expr(f"kafka_offset div {CHUNK}") == seen["chunk"]) & \
+            rows["kafka_offset"].between(seen["low"], seen["high"])
+        out = self.state.write("rows", rows.join(seen, known, "left_anti"))
+        offset = F.col("kafka_offset")
+        delivered = records.select("kafka_partition", chunk.alias("chunk"), offset.alias("low"), offset.alias("high"))
+        merged = self.state.write("seen", merge_intervals(seen.union(delivered), ["kafka_partition", "chunk"]))
+        before = self.state.last()
+        self.state.commit(batch_id, {"seen": merged}, output=out)
+        self.state.release([before["tables"]["seen"]] if before else [])
+
+    def read(self) -> DataFrame | None:
+        """All rows written so far; None before the first batch."""
+        outputs = self.state.outputs()
+        return self.spark.read.parquet(*outputs) if outputs else None
 
 
-def flatten_stream(stream: DataFrame, dedup_delay: str | None = None) -> DataFrame:
-    """Order item records flattened continuously, one row out per distinct record in."""
-    return flatten_order_items(_records(stream, ORDER_ITEMS.topic(), dedup_delay))
+def merge_intervals(intervals: DataFrame, group: list[str]) -> DataFrame:
+    """The fewest intervals ``low`` to ``high`` (both included) that cover the same whole numbers in each group."""
+    ordered = Window.partitionBy(*group).orderBy("low", "high")
+    reached = F.max("high").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = intervals.withColumn("starts", F.when(F.col("low") <= reached + 1, 0).otherwise(1))
+    numbered = starts.withColumn("island", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*group, "island").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("island")
 
 
 def run_to_folder(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,

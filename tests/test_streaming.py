@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.plans import delivery_queries as dq
 from rowtide.plans import enriched_orders as eo
 from rowtide.plans import stream_queries as sq
+from rowtide.streaming.state import BatchState
 from support import assert_same_rows, duck_over, rows_of_spark
 
 
@@ -34,6 +35,17 @@ def test_stream_flatten_matches_batch(spark, sf_small, split_source, scratch_dir
     assert_same_rows(got, duck_over(sf_small), eo.FLAT_ORDER_ITEMS_SQL, got.columns)
 
 
+def test_seen_records_are_kept_as_intervals(spark, sf_small, split_source, scratch_dir):
+    """Every record of the topic is delivered, so one interval is left for each partition."""
+    sq.stream_flatten(spark, sq.topic_stream(spark, split_source, "topic-*.parquet", 1), scratch_dir)
+    state = BatchState(spark, os.path.join(scratch_dir, "ORDER_ITEMS_STREAM"))
+    seen = {(r["kafka_partition"], r["low"], r["high"]) for r in spark.read.parquet(state.last()["tables"]["seen"]).collect()}
+    offsets = duck_over(sf_small).execute("""SELECT kafka_partition, min(kafka_offset), max(kafka_offset), count(DISTINCT kafka_offset)
+        FROM topic_messages WHERE topic = 'erp.APP.ORDER_ITEMS' GROUP BY 1""").fetchall()
+    assert all(n == high - low + 1 for _, low, high, n in offsets)
+    assert seen == {(p, low, high) for p, low, high, _ in offsets}
+
+
 def test_stream_latest_matches_batch(spark, sf_small, split_source, scratch_dir):
     got = sq.stream_latest(spark, sq.topic_stream(spark, split_source, "topic-*.parquet", 1), scratch_dir)
     assert_same_rows(got, duck_over(sf_small), eo.LATEST_ORDERS_SQL, got.columns)
