@@ -1,20 +1,23 @@
 """Exact duplicates of texts, found by combining copies in three steps.
 
-Every task first reduces its own copies of a text to one row. The survivors
-meet in salted groups, so that a text that fills a third of the table is merged
-by many tasks, and the winners of the salts meet in one last small group. The
-grouping keys hold the whole normalised text beside its digest in every step,
-so texts with equal digests never count as equal by that alone.
+Texts whose hash occurs once have no copy and are left where they are. Of the
+others, every task first reduces its own copies of a text to one row. The
+survivors meet in salted groups, so that a text that fills a third of the table
+is merged by many tasks, and the winners of the salts meet in one last small
+group. Every step, also the one that tells each copy its winner, compares the
+whole normalised text beside its hash, so texts never count as equal by a hash
+alone.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.batches import column
+from rowtide.llm.staging import written
 
 SALTS = 16
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -36,6 +39,23 @@ def _priority(length: Column, row_id: Column) -> Column:
     return (length.cast("decimal(10,0)") * F.lit(ID_RANGE) + place).cast("decimal(38,0)")
 
 
+def _combined(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split rows with a ``body`` and its priority ``own``: those without a copy, the others, and a winner for each text of these.
+
+    The others carry a ``line`` number of their own. Numbers and winners are
+    written, so that work repeated after a loss cannot choose another of two
+    rows that are alike.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("body"))
+    repeated = written(keyed.groupBy("key").count().where("count > 1").select("key"), "repeated_texts")
+    copies = written(keyed.join(repeated, "key", "left_semi").withColumn("line", F.monotonically_increasing_id()), "copies")
+    salted = copies.groupBy("key", (F.spark_partition_id() % SALTS).alias("salt"), "body").agg(
+        F.max("own").alias("best"), F.max_by("line", "own").alias("line"), F.count(F.lit(1)).alias("n"))
+    winners = salted.groupBy("key", "body").agg(
+        F.max("best").alias("best"), F.max_by("line", "best").alias("stays"), F.sum("n").alias("group_size"))
+    return keyed.join(repeated, "key", "left_anti"), copies, written(winners, "winners")
+
+
 def exact_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -44,34 +64,23 @@ def exact_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text") -
     64-bit integers; a null id comes last). Of rows that repeat both id and text
     one stays. An empty table gives an empty result; other columns play no part.
     """
-    rows = df.select(column(id_column).alias("row_id"), F.coalesce(column(text), F.lit("")).alias("whole"))
-    keyed = rows.select(without_spaces(F.col("whole")).alias("body"),
-                        _priority(F.char_length("whole"), F.col("row_id")).alias("best"),
-                        (F.spark_partition_id() % SALTS).alias("salt"))
-    keyed = keyed.withColumn("digest", F.xxhash64("body"))
-    salted = keyed.groupBy("digest", "salt", "body").agg(F.max("best").alias("best"), F.count(F.lit(1)).alias("n"))
-    merged = salted.groupBy("digest", "body").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
+    rows = df.select(column(id_column).alias("row_id"), without_spaces(column(text)).alias("body"),
+                     _priority(F.char_length(F.coalesce(column(text), F.lit(""))), column(id_column)).alias("own"))
+    alone, copies, winners = _combined(rows)
     place = F.col("best") % F.lit(ID_RANGE)
-    winners = merged.select(
-        F.sha2("body", 256).alias("text_sha256"), "group_size", "best",
-        F.when(place > 0, F.lit(ABOVE_IDS) - place).cast("long").alias("keep_id"))
-    members = rows.select("row_id", F.sha2(without_spaces(F.col("whole")), 256).alias("text_sha256"),
-                          _priority(F.char_length("whole"), F.col("row_id")).alias("own"))
-    # Repeated rows are numbered before the join: behind it, the window would keep Spark from splitting a hot text.
-    repeats = Window.partitionBy("text_sha256", "row_id").orderBy(F.desc("own"))
-    members = members.withColumn("copy", F.row_number().over(repeats))
-    return members.join(winners, "text_sha256").select(
-        F.col("row_id").alias(id_column), "keep_id", "group_size",
-        ((F.col("own") == F.col("best")) & (F.col("copy") == 1)).alias("kept"), "text_sha256")
+    winners = winners.select("key", "body", "stays", "group_size", F.sha2("body", 256).alias("text_sha256"),
+                             F.when(place > 0, F.lit(ABOVE_IDS) - place).cast("long").alias("keep_id"))
+    grouped = copies.join(winners, ["key", "body"]).select(
+        F.col("row_id").alias(id_column), "keep_id", "group_size", (F.col("line") == F.col("stays")).alias("kept"), "text_sha256")
+    return alone.select(F.col("row_id").alias(id_column), F.col("row_id").cast("long").alias("keep_id"),
+                        F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
+                        F.sha2("body", 256).alias("text_sha256")).unionByName(grouped)
 
 
 def drop_exact_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` that stay, one for each different text, with all their columns."""
-    stay = exact_groups(df, id_column, text).where("kept").select(F.col(id_column).alias("__id"),
-                                                                  F.col("text_sha256").alias("__digest"))
-    marked = df.withColumn("__own_digest", F.sha2(without_spaces(column(text)), 256))
-    joined = marked.join(stay, column(id_column).eqNullSafe(F.col("__id")) & (F.col("__own_digest") == F.col("__digest")))
-    # One row of those that repeat id and text; the join has already brought them together.
-    order = Window.partitionBy("__id", "__digest").orderBy(F.desc(F.char_length(column(text))))
-    return joined.withColumn("__copy", F.row_number().over(order)).where("__copy = 1").select(
-        *[column(c) for c in df.columns])
+    """The rows of ``df`` that stay, one for each different text, with all their columns, whatever these are called."""
+    rows = df.select(F.struct(*[column(c) for c in df.columns]).alias("row"), without_spaces(column(text)).alias("body"),
+                     _priority(F.char_length(F.coalesce(column(text), F.lit(""))), column(id_column)).alias("own"))
+    alone, copies, winners = _combined(rows)
+    stay = copies.join(winners.select(F.col("stays").alias("line")), "line", "left_semi")
+    return alone.select("row").unionByName(stay.select("row")).select("row.*")
