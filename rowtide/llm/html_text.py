@@ -19,6 +19,8 @@ import html
 import random
 import re
 import zlib
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 from itertools import chain
 
@@ -32,7 +34,9 @@ PATH_SIZE, WORD_SIZE, SIZES = 128, 16, 3
 HIDDEN = 16
 STEP_BLOCKS = 40_000    # blocks that the network reads at once, with padding
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.DOTALL)
+OPENING = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>"']*+)((?:"[^"]*"|'[^']*'|[^'">]++)*+)>""")
+QUOTE_OR_END = re.compile("[\"'>]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 # Elements without text of their own to show; their content is skipped as it stands.
@@ -44,7 +48,6 @@ MATH = {"math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mlab
         "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics"} | ANNOTATION
 # Elements that a slash at the end of their start tag closes, unless it belongs to a value without quotes.
 CLOSED_BY_SLASH = {"svg"} | MATH
-VALUE_WITH_SLASH = re.compile(r"""=\s*[^\s"']*/\Z""")
 # Elements inside a line of text. All others end a block.
 INLINE = MATH | {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -58,14 +61,100 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]
+    names: np.ndarray   # hashed counts of the names on its tag path
+    depth: int          # number of names on that path, repeated ones included
     linked: float       # share of the characters that stand in links
 
 
+class _Markup:
+    """Finds the tags and comments of a page from any place on, in time that grows with the length of the page only."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.last_end = page.rfind(">")
+        self.ends: tuple[list[int], list[bool]] | None = None       # worked out when a tag without an end is met
+
+    def find(self, at: int) -> tuple[int, int, re.Match | None] | None:
+        """Start and end of the next markup, with its match if it is a tag. What only looks like a tag is text."""
+        while found := OPENING.search(self.page, at):
+            start, at = found.span()
+            if found[0] == "<!--":
+                end = self.page.find("-->", at)
+                return start, len(self.page) if end < 0 else end + 3, None
+            if start > self.last_end:
+                continue
+            if found[0] in ("<!", "<?"):
+                return start, self.page.index(">", start) + 1, None
+            if self.ends and not self.ends[1][bisect_left(self.ends[0], start)]:
+                continue
+            if tag := TAG.match(self.page, start):
+                return start, tag.end(), tag
+            self.ends = self._ends()
+        return None
+
+    def _ends(self) -> tuple[list[int], list[bool]]:
+        """The places of all quotes and ">", and whether a tag that comes to each one outside of quotes has an end."""
+        places = [m.start() for m in QUOTE_OR_END.finditer(self.page)]
+        ends = [False] * (len(places) + 1)
+        partner: dict[str, int] = {}        # where each kind of quote stands next
+        for i in range(len(places) - 1, -1, -1):
+            mark = self.page[places[i]]
+            if mark == ">":
+                ends[i] = True
+            else:
+                ends[i] = mark in partner and ends[partner[mark] + 1]
+                partner[mark] = i
+        return places, ends
+
+
+class _OpenElements:
+    """The elements around a place. Each one keeps the description of its whole path, so none is ever built anew."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, tuple[str, ...], np.ndarray, int]] = []
+        self.tags: Counter[str] = Counter()
+        self.names: Counter[str] = Counter()
+
+    def path(self) -> tuple[np.ndarray, int]:
+        return self.stack[-1][2:] if self.stack else (_name_vector(()), 0)
+
+    def last(self) -> str:
+        return self.stack[-1][0] if self.stack else ""
+
+    def push(self, tag: str, own: tuple[str, ...]) -> None:
+        vector, depth = self.path()
+        new = tuple(n for n in dict.fromkeys(own) if not self.names[n])
+        for name in own:
+            self.names[name] += 1
+        self.tags[tag] += 1
+        self.stack.append((tag, own, vector + _name_vector(new) if new else vector, depth + len(own)))
+
+    def pop(self) -> str:
+        tag, own, *_ = self.stack.pop()
+        for name in own:
+            self.names[name] -= 1
+        self.tags[tag] -= 1
+        return tag
+
+    def close(self, tag: str) -> None:
+        """End the innermost element of a kind, and all that are open in it; without one, nothing ends."""
+        while self.tags[tag] and self.pop() != tag:
+            pass
+
+
+def _closed_by_slash(inside: str) -> bool:
+    """Whether the slash at the end of a start tag closes the element, and is not part of a value without quotes."""
+    if not inside.endswith("/"):
+        return False
+    gap = max(map(inside.rfind, " \t\n\r\f\"'"))
+    after_equals = gap >= 0 and inside[gap].isspace() and inside[:gap].rstrip().endswith("=")
+    return not after_equals and "=" not in inside[gap + 1:]
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order, white space made single, character references decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    around = _OpenElements()
     pieces: list[str] = []
     linked = [0, 0]
     endless: set[str] = set()       # annotations that nothing ends from here on, so their text stays
@@ -75,33 +164,30 @@ def blocks_of(page: str | None) -> list[Block]:
         if pieces:
             text = SPACE.sub(" ", html.unescape("".join(pieces))).strip()
             if text:
-                blocks.append(Block(text, tuple(w for _, own in stack for w in own), linked[1] / max(1, sum(linked))))
+                blocks.append(Block(text, *around.path(), linked[1] / max(1, sum(linked))))
             pieces.clear()
             linked[:] = 0, 0
 
     def add(text: str) -> None:
         if text:
             pieces.append(text)
-            linked[any(tag == "a" for tag, _ in stack[-3:])] += len(text)
-
-    at = 0
-    while found := MARKUP.search(page, at):
-        add(page[at:found.start()])
-        at = found.end()
-        tag = (found[2] or "").lower()
-        if not tag:
+            linked[any(element[0] == "a" for element in around.stack[-3:])] += len(text)
+
+    at, markup = 0, _Markup(page)
+    while found := markup.find(at):
+        add(page[at:found[0]])
+        at, found = found[1:]
+        if not found:
             continue
+        tag = found[2].lower()
         if tag not in INLINE:
             close_block()
         if found[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            around.close(tag)
             continue
-        if tag in CLOSED_BY_SLASH and found[3].endswith("/") and not VALUE_WITH_SLASH.search(found[3]):
+        if tag in CLOSED_BY_SLASH and _closed_by_slash(found[3]):
             continue
-        if tag in ANNOTATION - endless and any(t == "math" for t, _ in stack):
+        if tag in ANNOTATION - endless and around.tags["math"]:
             end = re.compile(rf"</{tag}\s*>|(?=</math\s*>)", re.IGNORECASE).search(page, at)
             if end:
                 at = end.end()
@@ -115,13 +201,13 @@ def blocks_of(page: str | None) -> list[Block]:
         if tag in VOID:
             continue
         if tag not in INLINE:       # an inline element left open ends with its block
-            while stack and stack[-1][0] in INLINE:
-                stack.pop()
-        if stack and stack[-1][0] in SELF_CLOSING.get(tag, ()):
-            stack.pop()
+            while around.last() in INLINE:
+                around.pop()
+        if around.last() in SELF_CLOSING.get(tag, ()):
+            around.pop()
         names = " ".join(next(filter(None, x), "") for x in NAMES.findall(found[3])) if found[3] else ""
-        own = re.findall(r"[a-z]+", names.lower()) if names else ()
-        stack.append((tag, tuple(own) if tag in INLINE else (f"<{tag}", *own)))
+        own = tuple(re.findall(r"[a-z]+", names.lower())) if names else ()
+        around.push(tag, own if tag in INLINE else (f"<{tag}", *own))
     add(page[at:])
     close_block()
     return blocks
@@ -141,10 +227,10 @@ WORD_PLACES = _WordPlaces()
 
 
 @functools.lru_cache(maxsize=50_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """Hashed counts of the names on a tag path; each name has two places, so chance overlaps matter little."""
+def _name_vector(names: tuple[str, ...]) -> np.ndarray:
+    """Hashed counts of different names; each name has two places, so chance overlaps matter little."""
     vector = np.zeros(PATH_SIZE, np.float32)
-    for name in set(path):
+    for name in names:
         code = zlib.crc32(name.encode())
         vector[code % PATH_SIZE] += 1
         vector[(code >> 16) % PATH_SIZE] += 1
@@ -159,11 +245,11 @@ def features(blocks: list[Block]) -> np.ndarray:
     lengths = np.array([len(w) for w in words])
     places = np.fromiter(map(WORD_PLACES.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
     counts = np.bincount(np.repeat(np.arange(len(blocks)), lengths) * WORD_SIZE + places, minlength=len(blocks) * WORD_SIZE)
-    made[:, :PATH_SIZE] = [_path_vector(b.path) for b in blocks]
+    made[:, :PATH_SIZE] = [b.names for b in blocks]
     made[:, PATH_SIZE:-SIZES] = counts.reshape(-1, WORD_SIZE) / lengths[:, None]
     made[:, -3] = np.log1p(lengths) / 5
     made[:, -2] = [b.linked for b in blocks]
-    made[:, -1] = [len(b.path) / 10 for b in blocks]
+    made[:, -1] = [b.depth / 10 for b in blocks]
     return made
 
 

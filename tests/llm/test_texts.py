@@ -47,6 +47,19 @@ def test_formulas_and_drawings(inner, texts):
     assert [b.text for b in blocks_of(f"<article>{inner}</article>")] == texts
 
 
+def test_what_only_looks_like_a_tag_is_text():
+    page = "<p>1 <a b='>' c=\"x>2</p><p>3 <b title='y' \"z\">4</b> < 5 <i <!-- 6 --> 7 <!-- 8"
+    assert [b.text for b in blocks_of(page)] == ["1 <a b='>' c=\"x>2", "3 4 < 5 7"]
+
+
+@pytest.mark.parametrize("part, blocks", [
+    ("<a ", 1), ("<a b='", 1), ("<div>x", 170_000), ("<div>x</p>", 100_000), ("<p class=c{}>x<ul>", 60_000), ("<!x", 1), ("<svg a=", 1)])
+def test_long_broken_pages(part, blocks):
+    """Pages of a megabyte, made up for the test. Time that grew with the square of their length would be hours."""
+    page = "".join(part.replace("{}", "qwertyuiop"[i % 10] * (i % 7)) for i in range(1_000_000 // len(part)))
+    assert len(blocks_of(page)) >= min(blocks, 50_000)
+
+
 @pytest.mark.parametrize("text, labels, permissive", [
     ("MIT", {"mit"}, True), ("GPL-2.0-only OR MIT", {"gpl", "mit"}, True), ("GPL-2.0 AND MIT", {"gpl", "mit"}, False),
     ("MIT AND (GPL-3.0 OR Apache-2.0)", {"mit", "gpl", "apache"}, True), ("GPL-2.0 WITH Classpath-exception-2.0", {"gpl"}, True),
