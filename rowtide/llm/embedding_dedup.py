@@ -4,13 +4,16 @@ Vectors are scaled to length one, so a cosine is a distance. Every hash table
 cuts the space by rounding several random projections; vectors that agree on
 all of them share a bucket, and pairs in a bucket are compared exactly.
 
-With the default tables a pair with a cosine of 0.98 shares at least one bucket
-with a chance above 99.9 %.
+The number of projections grows with the logarithm of the largest label, so
+that unrelated vectors seldom meet however many there are. The number of tables
+follows from it: a pair just at the limit shares at least one bucket with a
+chance above 99.9 %.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,40 +26,55 @@ from rowtide.llm.batches import append_columns, column
 from rowtide.llm.components import connected_components
 from rowtide.llm.staging import written
 
-TABLES = 20
-PROJECTIONS = 20
 WIDTH = 3.0         # of a cell, in distances between vectors of length one
+MISSED = 0.0005     # chance that a pair just at the limit shares no bucket
 BLOCK = 1024        # vectors of a bucket that one step compares with as many others
 
 
+def _same_cell(distance: float) -> float:
+    """Chance that one random projection puts two vectors at this distance into the same cell."""
+    r = WIDTH / distance
+    return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
+
+
+def table_shape(vectors: int, least: float) -> tuple[int, int]:
+    """(tables, projections in each) for so many vectors of one label.
+
+    With these projections a vector meets about one unrelated other in each table.
+    """
+    far, near = _same_cell(math.sqrt(2)), _same_cell(math.sqrt(max(2 - 2 * least, 1e-6)))
+    projections = max(8, math.ceil(math.log(max(vectors, 1)) / -math.log(far)))
+    return math.ceil(math.log(MISSED) / math.log1p(-near ** projections)), projections
+
+
 @functools.lru_cache(maxsize=4)
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _directions(size: int, tables: int, projections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random directions, offsets and odd multipliers that mix the rounded values into one number."""
     noise = np.random.default_rng(size)
-    return (noise.normal(size=(size, TABLES * PROJECTIONS)), noise.uniform(0, WIDTH, TABLES * PROJECTIONS),
-            noise.integers(1, 2 ** 62, (TABLES, PROJECTIONS)) * 2 + 1)
+    return (noise.normal(size=(size, tables * projections)), noise.uniform(0, WIDTH, tables * projections),
+            noise.integers(1, 2 ** 62, (tables, projections)) * 2 + 1)
 
 
-def bucket_keys(vectors: np.ndarray) -> np.ndarray:
+def bucket_keys(vectors: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """One bucket number per table for every row."""
-    directions, offsets, mix = _directions(vectors.shape[1])
+    directions, offsets, mix = _directions(vectors.shape[1], tables, projections)
     scaled = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cells = np.floor((scaled @ directions + offsets) / WIDTH).astype(np.int64).reshape(len(vectors), TABLES, PROJECTIONS)
+    cells = np.floor((scaled @ directions + offsets) / WIDTH).astype(np.int64).reshape(len(vectors), tables, projections)
     with np.errstate(over="ignore"):
         return (cells * mix).sum(axis=2)
 
 
-def _with_keys(classes: DataFrame) -> DataFrame:
+def _with_keys(classes: DataFrame, tables: int, projections: int) -> DataFrame:
     def start():
         def run(vectors):
-            keys = np.zeros((len(vectors), TABLES), np.int64)
+            keys = np.zeros((len(vectors), tables), np.int64)
             sizes = np.diff(vectors.offsets.to_numpy())
             flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             ends = np.cumsum(sizes)
             for size in set(sizes.tolist()):
                 rows = np.flatnonzero(sizes == size)
-                keys[rows] = bucket_keys(flat[(ends[rows] - size)[:, None] + np.arange(size)])
-            return [pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype="i4") * TABLES), pa.array(keys.ravel()))]
+                keys[rows] = bucket_keys(flat[(ends[rows] - size)[:, None] + np.arange(size)], tables, projections)
+            return [pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype="i4") * tables), pa.array(keys.ravel()))]
         return run
 
     return append_columns(classes, ["vector"], start, [StructField("keys", ArrayType(LongType()))])
@@ -147,8 +165,10 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector: str
     cosine is at least ``least``. ``n_links`` counts other rows linked directly,
     and ``component_id`` is the smallest id reachable by links. Vectors that are
     null, empty, zero or hold null or non-finite values have no links. Copies of
-    one vector are compared once, with their number as weight. A bucket larger
-    than a block is compared by many tasks, block against block.
+    one vector are compared once, with their number as weight. Buckets are found
+    from bucket numbers alone; a vector travels only to buckets that it shares
+    with another. A bucket larger than a block is compared by many tasks, block
+    against block.
     """
     element = df.schema[vector].dataType.elementType.simpleString()
     numbers = column(vector)
@@ -158,14 +178,17 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector: str
                      F.when(sound, numbers).cast(f"array<{element}>").alias("vector"))
     classes = rows.where("vector is not null").groupBy("label", "vector").agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
-    classes = written(_with_keys(classes.withColumn("node", F.monotonically_increasing_id())), "vectors")
+    largest = rows.where("vector is not null").groupBy("label").count().agg(F.max("count")).first()[0]
+    shape = table_shape(largest or 0, least)
+    classes = written(_with_keys(classes.withColumn("node", F.monotonically_increasing_id()), *shape), "vectors")
 
-    members = classes.select("node", "copies", "vector", "keys", F.xxhash64("label", F.size("vector")).alias("label_key"),
+    members = classes.select("node", F.xxhash64("label", F.size("vector")).alias("label_key"),
                              F.posexplode("keys").alias("table", "key"))
     bucket = ["label_key", "table", "key"]
     blocks = members.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
                                           F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
-    dealt = members.join(blocks, bucket).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
+    shared = members.join(blocks, bucket).join(classes.select("node", "copies", "vector", "keys"), "node")
+    dealt = shared.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
         "first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
     place = [*bucket, "first", "second"]

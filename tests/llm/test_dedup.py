@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from rowtide.llm.components import connected_components
-from rowtide.llm.embedding_dedup import near_duplicate_vectors
+from rowtide.llm.embedding_dedup import bucket_keys, near_duplicate_vectors, table_shape
 from rowtide.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from rowtide.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_components
 
@@ -132,3 +132,17 @@ def test_vectors_of_two_sizes_in_one_label(spark):
     got = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     assert got == {i: i % 100 for i, _, _ in rows}
+
+
+def test_vector_tables_grow_slowly_with_the_rows():
+    """More rows need longer keys; tables make up for the pairs that longer keys would part."""
+    shapes = [table_shape(n, 0.98) for n in (0, 10, 10_000, 10_000_000)]
+    assert shapes == sorted(shapes) and shapes[-1][0] < 100
+    close = np.random.default_rng(3).normal(size=(4000, 2, 64))      # made-up pairs, 0.98 apart in cosine
+    close[:, 0] /= np.linalg.norm(close[:, 0], axis=1, keepdims=True)
+    close[:, 1] -= (close[:, 0] * close[:, 1]).sum(axis=1, keepdims=True) * close[:, 0]
+    close[:, 1] /= np.linalg.norm(close[:, 1], axis=1, keepdims=True)
+    close[:, 1] = 0.98 * close[:, 0] + (1 - 0.98 ** 2) ** 0.5 * close[:, 1]
+    for shape in shapes:
+        met = (bucket_keys(close[:, 0], *shape) == bucket_keys(close[:, 1], *shape)).any(axis=1)
+        assert met.mean() > 0.995
