@@ -1,6 +1,6 @@
 """Streaming queries over the landed topics read as a stream.
 
-Each ``*_query(spark, data_dir)`` reads ``topic_messages.parquet`` from
+Each ``*_query(spark, data_dir)`` reads ``topic_messages`` or the journal logs from
 ``data_dir`` through the streaming file source, runs until all available
 input is processed, and returns the final result of its sink.
 """
@@ -8,29 +8,30 @@ input is processed, and returns the final result of its sink.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.model import ORDER_ITEMS, ORDERS
+from rowtide.model import LANDED, ORDER_ITEMS, ORDERS, SOURCE_TABLES
 from rowtide.operators.flatten import decoded_records, flatten_order_items
 from rowtide.plans.capture_queries import SNAPSHOT_INSTANT, _snaps
 from rowtide.plans.delivery_queries import newest_records
 from rowtide.session import new_run_folder
 from rowtide.sinks.replica import MirrorReplica
+from rowtide.sources.tables import read_table_stream
 from rowtide.sources.topics import read_topics_stream
 from rowtide.streaming.journal import SourceTables, TransactionEvents, journal_stream
 from rowtide.streaming.pipelines import CurrentOrdersView, EnrichedOrdersView, FlattenSink, KeyedTableSink, ReplicaStream, \
     change_rate_stream, latest_stream, run_foreach_batch, run_to_folder
 
-TOPIC_FILE = "topic_messages.parquet"
-
 LATEST_ORDERS_SCHEMA = "order_id bigint, customer_id bigint, order_date string, status string"
 REPLICA_COLUMNS = ["kafka_offset", "order_id", "customer_id", "status", "total_amount", "order_date"]
 
 
-def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = TOPIC_FILE,
+def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic records in the files of ``folder`` (those that match ``file_glob``) as a stream."""
     options = {"pathGlobFilter": file_glob} if file_glob else {}
     return read_topics_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, **options)
 
@@ -43,7 +44,7 @@ def stream_flatten(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 def stream_flatten_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order item records flattened by a stream into the ORDER_ITEMS_STREAM topic folder."""
-    return stream_flatten(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_flatten"))
+    return stream_flatten(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_flatten"))
 
 
 def stream_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -55,7 +56,7 @@ def stream_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 def stream_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest values per order kept by a streaming aggregation and written per batch."""
-    return stream_latest(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_latest"))
+    return stream_latest(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_latest"))
 
 
 def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str,
@@ -69,13 +70,13 @@ def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str,
 def stream_enriched_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched orders view maintained by a stream over the capture topics."""
     root = new_run_folder(spark, "stream_enriched_orders")
-    return stream_enriched_orders(spark, topic_stream(spark, data_dir), root).view()
+    return stream_enriched_orders(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), root).view()
 
 
 def stream_current_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched view of the orders that exist now: deleted orders, items and customers leave it."""
     root = new_run_folder(spark, "stream_current_orders")
-    return stream_enriched_orders(spark, topic_stream(spark, data_dir), root, CurrentOrdersView).view()
+    return stream_enriched_orders(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), root, CurrentOrdersView).view()
 
 
 def stream_mirror(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -89,7 +90,7 @@ def stream_mirror(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 def stream_mirror_replica_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live order, kept up to date by a stream; deletes and replayed batches are honoured."""
-    return stream_mirror(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_mirror"))
+    return stream_mirror(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_mirror"))
 
 
 def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 def stream_replica_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders replica fed by a stream, batch by batch and replay-safe."""
-    return stream_replica(spark, topic_stream(spark, data_dir), new_run_folder(spark, "stream_replica"))
+    return stream_replica(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_replica"))
 
 
 def stream_source_tables(spark: SparkSession, snapshots: dict[str, DataFrame], changes: DataFrame, root: str) -> SourceTables:
@@ -132,20 +133,10 @@ def stream_transaction_events_query(spark: SparkSession, data_dir: str) -> DataF
     return events.read()
 
 
-LOG_FILES = {"CUSTOMERS": ("customer_changes.parquet", "customer_id"),
-             "ORDERS": ("order_changes.parquet", "order_id"),
-             "ORDER_ITEMS": ("order_item_changes.parquet", "item_id")}
-
-
 def change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The three journal logs read as one stream of ``seq, entry_ts, source_table, op, key_id``."""
-    parts = []
-    for table, (file_name, key) in LOG_FILES.items():
-        schema = spark.read.parquet(os.path.join(folder, file_name)).schema
-        log = spark.readStream.schema(schema).option("pathGlobFilter", file_name).parquet(folder)
-        parts.append(log.select("seq", "entry_ts", F.lit(table).alias("source_table"), "op",
-                                F.col(key).alias("key_id")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, [read_table_stream(spark, folder, LANDED[s.name][1]).select(
+        "seq", "entry_ts", F.lit(s.name).alias("source_table"), "op", F.col(s.key).alias("key_id")) for s in SOURCE_TABLES])
 
 
 def stream_change_rate(spark: SparkSession, changes: DataFrame, root: str, delay: str = "10 minutes") -> DataFrame:

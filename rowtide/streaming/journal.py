@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.model import LANDED, SOURCE_TABLES, TableSpec
-from rowtide.session import list_names
+from rowtide.sources.tables import read_table_stream
 from rowtide.streaming.state import BatchState
 
 CHANGE_SCHEMA = ("seq bigint, tx_id bigint, entry_ts timestamp, op string, source_table string, key_id bigint, row string")
@@ -41,15 +41,8 @@ def journal_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
     A log is a file ``<name>.parquet`` or a folder of that name, to which files are added.
     """
-    parts = []
-    for spec in SOURCE_TABLES:
-        name = f"{LANDED[spec.name][1]}.parquet"
-        path = os.path.join(folder, name)
-        reader = spark.readStream.schema(spark.read.parquet(path).schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        single = list_names(spark, path) == [name]      # a file is read through its folder, since streams watch folders
-        parts.append(journal_changes(reader.option("pathGlobFilter", name).parquet(folder) if single else reader.parquet(path), spec))
+    parts = [journal_changes(read_table_stream(spark, folder, LANDED[s.name][1], max_files_per_trigger=max_files_per_trigger), s)
+             for s in SOURCE_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -78,3 +78,13 @@ def test_single_file_queries(spark, sf_small):
 def test_stream_change_rate_emits_closed_windows(spark, sf_small):
     got = sq.stream_change_rate_per_minute_query(spark, sf_small)
     assert_same_rows(got, duck_over(sf_small), sq.STREAM_CHANGE_RATE_CLOSED_WINDOWS_SQL, ["window_start", "source_table", "op", "changes"])
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_small, tmp_path):
+    """A landed table may be a folder of files as well as one file."""
+    for name in ("topic_messages", "customer_changes", "order_changes", "order_item_changes"):
+        spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    con = duck_over(sf_small)
+    for query, sql in ((sq.stream_change_rate_per_minute_query, sq.STREAM_CHANGE_RATE_CLOSED_WINDOWS_SQL),):
+        got = query(spark, str(tmp_path))
+        assert_same_rows(got, con, sql, got.columns)
