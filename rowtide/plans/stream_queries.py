@@ -20,7 +20,7 @@ from rowtide.plans.delivery_queries import newest_records
 from rowtide.session import new_run_folder
 from rowtide.sinks.replica import MirrorReplica
 from rowtide.sources.tables import read_table_stream
-from rowtide.sources.topics import read_topics_stream
+from rowtide.sources.topics import TOPIC_FRAME, read_topics_stream
 from rowtide.streaming.journal import SourceTables, TransactionEvents, journal_stream
 from rowtide.streaming.pipelines import CurrentOrdersView, EnrichedOrdersView, FlattenSink, KeyedTableSink, ReplicaStream, \
     change_rate_stream, latest_stream, run_foreach_batch, run_to_folder
@@ -36,6 +36,11 @@ def topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return read_topics_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, **options)
 
 
+def landed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed table ``topic_messages`` as a stream."""
+    return read_table_stream(spark, data_dir, "topic_messages", TOPIC_FRAME)
+
+
 def stream_flatten(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     sink = FlattenSink(spark, os.path.join(root, "ORDER_ITEMS_STREAM"), ORDER_ITEMS.topic(), flatten_order_items)
     run_foreach_batch(stream, sink, os.path.join(root, "checkpoint")).awaitTermination()
@@ -44,7 +49,7 @@ def stream_flatten(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 def stream_flatten_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order item records flattened by a stream into the ORDER_ITEMS_STREAM topic folder."""
-    return stream_flatten(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_flatten"))
+    return stream_flatten(spark, landed_topics(spark, data_dir), new_run_folder(spark, "stream_flatten"))
 
 
 def stream_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -56,7 +61,7 @@ def stream_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 def stream_latest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest values per order kept by a streaming aggregation and written per batch."""
-    return stream_latest(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_latest"))
+    return stream_latest(spark, landed_topics(spark, data_dir), new_run_folder(spark, "stream_latest"))
 
 
 def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str,
@@ -70,13 +75,13 @@ def stream_enriched_orders(spark: SparkSession, stream: DataFrame, root: str,
 def stream_enriched_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched orders view maintained by a stream over the capture topics."""
     root = new_run_folder(spark, "stream_enriched_orders")
-    return stream_enriched_orders(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), root).view()
+    return stream_enriched_orders(spark, landed_topics(spark, data_dir), root).view()
 
 
 def stream_current_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched view of the orders that exist now: deleted orders, items and customers leave it."""
     root = new_run_folder(spark, "stream_current_orders")
-    return stream_enriched_orders(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), root, CurrentOrdersView).view()
+    return stream_enriched_orders(spark, landed_topics(spark, data_dir), root, CurrentOrdersView).view()
 
 
 def stream_mirror(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -102,7 +107,7 @@ def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFra
 
 def stream_replica_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders replica fed by a stream, batch by batch and replay-safe."""
-    return stream_replica(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_replica"))
+    return stream_replica(spark, landed_topics(spark, data_dir), new_run_folder(spark, "stream_replica"))
 
 
 def stream_source_tables(spark: SparkSession, snapshots: dict[str, DataFrame], changes: DataFrame, root: str) -> SourceTables:

@@ -85,6 +85,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf_small, tmp_path):
     for name in ("topic_messages", "customer_changes", "order_changes", "order_item_changes"):
         spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     con = duck_over(sf_small)
-    for query, sql in ((sq.stream_change_rate_per_minute_query, sq.STREAM_CHANGE_RATE_CLOSED_WINDOWS_SQL),):
+    for query, sql in ((sq.stream_flatten_query, eo.FLAT_ORDER_ITEMS_SQL), (sq.stream_latest_query, eo.LATEST_ORDERS_SQL),
+                       (sq.stream_change_rate_per_minute_query, sq.STREAM_CHANGE_RATE_CLOSED_WINDOWS_SQL)):
         got = query(spark, str(tmp_path))
         assert_same_rows(got, con, sql, got.columns)
