@@ -95,7 +95,7 @@ def stream_mirror(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 def stream_mirror_replica_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live order, kept up to date by a stream; deletes and replayed batches are honoured."""
-    return stream_mirror(spark, topic_stream(spark, data_dir, "topic_messages.parquet"), new_run_folder(spark, "stream_mirror"))
+    return stream_mirror(spark, landed_topics(spark, data_dir), new_run_folder(spark, "stream_mirror"))
 
 
 def stream_replica(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
