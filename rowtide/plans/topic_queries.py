@@ -373,11 +373,12 @@ def dedup_deliveries(topics: DataFrame) -> DataFrame:
     Catches identical landings and runs re-sent after a restart. A later equal
     value after a different one is a new change and stays.
     """
-    records = distinct_records(topics, ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"])
-    with_prev = previous_in_group(records, ["topic", "kafka_partition", "msg_key"], "kafka_offset",
-                                  ["msg_value"])
-    repeat = F.col("prev_kafka_offset").isNotNull() & F.col("prev_msg_value").eqNullSafe(F.col("msg_value"))
-    return with_prev.where(~repeat).select("topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value")
+    # Values are long: they are compared by digest, so that only short rows are ordered by key.
+    digests = distinct_records(topics.withColumn("digest", F.unhex(F.sha2("msg_value", 256))), [*RECORD_ID, "msg_key", "digest"])
+    with_prev = previous_in_group(digests, ["topic", "kafka_partition", "msg_key"], "kafka_offset", ["digest"])
+    repeat = F.col("prev_kafka_offset").isNotNull() & F.col("prev_digest").eqNullSafe(F.col("digest"))
+    return distinct_records(topics, [*RECORD_ID, "msg_key", "msg_value"]).join(
+        with_prev.where(repeat).select(*RECORD_ID), RECORD_ID, "left_anti")
 
 
 def dedup_deliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,10 @@ def test_decimal_vectors(spark):
         assert str(out[text][0]) == amount and out[text][1] is True and out[text][2] == text
     for text in ["50.0", "", "AQIDBAUGBwgJ", "12,50"]:
         assert out[text][0] is None and out[text][1] is False
+
+
+def test_repeated_deliveries_are_found_without_ordering_whole_values(spark, sf_small):
+    """Values are long, so the rows that are ordered by key must not carry them."""
+    plan = tq.dedup_deliveries_query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("msg_value" in line for line in windows)
