@@ -16,7 +16,7 @@ from rowtide.operators.flatten import decoded_records
 from rowtide.operators.sequence import previous_in_group
 from rowtide.plans.capture_queries import _logs, _snaps, apply_changes, resync_diff, shared_position
 from rowtide.plans.delivery_queries import current_rows
-from rowtide.session import new_run_folder
+from rowtide.session import new_run_folder, staged
 from rowtide.sinks.topics import publish_topics
 from rowtide.sources.tables import table_path
 from rowtide.sources.topics import read_topics
@@ -31,7 +31,8 @@ def table_repair(source: DataFrame, topics: DataFrame, spec: TableSpec) -> DataF
     ``record_key`` and ``value`` are written as the capture job writes them; a key
     that the source lacks gets a tombstone.
     """
-    differing = resync_diff(current_rows(topics, spec), source, spec)
+    # The comparison reads both sides for their checksums and again for their rows; neither is worked out twice.
+    differing = resync_diff(staged(current_rows(topics, spec), "consumer_state"), staged(source, "source_state"), spec)
     problem = F.create_map(*[F.lit(x) for pair in PROBLEMS.items() for x in pair])[F.col("op")]
     live = F.col("op") != "d"
     return differing.select(

@@ -19,7 +19,7 @@ from rowtide.plans import delivery_queries as dq
 from rowtide.plans import enriched_orders as eo
 from rowtide.plans import stream_queries as sq
 from rowtide.plans import topic_audit_queries as aq
-from rowtide.plans.capture_queries import capture_run, captured_topics
+from rowtide.plans.capture_queries import _logs, _snaps, capture_run, captured_topics
 from rowtide.sinks import mqtt
 from rowtide.streaming.pipelines import CurrentOrdersView
 from support import assert_same_rows, duck_over, rows_of_spark
@@ -153,3 +153,10 @@ def test_messages_of_a_key_are_sent_in_order(spark, tmp_path):
     for key in range(7):
         mine = sorted((r for r in sent if r.key == str(key)), key=lambda r: r.sent_no)
         assert [r.kafka_offset for r in mine] == sorted(r.kafka_offset for r in mine)
+
+
+def test_topic_repair_decodes_the_topics_once(spark, sf_small):
+    """The comparison passes twice over both sides, so it must read stored rows instead of decoding again."""
+    topics = spark.read.parquet(f"{sf_small}/topic_messages.parquet")
+    found = aq.topic_repair(_snaps(spark, sf_small), _logs(spark, sf_small), topics)
+    assert not set(topics.inputFiles()) & set(found.inputFiles())
