@@ -8,7 +8,7 @@ UNIT_PRICE. These functions work on batch and streaming frames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.envelope import Field, deleted_flag, field_column, fields_valid, parse_envelope, record_key, \
@@ -40,6 +40,15 @@ ORDER_ITEM_FIELDS = [
 POSITION = ["kafka_partition", "kafka_offset"]
 
 
+def decoded_rows(parsed: DataFrame, usable: Column, columns: list[Column]) -> DataFrame:
+    """The ``columns`` of each parsed record that is ``usable``; every record is parsed once.
+
+    A filter on decoded fields would be moved below the parsing, and then parse
+    each record again for every condition. So usable rows leave as a list of one.
+    """
+    return parsed.select(F.inline(F.when(usable, F.array(F.struct(*columns)))))
+
+
 def flatten(records: DataFrame, fields: list[Field], keep: list[str] | None = None) -> DataFrame:
     """Lift declared payload fields out of each decodable, non-tombstone record.
 
@@ -48,8 +57,8 @@ def flatten(records: DataFrame, fields: list[Field], keep: list[str] | None = No
     """
     keep = POSITION if keep is None else keep
     parsed = parse_envelope(records)
-    return (parsed.where(F.col("is_decodable") & fields_valid(fields))
-                  .select(*[F.col(c) for c in keep], *[field_column(f) for f in fields]))
+    return decoded_rows(parsed, F.col("is_decodable") & fields_valid(fields),
+                        [*[F.col(c) for c in keep], *[field_column(f) for f in fields]])
 
 
 def flatten_customers(records: DataFrame) -> DataFrame:
@@ -73,8 +82,8 @@ def flatten_topics(records: DataFrame, streams: dict[str, tuple[str, list[Field]
     a column a stream does not declare is NULL in its rows. Each record is
     parsed once, whatever its topic, so several streams cost one pass.
     """
-    parsed = parse_envelope(records).where(F.col("is_decodable"))
     topic = F.col("topic")
+    parsed = parse_envelope(records.where(topic.isin(list(streams))))
     valid = F.lit(True)
     for t, (_, fields) in streams.items():
         if any(f.kind == "money" for f in fields):
@@ -90,9 +99,8 @@ def flatten_topics(records: DataFrame, streams: dict[str, tuple[str, list[Field]
             prev = columns.get(f.column)
             columns[f.column] = (F.when(topic == F.lit(t), expr) if prev is None
                                  else prev.when(topic == F.lit(t), expr))
-    return (parsed.where(valid & topic.isin(list(streams)))
-                  .select(name.alias("stream"), *[F.col(c) for c in keep or POSITION],
-                          *[c.alias(n) for n, c in columns.items()]))
+    return decoded_rows(parsed, F.col("is_decodable") & valid,
+                        [name.alias("stream"), *[F.col(c) for c in keep or POSITION], *[c.alias(n) for n, c in columns.items()]])
 
 
 def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | None = None,
@@ -107,9 +115,9 @@ def decoded_records(topics: DataFrame, spec: TableSpec, fields: list[Field] | No
     fields = fields or spec_fields(spec)
     parsed = parse_envelope(topics.where(F.col("topic") == F.lit(spec.topic())))
     usable = F.col("is_tombstone") | (F.col("is_decodable") & fields_valid(fields))
-    rows = parsed.where(usable).select(
-        "kafka_partition", "kafka_offset", record_key(spec.key.upper()).alias("key"),
+    rows = decoded_rows(parsed, usable, [
+        *[F.col(c) for c in POSITION], record_key(spec.key.upper()).alias("key"),
         *[F.when(~F.col("is_tombstone"), field_column(f)).alias(f.column) for f in fields],
         F.when(~F.col("is_tombstone"), deleted_flag()).alias("deleted"),
-        F.col("is_tombstone").alias("tombstone"), *keep)
+        F.col("is_tombstone").alias("tombstone"), *[F.col(c) for c in keep]])
     return rows if distinct else distinct_positions(rows, POSITION)

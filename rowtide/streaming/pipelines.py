@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rowtide.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA, enrich_orders
-from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, decoded_records, \
+from rowtide.operators.flatten import CUSTOMER_FIELDS, ORDER_FIELDS, ORDER_ITEM_FIELDS, POSITION, decoded_records, \
     flatten_order_items, flatten_orders, flatten_topics
 from rowtide.sinks.replica import history_rows, merge_newest, newest_rows
 from rowtide.sources.topics import distinct_positions, distinct_records
@@ -209,6 +209,21 @@ VIEW_KEY = ["order_id", "item_id"]
 CHANGE_SCHEMA = ENRICHED_SCHEMA + ", tombstone boolean, value string, batch_id bigint"
 
 
+def view_changes(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Upserts and tombstones that turn what ``earlier`` changes left of some orders into ``rows``.
+
+    New rows and earlier changes meet in one grouping by key, so neither is computed twice.
+    """
+    content = F.struct(*[c for c in ENRICHED_COLUMNS if c not in VIEW_KEY], "tombstone")
+    now = rows.withColumn("tombstone", F.lit(False)).select(*VIEW_KEY, content.alias("now"))
+    both = now.unionByName(earlier.select(*VIEW_KEY, content.alias("before"), "batch_id"), allowMissingColumns=True)
+    keys = both.groupBy(*VIEW_KEY).agg(F.max("now").alias("now"), F.max_by("before", "batch_id").alias("before"))
+    gone = F.col("now").isNull()
+    changed = keys.where(F.when(gone, ~F.col("before.tombstone")).otherwise(~F.col("now").eqNullSafe(F.col("before"))))
+    found = changed.select(*[F.col(c) if c in VIEW_KEY else F.col(f"now.{c}").alias(c) for c in ENRICHED_COLUMNS], gone.alias("tombstone"))
+    return found.withColumn("value", F.when(~F.col("tombstone"), F.to_json(F.struct(*ENRICHED_COLUMNS), {"ignoreNullFields": "false"})))
+
+
 class EnrichedOrdersView:
     """Maintains ``orders_aggregated`` incrementally in ``foreachBatch``.
 
@@ -275,10 +290,9 @@ class EnrichedOrdersView:
         rows = layers if keys is None else layers.join(keys.select(key).distinct(), key, "left_semi")
         return self._merged(rows, name)
 
-    def _view_rows(self, changes: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    def _view_rows(self, changes: DataFrame) -> DataFrame:
         """View rows from the view layers: latest change per (order, item), tombstones dropped."""
-        rows = changes if orders is None else changes.join(orders, "order_id", "left_semi")
-        latest = rows.groupBy(*VIEW_KEY).agg(
+        latest = changes.groupBy(*VIEW_KEY).agg(
             F.max_by(F.struct(*[c for c in ENRICHED_COLUMNS if c not in VIEW_KEY], "tombstone"),
                      F.col("batch_id")).alias("r"))
         return latest.where(~F.col("r.tombstone")).select(
@@ -288,10 +302,11 @@ class EnrichedOrdersView:
 
     def _stage(self, batch: DataFrame) -> dict[str, DataFrame]:
         """Decode the batch once into a staged folder; return each stream's flat rows."""
-        records = distinct_records(batch) if self.dedup else batch
         specs = {CUSTOMERS.topic(): ("customers", CUSTOMER_FIELDS), ORDERS.topic(): ("orders", ORDER_FIELDS),
                  ORDER_ITEMS.topic(): ("items", ORDER_ITEM_FIELDS)}
-        flat = flatten_topics(records, specs)
+        flat = flatten_topics(batch, specs)
+        if self.dedup:
+            flat = distinct_positions(flat, ["stream", *POSITION])
         path = self.state.write_partitioned("staged", flat, "stream")
         self._scratch.append(path)
         staged = self.spark.read.schema(flat.schema).parquet(path)     # a batch of tombstones alone leaves no files
@@ -329,14 +344,9 @@ class EnrichedOrdersView:
         rows = enrich_orders(self._live(orders_now, "orders"), self._live(customers_now, "customers"),
                              self._live(items_now, "items"))
 
-        before = self._view_rows(self._layers("view", CHANGE_SCHEMA), affected)
-        upserts = rows.exceptAll(before)
-        retracted = before.select(*VIEW_KEY).exceptAll(rows.select(*VIEW_KEY))
-        changes = (upserts.withColumn("tombstone", F.lit(False))
-                          .withColumn("value", F.to_json(F.struct(*ENRICHED_COLUMNS), {"ignoreNullFields": "false"}))
-                   .unionByName(retracted.withColumn("tombstone", F.lit(True)), allowMissingColumns=True)
-                   .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                   .select(*[c.split()[0] for c in CHANGE_SCHEMA.split(", ")]))
+        earlier = self._layers("view", CHANGE_SCHEMA).join(affected, "order_id", "left_semi")
+        changes = view_changes(rows, earlier).withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(
+            *[c.split()[0] for c in CHANGE_SCHEMA.split(", ")])
         out_path = os.path.join(self.root, "orders_aggregated", f"batch={batch_id}", uuid.uuid4().hex[:12])
         changes.write.mode("errorifexists").parquet(out_path)
 

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from rowtide.model import ORDERS
+from rowtide.operators.flatten import decoded_records, flatten_topics
 from rowtide.plans import capture_queries as cq
 from rowtide.plans import delivery_queries as dq
 from rowtide.plans import enriched_orders as eo
@@ -54,6 +56,13 @@ def test_topic_filter_and_columns_reach_the_scan(spark, sf_small):
     assert scans and all("msg_ts" not in line for line in scans)
 
 
+def test_each_topic_record_is_parsed_once(spark, sf_small):
+    """Conditions on decoded fields do not parse the record again."""
+    topics = spark.read.parquet(f"{sf_small}/topic_messages.parquet")
+    for rows in (flatten_topics(topics, eo.stream_specs()), decoded_records(topics, ORDERS, distinct=True).drop("key")):
+        assert plan_of(spark, rows).count("parseJson(msg_value") == 1
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     plan = plan_of(spark, tq.top_changed_keys_query(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
