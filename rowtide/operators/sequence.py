@@ -36,7 +36,18 @@ def width_for(df: DataFrame, order: str, rows: int = DEFAULT_WIDTH) -> int:
     then hold a row each, and the summary would be as large as the table.
     """
     low, high, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
-    return max(DEFAULT_WIDTH, (high - low + 1) * rows // n) if n else DEFAULT_WIDTH
+    return max(min(rows, DEFAULT_WIDTH), (high - low + 1) * rows // n) if n else DEFAULT_WIDTH
+
+
+def large_groups(df: DataFrame, group: list[str], rows: int = DEFAULT_WIDTH) -> DataFrame:
+    """The groups of more than ``rows`` rows, the only ones that are worth cutting into ranges."""
+    return df.groupBy(*group).count().where(F.col("count") > rows).select(*group)
+
+
+def cut(df: DataFrame, group: list[str], order: str, width: int, large: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the range of positions that a row of a ``large`` group lies in; NULL for rows of other groups."""
+    return (df.join(F.broadcast(large.withColumn("__large", F.lit(True))), group, "left")
+              .withColumn(out, F.when(F.col("__large"), bucket_of(order, width))).drop("__large"))
 
 
 def previous_in_group(df: DataFrame, group: list[str], order: str, values: list[str],
@@ -50,24 +61,29 @@ def previous_in_group(df: DataFrame, group: list[str], order: str, values: list[
 
 
 def next_in_group(df: DataFrame, group: list[str], order: str, values: list[str],
-                  width: int = DEFAULT_WIDTH, prefix: str = "next_") -> DataFrame:
-    """Add ``next_<order>`` and ``next_<value>``: the row after, by ``order``, in the group."""
-    return _neighbour(df, group, order, values, width, prefix, forward=True)
+                  width: int = DEFAULT_WIDTH, prefix: str = "next_", large: DataFrame | None = None) -> DataFrame:
+    """Add ``next_<order>`` and ``next_<value>``: the row after, by ``order``, in the group.
+
+    With ``large`` (see ``large_groups``) only these groups are cut into ranges,
+    which saves most of the work where nearly all groups are small.
+    """
+    return _neighbour(df, group, order, values, width, prefix, forward=True, large=large)
 
 
 def _neighbour(df: DataFrame, group: list[str], order: str, values: list[str], width: int,
-               prefix: str, forward: bool) -> DataFrame:
+               prefix: str, forward: bool, large: DataFrame | None = None) -> DataFrame:
     carried = [order] + [v for v in values if v != order]
     ordering = F.col(order).desc() if forward else F.col(order).asc()
     in_bucket = Window.partitionBy(*group, "__b").orderBy(ordering)
-    staged = df.withColumn("__b", bucket_of(order, width))
+    bucketed = df.withColumn("__b", bucket_of(order, width)) if large is None else cut(df, group, order, width, large, "__b")
+    staged = bucketed
     for c in carried:
         staged = staged.withColumn(f"__lag_{c}", F.lag(F.col(c)).over(in_bucket))
 
     # Edge row of every (group, bucket): the last one when looking back, the
     # first one when looking forward.
     edge = F.min_by if forward else F.max_by
-    summary = (staged.groupBy(*group, "__b")
+    summary = (bucketed.where(F.col("__b").isNotNull()).groupBy(*group, "__b")
                      .agg(edge(F.struct(*[F.col(c) for c in carried]), F.col(order)).alias("__edge")))
     across = Window.partitionBy(*group).orderBy(F.col("__b").desc() if forward else F.col("__b").asc())
     summary = summary.select(*group, "__b", F.lag("__edge").over(across).alias("__carry"))

@@ -12,6 +12,8 @@ import pytest
 import journal_replay as replay
 from rowtide.plans import order_events
 from rowtide.plans import stream_queries as sq
+from rowtide.plans.capture_queries import _logs, _snaps
+from rowtide.session import staged
 from support import data_root
 
 
@@ -77,6 +79,27 @@ def test_order_event_history(spark, folder):
     assert all(got[k] == want[k] for k in want)
 
 
+def test_order_event_history_in_parts_and_few_passes(spark, sf_small, monkeypatch):
+    """Orders cut into parts give the same events, and each row of the tables is written about three times at most."""
+    written = []
+
+    def counted(df, name):
+        table = staged(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(order_events, "staged", counted)
+    copies, logs = _snaps(spark, sf_small), _logs(spark, sf_small)
+    got = order_events.order_event_history(copies, logs, rows=10)
+    want = order_events_by_replay(sf_small)
+    rows = {(r["order_id"], r["seq"]): plain(r) for r in got.collect()}
+    assert rows.keys() == want.keys()
+    for key, (tx, now) in want.items():
+        assert rows[key]["tx_id"] == tx and rows[key]["deleted"] == (now is None)
+        assert now is None or now == {c: rows[key][c] for c in now}
+    assert sum(written) <= 3 * sum(df.count() for df in [*copies.values(), *logs.values()])
+
+
 def split_logs(spark, folder: str, out: str, parts: int, lag: dict[str, int]) -> str:
     """The logs as folders of ``parts`` files each, cut in journal order; a lagging log starts with some empty files."""
     for name, late in lag.items():
