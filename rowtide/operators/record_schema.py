replicate_by_record_schema: work through distinct schemas only

Symptom: Replicating 844,117 topic records took 3,884 CPU seconds per input GB, and CPU time grew faster than the input.
Evidence: The stage that finds the schemas took 60 of 96 task seconds. Spark moved the filter on a schema's fields below the grouping, so the schema of every record was written as JSON, parsed again and typed; the records were then sorted by that text.
Fix: Group records by their schema's text as it stands in the message, and bring only the texts that differ into one form, without a filter that could move down. Whether a record has a schema or payload object is asked without looking at its members.
Effect: at 1 GB of input CPU 1600 -> 780 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 86 -> 24 s, peak JVM execution memory of a task 436 -> 75 MB; at 6 GB of input CPU 9038 -> 4207 s, shuffle 3.72 -> 3.72 GB, spill 0.47 -> 0.00 GB, read 5.43 -> 5.43 GB, longest task 231 -> 108 s, peak JVM execution memory of a task 1141 -> 337 MB; with hot keys, at 1 GB of input CPU 1826 -> 910 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 96 -> 31 s, peak JVM execution memory of a task 436 -> 75 MB.

@@ -58,18 +58,41 @@ def column_of(field) -> RecordColumn:
     return RecordColumn(field["field"], (NUMBERS | OTHERS).get(field["type"], "string"))
 
 
+def _is_object(path: str) -> Column:
+    """Whether a record's document has a JSON object there; the object's members are not looked at."""
+    return F.try_variant_get(F.col(DOC), path, "struct<>").isNotNull()
+
+
 def record_schemas(topics: DataFrame) -> DataFrame:
-    """The distinct schemas of each topic's decodable records, with the first position (``pos``) of each."""
-    parsed = parse_envelope(topics).where("is_decodable")
-    return parsed.groupBy("topic", F.to_json(F.try_variant_get(F.col(DOC), "$.schema", "variant")).alias("schema")).agg(
+    """The distinct schemas of each topic's decodable records, with the first position (``pos``) of each.
+
+    Records are grouped by the text of their schema, and only the few texts that
+    differ are brought into one form. A record whose schema is no object counts as
+    one without a schema (null).
+    """
+    text = F.when(_is_object("$.schema"), F.get_json_object("msg_value", "$.schema")).alias("text")
+    first = F.min(F.when(_is_object("$.payload"), F.col("kafka_offset"))).alias("kafka_offset")      # null if none is decodable
+    texts = parse_envelope(topics).groupBy("topic", "kafka_partition", text).agg(first).where("kafka_offset is not null")
+    return texts.groupBy("topic", F.to_json(F.try_parse_json("text")).alias("schema")).agg(
         F.min(F.struct("kafka_offset", "kafka_partition")).alias("pos"))
 
 
+def schema_fields(schemas: DataFrame) -> DataFrame:
+    """The field list of each of the :func:`record_schemas`, null where there is none, by topic and position.
+
+    A filter on the schema or its fields would be moved below the grouping and then
+    work through the schema of every record, so there is none here.
+    """
+    fields = F.try_variant_get(F.try_parse_json("schema"), "$.fields", FIELD_ARRAY)
+    return schemas.select("topic", "pos", fields.alias("fields")).orderBy("topic", "pos")
+
+
 def merged_columns(schemas: DataFrame) -> dict[str, list[RecordColumn]]:
     """The columns of each topic from its :func:`record_schemas`, in the order in which their fields appear."""
-    fields = F.try_variant_get(F.try_parse_json("schema"), "$.fields", FIELD_ARRAY)
     topics: dict[str, dict[str, RecordColumn]] = {}
-    for row in schemas.select("topic", "pos", fields.alias("fields")).where("fields is not null").orderBy("topic", "pos").collect():
+    for row in schema_fields(schemas).collect():
+        if row["fields"] is None:
+            continue
         known = topics.setdefault(row["topic"], {})
         for column in map(column_of, row["fields"]):
             if column.name != DELETED:
@@ -91,7 +114,6 @@ def typed_records(records: DataFrame, columns: Iterable[RecordColumn], keep: lis
     others and for tombstones. Fields that a record lacks are null.
     """
     parsed = parse_envelope(records).withColumn("declared", F.try_variant_get(F.col(DOC), "$.schema.fields", FIELD_ARRAY))
-    has_schema = F.coalesce(F.schema_of_variant(F.try_variant_get(F.col(DOC), "$.schema", "variant")).startswith("OBJECT"), F.lit(False))
     bad, values = F.lit(False), []
     for c in columns:
         value = wire_value(c.name, c.sql_type)
@@ -104,5 +126,5 @@ def typed_records(records: DataFrame, columns: Iterable[RecordColumn], keep: lis
                                  for s in c.scales])
             value = F.when(own.isNotNull(), exact).otherwise(value)
         values.append(value.alias(c.name))
-    reason = F.when(~F.col("is_decodable"), "not_json").when(~has_schema, "no_schema").when(bad, "bad_amount")
+    reason = F.when(~_is_object("$.payload"), "not_json").when(~_is_object("$.schema"), "no_schema").when(bad, "bad_amount")
     return parsed.select(*keep, F.col("is_tombstone").alias("tombstone"), F.when(~F.col("is_tombstone"), reason).alias("reason"), *values)

@@ -15,6 +15,7 @@ from rowtide.model import ORDER_ITEMS, ORDERS
 from rowtide.operators import tables as tbl
 from rowtide.operators.enrich import enrich_orders, join_order_customer
 from rowtide.operators.flatten import flatten_orders
+from rowtide.operators.record_schema import RecordColumn, merged_columns, typed_records
 from rowtide.operators.state import latest_by_offset
 from rowtide.plans.delivery_queries import current_rows, decoded_records, newest_records, record_schemas, sink_schema_evolution
 from rowtide.plans.enriched_orders import flat_streams, keyed_tables, orders_aggregated_view, run_pipeline
@@ -119,6 +120,23 @@ def test_two_record_schemas(spark):
     assert decoded == {1: (None, "120.50"), 2: ("2026-03-20", "12.50")}
 
 
+def test_only_objects_count_as_schema_and_payload(spark):
+    """Made-up records: the schema may stand behind the payload or be laid out otherwise, but not be text, a list or null."""
+    schema = {"type": "struct", "fields": [{"type": "int64", "optional": False, "field": "ORDER_ID"}]}
+    payload = {"ORDER_ID": 1}
+    values = [json.dumps({"schema": json.dumps(schema), "payload": payload}), json.dumps({"schema": schema, "payload": payload}),
+              json.dumps({"payload": payload, "schema": schema}, indent=2), json.dumps({"schema": [schema], "payload": payload}),
+              json.dumps({"schema": None, "payload": payload}), json.dumps({"payload": {}}), json.dumps({"schema": schema, "payload": None}),
+              json.dumps({"schema": schema, "payload": "{}"}), json.dumps({"schema": schema, "payload": [payload]}), "", "5", "{", None]
+    topics = frame(spark, [("erp.APP.ORDERS", i % 2, i, json.dumps({"ORDER_ID": i}), v, None) for i, v in enumerate(values)])
+    found = record_schemas(topics)
+    assert sorted((r.schema is not None, r.pos.kafka_offset) for r in found.collect()) == [(False, 0), (True, 1)]
+    assert merged_columns(found) == {"erp.APP.ORDERS": [RecordColumn("ORDER_ID", "bigint")]}
+    typed = typed_records(topics, merged_columns(found)["erp.APP.ORDERS"], ["kafka_offset"]).orderBy("kafka_offset").collect()
+    assert [r.reason for r in typed] == ["no_schema", None, None, *["no_schema"] * 3, *["not_json"] * 6, None]
+    assert [r.ORDER_ID for r in typed[1:3]] == [1, 1]
+
+
 def test_statements_on_missing_keys_do_nothing(spark):
     table = spark.createDataFrame([(1, 10, "CREATED", Decimal("5.00"))], "order_id bigint, customer_id bigint, status string, "
                                                             "total_amount decimal(12,2)")

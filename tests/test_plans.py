@@ -9,6 +9,7 @@ import pytest
 
 from rowtide.model import ORDERS
 from rowtide.operators.flatten import decoded_records, flatten_topics
+from rowtide.operators.record_schema import record_schemas, schema_fields
 from rowtide.plans import capture_queries as cq
 from rowtide.plans import delivery_queries as dq
 from rowtide.plans import enriched_orders as eo
@@ -63,6 +64,15 @@ def test_each_topic_record_is_parsed_once(spark, sf_small):
         assert plan_of(spark, rows).count("parseJson(msg_value") == 1
 
 
+def test_record_schemas_are_compared_as_written(spark, sf_small):
+    """Each record is parsed once and its schema is not written anew; records are neither sorted nor shuffled."""
+    topics = spark.read.parquet(f"{sf_small}/topic_messages.parquet")
+    plan = schema_fields(record_schemas(topics))._jdf.queryExecution().executedPlan().toString()
+    per_record = plan[plan.rindex("Exchange"):]
+    assert per_record.count("parseJson(msg_value") == 1
+    assert "HashAggregate" in per_record and "Sort" not in per_record and "StructsToJson" not in per_record
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     plan = plan_of(spark, tq.top_changed_keys_query(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
