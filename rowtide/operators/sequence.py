topic_change_log: carry rows between ranges for large keys only

Symptom: Recovering the change log of 844,117 topic records shuffled 146 MB from 0.03 GB of input.
Evidence: Every key was cut into ranges of offsets, so that a key with very many records does not fall to one task. The last row of each key and range was then shuffled twice more, with its text, and the records were decoded and shuffled a second time to find it. With longer topics most records are such a last row.
Fix: Count the records of each key from the record keys alone, and cut only keys with more than 65,536 records. The table of these keys is broadcast; it has at most one row for every 65,536 records.
Effect: at 1 GB of input CPU 928 -> 712 s, shuffle 1.60 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.27 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 210 -> 201 MB; at 6 GB of input CPU 3843 -> 2562 s, shuffle 9.62 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 1.64 GB, longest task 62 -> 64 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 834 -> 680 s, shuffle 1.50 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.27 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 210 -> 201 MB.

@@ -51,13 +51,14 @@ def cut(df: DataFrame, group: list[str], order: str, width: int, large: DataFram
 
 
 def previous_in_group(df: DataFrame, group: list[str], order: str, values: list[str],
-                      width: int = DEFAULT_WIDTH, prefix: str = "prev_") -> DataFrame:
+                      width: int = DEFAULT_WIDTH, prefix: str = "prev_", large: DataFrame | None = None) -> DataFrame:
     """Add ``prev_<order>`` and ``prev_<value>``: the row before, by ``order``, in the group.
 
     ``order`` must be non-NULL and unique within a group. The first row of a
-    group gets NULLs.
+    group gets NULLs. With ``large`` (see ``large_groups``) only these groups are
+    cut into ranges.
     """
-    return _neighbour(df, group, order, values, width, prefix, forward=False)
+    return _neighbour(df, group, order, values, width, prefix, forward=False, large=large)
 
 
 def next_in_group(df: DataFrame, group: list[str], order: str, values: list[str],

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.envelope import encode_records
+from rowtide.functions.envelope import encode_records, record_key as record_key_value
 from rowtide.functions.times import utc_day
 from rowtide.model import SOURCE_TABLES, TableSpec
 from rowtide.operators.capture import after_snapshot, image_json, record_key
 from rowtide.operators.flatten import decoded_records
-from rowtide.operators.sequence import previous_in_group
+from rowtide.operators.sequence import large_groups, previous_in_group
 from rowtide.plans.capture_queries import _logs, _snaps, apply_changes, resync_diff, shared_position
 from rowtide.plans.delivery_queries import current_rows
 from rowtide.session import new_run_folder, staged
@@ -118,7 +118,9 @@ def topic_change_log(topics: DataFrame, spec: TableSpec) -> DataFrame:
     gone = F.col("tombstone") | F.coalesce(F.col("deleted"), F.lit(False))
     states = records.select(F.lit(spec.topic()).alias("topic"), F.col("key").alias("key_id"), "kafka_offset",
                             F.when(~gone, row_text(spec, F.col)).alias("after"))
-    chained = previous_in_group(states, ["topic", "key_id"], "kafka_offset", ["after"])
+    keys = topics.where(F.col("topic") == spec.topic()).select("topic", record_key_value(spec.key.upper()).alias("key_id"))
+    chained = previous_in_group(states, ["topic", "key_id"], "kafka_offset", ["after"],
+                                large=large_groups(keys, ["topic", "key_id"]))
     before, after = F.col("prev_after"), F.col("after")
     op = F.when(before.isNull() & after.isNotNull(), "c").when(before.isNotNull() & after.isNull(), "d").when(before != after, "u")
     return chained.withColumn("op", op).where("op is not null").select(

@@ -21,6 +21,7 @@ from rowtide.plans.delivery_queries import current_rows, decoded_records, newest
 from rowtide.plans.enriched_orders import flat_streams, keyed_tables, orders_aggregated_view, run_pipeline
 from rowtide.plans.topic_queries import ENVELOPE_ORDER_FIELDS, decode_with_rejects, embedded_schema_decode
 from rowtide.plans.table_queries import incrementing_poll
+from rowtide.plans.topic_audit_queries import topic_change_log
 from rowtide.sinks.replica import MirrorReplica, history_rows
 from rowtide.streaming.pipelines import EnrichedOrdersView
 
@@ -137,6 +138,14 @@ def test_only_objects_count_as_schema_and_payload(spark):
     assert [r.ORDER_ID for r in typed[1:3]] == [1, 1]
 
 
+def test_change_log_of_records_that_come_twice(spark):
+    """Made-up records: neither copies nor states sent again give a change, and a record without a key has its own state."""
+    rows = [order(0, 7), order(1, 7), tombstone(2, 7), order(3, 7), order(4, 7, "SHIPPED"), ("erp.APP.ORDERS", 0, 5, "no key", order(5, 1)[4], None)]
+    changes = topic_change_log(frame(spark, rows * 2), ORDERS).orderBy("kafka_offset", "op").collect()
+    assert [(r.key_id, r.kafka_offset, r.op) for r in changes] == [(7, 0, "c"), (7, 2, "d"), (7, 3, "c"), (7, 4, "u"), (None, 5, "c")]
+    assert changes[3].before == changes[2].after and json.loads(changes[3].after)["STATUS"] == "SHIPPED"
+
+
 def test_statements_on_missing_keys_do_nothing(spark):
     table = spark.createDataFrame([(1, 10, "CREATED", Decimal("5.00"))], "order_id bigint, customer_id bigint, status string, "
                                                             "total_amount decimal(12,2)")

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rowtide.operators.numbering import number_rows
-from rowtide.operators.sequence import max_before, next_in_group, previous_in_group
+from rowtide.operators.sequence import large_groups, max_before, next_in_group, previous_in_group
 
 # Rows (key, position, value); one key is made hot so it spans many buckets.
 rows_strategy = st.lists(
@@ -65,3 +65,12 @@ def test_number_rows_is_dense_rank_by_position(spark, rows, width):
         for i, p in enumerate(sorted(p for k2, p, _ in rows if k2 == k), start=1):
             want[(k, p)] = i
     assert got == want
+
+
+def test_previous_row_where_only_large_groups_are_cut(spark):
+    rows = [(g, o, f"{g}{o}") for g, n in (("a", 40), ("b", 3), (None, 3)) for o in range(0, n * 3, 3)]
+    df = spark.createDataFrame(rows, "g string, o long, v string")
+    large = large_groups(df, ["g"], rows=10)
+    assert [r.g for r in large.collect()] == ["a"]
+    found = previous_in_group(df, ["g"], "o", ["v"], width=8, large=large).collect()
+    assert len(found) == len(rows) and all(r.prev_v == (f"{r.g}{r.o - 3}" if r.o else None) for r in found)

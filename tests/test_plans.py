@@ -15,6 +15,7 @@ from rowtide.plans import delivery_queries as dq
 from rowtide.plans import enriched_orders as eo
 from rowtide.plans import journal_queries as jq
 from rowtide.plans import topic_queries as tq
+from rowtide.plans.topic_audit_queries import topic_change_log
 
 _names = itertools.count()
 
@@ -111,6 +112,13 @@ def test_no_shuffle_holds_a_raw_record(spark, sf_small, decoder):
     assert shuffled and not [columns for columns in shuffled if "msg_value" in columns]
 
 
+def test_change_log_carries_only_large_keys_from_range_to_range(spark, sf_small):
+    """Other keys are not cut, so their rows are neither summed up nor shuffled for it."""
+    plan = topic_change_log(spark.read.parquet(f"{sf_small}/topic_messages.parquet"), ORDERS)._jdf.queryExecution().executedPlan().toString()
+    summary = plan[plan.rindex("max_by"):]
+    assert "__large" in summary
+
+
 def exchanged(node):
     """The columns that each exchange below a plan node moves."""
     if "Exchange" in node.nodeName():
